@@ -33,3 +33,16 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
                                        T.FloatType, T.DoubleType))
             and f.name not in exclude]
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column in schema order: name, 1-based position, simple type
+    name, non-null count and row count, from a single aggregate pass."""
+    fields = df.schema.fields
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.count(F.col(f"`{f.name}`")).alias(f"_c{i}") for i, f in enumerate(fields)])
+    rows = F.array(*[F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
+                              F.lit(f.dataType.simpleString()).alias("type"),
+                              F.col(f"_c{i}").alias("non_null"), F.col("_rows").alias("rows"))
+                     for i, f in enumerate(fields)])
+    return counts.select(F.inline(rows))
