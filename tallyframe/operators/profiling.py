@@ -46,3 +46,152 @@ def column_profile(df: DataFrame) -> DataFrame:
                               F.col(f"_c{i}").alias("non_null"), F.col("_rows").alias("rows"))
                      for i, f in enumerate(fields)])
     return counts.select(F.inline(rows))
+
+
+def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """count, mean, sample sd, min, exact quartiles (linear interpolation) and
+    max of every numeric column, one row per column in schema order.
+
+    All columns are summarised in one aggregate pass; the exact percentiles
+    keep a count per distinct value, merged map-side.
+    """
+    cols = list(columns) if columns is not None else numeric_columns(df)
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(f"`{c}`").cast("double")
+        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_m{i}"), F.stddev_samp(v).alias(f"_s{i}"),
+                 F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"),
+                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"_q{i}")]
+    one = df.agg(*aggs)
+    rows = F.array(*[F.struct(
+        F.lit(c).alias("column"), F.col(f"_n{i}").alias("count"), F.col(f"_m{i}").alias("mean"),
+        F.col(f"_s{i}").alias("sd"), F.col(f"_lo{i}").alias("min"),
+        F.col(f"_q{i}")[0].alias("q25"), F.col(f"_q{i}")[1].alias("median"),
+        F.col(f"_q{i}")[2].alias("q75"), F.col(f"_hi{i}").alias("max")) for i, c in enumerate(cols)])
+    return one.select(F.inline(rows))
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson r for every ordered pair of ``columns`` (diagonal included),
+    each pair over its own complete rows; one aggregate pass for all pairs."""
+    cols = list(columns)
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    one = df.agg(*[pearson(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double"))
+                   .alias(f"_r{i}_{j}") for i, j in pairs])
+    structs = []
+    for i, j in pairs:
+        structs.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
+                                F.col(f"_r{i}_{j}").alias("r")))
+        if i != j:
+            structs.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"),
+                                    F.col(f"_r{i}_{j}").alias("r")))
+    return one.select(F.inline(F.array(*structs)))
+
+
+def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """Equal-width histogram of ``value`` per group over the group's own range.
+
+    Bin i holds lo_i <= v < hi_i with lo_i = min + (i-1)w and hi_i = min + iw;
+    the last bin also takes the maximum. A constant group spans v +/- 0.5.
+    Each value's bin is computed arithmetically (no range join) and nudged by
+    one when rounding puts it beside the edge it belongs to; empty bins come
+    from a per-group spine of ``bins`` rows.
+    """
+    by = list(by)
+    data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    rng = data.groupBy(*by).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    rng = rng.select(
+        *by,
+        F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
+        F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
+    rng = rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
+
+    def edge(i: Column) -> Column:
+        return F.col("_lo") + i * F.col("_w")
+
+    guess = F.least(F.greatest(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1, F.lit(1)),
+                    F.lit(bins)).cast("int")
+    placed = data.join(rng, by).withColumn("_g", guess)
+    placed = placed.withColumn(
+        "bin",
+        F.when((F.col("_v") < edge(F.col("_g") - 1)) & (F.col("_g") > 1), F.col("_g") - 1)
+        .when((F.col("_v") >= edge(F.col("_g"))) & (F.col("_g") < bins), F.col("_g") + 1)
+        .otherwise(F.col("_g")))
+    counts = placed.groupBy(*by, "bin").agg(F.count("*").alias("_n"), F.avg("_v").alias("mean"))
+    spine = rng.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return (spine.join(counts, by + ["bin"], "left")
+            .select(*by, "bin", edge(F.col("bin") - 1).alias("lo"), edge(F.col("bin")).alias("hi"),
+                    F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("count"), "mean"))
+
+
+def density_grid(df: DataFrame, x: str, y: str, grid: int = 50) -> DataFrame:
+    """Bivariate Gaussian kernel density on a ``grid`` x ``grid`` lattice
+    spanning [min, max] of each axis.
+
+    The kernel covariance is the sample covariance times n^(-1/3) (Scott's
+    rule). Every row contributes to every grid point, so the work is rows x
+    grid points; it is done where the rows live: each task adds up its own
+    rows' kernels on the whole lattice with NumPy and emits one partial sum
+    per grid point, and a grouped sum combines the partitions. Only
+    (partitions x grid points) rows are shuffled. Null densities when the
+    covariance is singular.
+    """
+    import numpy as np
+    import pandas as pd
+
+    pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
+    moments = pts.agg(F.count("*").alias("_n"), F.min("_x").alias("_x0"), F.max("_x").alias("_x1"),
+                      F.min("_y").alias("_y0"), F.max("_y").alias("_y1"),
+                      F.var_samp("_x").alias("_vx"), F.var_samp("_y").alias("_vy"),
+                      F.covar_samp("_x", "_y").alias("_cxy"))
+    # One-row side: broadcast so every task sees the moments.
+    withm = pts.crossJoin(F.broadcast(moments))
+    g = int(grid)
+
+    def partial_sums(batches):
+        acc = None
+        meta = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if meta is None:
+                meta = pdf.iloc[0]
+                n = float(meta["_n"])
+                scale = n ** (-1.0 / 3.0)
+                h = np.array([[meta["_vx"], meta["_cxy"]], [meta["_cxy"], meta["_vy"]]], dtype=float) * scale
+                det = float(np.linalg.det(h)) if np.all(np.isfinite(h)) else 0.0
+                gx = np.linspace(meta["_x0"], meta["_x1"], g)
+                gy = np.linspace(meta["_y0"], meta["_y1"], g)
+                px, py = np.meshgrid(gx, gy, indexing="ij")
+                px, py = px.ravel(), py.ravel()
+                acc = np.zeros(px.size)
+                if det > 0:
+                    inv = np.linalg.inv(h)
+            if det <= 0:
+                continue
+            xs = pdf["_x"].to_numpy()
+            ys = pdf["_y"].to_numpy()
+            for start in range(0, xs.size, 256):
+                dx = px[:, None] - xs[None, start:start + 256]
+                dy = py[:, None] - ys[None, start:start + 256]
+                q = inv[0, 0] * dx * dx + 2 * inv[0, 1] * dx * dy + inv[1, 1] * dy * dy
+                acc += np.exp(-0.5 * q).sum(axis=1)
+        if meta is None:
+            return
+        idx = np.arange(g * g)
+        yield pd.DataFrame({"i": idx // g, "j": idx % g, "s": acc,
+                            "ok": np.full(idx.size, det > 0)})
+
+    parts = withm.mapInPandas(partial_sums, "i int, j int, s double, ok boolean")
+    sums = parts.groupBy("i", "j").agg(F.sum("s").alias("_s"), F.bool_and("ok").alias("_ok"))
+    h_det = (F.col("_vx") * F.col("_vy") - F.col("_cxy") * F.col("_cxy")) * F.pow(F.col("_n"), F.lit(-2.0 / 3.0))
+    step_x = (F.col("_x1") - F.col("_x0")) / F.lit(g - 1)
+    step_y = (F.col("_y1") - F.col("_y0")) / F.lit(g - 1)
+    norm = F.lit(1.0) / (F.lit(2 * np.pi) * F.sqrt(h_det) * F.col("_n"))
+    return (sums.crossJoin(F.broadcast(moments))
+            .select(F.when(F.col("i") == g - 1, F.col("_x1")).otherwise(F.col("_x0") + F.col("i") * step_x)
+                    .alias("x"),
+                    F.when(F.col("j") == g - 1, F.col("_y1")).otherwise(F.col("_y0") + F.col("j") * step_y)
+                    .alias("y"),
+                    F.when(F.col("_ok") & (h_det > 0), F.col("_s") * norm).alias("density")))
