@@ -54,6 +54,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def work_root(spark: SparkSession, explicit: str | None = None) -> str:
+    """Where a job writes its tables and progress.
+
+    In order: the folder the caller passes, the shared checkpoint folder, or
+    the session's warehouse folder (shared storage on a cluster).
+    """
+    if explicit:
+        return explicit.rstrip("/")
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
