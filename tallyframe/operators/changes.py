@@ -40,22 +40,26 @@ def split_changes(changes: DataFrame, key: str, new_key: str) -> tuple[DataFrame
 
 
 def components(spark: SparkSession, slots: DataFrame, edges: DataFrame, work: str,
-               max_rounds: int = 64) -> DataFrame:
+               groups: Sequence[str] = (), max_rounds: int = 64) -> DataFrame:
     """Label every slot with the smallest slot of its connected component.
 
-    ``slots`` has column ``slot``; ``edges`` has ``a`` and ``b``. Labels are
+    ``slots`` has column ``slot``; ``edges`` has ``a`` and ``b``; both may
+    carry ``groups`` columns (such as a batch number), which keep separate
+    graphs apart so all of them are labelled in the same rounds. Labels are
     written out after every round, which keeps the plan short.
     """
-    labels = slots.select("slot", F.col("slot").alias("label")).distinct()
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    g = list(groups)
+    labels = slots.select(*g, "slot", F.col("slot").alias("label")).distinct()
+    both = edges.select(*g, "a", "b").unionByName(
+        edges.select(*g, F.col("b").alias("a"), F.col("a").alias("b")))
     for i in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("slot", "a"), "a")
-                   .select(F.col("b").alias("slot"), "label"))
-        nxt = labels.unionByName(offered).groupBy("slot").agg(F.min("label").alias("label"))
+        offered = (both.join(labels.withColumnRenamed("slot", "a"), g + ["a"])
+                   .select(*g, F.col("b").alias("slot"), "label"))
+        nxt = labels.unionByName(offered).groupBy(*g, "slot").agg(F.min("label").alias("label"))
         path = f"{work}/labels-{i}"
         nxt.write.mode("overwrite").parquet(path)
         nxt = spark.read.parquet(path)
-        changed = nxt.join(labels, ["slot", "label"], "left_anti").limit(1).count()
+        changed = nxt.join(labels, g + ["slot", "label"], "left_anti").limit(1).count()
         labels = nxt
         if changed == 0:
             return labels

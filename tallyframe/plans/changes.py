@@ -59,15 +59,18 @@ def merge_staff_changes(spark: SparkSession, staff: DataFrame, changes: DataFram
     current = staff
     if done:
         current = spark.read.parquet(f"{root}/versions/batch={done[-1]}")
-    for b in batches:
-        if done and b <= done[-1]:
-            continue
-        events = valid.where(F.col("batch_no") == b)
-        rekeys = events.where(F.col("op") == "rekey")
-        slots = (events.select(F.col("staff_id").alias("slot"))
-                 .unionByName(rekeys.select(F.col("new_staff_id").alias("slot"))))
-        edges = rekeys.select(F.col("staff_id").alias("a"), F.col("new_staff_id").alias("b"))
-        labels = components(spark, slots, edges, f"{root}/work/batch={b}")
+    todo = [b for b in batches if not done or b > done[-1]]
+    if not todo:
+        return current
+    pending = valid.where(F.col("batch_no").isin(todo))
+    rekeys = pending.where(F.col("op") == "rekey")
+    slots = (pending.select("batch_no", F.col("staff_id").alias("slot"))
+             .unionByName(rekeys.select("batch_no", F.col("new_staff_id").alias("slot"))))
+    edges = rekeys.select("batch_no", F.col("staff_id").alias("a"), F.col("new_staff_id").alias("b"))
+    all_labels = components(spark, slots, edges, f"{root}/work/from={todo[0]}", ["batch_no"])
+    for b in todo:
+        events = pending.where(F.col("batch_no") == b)
+        labels = all_labels.where(F.col("batch_no") == b).drop("batch_no")
         nxt = apply_batch(current, events, labels, "staff_id", "new_staff_id", UPSERT_COLUMNS)
         path = f"{root}/versions/batch={b}"
         nxt.write.mode("overwrite").parquet(path)
