@@ -191,3 +191,14 @@ def stratified_sample(spark: SparkSession, data_dir: str, n: int = 25, seed: int
                       stratum: str = "pclass") -> DataFrame:
     """Exactly min(n, size) passengers per stratum, reproducible for a seed."""
     return sample_per_stratum(_passengers(spark, data_dir), [stratum], "passenger_id", n, seed)
+
+
+_CORRELATED = ["survived", "pclass", "age", "sib_sp", "parch", "fare"]
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS a, '{b}' AS b,
+       CASE WHEN var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0
+             AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0
+            THEN corr({a}, {b}) END AS r
+FROM passengers"""
+    for a in _CORRELATED for b in _CORRELATED)

@@ -7,6 +7,7 @@ constant ``NAME_SQL`` of the same module.
 from __future__ import annotations
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -27,8 +28,10 @@ def _pairs():
     return out
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mod,fname,sql_name", _pairs())
-def test_matches_sql(spark, sf001, mod, fname, sql_name):
-    df = getattr(mod, fname)(spark, sf001)
-    con = duck(sf001)
+def test_matches_sql(spark, mod, fname, sql_name, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = getattr(mod, fname)(spark, data_dir)
+    con = duck(data_dir)
     assert_same(df, con, getattr(mod, sql_name))
