@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import leading_street_token, whole_word_count
@@ -219,3 +219,242 @@ SELECT * FROM (VALUES
   ('review_text', 7, 'string', (SELECT count(review_text) FROM reviews), (SELECT count(*) FROM reviews)))
   t("column", position, type, non_null, rows)
 """
+
+
+def large_or_top_rated_businesses(spark: SparkSession, data_dir: str, min_reviews: int = 100,
+                                  min_stars: float = 4.5) -> DataFrame:
+    """Businesses with many reviews or a top rating."""
+    b = _biz(spark, data_dir)
+    return b.where((F.col("review_count") >= min_reviews) | (F.col("stars") >= min_stars)).select(
+        "business_id", "name", "stars", "review_count")
+
+
+LARGE_OR_TOP_RATED_BUSINESSES_SQL = """
+SELECT business_id, name, stars, review_count FROM businesses WHERE review_count >= 100 OR stars >= 4.5
+"""
+
+
+def open_five_star_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses that are open and rated five stars."""
+    b = _biz(spark, data_dir)
+    return b.where((F.col("is_open") == 1) & (F.col("stars") == 5.0)).select("business_id")
+
+
+OPEN_FIVE_STAR_BUSINESSES_SQL = """
+SELECT business_id FROM businesses WHERE is_open = 1 AND stars = 5.0
+"""
+
+
+def long_reviews(spark: SparkSession, data_dir: str, max_chars: int = 1000) -> DataFrame:
+    """Reviews whose text is longer than ``max_chars`` characters."""
+    r = _reviews(spark, data_dir)
+    return r.where(F.length("review_text") > max_chars).select("review_id")
+
+
+LONG_REVIEWS_SQL = """
+SELECT review_id FROM reviews WHERE length(review_text) > 1000
+"""
+
+
+def reviews_with_prefix(spark: SparkSession, data_dir: str, prefix: str = "coff") -> DataFrame:
+    """Reviews with some space-separated word starting with ``prefix`` (case-sensitive)."""
+    r = _reviews(spark, data_dir).where(F.col("review_text").isNotNull())
+    hit = F.exists(F.split("review_text", " "), lambda w: w.startswith(prefix))
+    return r.where(hit).select("review_id")
+
+
+REVIEWS_WITH_PREFIX_SQL = """
+SELECT review_id FROM reviews
+WHERE review_text IS NOT NULL AND len(list_filter(string_split(review_text, ' '), lambda w: starts_with(w, 'coff'))) > 0
+"""
+
+
+def stars_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense rank of businesses by stars, best first.
+
+    The distinct star values are ranked (a handful of rows) and joined back.
+    """
+    b = _biz(spark, data_dir).select("business_id", "stars")
+    levels = b.select("stars").distinct()
+    ranked = levels.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("stars").desc())).cast("long"))
+    return b.join(F.broadcast(ranked), "stars").select("business_id", "stars", "rank")  # distinct star levels
+
+
+STARS_DENSE_RANK_SQL = """
+SELECT business_id, stars, CAST(dense_rank() OVER (ORDER BY stars DESC) AS BIGINT) AS rank FROM businesses
+"""
+
+
+def review_count_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of businesses by review count, ascending, ties given their average rank.
+
+    Computed from the count of each distinct value and the running total of
+    smaller values; no window spans all businesses.
+    """
+    b = _biz(spark, data_dir).select("business_id", "review_count")
+    counts = b.groupBy("review_count").agg(F.count("*").alias("_ties"))
+    below = Window.orderBy("review_count").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select("review_count",
+                          (F.coalesce(F.sum("_ties").over(below), F.lit(0)) + (F.col("_ties") + 1) / 2.0)
+                          .alias("avg_rank"))
+    return b.join(ranks, "review_count").select("business_id", "review_count", "avg_rank")
+
+
+REVIEW_COUNT_AVERAGE_RANK_SQL = """
+SELECT business_id, review_count,
+       rank() OVER (ORDER BY review_count) + (count(*) OVER (PARTITION BY review_count) - 1) / 2.0 AS avg_rank
+FROM businesses
+"""
+
+
+def business_name_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many directory rows carry each business name, most frequent first."""
+    return (_biz(spark, data_dir).groupBy("name").agg(F.count("*").alias("count"))
+            .orderBy(F.col("count").desc(), "name"))
+
+
+BUSINESS_NAME_FREQUENCY_SQL = """
+SELECT name, CAST(count(*) AS BIGINT) AS count FROM businesses GROUP BY 1
+"""
+
+
+def city_state_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean stars and mean review count per city and state."""
+    return _biz(spark, data_dir).groupBy("city", "state").agg(
+        F.avg("stars").alias("mean_stars"), F.avg("review_count").alias("mean_review_count"))
+
+
+CITY_STATE_MEANS_SQL = """
+SELECT city, state, avg(stars) AS mean_stars, avg(review_count) AS mean_review_count FROM businesses GROUP BY 1, 2
+"""
+
+
+def mean_stars_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review stars per business state, highest first."""
+    r = _reviews(spark, data_dir).select("business_id", "stars")
+    b = _biz(spark, data_dir).select("business_id", "state")
+    return (r.join(b, "business_id").groupBy("state").agg(F.avg("stars").alias("mean_stars"))
+            .orderBy(F.col("mean_stars").desc(), "state"))
+
+
+MEAN_STARS_BY_STATE_SQL = """
+SELECT b.state, avg(r.stars) AS mean_stars FROM reviews r JOIN businesses b ON b.business_id = r.business_id GROUP BY 1
+"""
+
+
+def low_reviews_of_business(spark: SparkSession, data_dir: str, business_id: int = 3,
+                            below: int = 3) -> DataFrame:
+    """One business's reviews rated below ``below`` stars."""
+    r = _reviews(spark, data_dir)
+    return (r.where((F.col("business_id") == business_id) & (F.col("stars") < below))
+            .select("review_id", "review_date", "stars"))
+
+
+LOW_REVIEWS_OF_BUSINESS_SQL = """
+SELECT review_id, review_date, stars FROM reviews WHERE business_id = 3 AND stars < 3
+"""
+
+
+def yearly_reviews_of_business(spark: SparkSession, data_dir: str, business_id: int = 3) -> DataFrame:
+    """One business's reviews with text, counted per year, by year."""
+    r = _reviews(spark, data_dir).where(F.col("business_id") == business_id)
+    return (r.groupBy(F.year("review_date").alias("year"))
+            .agg(F.count("review_text").alias("reviews")).orderBy("year"))
+
+
+YEARLY_REVIEWS_OF_BUSINESS_SQL = """
+SELECT CAST(year(review_date) AS INTEGER) AS year, CAST(count(review_text) AS BIGINT) AS reviews
+FROM reviews WHERE business_id = 3 GROUP BY 1
+"""
+
+
+def median_review_count_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses whose review count equals the exact (interpolated) median; may be empty."""
+    b = _biz(spark, data_dir)
+    med = b.agg(F.median("review_count").alias("_med"))
+    return b.join(F.broadcast(med), F.col("review_count") == F.col("_med")).select("business_id")  # one row
+
+
+MEDIAN_REVIEW_COUNT_BUSINESSES_SQL = """
+SELECT business_id FROM businesses WHERE review_count = (SELECT quantile_cont(review_count, 0.5) FROM businesses)
+"""
+
+
+def city_with_most_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city whose businesses list the most category entries (repeats count);
+    ties to the smaller city name."""
+    b = _biz(spark, data_dir).where(F.col("categories").isNotNull())
+    per_city = b.groupBy("city").agg(F.sum(F.size(F.split("categories", ";"))).alias("entries"))
+    return per_city.orderBy(F.col("entries").desc(), "city").limit(1)
+
+
+CITY_WITH_MOST_CATEGORIES_SQL = """
+SELECT city, CAST(sum(len(string_split(categories, ';'))) AS BIGINT) AS entries FROM businesses
+WHERE categories IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1
+"""
+
+
+def trimmed_review_count_range(spark: SparkSession, data_dir: str, drop: int = 3) -> DataFrame:
+    """Per state, the smallest range of review counts left after discarding
+    ``drop`` values; 0 when at most ``drop`` + 1 values exist.
+
+    Dropping i values from the bottom and drop - i from the top leaves the
+    range x[n-1-(drop-i)] - x[i]; the candidates pair ranks from both ends
+    whose sum is fixed, so an equi-join on rank finds them.
+    """
+    b = _biz(spark, data_dir).select("state", "review_count")
+    asc = Window.partitionBy("state").orderBy("review_count")
+    ranked = b.select("state", "review_count", F.row_number().over(asc).alias("_up"),
+                      F.count("*").over(Window.partitionBy("state")).alias("_n"))
+    low = ranked.where(F.col("_up") <= drop + 1).select(
+        "state", "_n", (F.col("_up") - 1).alias("_i"), F.col("review_count").alias("_lo"))
+    high = ranked.select("state", (F.col("_up") - F.col("_n") + drop).alias("_i"),
+                         F.col("review_count").alias("_hi"))
+    pairs = low.join(high, ["state", "_i"])
+    ranges = pairs.groupBy("state").agg(F.min(F.col("_hi") - F.col("_lo")).alias("_best"),
+                                        F.first("_n").alias("_n"))
+    states = b.select("state").distinct()
+    return (states.join(ranges, "state", "left")
+            .select("state", F.when(F.col("_n") > drop + 1, F.col("_best")).otherwise(F.lit(0))
+                    .cast("long").alias("trimmed_range")))
+
+
+TRIMMED_REVIEW_COUNT_RANGE_SQL = """
+WITH r AS (SELECT state, review_count, row_number() OVER (PARTITION BY state ORDER BY review_count) AS k,
+                  count(*) OVER (PARTITION BY state) AS n FROM businesses),
+c AS (SELECT a.state, min(b.review_count - a.review_count) AS best, max(a.n) AS n FROM r a JOIN r b
+      ON a.state = b.state AND a.k <= 4 AND b.k = a.n - 3 + (a.k - 1) GROUP BY 1)
+SELECT s.state, CAST(CASE WHEN c.n > 4 THEN c.best ELSE 0 END AS BIGINT) AS trimmed_range
+FROM (SELECT DISTINCT state FROM businesses) s LEFT JOIN c ON c.state = s.state
+"""
+
+
+def hapax_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that occur exactly once over all review texts (tokenised as in word_counts)."""
+    return word_counts(spark, data_dir).where(F.col("occurrences") == 1).select("word")
+
+
+HAPAX_WORDS_SQL = """
+SELECT word FROM (SELECT unnest(string_split(lower(translate(review_text, '.,', '')), ' ')) AS word
+                  FROM reviews WHERE review_text IS NOT NULL) GROUP BY 1 HAVING count(*) = 1
+"""
+
+
+def anagram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of distinct review words made of the same letters (at least two
+    words per group): the sorted-letter key, the number of words and the first word."""
+    r = _reviews(spark, data_dir).where(F.col("review_text").isNotNull())
+    words = r.select(F.explode(F.split(F.lower("review_text"), "[^\\p{L}]+")).alias("word")).where(
+        F.col("word") != "").distinct()
+    keyed = words.withColumn("key", F.array_join(F.array_sort(F.split("word", "")), ""))
+    return (keyed.groupBy("key").agg(F.count("*").alias("words"), F.min("word").alias("first_word"))
+            .where(F.col("words") >= 2))
+
+
+ANAGRAM_GROUPS_SQL = """
+WITH w AS (SELECT DISTINCT unnest(string_split_regex(lower(review_text), '[^\\p{L}]+')) AS word
+           FROM reviews WHERE review_text IS NOT NULL)
+SELECT array_to_string(list_sort(string_split(word, '')), '') AS key, CAST(count(*) AS BIGINT) AS words,
+       min(word) AS first_word
+FROM w WHERE word <> '' GROUP BY 1 HAVING count(*) >= 2
+"""

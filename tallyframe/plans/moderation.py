@@ -94,3 +94,31 @@ WITH f AS (SELECT *, count(*) OVER (PARTITION BY user_firstname, user_lastname)
 t AS (SELECT video_id, round_even(sum(1.0 / n), 3) AS total FROM f GROUP BY 1)
 SELECT video_id, total FROM t WHERE total = (SELECT max(total) FROM t)
 """
+
+
+def flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flag with its review outcome; null when no review matches."""
+    r = _reviews(spark, data_dir).select("flag_id", "reviewed_outcome")
+    return _flags(spark, data_dir).join(r, "flag_id", "left").select("flag_id", "video_id",
+                                                                    "reviewed_outcome")
+
+
+FLAG_OUTCOMES_SQL = """
+SELECT f.flag_id, f.video_id, r.reviewed_outcome FROM content_flags f
+LEFT JOIN flag_reviews r ON f.flag_id = r.flag_id
+"""
+
+
+def review_rate_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outcome (upper-cased): share of reviews done by the platform, 2 places."""
+    r = _reviews(spark, data_dir).where(F.col("reviewed_outcome").isNotNull())
+    return (r.groupBy(F.upper("reviewed_outcome").alias("outcome"))
+            .agg(F.bround(F.count_if(F.col("reviewed_by_yt") == F.lit(True)) / F.count("*"), 2)
+                 .alias("processed_rate")))
+
+
+REVIEW_RATE_BY_OUTCOME_SQL = """
+SELECT upper(reviewed_outcome) AS outcome,
+       round_even(count(*) FILTER (WHERE reviewed_by_yt) / count(*), 2) AS processed_rate
+FROM flag_reviews WHERE reviewed_outcome IS NOT NULL GROUP BY 1
+"""

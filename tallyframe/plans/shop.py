@@ -411,3 +411,173 @@ cov AS (SELECT DISTINCT sales.stock_code, days.d FROM sales JOIN days ON days.d
 SELECT c.stock_code, CAST(731 - count(cov.d) AS BIGINT) AS idle_days
 FROM codes c LEFT JOIN cov ON cov.stock_code = c.stock_code GROUP BY c.stock_code
 """
+
+
+def distinct_products_per_shopper(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct products each shopper bought."""
+    p = read_table(spark, data_dir, "purchases").where(F.col("shopper_id").isNotNull())
+    return p.groupBy("shopper_id").agg(F.count_distinct("stock_code").alias("products"))
+
+
+DISTINCT_PRODUCTS_PER_SHOPPER_SQL = """
+SELECT shopper_id, CAST(count(DISTINCT stock_code) AS BIGINT) AS products FROM purchases
+WHERE shopper_id IS NOT NULL GROUP BY 1
+"""
+
+
+def large_invoices(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Invoices with at least ``k`` distinct lines."""
+    return (_lines(spark, data_dir).groupBy("invoice_id").agg(F.count("*").alias("lines"))
+            .where(F.col("lines") >= k).select("invoice_id"))
+
+
+LARGE_INVOICES_SQL = """
+SELECT invoice_id FROM (SELECT DISTINCT invoice_id, line_no FROM purchases) GROUP BY 1 HAVING count(*) >= 5
+"""
+
+
+def daily_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and channel: distinct shoppers and distinct products sold."""
+    p = read_table(spark, data_dir, "purchases")
+    return (p.groupBy(F.to_date("created_at").alias("day"), "channel")
+            .agg(F.count_distinct("shopper_id").alias("shoppers"),
+                 F.count_distinct("stock_code").alias("products")))
+
+
+DAILY_CHANNEL_REACH_SQL = """
+SELECT CAST(created_at AS DATE) AS day, channel, CAST(count(DISTINCT shopper_id) AS BIGINT) AS shoppers,
+       CAST(count(DISTINCT stock_code) AS BIGINT) AS products FROM purchases GROUP BY 1, 2
+"""
+
+
+def free_over_premium_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which free-plan shoppers bought more lines than premium ones;
+    days without lines from both plans drop out."""
+    seg = _shoppers(spark, data_dir).select("shopper_id", "segment")
+    lines = _lines(spark, data_dir).join(seg, "shopper_id")
+    per_day = lines.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count_if(F.col("segment") == "free").alias("free"),
+        F.count_if(F.col("segment") == "premium").alias("premium"))
+    return per_day.where((F.col("free") > 0) & (F.col("premium") > 0) & (F.col("free") > F.col("premium")))
+
+
+FREE_OVER_PREMIUM_DAYS_SQL = """
+WITH d AS (SELECT CAST(p.created_at AS DATE) AS day,
+                  count(*) FILTER (WHERE s.segment = 'free') AS free,
+                  count(*) FILTER (WHERE s.segment = 'premium') AS premium
+           FROM (SELECT DISTINCT * FROM purchases) p JOIN shoppers s ON s.shopper_id = p.shopper_id GROUP BY 1)
+SELECT day, CAST(free AS BIGINT) AS free, CAST(premium AS BIGINT) AS premium FROM d
+WHERE free > 0 AND premium > 0 AND free > premium
+"""
+
+
+def shopper_quantity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense rank of shoppers by total quantity bought (largest = 1).
+
+    The rank is computed over the distinct totals (far fewer rows than
+    shoppers) and joined back, so no window runs over all shoppers.
+    """
+    p = _lines(spark, data_dir).where(F.col("shopper_id").isNotNull())
+    totals = p.groupBy("shopper_id").agg(F.sum("quantity").alias("total_quantity"))
+    levels = totals.select("total_quantity").distinct()
+    ranked = levels.withColumn("rank", F.dense_rank().over(
+        Window.orderBy(F.col("total_quantity").desc())).cast("long"))
+    return totals.join(ranked, "total_quantity").select("rank", "shopper_id", "total_quantity")
+
+
+SHOPPER_QUANTITY_RANK_SQL = """
+WITH t AS (SELECT shopper_id, sum(quantity) AS total_quantity FROM (SELECT DISTINCT * FROM purchases)
+           WHERE shopper_id IS NOT NULL GROUP BY 1)
+SELECT CAST(dense_rank() OVER (ORDER BY total_quantity DESC) AS BIGINT) AS rank, shopper_id,
+       CAST(total_quantity AS BIGINT) AS total_quantity FROM t
+"""
+
+
+def premium_country_share(spark: SparkSession, data_dir: str, country: str = "Aland") -> DataFrame:
+    """Percent of all shoppers who are premium and live in ``country``."""
+    s = _shoppers(spark, data_dir)
+    both = (F.col("segment") == "premium") & (F.col("country") == country)
+    return s.agg((F.lit(100.0) * F.count_if(both) / F.count("*")).alias("percent"))
+
+
+PREMIUM_COUNTRY_SHARE_SQL = """
+SELECT 100.0 * count(*) FILTER (WHERE segment = 'premium' AND country = 'Aland') / count(*) AS percent
+FROM shoppers
+"""
+
+
+def top_shopper_lines_in_channel(spark: SparkSession, data_dir: str, channel: str = "web") -> DataFrame:
+    """Purchase lines in ``channel`` of the shopper who spent most there
+    (ties to the smaller shopper id)."""
+    lines = _lines(spark, data_dir).where((F.col("channel") == channel) & F.col("shopper_id").isNotNull())
+    spend = lines.groupBy("shopper_id").agg(
+        F.sum(F.coalesce(line_amount("quantity", "unit_price"), F.lit(0))).alias("spend"))
+    top = spend.orderBy(F.col("spend").desc(), "shopper_id").limit(1).select("shopper_id")
+    return lines.join(F.broadcast(top), "shopper_id").select(  # one row
+        "shopper_id", "invoice_id", "line_no", "stock_code", "quantity", "unit_price")
+
+
+TOP_SHOPPER_LINES_IN_CHANNEL_SQL = """
+WITH l AS (SELECT DISTINCT * FROM purchases WHERE channel = 'web' AND shopper_id IS NOT NULL),
+t AS (SELECT shopper_id FROM l GROUP BY 1
+      ORDER BY sum(coalesce(quantity * CAST(unit_price AS DECIMAL(18,2)), 0)) DESC, shopper_id LIMIT 1)
+SELECT shopper_id, invoice_id, line_no, stock_code, quantity, unit_price FROM l WHERE shopper_id IN (SELECT * FROM t)
+"""
+
+
+def first_line_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is the first line of an invoice, most often first."""
+    lines = _lines(spark, data_dir).where(F.col("line_no") == 1)
+    return (lines.groupBy("stock_code").agg(F.count("*").alias("first_lines"))
+            .orderBy(F.col("first_lines").desc(), "stock_code"))
+
+
+FIRST_LINE_PRODUCTS_SQL = """
+SELECT stock_code, CAST(count(*) AS BIGINT) AS first_lines FROM (SELECT DISTINCT * FROM purchases)
+WHERE line_no = 1 GROUP BY 1
+"""
+
+
+def invoice_quantity_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice over line quantities: even and odd counts, min, max, product, n."""
+    lines = _lines(spark, data_dir).where(F.col("quantity").isNotNull())
+    q = F.col("quantity")
+    return lines.groupBy("invoice_id").agg(
+        F.count_if(F.pmod(q, F.lit(2)) == 0).alias("even"), F.count_if(F.pmod(q, F.lit(2)) == 1).alias("odd"),
+        F.min(q).alias("min"), F.max(q).alias("max"), F.product(q.cast("double")).alias("product"),
+        F.count("*").alias("n"))
+
+
+INVOICE_QUANTITY_REDUCTIONS_SQL = """
+SELECT invoice_id, CAST(count(*) FILTER (WHERE quantity % 2 = 0) AS BIGINT) AS even,
+       CAST(count(*) FILTER (WHERE quantity % 2 <> 0) AS BIGINT) AS odd, min(quantity) AS min,
+       max(quantity) AS max, product(CAST(quantity AS DOUBLE)) AS product, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT DISTINCT invoice_id, line_no, quantity FROM purchases) WHERE quantity IS NOT NULL GROUP BY 1
+"""
+
+
+def codes_with_varying_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes whose description is not the same on every line."""
+    p = read_table(spark, data_dir, "purchases").where(F.col("description").isNotNull())
+    return (p.groupBy("stock_code").agg(F.count_distinct("description").alias("descriptions"))
+            .where(F.col("descriptions") > 1))
+
+
+CODES_WITH_VARYING_DESCRIPTION_SQL = """
+SELECT stock_code, CAST(count(DISTINCT description) AS BIGINT) AS descriptions FROM purchases
+WHERE description IS NOT NULL GROUP BY 1 HAVING count(DISTINCT description) > 1
+"""
+
+
+def duplicate_keys_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether (invoice_id, line_no) identifies purchase rows: rows, distinct keys, verdict."""
+    p = read_table(spark, data_dir, "purchases")
+    return p.agg(F.count("*").alias("rows"),
+                 F.count_distinct(F.struct("invoice_id", "line_no")).alias("keys")).withColumn(
+        "has_duplicates", F.col("rows") > F.col("keys"))
+
+
+DUPLICATE_KEYS_CHECK_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT (invoice_id, line_no)) AS BIGINT) AS keys,
+       count(*) > count(DISTINCT (invoice_id, line_no)) AS has_duplicates FROM purchases
+"""

@@ -53,3 +53,28 @@ WITH e AS (SELECT user_id_sender AS u FROM friend_requests WHERE action = 'accep
 SELECT u AS user_id, 100.0 * count(*) / (SELECT count(DISTINCT u) FROM e) AS popularity_percent
 FROM e GROUP BY u
 """
+
+
+def self_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users who sent a friend request to themselves, ascending."""
+    r = read_table(spark, data_dir, "friend_requests")
+    return (r.where(F.col("user_id_sender") == F.col("user_id_receiver"))
+            .select(F.col("user_id_sender").alias("user_id")).distinct().orderBy("user_id"))
+
+
+SELF_REQUESTERS_SQL = """
+SELECT DISTINCT user_id_sender AS user_id FROM friend_requests WHERE user_id_sender = user_id_receiver
+"""
+
+
+def repeated_request_pairs(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """(sender, receiver) pairs that appear on at least ``k`` request rows."""
+    r = read_table(spark, data_dir, "friend_requests")
+    return (r.groupBy("user_id_sender", "user_id_receiver").agg(F.count("*").alias("rows"))
+            .where(F.col("rows") >= k))
+
+
+REPEATED_REQUEST_PAIRS_SQL = """
+SELECT user_id_sender, user_id_receiver, CAST(count(*) AS BIGINT) AS rows FROM friend_requests
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""

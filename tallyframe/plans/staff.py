@@ -247,3 +247,72 @@ DEDUP_STAFF_EMAILS_SQL = """
 SELECT * FROM staff s WHERE email IS NULL
    OR staff_id = (SELECT min(staff_id) FROM staff t WHERE t.email = s.email)
 """
+
+
+def salary_outliers(spark: SparkSession, data_dir: str, low: int = 30000, high: int = 70000) -> DataFrame:
+    """Employees paid at most ``low`` or at least ``high``."""
+    s = _staff(spark, data_dir)
+    return s.where((F.col("salary") <= low) | (F.col("salary") >= high)).select(
+        "staff_id", "first_name", "salary")
+
+
+SALARY_OUTLIERS_SQL = """
+SELECT staff_id, first_name, salary FROM staff WHERE salary <= 30000 OR salary >= 70000
+"""
+
+
+def top_earner_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of every employee paid the overall top salary."""
+    return rows_at_extreme(_staff(spark, data_dir), "salary").select("staff_id", "title")
+
+
+TOP_EARNER_TITLES_SQL = """
+SELECT staff_id, title FROM staff WHERE salary = (SELECT max(salary) FROM staff)
+"""
+
+
+def joiners_since(spark: SparkSession, data_dir: str, since: str = "2022-01-01") -> DataFrame:
+    """Employees per department who joined on or after ``since``, largest first."""
+    s = _staff(spark, data_dir).where(F.col("joined_on") >= F.to_date(F.lit(since)))
+    return (s.groupBy("department").agg(F.count("*").alias("joiners"))
+            .orderBy(F.col("joiners").desc(), F.col("department").asc_nulls_last()))
+
+
+JOINERS_SINCE_SQL = """
+SELECT department, CAST(count(*) AS BIGINT) AS joiners FROM staff
+WHERE joined_on >= DATE '2022-01-01' GROUP BY 1
+"""
+
+
+def late_year_joiners(spark: SparkSession, data_dir: str, department: str = "Sales",
+                      from_month: int = 4) -> DataFrame:
+    """Employees of one department who joined in ``from_month`` or later of any year."""
+    s = _staff(spark, data_dir).where(F.col("department") == department)
+    return s.agg(F.count_if(F.month("joined_on") >= from_month).alias("joiners"))
+
+
+LATE_YEAR_JOINERS_SQL = """
+SELECT CAST(count(*) FILTER (WHERE month(joined_on) >= 4) AS BIGINT) AS joiners FROM staff
+WHERE department = 'Sales'
+"""
+
+
+def department_headcount_vs_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, snapshot headcount beside upserts naming it in the change
+    feed; departments on only one side keep a null on the other (full outer join)."""
+    heads = (_staff(spark, data_dir).where(F.col("department").isNotNull())
+             .groupBy("department").agg(F.count("*").alias("staff_count")))
+    ch = read_table(spark, data_dir, "staff_changes").dropDuplicates(["change_id"])
+    ups = (ch.where((F.lower(F.trim("op")) == "upsert") & F.col("department").isNotNull())
+           .groupBy("department").agg(F.count("*").alias("upserts")))
+    return heads.join(ups, "department", "full").select("department", "staff_count", "upserts")
+
+
+DEPARTMENT_HEADCOUNT_VS_CHANGES_SQL = """
+WITH h AS (SELECT department, count(*) AS staff_count FROM staff WHERE department IS NOT NULL GROUP BY 1),
+u AS (SELECT department, count(*) AS upserts FROM (SELECT DISTINCT * FROM staff_changes)
+      WHERE lower(trim(op)) = 'upsert' AND department IS NOT NULL GROUP BY 1)
+SELECT coalesce(h.department, u.department) AS department, CAST(h.staff_count AS BIGINT) AS staff_count,
+       CAST(u.upserts AS BIGINT) AS upserts
+FROM h FULL OUTER JOIN u ON h.department = u.department
+"""

@@ -478,3 +478,107 @@ WITH c AS (SELECT user_id, event_type, CAST(count(*) AS BIGINT) AS count
 SELECT user_id, event_type, count FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY count DESC, event_type) AS r FROM c) WHERE r <= 3
 """
+
+
+def last_seen_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest event time per device model, newest first."""
+    return (_raw(spark, data_dir).groupBy("device").agg(F.max("occurred_at").alias("last_seen"))
+            .orderBy(F.col("last_seen").desc(), "device"))
+
+
+LAST_SEEN_PER_DEVICE_SQL = """
+SELECT device, max(occurred_at) AS last_seen FROM web_log GROUP BY 1
+"""
+
+
+def daily_dwell_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total dwell time per user and day, repeated events counted once."""
+    e = _user_events(spark, data_dir).where(F.col("dwell_ms").isNotNull())
+    return e.groupBy(F.to_date("occurred_at").alias("day"), "user_id").agg(
+        F.sum("dwell_ms").alias("total_dwell_ms"))
+
+
+DAILY_DWELL_TOTAL_SQL = """
+SELECT CAST(occurred_at AS DATE) AS day, user_id, CAST(sum(dwell_ms) AS BIGINT) AS total_dwell_ms
+FROM (SELECT DISTINCT * FROM web_log) WHERE user_id IS NOT NULL AND dwell_ms IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def busiest_client_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year-and-client label with the most distinct users (ties to the smaller label)."""
+    e = _raw(spark, data_dir).where(F.col("user_id").isNotNull())
+    label = F.concat_ws("-", F.year("occurred_at").cast("string"), F.col("client_id"))
+    counts = e.groupBy(label.alias("label")).agg(F.count_distinct("user_id").alias("users"))
+    return counts.orderBy(F.col("users").desc(), "label").limit(1)
+
+
+BUSIEST_CLIENT_YEAR_SQL = """
+SELECT CAST(year(occurred_at) AS VARCHAR) || '-' || client_id AS label, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM web_log WHERE user_id IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1
+"""
+
+
+def event_types_by_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event types with their counts, in order of first appearance."""
+    e = _events(spark, data_dir)
+    return (e.groupBy("event_type").agg(F.count("*").alias("count"),
+                                        F.min(F.struct("occurred_at", "event_id")).alias("_first"))
+            .orderBy("_first").select("event_type", "count", F.col("_first.occurred_at").alias("first_seen")))
+
+
+EVENT_TYPES_BY_FIRST_SEEN_SQL = """
+SELECT event_type, CAST(count(*) AS BIGINT) AS count, min(occurred_at) AS first_seen
+FROM (SELECT DISTINCT * FROM web_log) GROUP BY 1
+"""
+
+
+def best_moving_dwell_mean(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per user, the best mean dwell over ``k`` consecutive events (complete
+    frames only), rounded half-even to 2 places; users with fewer events are absent."""
+    pos = _dwell_positions(spark, data_dir, {"_p": F.col("dwell_ms")})
+    back = neighbour(pos, ["user_id"], -k, {"_p": "_p_lo"})
+    total = F.col("_p") - F.coalesce(F.col("_p_lo"), F.lit(0))
+    frames = back.where(F.col("pos") >= k)
+    return frames.groupBy("user_id").agg(F.bround(F.max(total) / F.lit(k), 2).alias("best_mean"))
+
+
+BEST_MOVING_DWELL_MEAN_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_log WHERE user_id IS NOT NULL AND dwell_ms IS NOT NULL),
+w AS (SELECT user_id, sum(dwell_ms) OVER f AS s, count(*) OVER f AS c FROM e
+      WINDOW f AS (PARTITION BY user_id ORDER BY occurred_at, event_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT user_id, round_even(max(s) / 3, 2) AS best_mean FROM w WHERE c = 3 GROUP BY 1
+"""
+
+
+def record_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: how many events set a strictly new highest or lowest dwell
+    against all earlier events, plus the final high and low.
+
+    The running extremes of earlier events combine a running window inside
+    each day bucket with the extremes of earlier buckets.
+    """
+    pos = _dwell_positions(spark, data_dir, {}).withColumn("_bucket", _day())
+    per_bucket = pos.groupBy("user_id", "_bucket").agg(F.max("dwell_ms").alias("_bmax"),
+                                                      F.min("dwell_ms").alias("_bmin"))
+    earlier = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select("user_id", "_bucket", F.max("_bmax").over(earlier).alias("_hi0"),
+                                   F.min("_bmin").over(earlier).alias("_lo0"))
+    inside = Window.partitionBy("user_id", "_bucket").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    r = (pos.withColumn("_hi1", F.max("dwell_ms").over(inside)).withColumn("_lo1", F.min("dwell_ms").over(inside))
+         .join(per_bucket, ["user_id", "_bucket"]))
+    hi = F.greatest("_hi0", "_hi1")
+    lo = F.least("_lo0", "_lo1")
+    return r.groupBy("user_id").agg(
+        F.count_if(F.col("dwell_ms") > hi).alias("new_highs"), F.count_if(F.col("dwell_ms") < lo).alias("new_lows"),
+        F.max("dwell_ms").alias("high"), F.min("dwell_ms").alias("low"))
+
+
+RECORD_BREAKS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_log WHERE user_id IS NOT NULL AND dwell_ms IS NOT NULL),
+w AS (SELECT user_id, dwell_ms,
+             max(dwell_ms) OVER f AS hi, min(dwell_ms) OVER f AS lo FROM e
+      WINDOW f AS (PARTITION BY user_id ORDER BY occurred_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT user_id, CAST(count(*) FILTER (WHERE dwell_ms > hi) AS BIGINT) AS new_highs,
+       CAST(count(*) FILTER (WHERE dwell_ms < lo) AS BIGINT) AS new_lows, max(dwell_ms) AS high, min(dwell_ms) AS low
+FROM w GROUP BY 1
+"""
