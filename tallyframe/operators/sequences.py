@@ -28,25 +28,31 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     event time) so that buckets partition each key's sequence into
     consecutive pieces. ``prefix_of`` maps output names to numeric columns
     whose inclusive running sums along the sequence are added as well.
+
+    The rows are shuffled once, by (key, bucket); the per-bucket totals are
+    read off that same windowed stage, and only the bucket totals (one row
+    per key and bucket) are shuffled again to compute bucket offsets.
     """
     keys = list(keys)
     prefix_of = prefix_of or {}
     b = df.withColumn("_bucket", bucket)
     for name, expr in prefix_of.items():
         b = b.withColumn(f"_v_{name}", expr)
-    aggs = [F.count("*").alias("_n")] + [F.sum(f"_v_{n}").alias(f"_s_{n}") for n in prefix_of]
-    totals = b.groupBy(*keys, "_bucket").agg(*aggs)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    running = inside.rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys, "_bucket")
+    local = b.withColumn("_local", F.row_number().over(inside)).withColumn("_n", F.count(F.lit(1)).over(whole))
+    for n in prefix_of:
+        local = (local.withColumn(f"_r_{n}", F.sum(f"_v_{n}").over(running))
+                 .withColumn(f"_s_{n}", F.sum(f"_v_{n}").over(whole)))
+    totals = local.groupBy(*keys, "_bucket").agg(
+        F.first("_n").alias("_n"), *[F.first(f"_s_{n}").alias(f"_s_{n}") for n in prefix_of])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, "_bucket",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_s_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in prefix_of])
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    running = inside.rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local", F.row_number().over(inside))
-    for n in prefix_of:
-        local = local.withColumn(f"_r_{n}", F.sum(f"_v_{n}").over(running))
-    out = local.join(offsets, keys + ["_bucket"]).withColumn(
+    out = local.drop("_n", *[f"_s_{n}" for n in prefix_of]).join(offsets, keys + ["_bucket"]).withColumn(
         pos_col, (F.col("_off") + F.col("_local")).cast("long"))
     for n in prefix_of:
         out = out.withColumn(n, F.col(f"_o_{n}") + F.col(f"_r_{n}"))

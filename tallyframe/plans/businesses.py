@@ -399,22 +399,21 @@ def trimmed_review_count_range(spark: SparkSession, data_dir: str, drop: int = 3
     ``drop`` values; 0 when at most ``drop`` + 1 values exist.
 
     Dropping i values from the bottom and drop - i from the top leaves the
-    range x[n-1-(drop-i)] - x[i]; the candidates pair ranks from both ends
-    whose sum is fixed, so an equi-join on rank finds them.
+    range (i+1-th smallest, drop-i+1-th largest). Only the drop + 1 smallest
+    and largest values of each state are needed; those per-group limits are
+    applied map-side before the shuffle, so a very large state costs no more
+    than a small one. The two ends are paired by an equi-join on i.
     """
     b = _biz(spark, data_dir).select("state", "review_count")
-    asc = Window.partitionBy("state").orderBy("review_count")
-    ranked = b.select("state", "review_count", F.row_number().over(asc).alias("_up"),
-                      F.count("*").over(Window.partitionBy("state")).alias("_n"))
-    low = ranked.where(F.col("_up") <= drop + 1).select(
-        "state", "_n", (F.col("_up") - 1).alias("_i"), F.col("review_count").alias("_lo"))
-    high = ranked.select("state", (F.col("_up") - F.col("_n") + drop).alias("_i"),
-                         F.col("review_count").alias("_hi"))
-    pairs = low.join(high, ["state", "_i"])
-    ranges = pairs.groupBy("state").agg(F.min(F.col("_hi") - F.col("_lo")).alias("_best"),
-                                        F.first("_n").alias("_n"))
-    states = b.select("state").distinct()
-    return (states.join(ranges, "state", "left")
+    sizes = b.groupBy("state").agg(F.count("*").alias("_n"))
+    low = top_n_per_group(b, ["state"], [F.col("review_count").asc()], drop + 1, rank_col="_up")
+    high = top_n_per_group(b, ["state"], [F.col("review_count").desc()], drop + 1, rank_col="_down")
+    low = low.select("state", (F.col("_up") - 1).alias("_i"), F.col("review_count").alias("_lo"))
+    high = high.select("state", (F.lit(drop + 1) - F.col("_down")).alias("_i"),
+                       F.col("review_count").alias("_hi"))
+    ranges = low.join(high, ["state", "_i"]).groupBy("state").agg(
+        F.min(F.col("_hi") - F.col("_lo")).alias("_best"))
+    return (sizes.join(ranges, "state", "left")
             .select("state", F.when(F.col("_n") > drop + 1, F.col("_best")).otherwise(F.lit(0))
                     .cast("long").alias("trimmed_range")))
 

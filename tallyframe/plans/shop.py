@@ -9,7 +9,7 @@ calendar rather than by the shopper's volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.money import line_amount
@@ -21,9 +21,26 @@ from tallyframe.sources.tables import read_table, unique_rows
 LINE_KEY = ["invoice_id", "line_no"]
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase lines with redeliveries removed."""
-    return unique_rows(read_table(spark, data_dir, "purchases"), LINE_KEY)
+def _on_days(col: str, start: str, end: str):
+    """Rows whose timestamp ``col`` falls on a calendar day in [start, end].
+
+    Written as bounds on the raw column so the filter reaches the Parquet scan.
+    """
+    lo = F.to_timestamp_ntz(F.lit(f"{start} 00:00:00"))
+    hi = F.to_timestamp_ntz(F.lit(f"{end} 00:00:00")) + F.expr("INTERVAL 1 DAY")
+    return (F.col(col) >= lo) & (F.col(col) < hi)
+
+
+def _lines(spark: SparkSession, data_dir: str, condition: Column | None = None) -> DataFrame:
+    """Purchase lines with redeliveries removed.
+
+    Redeliveries are identical rows, so ``condition`` is applied before the
+    de-duplication, where it reaches the Parquet scan.
+    """
+    p = read_table(spark, data_dir, "purchases")
+    if condition is not None:
+        p = p.where(condition)
+    return unique_rows(p, LINE_KEY)
 
 
 def _shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +81,9 @@ FROM shoppers s LEFT JOIN purchases p ON s.shopper_id = p.shopper_id
 def top_daily_spend(spark: SparkSession, data_dir: str, start: str = "2024-01-01",
                     end: str = "2024-06-30") -> DataFrame:
     """Shopper-days with the largest spend inside [start, end], ties kept."""
-    lines = (_lines(spark, data_dir)
-             .withColumn("order_date", F.to_date("created_at"))
-             .where(F.col("order_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
-                    & F.col("shopper_id").isNotNull() & F.col("unit_price").isNotNull()))
+    lines = (_lines(spark, data_dir, _on_days("created_at", start, end)
+                    & F.col("shopper_id").isNotNull() & F.col("unit_price").isNotNull())
+             .withColumn("order_date", F.to_date("created_at")))
     daily = (lines.groupBy("shopper_id", "order_date")
              .agg(F.sum(line_amount("quantity", "unit_price")).cast("decimal(20,2)").alias("total")))
     top = rows_at_extreme(daily, "total")
@@ -92,7 +108,8 @@ def revenue_in_month(spark: SparkSession, data_dir: str, month: str = "2024-03")
     """Revenue per shopper in one calendar month, largest first."""
     first = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
     nxt = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00")) + F.expr("INTERVAL 1 MONTH")
-    lines = _lines(spark, data_dir).where(
+    lines = _lines(
+        spark, data_dir,
         (F.col("created_at") >= first) & (F.col("created_at") < nxt)
         & F.col("shopper_id").isNotNull() & F.col("unit_price").isNotNull())
     return (lines.groupBy("shopper_id")
@@ -165,7 +182,8 @@ SELECT DISTINCT shopper_id FROM g WHERE gap BETWEEN 0 AND 7
 def monthly_best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar month number (years merged), the product with the largest
     paid amount; ties to the smaller stock code."""
-    lines = _lines(spark, data_dir).where(
+    lines = _lines(
+        spark, data_dir,
         (F.col("quantity") > 0) & F.col("unit_price").isNotNull())
     per_item = (lines.groupBy(F.month("created_at").alias("month"), "stock_code")
                 .agg(F.sum(line_amount("quantity", "unit_price")).cast("decimal(20,2)")
@@ -193,7 +211,7 @@ def month_over_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The window runs over one row per month, after aggregation.
     """
-    lines = _lines(spark, data_dir).where(F.col("unit_price").isNotNull())
+    lines = _lines(spark, data_dir, F.col("unit_price").isNotNull())
     monthly = (lines.groupBy(F.date_format("created_at", "yyyy-MM").alias("year_month"))
                .agg(F.sum(line_amount("quantity", "unit_price")).alias("revenue")))
     prev = F.lag("revenue").over(Window.orderBy("year_month"))
@@ -258,7 +276,7 @@ def inactive_in_period(spark: SparkSession, data_dir: str, start: str = "2024-02
                        end: str = "2024-02-29") -> DataFrame:
     """Distinct first names of shoppers with no purchase line in [start, end]."""
     active = (read_table(spark, data_dir, "purchases")
-              .where(F.to_date("created_at").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+              .where(_on_days("created_at", start, end))
               .select("shopper_id"))
     return (_shoppers(spark, data_dir).join(active, "shopper_id", "left_anti")
             .select("first_name").distinct())
@@ -339,7 +357,7 @@ def net_new_products(spark: SparkSession, data_dir: str, year: int = 2024) -> Da
     """Per channel: distinct products sold in ``year`` minus those of the year before."""
     p = read_table(spark, data_dir, "purchases").where(F.col("quantity") > 0)
     y = F.year("created_at")
-    both = p.where(y.isin(year, year - 1))
+    both = p.where(_on_days("created_at", f"{year - 1}-01-01", f"{year}-12-31"))
     return both.groupBy("channel").agg(
         (F.count_distinct(F.when(y == year, F.col("stock_code")))
          - F.count_distinct(F.when(y == year - 1, F.col("stock_code")))).alias("net"))
@@ -354,7 +372,8 @@ FROM purchases WHERE quantity > 0 AND year(created_at) IN (2023, 2024) GROUP BY
 
 def grouped_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of quantity and unit price per channel."""
-    lines = _lines(spark, data_dir).where(
+    lines = _lines(
+        spark, data_dir,
         F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
     return lines.groupBy("channel").agg(
         F.count("*").alias("n"),
@@ -376,7 +395,7 @@ def pairs_summing_to(spark: SparkSession, data_dir: str, target: int = 10) -> Da
     An equi-join on (invoice, complementary quantity) instead of listing all
     pairs of lines.
     """
-    lines = _lines(spark, data_dir).where(F.col("quantity").isNotNull()).select(
+    lines = _lines(spark, data_dir, F.col("quantity").isNotNull()).select(
         "invoice_id", "line_no", "quantity")
     a = lines.select("invoice_id", F.col("line_no").alias("line_a"),
                      (F.lit(target) - F.col("quantity")).alias("_want"))
@@ -477,7 +496,7 @@ def shopper_quantity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     The rank is computed over the distinct totals (far fewer rows than
     shoppers) and joined back, so no window runs over all shoppers.
     """
-    p = _lines(spark, data_dir).where(F.col("shopper_id").isNotNull())
+    p = _lines(spark, data_dir, F.col("shopper_id").isNotNull())
     totals = p.groupBy("shopper_id").agg(F.sum("quantity").alias("total_quantity"))
     levels = totals.select("total_quantity").distinct()
     ranked = levels.withColumn("rank", F.dense_rank().over(
@@ -509,7 +528,7 @@ FROM shoppers
 def top_shopper_lines_in_channel(spark: SparkSession, data_dir: str, channel: str = "web") -> DataFrame:
     """Purchase lines in ``channel`` of the shopper who spent most there
     (ties to the smaller shopper id)."""
-    lines = _lines(spark, data_dir).where((F.col("channel") == channel) & F.col("shopper_id").isNotNull())
+    lines = _lines(spark, data_dir, (F.col("channel") == channel) & F.col("shopper_id").isNotNull())
     spend = lines.groupBy("shopper_id").agg(
         F.sum(F.coalesce(line_amount("quantity", "unit_price"), F.lit(0))).alias("spend"))
     top = spend.orderBy(F.col("spend").desc(), "shopper_id").limit(1).select("shopper_id")
@@ -527,7 +546,7 @@ SELECT shopper_id, invoice_id, line_no, stock_code, quantity, unit_price FROM l
 
 def first_line_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product is the first line of an invoice, most often first."""
-    lines = _lines(spark, data_dir).where(F.col("line_no") == 1)
+    lines = _lines(spark, data_dir, F.col("line_no") == 1)
     return (lines.groupBy("stock_code").agg(F.count("*").alias("first_lines"))
             .orderBy(F.col("first_lines").desc(), "stock_code"))
 
@@ -540,7 +559,7 @@ WHERE line_no = 1 GROUP BY 1
 
 def invoice_quantity_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice over line quantities: even and odd counts, min, max, product, n."""
-    lines = _lines(spark, data_dir).where(F.col("quantity").isNotNull())
+    lines = _lines(spark, data_dir, F.col("quantity").isNotNull())
     q = F.col("quantity")
     return lines.groupBy("invoice_id").agg(
         F.count_if(F.pmod(q, F.lit(2)) == 0).alias("even"), F.count_if(F.pmod(q, F.lit(2)) == 1).alias("odd"),

@@ -34,13 +34,22 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_log")
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events with redeliveries removed."""
-    return unique_rows(_raw(spark, data_dir), ["event_id"])
+def _events(spark: SparkSession, data_dir: str, condition: Column | None = None) -> DataFrame:
+    """Events with redeliveries removed.
+
+    Redeliveries are identical rows, so ``condition`` is applied before the
+    de-duplication, where it reaches the Parquet scan.
+    """
+    e = _raw(spark, data_dir)
+    if condition is not None:
+        e = e.where(condition)
+    return unique_rows(e, ["event_id"])
 
 
-def _user_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _events(spark, data_dir).where(F.col("user_id").isNotNull())
+def _user_events(spark: SparkSession, data_dir: str, condition: Column | None = None) -> DataFrame:
+    """Events of known users, redeliveries removed."""
+    known = F.col("user_id").isNotNull()
+    return _events(spark, data_dir, known if condition is None else known & condition)
 
 
 def _active_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +88,7 @@ WHERE user_id IS NOT NULL GROUP BY 1
 def mean_session_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the mean over days of (earliest page exit - latest page load)
     in seconds, for days where the exit comes after the load."""
-    e = _user_events(spark, data_dir).where(F.col("event_type").isin("page_load", "page_exit"))
+    e = _user_events(spark, data_dir, F.col("event_type").isin("page_load", "page_exit"))
     daily = (e.groupBy("user_id", F.to_date("occurred_at").alias("day"))
              .agg(F.max(F.when(F.col("event_type") == "page_load", F.col("occurred_at"))).alias("load"),
                   F.min(F.when(F.col("event_type") == "page_exit", F.col("occurred_at"))).alias("exit")))
@@ -115,7 +124,10 @@ def top_visit_streaks(spark: SparkSession, data_dir: str, cutoff: str = "2024-08
                       top: int = 3) -> DataFrame:
     """Users whose longest daily streak up to ``cutoff`` is among the ``top``
     largest distinct streak lengths."""
-    days = _active_days(spark, data_dir).where(F.col("day") <= F.to_date(F.lit(cutoff)))
+    before = F.to_timestamp_ntz(F.lit(f"{cutoff} 00:00:00")) + F.expr("INTERVAL 1 DAY")
+    days = (_raw(spark, data_dir).where(F.col("user_id").isNotNull() & (F.col("occurred_at") < before))
+            .select("user_id", F.to_date("occurred_at").alias("day")).distinct()
+            .withColumn("day_no", F.datediff("day", F.to_date(F.lit("1970-01-01")))))
     longest = longest_runs(days, ["user_id"], "day_no", "streak_length")
     best = longest.select("streak_length").distinct().orderBy(F.col("streak_length").desc()).limit(top)
     return longest.join(F.broadcast(best), "streak_length", "left_semi").select(  # at most `top` rows
@@ -135,7 +147,7 @@ SELECT * FROM u WHERE streak_length IN (SELECT DISTINCT streak_length FROM u ORD
 def active_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged-in hours per user: each logout minus the event before it, among
     the user's login and logout events."""
-    e = _user_events(spark, data_dir).where(F.col("event_type").isin("login", "logout"))
+    e = _user_events(spark, data_dir, F.col("event_type").isin("login", "logout"))
     pos = with_positions(e.select("user_id", "event_id", "occurred_at", "event_type"),
                          ["user_id"], _order(), _day())
     paired = neighbour(pos, ["user_id"], -1, {"occurred_at": "_prev_at"})
@@ -155,7 +167,7 @@ WHERE event_type = 'logout' AND prev IS NOT NULL GROUP BY 1
 
 def activity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users ranked 1, 2, 3 ... by messages sent, ties broken by user id."""
-    sent = (_user_events(spark, data_dir).where(F.col("event_type") == "message_sent")
+    sent = (_user_events(spark, data_dir, F.col("event_type") == "message_sent")
             .groupBy("user_id").agg(F.count("*").alias("total")))
     return global_unique_rank(sent, [F.col("total").desc(), F.col("user_id").asc()]).select(
         "user_id", "total", "rank")
@@ -171,7 +183,7 @@ GROUP BY user_id
 
 def device_event_counts(spark: SparkSession, data_dir: str, device: str = "phone-x1") -> DataFrame:
     """Events per type on one device model, most frequent first."""
-    e = _events(spark, data_dir).where(F.col("device") == device)
+    e = _events(spark, data_dir, F.col("device") == device)
     return (e.groupBy("event_type").agg(F.count("*").alias("events"))
             .orderBy(F.col("events").desc(), "event_type"))
 
@@ -281,7 +293,10 @@ def comment_rank_improvement(spark: SparkSession, data_dir: str, m1: str = "2024
     The rank windows run over one row per (month, country) after aggregation.
     """
     ym = F.date_format("occurred_at", "yyyy-MM")
-    c = (_events(spark, data_dir).where((F.col("event_type") == "comment") & ym.isin(m1, m2))
+    first = F.to_timestamp_ntz(F.lit(f"{min(m1, m2)}-01 00:00:00"))
+    after = F.to_timestamp_ntz(F.lit(f"{max(m1, m2)}-01 00:00:00")) + F.expr("INTERVAL 1 MONTH")
+    in_range = (F.col("occurred_at") >= first) & (F.col("occurred_at") < after)
+    c = (_events(spark, data_dir, (F.col("event_type") == "comment") & in_range & ym.isin(m1, m2))
          .groupBy(ym.alias("ym"), "country").agg(F.count("*").alias("n")))
     ranked = c.withColumn("rk", F.dense_rank().over(
         Window.partitionBy("ym").orderBy(F.col("n").desc())))
@@ -340,7 +355,7 @@ def approx_dwell_percentiles(spark: SparkSession, data_dir: str,
     ``percentile_approx`` keeps a bounded quantile summary per group; its rank
     error is at most 1/accuracy of the group size.
     """
-    e = _events(spark, data_dir).where(F.col("dwell_ms").isNotNull())
+    e = _events(spark, data_dir, F.col("dwell_ms").isNotNull())
     q = F.percentile_approx("dwell_ms", [0.5, 0.95], accuracy)
     return (e.groupBy("event_type").agg(F.count("*").alias("n"), q.alias("_q"))
             .select("event_type", "n", F.col("_q")[0].cast("long").alias("p50"),
@@ -348,7 +363,7 @@ def approx_dwell_percentiles(spark: SparkSession, data_dir: str,
 
 
 def _dwell_positions(spark: SparkSession, data_dir: str, prefix: dict) -> DataFrame:
-    e = _user_events(spark, data_dir).where(F.col("dwell_ms").isNotNull()).select(
+    e = _user_events(spark, data_dir, F.col("dwell_ms").isNotNull()).select(
         "event_id", "user_id", "occurred_at", "dwell_ms")
     return with_positions(e, ["user_id"], _order(), _day(), prefix_of=prefix)
 
@@ -493,7 +508,7 @@ SELECT device, max(occurred_at) AS last_seen FROM web_log GROUP BY 1
 
 def daily_dwell_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total dwell time per user and day, repeated events counted once."""
-    e = _user_events(spark, data_dir).where(F.col("dwell_ms").isNotNull())
+    e = _user_events(spark, data_dir, F.col("dwell_ms").isNotNull())
     return e.groupBy(F.to_date("occurred_at").alias("day"), "user_id").agg(
         F.sum("dwell_ms").alias("total_dwell_ms"))
 
