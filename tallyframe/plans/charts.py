@@ -202,3 +202,16 @@ CORRELATION_MATRIX_SQL = " UNION ALL ".join(
             THEN corr({a}, {b}) END AS r
 FROM passengers"""
     for a in _CORRELATED for b in _CORRELATED)
+
+
+def class_mean_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar heights and labels: mean fare per class and its half-even rounded label."""
+    p = _passengers(spark, data_dir).where(F.col("fare").isNotNull())
+    means = p.groupBy("pclass").agg(F.avg("fare").alias("mean_fare"))
+    return means.select("pclass", "mean_fare", F.format_number(F.bround("mean_fare", 2), 2).alias("label"))
+
+
+CLASS_MEAN_FARES_SQL = """
+SELECT pclass, avg(fare) AS mean_fare, printf('%,.2f', round_even(avg(fare), 2)) AS label
+FROM passengers WHERE fare IS NOT NULL GROUP BY 1
+"""

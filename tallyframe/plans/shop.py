@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.money import line_amount
 from tallyframe.operators.profiling import pearson
 from tallyframe.operators.ranking import rows_at_extreme, top_n_per_group
+from tallyframe.operators.sequences import longest_runs
 from tallyframe.operators.sequences import uncovered_days as uncovered_days_op
 from tallyframe.sources.tables import read_table, unique_rows
 
@@ -600,3 +601,85 @@ DUPLICATE_KEYS_CHECK_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT (invoice_id, line_no)) AS BIGINT) AS keys,
        count(*) > count(DISTINCT (invoice_id, line_no)) AS has_duplicates FROM purchases
 """
+
+
+def shoppers_without_product(spark: SparkSession, data_dir: str, stock_code: str = "84000") -> DataFrame:
+    """Shoppers who never bought one named product (guest lines never match)."""
+    buyers = (read_table(spark, data_dir, "purchases")
+              .where((F.col("stock_code") == stock_code) & F.col("shopper_id").isNotNull())
+              .select("shopper_id"))
+    return _shoppers(spark, data_dir).join(buyers, "shopper_id", "left_anti").select("shopper_id", "first_name")
+
+
+SHOPPERS_WITHOUT_PRODUCT_SQL = """
+SELECT shopper_id, first_name FROM shoppers s WHERE NOT EXISTS (
+  SELECT 1 FROM purchases p WHERE p.shopper_id = s.shopper_id AND p.stock_code = '84000')
+"""
+
+
+def shopper_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct invoice lines of every shopper in every sales channel, zeros included.
+
+    The output is the shopper x channel grid itself; the channel list (a few
+    values) is broadcast and the counts are aggregated before the join.
+    """
+    s = _shoppers(spark, data_dir).select("shopper_id", "first_name")
+    lines = _lines(spark, data_dir, F.col("shopper_id").isNotNull())
+    counts = lines.groupBy("shopper_id", "channel").agg(F.count("*").alias("_n"))
+    channels = read_table(spark, data_dir, "purchases").select("channel").distinct()
+    grid = s.crossJoin(F.broadcast(channels))  # the requested grid: shoppers x channel levels
+    return (grid.join(counts, ["shopper_id", "channel"], "left")
+            .select("shopper_id", "first_name", "channel",
+                    F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("lines")))
+
+
+SHOPPER_CHANNEL_COUNTS_SQL = """
+WITH c AS (SELECT shopper_id, channel, count(*) AS n FROM (SELECT DISTINCT * FROM purchases)
+           WHERE shopper_id IS NOT NULL GROUP BY 1, 2)
+SELECT s.shopper_id, s.first_name, ch.channel, CAST(coalesce(c.n, 0) AS BIGINT) AS lines
+FROM shoppers s CROSS JOIN (SELECT DISTINCT channel FROM purchases) ch
+LEFT JOIN c ON c.shopper_id = s.shopper_id AND c.channel = ch.channel
+"""
+
+
+def longest_monthly_buying_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper, the longest run of consecutive calendar months with a purchase."""
+    p = read_table(spark, data_dir, "purchases").where(F.col("shopper_id").isNotNull() & (F.col("quantity") > 0))
+    months = p.select("shopper_id", (F.year("created_at") * 12 + F.month("created_at")).alias("month_no")).distinct()
+    return longest_runs(months, ["shopper_id"], "month_no", "months")
+
+
+LONGEST_MONTHLY_BUYING_RUN_SQL = """
+WITH m AS (SELECT DISTINCT shopper_id, year(created_at) * 12 + month(created_at) AS k FROM purchases
+           WHERE shopper_id IS NOT NULL AND quantity > 0),
+g AS (SELECT shopper_id, k - row_number() OVER (PARTITION BY shopper_id ORDER BY k) AS grp FROM m)
+SELECT shopper_id, CAST(max(n) AS BIGINT) AS months FROM (SELECT shopper_id, count(*) AS n FROM g GROUP BY 1, grp) GROUP BY 1
+"""
+
+
+def top_shopper_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of the shopper with the most invoices."""
+    top = most_frequent_shopper(spark, data_dir)
+    lang = _shoppers(spark, data_dir).select("shopper_id", "language")
+    return top.join(lang, "shopper_id", "left").select("shopper_id", "language")
+
+
+TOP_SHOPPER_LANGUAGE_SQL = """
+WITH t AS (SELECT shopper_id FROM purchases WHERE shopper_id IS NOT NULL GROUP BY 1
+           ORDER BY count(DISTINCT invoice_id) DESC, shopper_id LIMIT 1)
+SELECT t.shopper_id, s.language FROM t LEFT JOIN shoppers s ON s.shopper_id = t.shopper_id
+"""
+
+
+def products_sold_both_years(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Products sold (quantity > 0) both in ``year`` and in the year before."""
+    p = read_table(spark, data_dir, "purchases").where(F.col("quantity") > 0)
+    this = p.where(F.year("created_at") == year).select("stock_code")
+    last = p.where(F.year("created_at") == year - 1).select("stock_code")
+    return this.intersect(last)
+
+
+PRODUCTS_SOLD_BOTH_YEARS_SQL = """
+SELECT stock_code FROM purchases WHERE quantity > 0 AND year(created_at) = 2024
+INTERSECT SELECT stock_code FROM purchases WHERE quantity > 0 AND year(created_at) = 2023
+"""

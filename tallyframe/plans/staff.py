@@ -316,3 +316,37 @@ SELECT coalesce(h.department, u.department) AS department, CAST(h.staff_count AS
        CAST(u.upserts AS BIGINT) AS upserts
 FROM h FULL OUTER JOIN u ON h.department = u.department
 """
+
+
+def top_paid_under_manager(spark: SparkSession, data_dir: str, manager_id: int = 1) -> DataFrame:
+    """Direct reports of one manager paid the top salary among them, ties kept."""
+    reports = _staff(spark, data_dir).where(F.col("manager_id") == manager_id)
+    return rows_at_extreme(reports, "salary").select("staff_id", "first_name", "salary")
+
+
+TOP_PAID_UNDER_MANAGER_SQL = """
+SELECT staff_id, first_name, salary FROM staff
+WHERE manager_id = 1 AND salary = (SELECT max(salary) FROM staff WHERE manager_id = 1)
+"""
+
+
+def salary_saddle_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the department x title matrix of mean salaries that are the
+    lowest of their department and the highest of their title; may be empty."""
+    s = _staff(spark, data_dir).where(
+        F.col("department").isNotNull() & F.col("title").isNotNull() & F.col("salary").isNotNull())
+    cells = s.groupBy("department", "title").agg(F.avg("salary").alias("mean_salary"))
+    row_min = cells.groupBy("department").agg(F.min("mean_salary").alias("_rmin"))
+    col_max = cells.groupBy("title").agg(F.max("mean_salary").alias("_cmax"))
+    return (cells.join(row_min, "department").join(col_max, "title")
+            .where((F.col("mean_salary") == F.col("_rmin")) & (F.col("mean_salary") == F.col("_cmax")))
+            .select("department", "title", "mean_salary"))
+
+
+SALARY_SADDLE_CELLS_SQL = """
+WITH c AS (SELECT department, title, avg(salary) AS mean_salary FROM staff
+           WHERE department IS NOT NULL AND title IS NOT NULL AND salary IS NOT NULL GROUP BY 1, 2)
+SELECT department, title, mean_salary FROM c
+WHERE mean_salary = (SELECT min(mean_salary) FROM c c2 WHERE c2.department = c.department)
+  AND mean_salary = (SELECT max(mean_salary) FROM c c3 WHERE c3.title = c.title)
+"""

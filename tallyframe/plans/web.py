@@ -597,3 +597,38 @@ SELECT user_id, CAST(count(*) FILTER (WHERE dwell_ms > hi) AS BIGINT) AS new_hig
        CAST(count(*) FILTER (WHERE dwell_ms < lo) AS BIGINT) AS new_lows, max(dwell_ms) AS high, min(dwell_ms) AS low
 FROM w GROUP BY 1
 """
+
+
+def dwell_series_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the shape of the dwell-time series in event order:
+    ``is_valley`` when it never falls after having risen, ``is_zigzag`` when
+    every step's direction (previous greater than current or not) differs
+    from the step before."""
+    pos = _dwell_positions(spark, data_dir, {})
+    p1 = neighbour(pos, ["user_id"], -1, {"dwell_ms": "_prev"})
+    p2 = neighbour(p1, ["user_id"], -2, {"dwell_ms": "_prev2"})
+    down = F.col("_prev") > F.col("dwell_ms")
+    down_before = F.col("_prev2") > F.col("_prev")
+    steps = p2.select(
+        "user_id", "pos",
+        F.when(F.col("dwell_ms") > F.col("_prev"), F.col("pos")).alias("_rise"),
+        F.when(F.col("dwell_ms") < F.col("_prev"), F.col("pos")).alias("_fall"),
+        F.when(F.col("_prev2").isNotNull(), (down == down_before).cast("int")).alias("_same"))
+    per_user = steps.groupBy("user_id").agg(F.min("_rise").alias("_first_rise"),
+                                          F.max("_fall").alias("_last_fall"),
+                                          F.max("_same").alias("_any_same"))
+    valley = F.col("_first_rise").isNull() | F.col("_last_fall").isNull() | (F.col("_last_fall") < F.col("_first_rise"))
+    zigzag = F.coalesce(F.col("_any_same"), F.lit(0)) == 0
+    return per_user.select("user_id", valley.alias("is_valley"), zigzag.alias("is_zigzag"))
+
+
+DWELL_SERIES_SHAPE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_log WHERE user_id IS NOT NULL AND dwell_ms IS NOT NULL),
+s AS (SELECT user_id, dwell_ms AS v, lag(dwell_ms) OVER w AS p, lag(dwell_ms, 2) OVER w AS p2,
+             row_number() OVER w AS pos FROM e WINDOW w AS (PARTITION BY user_id ORDER BY occurred_at, event_id)),
+u AS (SELECT user_id, min(CASE WHEN v > p THEN pos END) AS first_rise, max(CASE WHEN v < p THEN pos END) AS last_fall,
+             max(CASE WHEN p2 IS NOT NULL THEN CASE WHEN (p > v) = (p2 > p) THEN 1 ELSE 0 END END) AS any_same
+      FROM s GROUP BY 1)
+SELECT user_id, first_rise IS NULL OR last_fall IS NULL OR last_fall < first_rise AS is_valley,
+       coalesce(any_same, 0) = 0 AS is_zigzag FROM u
+"""
