@@ -3,14 +3,13 @@
 Changes arrive in numbered batches and are applied batch by batch, in
 (changed_at, change_id) order inside a batch. A re-key moves a record to
 another key, so the outcome for one key can depend on another key's history.
-Keys linked by re-keys inside a batch form components (found by iterative
-minimum-label propagation over the batch's re-key edges); every component is
-folded independently and in parallel with ``applyInPandas``. Keys without
-re-keys are components of one key.
-
-Each applied batch is written as a new table version together with a marker,
-so a re-run resumes after the last applied batch and never applies a batch
-twice.
+Keys linked by re-keys form components (found by iterative minimum-label
+propagation over the re-key edges); every component is folded independently
+and in parallel: rows are hash partitioned by component and sorted, and each
+task streams its partition through ``mapInPandas`` holding one component at
+a time, applying its changes in (batch, time, id) order, which is the
+batch-by-batch order restricted to those keys. Keys
+without re-keys are components of one key.
 """
 
 from __future__ import annotations
@@ -67,19 +66,17 @@ def components(spark: SparkSession, slots: DataFrame, edges: DataFrame, work: st
 
 
 def _fold(columns: Sequence[str], key: str, new_key: str, update_cols: Sequence[str]):
-    """Build the per-component fold over state rows and ordered change rows."""
+    """Build a partition fold over rows sorted by component, then state rows
+    before change rows, then change order. One component is held at a time."""
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        states = pdf[pdf["_row"] == 0]
-        events = pdf[pdf["_row"] == 1].sort_values(["changed_at", "change_id"], kind="mergesort")
+    def apply_one(states: list[dict], events: list[dict]) -> list[dict]:
         current: dict = {}
-        for rec in states.to_dict("records"):
+        for rec in states:
             current[rec[key]] = {c: rec[c] for c in columns}
-        for ev in events.to_dict("records"):
+        for ev in events:
             k, op = ev[key], ev["op"]
             if op == "upsert":
-                base = current.get(k) or {c: None for c in columns}
-                base = dict(base)
+                base = dict(current.get(k) or {c: None for c in columns})
                 base[key] = k
                 for c in update_cols:
                     base[c] = ev[c]
@@ -89,29 +86,46 @@ def _fold(columns: Sequence[str], key: str, new_key: str, update_cols: Sequence[
             elif op == "rekey":
                 rec = current.pop(k, None)
                 if rec is not None:
-                    target = ev[new_key]
                     rec = dict(rec)
-                    rec[key] = target
-                    current[target] = rec
-        out = pd.DataFrame(list(current.values()), columns=list(columns))
-        return out
+                    rec[key] = ev[new_key]
+                    current[ev[new_key]] = rec
+        return list(current.values())
+
+    def fold(batches):
+        comp, states, events, out = None, [], [], []
+        for pdf in batches:
+            for rec in pdf.to_dict("records"):
+                if rec["_comp"] != comp:
+                    if comp is not None:
+                        out.extend(apply_one(states, events))
+                    comp, states, events = rec["_comp"], [], []
+                (states if rec["_row"] == 0 else events).append(rec)
+            if len(out) >= 10000:
+                yield pd.DataFrame(out, columns=list(columns))
+                out = []
+        if comp is not None:
+            out.extend(apply_one(states, events))
+        if out:
+            yield pd.DataFrame(out, columns=list(columns))
 
     return fold
 
 
-def apply_batch(table: DataFrame, events: DataFrame, labels: DataFrame, key: str, new_key: str,
-                update_cols: Sequence[str]) -> DataFrame:
-    """The table after applying one batch of valid changes."""
+def apply_changes(table: DataFrame, events: DataFrame, labels: DataFrame, key: str, new_key: str,
+                  update_cols: Sequence[str]) -> DataFrame:
+    """The table after applying valid changes in (batch_no, changed_at,
+    change_id) order; ``labels`` assigns every touched key its component."""
     columns = table.columns
     schema = table.schema
     touched = labels.select(F.col("slot").alias(key), F.col("label").alias("_comp"))
     prior = table.join(touched, key).withColumn("_row", F.lit(0))
     ev = (events.join(touched, key)
-          .select(key, "_comp", "op", new_key, "changed_at", "change_id", *update_cols)
+          .select(key, "_comp", "op", new_key, "batch_no", "changed_at", "change_id", *update_cols)
           .withColumn("_row", F.lit(1)))
     fields = [f for f in schema.fields] + [
         T.StructField("_comp", schema[key].dataType), T.StructField("_row", T.IntegerType()),
         T.StructField("op", T.StringType()), T.StructField(new_key, schema[key].dataType),
+        T.StructField("batch_no", events.schema["batch_no"].dataType),
         T.StructField("changed_at", events.schema["changed_at"].dataType),
         T.StructField("change_id", T.LongType())]
     names = [f.name for f in fields]
@@ -121,6 +135,9 @@ def apply_batch(table: DataFrame, events: DataFrame, labels: DataFrame, key: str
                            for n, f in zip(names, fields)])
 
     rows = align(prior).unionByName(align(ev))
-    folded = rows.groupBy("_comp").applyInPandas(_fold(columns, key, new_key, update_cols), schema)
+    n = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (rows.repartition(n, "_comp")
+               .sortWithinPartitions("_comp", "_row", "batch_no", "changed_at", "change_id"))
+    folded = ordered.mapInPandas(_fold(columns, key, new_key, update_cols), schema)
     kept = table.join(touched, key, "left_anti")
     return kept.unionByName(folded)

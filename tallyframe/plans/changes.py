@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.changes import apply_batch, components, split_changes
+from tallyframe.operators.changes import apply_changes, components, split_changes
 from tallyframe.operators.ranking import top_n_per_group
 from tallyframe.session import work_root
 from tallyframe.sources.tables import read_table, unique_rows
@@ -47,9 +47,13 @@ def _applied_batches(spark: SparkSession, root: str) -> list[int]:
 def merge_staff_changes(spark: SparkSession, staff: DataFrame, changes: DataFrame, root: str) -> DataFrame:
     """Apply every not yet applied batch of ``changes`` to ``staff``.
 
-    Writes below ``root``: ``rejected`` (unusable changes with a reason),
-    ``versions/batch=N`` (the table after batch N) and ``progress`` (one row
-    per applied batch, written after its version). Returns the current table.
+    All pending batches are folded in one pass, in batch order, so the
+    snapshot is rewritten once per run rather than once per batch. Writes
+    below ``root``: ``rejected`` (unusable changes with a reason),
+    ``versions/upto=N`` (the table after batch N) and then ``progress`` (one
+    row per applied batch). A re-run finds the batches already applied and
+    starts from their version; a stop before the progress rows are written
+    simply redoes the same pass.
     """
     valid, rejected = split_changes(changes, "staff_id", "new_staff_id")
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
@@ -58,25 +62,22 @@ def merge_staff_changes(spark: SparkSession, staff: DataFrame, changes: DataFram
     done = _applied_batches(spark, root)
     current = staff
     if done:
-        current = spark.read.parquet(f"{root}/versions/batch={done[-1]}")
+        current = spark.read.parquet(f"{root}/versions/upto={done[-1]}")
     todo = [b for b in batches if not done or b > done[-1]]
     if not todo:
         return current
     pending = valid.where(F.col("batch_no").isin(todo))
     rekeys = pending.where(F.col("op") == "rekey")
-    slots = (pending.select("batch_no", F.col("staff_id").alias("slot"))
-             .unionByName(rekeys.select("batch_no", F.col("new_staff_id").alias("slot"))))
-    edges = rekeys.select("batch_no", F.col("staff_id").alias("a"), F.col("new_staff_id").alias("b"))
-    all_labels = components(spark, slots, edges, f"{root}/work/from={todo[0]}", ["batch_no"])
-    for b in todo:
-        events = pending.where(F.col("batch_no") == b)
-        labels = all_labels.where(F.col("batch_no") == b).drop("batch_no")
-        nxt = apply_batch(current, events, labels, "staff_id", "new_staff_id", UPSERT_COLUMNS)
-        path = f"{root}/versions/batch={b}"
-        nxt.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(b,)], "batch_no int").write.mode("append").parquet(f"{root}/progress")
-        current = spark.read.parquet(path)
-    return current
+    slots = (pending.select(F.col("staff_id").alias("slot"))
+             .unionByName(rekeys.select(F.col("new_staff_id").alias("slot"))))
+    edges = rekeys.select(F.col("staff_id").alias("a"), F.col("new_staff_id").alias("b"))
+    labels = components(spark, slots, edges, f"{root}/work/from={todo[0]}")
+    merged = apply_changes(current, pending, labels, "staff_id", "new_staff_id", UPSERT_COLUMNS)
+    path = f"{root}/versions/upto={todo[-1]}"
+    merged.write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(b,) for b in todo], "batch_no int").write.mode("append").parquet(
+        f"{root}/progress")
+    return spark.read.parquet(path)
 
 
 def apply_staff_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
