@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.money import line_amount
+from tallyframe.operators.matching import best_pair_below as best_pair_below_op
 from tallyframe.operators.profiling import pearson
 from tallyframe.operators.ranking import rows_at_extreme, top_n_per_group
 from tallyframe.operators.sequences import longest_runs
@@ -683,3 +684,19 @@ PRODUCTS_SOLD_BOTH_YEARS_SQL = """
 SELECT stock_code FROM purchases WHERE quantity > 0 AND year(created_at) = 2024
 INTERSECT SELECT stock_code FROM purchases WHERE quantity > 0 AND year(created_at) = 2023
 """
+
+
+def best_pair_below(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """Per invoice, the largest quantity sum of two different lines that stays
+    below ``limit``; -1 when no pair does."""
+    lines = _lines(spark, data_dir, F.col("quantity").isNotNull())
+    return best_pair_below_op(lines, ["invoice_id"], "quantity", limit)
+
+
+BEST_PAIR_BELOW_SQL = """
+WITH l AS (SELECT DISTINCT invoice_id, line_no, quantity FROM purchases WHERE quantity IS NOT NULL),
+p AS (SELECT a.invoice_id, max(a.quantity + b.quantity) AS s FROM l a JOIN l b
+      ON a.invoice_id = b.invoice_id AND a.line_no < b.line_no WHERE a.quantity + b.quantity < 20 GROUP BY 1)
+SELECT i.invoice_id, CAST(coalesce(p.s, -1) AS BIGINT) AS best_sum
+FROM (SELECT DISTINCT invoice_id FROM l) i LEFT JOIN p ON p.invoice_id = i.invoice_id
+"""

@@ -87,3 +87,17 @@ def test_window_free_positions_survive_repartitioning(spark):
     w = Window.partitionBy("user").orderBy(*order)
     c = df.select("id", F.row_number().over(w).alias("pos"))
     assert sorted(a.collect()) == sorted(c.collect())
+
+
+def test_best_pair_below_matches_all_pairs(spark):
+    from tallyframe.operators.matching import best_pair_below
+
+    rng = random.Random(21)
+    rows = [(g, i, rng.randint(-5, 15)) for g in range(40) for i in range(rng.randint(1, 7))]
+    rows += [(99, 0, 5), (99, 1, 5), (98, 0, 5)]  # a repeated value, and a lone row
+    df = spark.createDataFrame(rows, "g long, i long, v long")
+    got = {r["g"]: r["best_sum"] for r in best_pair_below(df.repartition(3), ["g"], "v", 10).collect()}
+    for g in {r[0] for r in rows}:
+        vs = [r[2] for r in rows if r[0] == g]
+        sums = [vs[a] + vs[b] for a in range(len(vs)) for b in range(a + 1, len(vs)) if vs[a] + vs[b] < 10]
+        assert got[g] == (max(sums) if sums else -1)
