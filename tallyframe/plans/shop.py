@@ -51,7 +51,9 @@ def _shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def never_purchased(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shoppers with no purchase line at all (returns included)."""
-    buyers = read_table(spark, data_dir, "purchases").select("shopper_id")
+    # Distinct buyer ids first: a very active shopper becomes one row, so the
+    # anti join's build side carries no hot key.
+    buyers = read_table(spark, data_dir, "purchases").select("shopper_id").distinct()
     return _shoppers(spark, data_dir).join(buyers, "shopper_id", "left_anti").select(
         "shopper_id", "first_name")
 
@@ -64,13 +66,24 @@ WHERE NOT EXISTS (SELECT 1 FROM purchases p WHERE p.shopper_id = s.shopper_id)
 
 def customers_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shopper with each purchase line they made; no purchases gives one
-    row of nulls. Repeated lines are kept as delivered."""
+    row of nulls. Repeated lines are kept as delivered.
+
+    Written as an inner join plus the shoppers without lines (an anti join
+    against distinct buyer ids) rather than one outer join: adaptive execution
+    can split a very active shopper's partition of an inner join, but not the
+    non-preserved side of an outer join.
+    """
     s = _shoppers(spark, data_dir).select("shopper_id", "first_name", "last_name", "city")
     p = read_table(spark, data_dir, "purchases").select("shopper_id", "invoice_id", "line_no",
                                                         "description")
-    return (s.join(p, "shopper_id", "left")
-            .select("shopper_id", "first_name", "last_name", "city", "invoice_id", "line_no",
-                    "description")
+    cols = ["shopper_id", "first_name", "last_name", "city", "invoice_id", "line_no", "description"]
+    matched = s.join(p, "shopper_id").select(*cols)
+    buyers = p.where(F.col("shopper_id").isNotNull()).select("shopper_id").distinct()
+    unmatched = s.join(buyers, "shopper_id", "left_anti").select(
+        "shopper_id", "first_name", "last_name", "city",
+        F.lit(None).cast("long").alias("invoice_id"), F.lit(None).cast("int").alias("line_no"),
+        F.lit(None).cast("string").alias("description"))
+    return (matched.unionByName(unmatched)
             .orderBy(F.col("first_name").asc_nulls_last(), F.col("description").asc_nulls_last()))
 
 
@@ -279,7 +292,7 @@ def inactive_in_period(spark: SparkSession, data_dir: str, start: str = "2024-02
     """Distinct first names of shoppers with no purchase line in [start, end]."""
     active = (read_table(spark, data_dir, "purchases")
               .where(_on_days("created_at", start, end))
-              .select("shopper_id"))
+              .select("shopper_id").distinct())
     return (_shoppers(spark, data_dir).join(active, "shopper_id", "left_anti")
             .select("first_name").distinct())
 
@@ -608,7 +621,7 @@ def shoppers_without_product(spark: SparkSession, data_dir: str, stock_code: str
     """Shoppers who never bought one named product (guest lines never match)."""
     buyers = (read_table(spark, data_dir, "purchases")
               .where((F.col("stock_code") == stock_code) & F.col("shopper_id").isNotNull())
-              .select("shopper_id"))
+              .select("shopper_id").distinct())
     return _shoppers(spark, data_dir).join(buyers, "shopper_id", "left_anti").select("shopper_id", "first_name")
 
 
