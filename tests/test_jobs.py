@@ -9,6 +9,7 @@ import tempfile
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ledger import replay_ledger
@@ -69,7 +70,9 @@ def test_ledger_replay_matches_sequential_fold(spark):
     assert got == _brute_ledger(rows)
 
 
-def test_staff_merge_matches_brute_force_and_is_idempotent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_staff_merge_matches_brute_force_and_is_idempotent(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     work = tempfile.mkdtemp(prefix="merge-")
     first = change_plans.apply_staff_changes(spark, sf001, work).toPandas()
     staff = pd.read_parquet(os.path.join(sf001, "staff.parquet"))
