@@ -18,6 +18,7 @@ from tallyframe.operators.profiling import (
     numeric_columns,
     numeric_summary as numeric_summary_op,
 )
+from tallyframe.operators.reshape import pivot_wide
 from tallyframe.operators.sampling import sample_per_stratum
 from tallyframe.sources.tables import read_table
 
@@ -112,9 +113,8 @@ FROM passengers GROUP BY 1
 def mean_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per sex (rows) and class (columns), rounded half-even to 2 places."""
     p = _passengers(spark, data_dir).where(F.col("fare").isNotNull())
-    return p.groupBy("sex").agg(*[
-        F.bround(F.avg(F.when(F.col("pclass") == k, F.col("fare"))), 2).alias(f"class_{k}")
-        for k in CLASSES])
+    return pivot_wide(p, ["sex"], "pclass", CLASSES, F.bround(F.avg("fare"), 2),
+                      [f"class_{k}" for k in CLASSES])
 
 
 MEAN_MATRIX_SQL = """
@@ -215,3 +215,9 @@ CLASS_MEAN_FARES_SQL = """
 SELECT pclass, avg(fare) AS mean_fare, printf('%,.2f', round_even(avg(fare), 2)) AS label
 FROM passengers WHERE fare IS NOT NULL GROUP BY 1
 """
+
+
+def sample_passengers(spark: SparkSession, data_dir: str, n: int = 25, seed: int = 42) -> DataFrame:
+    """Exactly min(n, rows) passengers drawn without replacement, reproducible
+    for a seed (the per-group limit runs map-side before one small sort)."""
+    return sample_per_stratum(_passengers(spark, data_dir), [], "passenger_id", n, seed)

@@ -713,3 +713,18 @@ p AS (SELECT a.invoice_id, max(a.quantity + b.quantity) AS s FROM l a JOIN l b
 SELECT i.invoice_id, CAST(coalesce(p.s, -1) AS BIGINT) AS best_sum
 FROM (SELECT DISTINCT invoice_id FROM l) i LEFT JOIN p ON p.invoice_id = i.invoice_id
 """
+
+
+def products_dropped(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Products sold (quantity > 0) in the year before ``year`` but not in ``year``
+    (a distinct set difference)."""
+    p = read_table(spark, data_dir, "purchases").where(F.col("quantity") > 0)
+    last = p.where(F.year("created_at") == year - 1).select("stock_code")
+    this = p.where(F.year("created_at") == year).select("stock_code")
+    return last.subtract(this)
+
+
+PRODUCTS_DROPPED_SQL = """
+SELECT stock_code FROM purchases WHERE quantity > 0 AND year(created_at) = 2023
+EXCEPT SELECT stock_code FROM purchases WHERE quantity > 0 AND year(created_at) = 2024
+"""

@@ -78,3 +78,16 @@ REPEATED_REQUEST_PAIRS_SQL = """
 SELECT user_id_sender, user_id_receiver, CAST(count(*) AS BIGINT) AS rows FROM friend_requests
 GROUP BY 1, 2 HAVING count(*) >= 3
 """
+
+
+def friend_graph_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user at either end of an accepted friendship, once (a distinct union)."""
+    r = read_table(spark, data_dir, "friend_requests").where(F.col("action") == "accepted")
+    return (r.select(F.col("user_id_sender").alias("user_id"))
+            .union(r.select(F.col("user_id_receiver").alias("user_id"))).distinct())
+
+
+FRIEND_GRAPH_USERS_SQL = """
+SELECT user_id_sender AS user_id FROM friend_requests WHERE action = 'accepted'
+UNION SELECT user_id_receiver FROM friend_requests WHERE action = 'accepted'
+"""

@@ -70,3 +70,10 @@ def test_shapiro_and_paired_queries_run(spark, sf001):
     pairs = inference.salary_before_after(spark, sf001).where(
         F.col("before").isNotNull() & F.col("after").isNotNull()).count()
     assert tp["n"] == pairs and tp["df"] == pairs - 1
+
+
+def test_overall_sample_laws(spark, sf001):
+    a = charts.sample_passengers(spark, sf001, n=25, seed=3)
+    b = charts.sample_passengers(spark, sf001, n=25, seed=3)
+    assert a.count() == 25 and a.select("passenger_id").distinct().count() == 25
+    assert sorted(a.collect()) == sorted(b.collect())
