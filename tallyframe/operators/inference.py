@@ -159,7 +159,7 @@ def anova_one_way(df: DataFrame, value: str, group: str, alpha: float = 0.05) ->
         F.sum(F.col("n") * (F.col("m") - F.col("_gm")) * (F.col("m") - F.col("_gm"))).alias("ssb"),
         F.sum((F.col("n") - 1) * F.col("v")).alias("ssw"))
     df1, df2 = F.col("_groups") - 1, F.col("_total") - F.col("_groups")
-    f = F.try_divide(F.col("ssb") / df1, F.col("ssw") / df2)
+    f = F.try_divide(F.try_divide(F.col("ssb"), df1), F.try_divide(F.col("ssw"), df2))
     out = parts.select(f.alias("statistic"), df1.cast("long").alias("df1"), df2.cast("long").alias("df2"))
     out = out.withColumn("p_value", f_upper(F.col("statistic"), F.col("df1"), F.col("df2")))
     return out.withColumn("reject", F.col("p_value") < alpha)
@@ -191,7 +191,7 @@ def chi2_goodness_of_fit(df: DataFrame, column: str, expected: dict, alpha: floa
     e = F.col("_N") * F.col("_share")
     out = cells.crossJoin(F.broadcast(n)).agg(  # one-row side
         F.count("*").alias("k"),
-        F.sum((F.col("_o") - e) * (F.col("_o") - e) / e).alias("statistic"))
+        F.sum(F.try_divide((F.col("_o") - e) * (F.col("_o") - e), e)).alias("statistic"))
     out = out.select("k", "statistic", (F.col("k") - 1).alias("df"))
     out = out.withColumn("p_value", chi2_upper(F.col("statistic"), F.col("df")))
     return out.withColumn("reject", F.col("p_value") < alpha)
@@ -220,7 +220,8 @@ def chi2_independence(df: DataFrame, a: str, b: str, alpha: float = 0.05) -> Dat
     dev = F.abs(F.col("observed") - F.col("expected"))
     dev = F.when(dof == 1, F.greatest(dev - 0.5, F.lit(0.0))).otherwise(dev)
     out = cells.crossJoin(F.broadcast(shape)).agg(  # one-row side
-        F.sum(dev * dev / F.col("expected")).alias("statistic"), F.first(dof).cast("long").alias("df"))
+        F.sum(F.try_divide(dev * dev, F.col("expected"))).alias("statistic"),
+        F.first(dof).cast("long").alias("df"))
     out = out.withColumn("p_value", chi2_upper(F.col("statistic"), F.col("df")))
     return out.withColumn("reject", F.col("p_value") < alpha)
 
@@ -235,7 +236,7 @@ def tukey_hsd(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> Dat
          .groupBy(group).agg(F.count("*").alias("n"), F.avg(_v(value)).alias("m"),
                              F.coalesce(F.var_samp(_v(value)), F.lit(0.0)).alias("v")))
     pooled = g.agg(F.count("*").alias("_k"), (F.sum("n") - F.count("*")).alias("_df"),
-                   (F.sum((F.col("n") - 1) * F.col("v")) / (F.sum("n") - F.count("*"))).alias("_msw"))
+                   F.try_divide(F.sum((F.col("n") - 1) * F.col("v")), F.sum("n") - F.count("*")).alias("_msw"))
     left = g.select(F.col(group).alias("group1"), F.col("n").alias("_n1"), F.col("m").alias("_m1"))
     right = g.select(F.col(group).alias("group2"), F.col("n").alias("_n2"), F.col("m").alias("_m2"))
     pairs = (left.join(right, F.col("group1") < F.col("group2"))  # k x k summary rows
@@ -243,7 +244,7 @@ def tukey_hsd(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> Dat
     se = F.sqrt(F.col("_msw") / 2 * (F.lit(1.0) / F.col("_n1") + F.lit(1.0) / F.col("_n2")))
     diff = F.col("_m2") - F.col("_m1")
     out = pairs.select("group1", "group2", diff.alias("meandiff"), se.alias("_se"),
-                       (F.abs(diff) / se).alias("_q"), "_k", "_df")
+                       F.try_divide(F.abs(diff), se).alias("_q"), "_k", "_df")
     out = (out.withColumn("p_adj", studentized_range_upper(F.col("_q"), F.col("_k"), F.col("_df")))
            .withColumn("_qc", studentized_range_quantile(F.lit(1 - alpha), F.col("_k"), F.col("_df"))))
     return out.select("group1", "group2", "meandiff", "p_adj",
@@ -307,8 +308,8 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str], alpha: float = 0.
          .otherwise(F.col("_m") / F.col("_fs")))
     stat = weighted.groupBy(*by).agg(
         F.first("_n").alias("n"),
-        (F.sum(a * F.col("_x")) ** 2 / F.sum((F.col("_x") - F.col("_mean")) ** 2)).alias("_w"))
-    wv = F.least(F.col("_w"), F.lit(1.0))
+        F.try_divide(F.sum(a * F.col("_x")) ** 2, F.sum((F.col("_x") - F.col("_mean")) ** 2)).alias("_w"))
+    wv = F.when(F.col("_w").isNotNull(), F.least(F.col("_w"), F.lit(1.0)))
     nd = F.col("n").cast("double")
     y = F.log(F.lit(1.0) - wv)
     gamma = _poly(SW_SMALL_GAMMA, nd)

@@ -121,3 +121,19 @@ def test_proportion_and_z_tests(spark):
     assert math.isclose(r["p_value"], 2 * d.norm_sf(abs(z)), rel_tol=1e-12)
     less = inf.proportion_z_test(df, F.col("s") == 1, ["g"], 0.4, alternative="less").first()
     assert math.isclose(less["p_value"], d.norm_cdf(z), rel_tol=1e-12)
+
+
+def test_degenerate_groups_give_nulls_not_errors(spark):
+    # One group, constant values, and an empty category list: no division errors.
+    df = spark.createDataFrame([(1, 5.0), (1, 5.0), (1, 5.0)], "g int, v double")
+    assert inf.anova_one_way(df, "v", "g").first()["statistic"] is None
+    assert inf.tukey_hsd(df, "v", "g").count() == 0
+    two = spark.createDataFrame([(1, 5.0), (1, 5.0), (2, 5.0), (2, 5.0)], "g int, v double")
+    row = inf.tukey_hsd(two, "v", "g").first()
+    assert row["meandiff"] == 0.0 and row["p_adj"] is None
+    assert inf.shapiro_wilk(df, "v", ["g"]).first()["statistic"] is None
+    cats = spark.createDataFrame([("X",)], "c string")
+    r = inf.chi2_goodness_of_fit(cats, "c", {"S": 1.0, "C": 1.0}).first()
+    assert r["k"] == 2 and r["statistic"] is None
+    one = inf.t_test_one_sample(df, "v", ["g"], 3.0).first()
+    assert one["statistic"] is None and one["p_value"] is None
