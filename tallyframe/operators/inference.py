@@ -113,17 +113,19 @@ def t_test_two_sample(df: DataFrame, value: str, group: str, a, b, method: str =
                  F.avg(F.when(ga, _v(value))).alias("m1"), F.avg(F.when(gb, _v(value))).alias("m2"),
                  F.var_samp(F.when(ga, _v(value))).alias("v1"), F.var_samp(F.when(gb, _v(value))).alias("v2"))
     n1, n2, v1, v2 = F.col("n1"), F.col("n2"), F.col("v1"), F.col("v2")
-    se2_unpooled = v1 / n1 + v2 / n2
+    se1, se2 = F.try_divide(v1, n1), F.try_divide(v2, n2)
+    se2_unpooled = se1 + se2
+    diff = F.col("m1") - F.col("m2")
     if method in ("default", "welch"):
-        t = (F.col("m1") - F.col("m2")) / F.sqrt(se2_unpooled)
+        t = F.try_divide(diff, F.sqrt(se2_unpooled))
     elif method == "pooled":
-        sp2 = ((n1 - 1) * v1 + (n2 - 1) * v2) / (n1 + n2 - 2)
-        t = (F.col("m1") - F.col("m2")) / F.sqrt(sp2 * (F.lit(1.0) / n1 + F.lit(1.0) / n2))
+        sp2 = F.try_divide((n1 - 1) * v1 + (n2 - 1) * v2, n1 + n2 - 2)
+        t = F.try_divide(diff, F.sqrt(sp2 * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2))))
     else:
         raise ValueError(f"unknown method {method!r}")
     if method == "welch":
-        dof = se2_unpooled * se2_unpooled / (
-            (v1 / n1) * (v1 / n1) / (n1 - 1) + (v2 / n2) * (v2 / n2) / (n2 - 1))
+        dof = F.try_divide(se2_unpooled * se2_unpooled,
+                           F.try_divide(se1 * se1, n1 - 1) + F.try_divide(se2 * se2, n2 - 1))
     else:
         dof = (n1 + n2 - 2).cast("double")
     out = s.select("n1", "n2", t.alias("statistic"), dof.alias("df"))

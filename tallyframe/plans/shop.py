@@ -531,7 +531,7 @@ def premium_country_share(spark: SparkSession, data_dir: str, country: str = "Al
     """Percent of all shoppers who are premium and live in ``country``."""
     s = _shoppers(spark, data_dir)
     both = (F.col("segment") == "premium") & (F.col("country") == country)
-    return s.agg((F.lit(100.0) * F.count_if(both) / F.count("*")).alias("percent"))
+    return s.agg(F.try_divide(F.lit(100.0) * F.count_if(both), F.count("*")).alias("percent"))
 
 
 PREMIUM_COUNTRY_SHARE_SQL = """
