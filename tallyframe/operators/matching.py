@@ -44,3 +44,31 @@ def best_pair_below(df: DataFrame, keys: Sequence[str], value: str, limit: float
     best = sums.groupBy(*keys).agg(F.max("_sum").alias("_best_sum"))
     return (groups.join(best, keys, "left")
             .select(*keys, F.coalesce(F.col("_best_sum"), F.lit(-1)).alias(out_col)))
+
+
+def satisfiable_requests(requests: DataFrame, items: DataFrame, keys: Sequence[str], value: str,
+                         out_col: str = "satisfied") -> DataFrame:
+    """Per group, the most requests that can each be given a different item of
+    at least the requested size.
+
+    Greedy from the largest values down: walking values in descending order
+    (items before requests at equal values), the requests that cannot be
+    served equal the largest running excess of requests over items. Rows are
+    first reduced to counts per distinct value, so the ordered walk is over
+    distinct sizes, not rows.
+    """
+    keys = list(keys)
+    req = (requests.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
+           .agg(F.count("*").alias("_req")))
+    sup = (items.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
+           .agg(F.count("*").alias("_sup")))
+    levels = req.join(sup, keys + ["_v"], "full").select(
+        *keys, "_v", F.coalesce(F.col("_req"), F.lit(0)).alias("_req"),
+        F.coalesce(F.col("_sup"), F.lit(0)).alias("_sup"))
+    down = Window.partitionBy(*keys).orderBy(F.col("_v").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # At one value, items are counted before requests, so the running excess
+    # after a level is the largest excess reached within it.
+    walk = levels.withColumn("_excess", F.sum(F.col("_req") - F.col("_sup")).over(down))
+    per_group = walk.groupBy(*keys).agg(F.sum("_req").alias("_requests"), F.max("_excess").alias("_worst"))
+    return per_group.select(*keys, (F.col("_requests") - F.greatest(F.lit(0), F.col("_worst")))
+                            .cast("long").alias(out_col))

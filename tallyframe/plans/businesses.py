@@ -457,3 +457,46 @@ SELECT array_to_string(list_sort(string_split(word, '')), '') AS key, CAST(count
        min(word) AS first_word
 FROM w WHERE word <> '' GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def reviewer_favourite_state(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Each reviewer's favourite state (most reviews; ties go to the state with
+    the higher mean stars, remaining ties kept), and the reviewers whose mean
+    stars there are among the ``top`` largest distinct values."""
+    r = _reviews(spark, data_dir).select("user_id", "business_id", "stars")
+    b = _biz(spark, data_dir).select("business_id", "state")
+    per_state = (r.join(b, "business_id").groupBy("user_id", "state")
+                 .agg(F.count("*").alias("_n"), F.avg("stars").alias("mean_stars")))
+    favourite = top_n_per_group(per_state, ["user_id"], [F.col("_n").desc(), F.col("mean_stars").desc()],
+                                1, "rank")
+    best = favourite.select("mean_stars").distinct().orderBy(F.col("mean_stars").desc()).limit(top)
+    return (favourite.join(F.broadcast(best), "mean_stars", "left_semi")  # at most `top` values
+            .select("user_id", "state", "mean_stars"))
+
+
+REVIEWER_FAVOURITE_STATE_SQL = """
+WITH s AS (SELECT r.user_id, b.state, count(*) AS n, avg(r.stars) AS mean_stars
+           FROM reviews r JOIN businesses b ON b.business_id = r.business_id GROUP BY 1, 2),
+f AS (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY user_id ORDER BY n DESC, mean_stars DESC) AS k FROM s)
+      WHERE k = 1)
+SELECT user_id, state, mean_stars FROM f
+WHERE mean_stars IN (SELECT DISTINCT mean_stars FROM f ORDER BY 1 DESC LIMIT 3)
+"""
+
+
+def chain_city_lists(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Per business name and state: the largest review count and the sorted
+    list of distinct cities; the ``top`` entries by that count (ties to name,
+    then state)."""
+    b = _biz(spark, data_dir)
+    per = b.groupBy("name", "state").agg(
+        F.max("review_count").alias("max_review_count"),
+        F.array_join(F.array_sort(F.collect_set("city")), ", ").alias("cities"))
+    return per.orderBy(F.col("max_review_count").desc(), "name", "state").limit(top)
+
+
+CHAIN_CITY_LISTS_SQL = """
+SELECT name, state, max(review_count) AS max_review_count,
+       array_to_string(list_sort(list_distinct(list(city))), ', ') AS cities
+FROM businesses GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 10
+"""

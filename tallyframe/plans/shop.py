@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.money import line_amount
 from tallyframe.operators.matching import best_pair_below as best_pair_below_op
+from tallyframe.operators.matching import satisfiable_requests
 from tallyframe.operators.profiling import pearson
 from tallyframe.operators.ranking import rows_at_extreme, top_n_per_group
 from tallyframe.operators.sequences import longest_runs
@@ -728,3 +729,14 @@ PRODUCTS_DROPPED_SQL = """
 SELECT stock_code FROM purchases WHERE quantity > 0 AND year(created_at) = 2023
 EXCEPT SELECT stock_code FROM purchases WHERE quantity > 0 AND year(created_at) = 2024
 """
+
+
+def backed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, how many return lines can each be backed by a different
+    sale line of at least the returned quantity, beside the number of returns."""
+    lines = _lines(spark, data_dir, F.col("quantity") != 0)
+    returns = lines.where(F.col("quantity") < 0).select("stock_code", (-F.col("quantity")).alias("size"))
+    sales = lines.where(F.col("quantity") > 0).select("stock_code", F.col("quantity").alias("size"))
+    backed = satisfiable_requests(returns, sales, ["stock_code"], "size", "backed")
+    counts = returns.groupBy("stock_code").agg(F.count("*").alias("returns"))
+    return counts.join(backed, "stock_code").select("stock_code", "returns", "backed")

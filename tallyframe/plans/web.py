@@ -632,3 +632,32 @@ u AS (SELECT user_id, min(CASE WHEN v > p THEN pos END) AS first_rise, max(CASE
 SELECT user_id, first_rise IS NULL OR last_fall IS NULL OR last_fall < first_rise AS is_valley,
        coalesce(any_same, 0) = 0 AS is_zigzag FROM u
 """
+
+
+def insertion_slots(spark: SparkSession, data_dir: str, blocked: Sequence[str] = ("purchase",),
+                    n: int = 3) -> DataFrame:
+    """Per user, the gaps of the event feed (before the first event, between
+    events, after the last) whose neighbouring events are all of allowed
+    types, and whether ``n`` insertions fit."""
+    e = _user_events(spark, data_dir).select("event_id", "user_id", "occurred_at", "event_type")
+    pos = with_positions(e, ["user_id"], _order(), _day())
+    ok = pos.withColumn("_ok", ~F.col("event_type").isin(*blocked))
+    nxt = neighbour(ok, ["user_id"], 1, {"_ok": "_next_ok"})
+    first = nxt.where(F.col("pos") == 1).select("user_id", F.col("_ok").alias("_first_ok"))
+    # Gap after each event: allowed when this event and the next (if any) are.
+    after = nxt.groupBy("user_id").agg(
+        F.count_if(F.col("_ok") & F.coalesce(F.col("_next_ok"), F.lit(True))).alias("_after"))
+    slots = after.join(first, "user_id").select(
+        "user_id", (F.col("_after") + F.col("_first_ok").cast("long")).alias("slots"))
+    return slots.withColumn("fits", F.col("slots") >= n)
+
+
+INSERTION_SLOTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_log WHERE user_id IS NOT NULL),
+o AS (SELECT user_id, event_type <> 'purchase' AS ok,
+             lead(event_type <> 'purchase') OVER w AS next_ok, row_number() OVER w AS pos
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY occurred_at, event_id)),
+s AS (SELECT user_id, count(*) FILTER (WHERE ok AND coalesce(next_ok, true))
+             + max(CASE WHEN pos = 1 AND ok THEN 1 ELSE 0 END) AS slots FROM o GROUP BY 1)
+SELECT user_id, CAST(slots AS BIGINT) AS slots, slots >= 3 AS fits FROM s
+"""

@@ -51,3 +51,29 @@ def test_best_pair_below(spark, rows, limit):
         vs = [v for gg, v in rows if gg == g]
         sums = [vs[a] + vs[b] for a in range(len(vs)) for b in range(a + 1, len(vs)) if vs[a] + vs[b] < limit]
         assert got[g] == (max(sums) if sums else -1)
+
+
+def _greedy(requests, items):
+    """Brute force: serve requests largest first with the smallest item that fits."""
+    pool = sorted(items)
+    served = 0
+    for r in sorted(requests, reverse=True):
+        fit = [i for i, v in enumerate(pool) if v >= r]
+        if fit:
+            pool.pop(fit[0])
+            served += 1
+    return served
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 2), st.booleans(), st.integers(1, 12)), min_size=1, max_size=40))
+def test_satisfiable_requests(spark, rows):
+    from tallyframe.operators.matching import satisfiable_requests
+
+    req = [(g, v) for g, is_req, v in rows if is_req]
+    sup = [(g, v) for g, is_req, v in rows if not is_req]
+    schema = "g int, v int"
+    got = {r["g"]: r["satisfied"] for r in satisfiable_requests(
+        spark.createDataFrame(req, schema), spark.createDataFrame(sup, schema), ["g"], "v").collect()}
+    for g in {r[0] for r in req}:
+        assert got[g] == _greedy([v for gg, v in req if gg == g], [v for gg, v in sup if gg == g])

@@ -77,3 +77,26 @@ def test_overall_sample_laws(spark, sf001):
     b = charts.sample_passengers(spark, sf001, n=25, seed=3)
     assert a.count() == 25 and a.select("passenger_id").distinct().count() == 25
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_backed_returns_matches_greedy(spark, sf001):
+    import pandas as pd
+
+    from tallyframe.plans import shop
+
+    got = {r["stock_code"]: (r["returns"], r["backed"]) for r in shop.backed_returns(spark, sf001).collect()}
+    p = pd.read_parquet(os.path.join(sf001, "purchases.parquet")).drop_duplicates(["invoice_id", "line_no"])
+    p = p[p.quantity.notna() & (p.quantity != 0)]
+    for code, g in p.groupby("stock_code"):
+        returns = sorted((-g.quantity[g.quantity < 0]).tolist(), reverse=True)
+        if not returns:
+            assert code not in got
+            continue
+        pool = sorted(g.quantity[g.quantity > 0].tolist())
+        served = 0
+        for r in returns:
+            i = next((k for k, v in enumerate(pool) if v >= r), None)
+            if i is not None:
+                pool.pop(i)
+                served += 1
+        assert got[code] == (len(returns), served)
