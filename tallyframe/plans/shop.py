@@ -372,11 +372,10 @@ FROM purchases GROUP BY 1
 def net_new_products(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Per channel: distinct products sold in ``year`` minus those of the year before."""
     p = read_table(spark, data_dir, "purchases").where(F.col("quantity") > 0)
-    y = F.year("created_at")
     both = p.where(_on_days("created_at", f"{year - 1}-01-01", f"{year}-12-31"))
-    return both.groupBy("channel").agg(
-        (F.count_distinct(F.when(y == year, F.col("stock_code")))
-         - F.count_distinct(F.when(y == year - 1, F.col("stock_code")))).alias("net"))
+    sold = both.select("channel", F.year("created_at").alias("_y"), "stock_code").distinct()
+    return sold.groupBy("channel").agg(
+        (F.count_if(F.col("_y") == year) - F.count_if(F.col("_y") == year - 1)).alias("net"))
 
 
 NET_NEW_PRODUCTS_SQL = """
@@ -473,10 +472,12 @@ SELECT invoice_id FROM (SELECT DISTINCT invoice_id, line_no FROM purchases) GROU
 
 def daily_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and channel: distinct shoppers and distinct products sold."""
-    p = read_table(spark, data_dir, "purchases")
-    return (p.groupBy(F.to_date("created_at").alias("day"), "channel")
-            .agg(F.count_distinct("shopper_id").alias("shoppers"),
-                 F.count_distinct("stock_code").alias("products")))
+    p = read_table(spark, data_dir, "purchases").withColumn("day", F.to_date("created_at"))
+    shoppers = (p.select("day", "channel", "shopper_id").distinct().groupBy("day", "channel")
+                .agg(F.count("shopper_id").alias("shoppers")))
+    products = (p.select("day", "channel", "stock_code").distinct().groupBy("day", "channel")
+                .agg(F.count("stock_code").alias("products")))
+    return shoppers.join(products, ["day", "channel"]).select("day", "channel", "shoppers", "products")
 
 
 DAILY_CHANNEL_REACH_SQL = """

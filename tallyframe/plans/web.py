@@ -207,9 +207,9 @@ def language_device_users(spark: SparkSession, data_dir: str,
     shoppers = read_table(spark, data_dir, "shoppers").select(
         F.col("shopper_id").alias("user_id"), "language")
     joined = per_user.join(shoppers, "user_id")
+    # One row per user after the reduction, so plain counts are distinct counts.
     return (joined.groupBy("language")
-            .agg(F.count_distinct("user_id").alias("total_users"),
-                 F.count_distinct(F.when(F.col("_on") == 1, F.col("user_id"))).alias("subset_users"))
+            .agg(F.count("*").alias("total_users"), F.count_if(F.col("_on") == 1).alias("subset_users"))
             .orderBy(F.col("total_users").desc(), "language"))
 
 
@@ -318,14 +318,21 @@ WHERE a.ym = '2024-11' AND b.ym = '2024-12' AND b.rk < a.rk
 def daily_event_type_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: distinct event types and their sorted list, distinct users and devices.
 
-    The collected set is per day and bounded by the number of event types.
+    Each distinct count is its own de-duplicated aggregate (day, value), and
+    the three small per-day results are joined: several distinct counts in one
+    aggregate would make Spark copy every row once per counted column. The
+    collected set is per day and bounded by the number of event types.
     """
-    e = _raw(spark, data_dir)
-    return (e.groupBy(F.to_date("occurred_at").alias("event_date"))
-            .agg(F.count_distinct("event_type").alias("num_types"),
-                 F.array_join(F.array_sort(F.collect_set("event_type")), ",").alias("types"),
-                 F.count_distinct("user_id").alias("users"),
-                 F.count_distinct("device").alias("devices")))
+    e = _raw(spark, data_dir).withColumn("event_date", F.to_date("occurred_at"))
+    types = (e.select("event_date", "event_type").distinct().groupBy("event_date")
+             .agg(F.count("event_type").alias("num_types"),
+                  F.array_join(F.array_sort(F.collect_list("event_type")), ",").alias("types")))
+    users = (e.select("event_date", "user_id").distinct().groupBy("event_date")
+             .agg(F.count("user_id").alias("users")))
+    devices = (e.select("event_date", "device").distinct().groupBy("event_date")
+               .agg(F.count("device").alias("devices")))
+    return types.join(users, "event_date").join(devices, "event_date").select(
+        "event_date", "num_types", "types", "users", "devices")
 
 
 DAILY_EVENT_TYPE_LIST_SQL = """
