@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.operators.ranking import global_unique_rank
+
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both are non-null.
@@ -48,26 +50,58 @@ def column_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> DataFrame:
+    """One row: the exact quantiles of non-null ``column`` (linear
+    interpolation at position (n - 1) * q), named ``q0``, ``q1``, ...
+
+    The values are sorted by a distributed range-partitioned sort and ranked
+    with per-partition offsets; only the order statistics at the needed ranks
+    are kept. Memory per task stays bounded even for a unique column, unlike
+    an aggregate that holds every distinct value.
+    """
+    spark = df.sparkSession
+    vals = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_x"))
+    ranked = global_unique_rank(vals, [F.col("_x").asc()], "_r")
+    n = vals.agg(F.count("*").alias("_n"))
+    spec = spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "_qi int, _q double")
+    pos = n.crossJoin(F.broadcast(spec)).select(  # one row x the quantile list
+        "_qi", (F.col("_n") - 1) * F.col("_q")).toDF("_qi", "_pos")
+    pos = pos.select("_qi", F.floor("_pos").cast("long").alias("_k"), (F.col("_pos") - F.floor("_pos")).alias("_f"))
+    wanted = pos.select("_qi", "_f", (F.col("_k") + 1).alias("_r"), F.lit(0).alias("_side")).unionByName(
+        pos.select("_qi", "_f", (F.col("_k") + 2).alias("_r"), F.lit(1).alias("_side")))
+    picked = ranked.join(F.broadcast(wanted), "_r")  # two rows per quantile
+    per_q = picked.groupBy("_qi").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_x"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_x"))).alias("_hi"), F.first("_f").alias("_f"))
+    value = F.when(F.col("_hi").isNull() | (F.col("_f") == 0), F.col("_lo")).otherwise(
+        F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo")))
+    one = per_q.select("_qi", value.alias("_v"))
+    return one.groupBy().agg(*[F.max(F.when(F.col("_qi") == i, F.col("_v"))).alias(f"q{i}")
+                               for i in range(len(qs))])
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample sd, min, exact quartiles (linear interpolation) and
     max of every numeric column, one row per column in schema order.
 
-    All columns are summarised in one aggregate pass; the exact percentiles
-    keep a count per distinct value, merged map-side.
+    Moments for all columns come from one aggregate pass; the quartiles of
+    each column from a distributed sort (``exact_quantiles``).
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`").cast("double")
         aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_m{i}"), F.stddev_samp(v).alias(f"_s{i}"),
-                 F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"_q{i}")]
+                 F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
     one = df.agg(*aggs)
+    for i, c in enumerate(cols):
+        q = exact_quantiles(df, c, [0.25, 0.5, 0.75]).toDF(f"_a{i}", f"_b{i}", f"_c{i}")
+        one = one.crossJoin(q)  # one row each
     rows = F.array(*[F.struct(
         F.lit(c).alias("column"), F.col(f"_n{i}").alias("count"), F.col(f"_m{i}").alias("mean"),
         F.col(f"_s{i}").alias("sd"), F.col(f"_lo{i}").alias("min"),
-        F.col(f"_q{i}")[0].alias("q25"), F.col(f"_q{i}")[1].alias("median"),
-        F.col(f"_q{i}")[2].alias("q75"), F.col(f"_hi{i}").alias("max")) for i, c in enumerate(cols)])
+        F.col(f"_a{i}").alias("q25"), F.col(f"_b{i}").alias("median"),
+        F.col(f"_c{i}").alias("q75"), F.col(f"_hi{i}").alias("max")) for i, c in enumerate(cols)])
     return one.select(F.inline(rows))
 
 

@@ -77,3 +77,18 @@ def test_satisfiable_requests(spark, rows):
         spark.createDataFrame(req, schema), spark.createDataFrame(sup, schema), ["g"], "v").collect()}
     for g in {r[0] for r in req}:
         assert got[g] == _greedy([v for gg, v in req if gg == g], [v for gg, v in sup if gg == g])
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(-20, 20)), min_size=0, max_size=60))
+def test_exact_quantiles(spark, values):
+    import numpy as np
+
+    from tallyframe.operators.profiling import exact_quantiles
+
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(4)
+    got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.95, 1.0]).first()
+    present = [v for v in values if v is not None]
+    for i, q in enumerate([0.0, 0.25, 0.5, 0.95, 1.0]):
+        want = float(np.quantile(present, q)) if present else None
+        assert (got[i] is None and want is None) or abs(got[i] - want) < 1e-9
