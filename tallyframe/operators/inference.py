@@ -14,6 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.profiling import exact_group_quantiles
 from tallyframe.functions.distributions import (
     chi2_upper,
     f_upper,
@@ -170,7 +171,7 @@ def anova_one_way(df: DataFrame, value: str, group: str, alpha: float = 0.05) ->
 def levene_test(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> DataFrame:
     """Levene's test with group medians (Brown-Forsythe): ANOVA of |v - median|."""
     data = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
-    med = data.groupBy(group).agg(F.median(_v(value)).alias("_med"))
+    med = exact_group_quantiles(data, value, [group], [0.5]).withColumnRenamed("q0", "_med")
     z = data.join(med, group).select(group, F.abs(_v(value) - F.col("_med")).alias("_z"))
     return anova_one_way(z, "_z", group, alpha)
 

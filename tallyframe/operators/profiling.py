@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +80,40 @@ def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> DataFram
                                for i in range(len(qs))])
 
 
+def exact_group_quantiles(df: DataFrame, value: str, by: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """Per group, the exact quantiles of non-null ``value`` (linear
+    interpolation at position (n - 1) * q), named ``q0``, ``q1``, ...
+
+    Rows are sorted by (group, value) with a range-partitioned sort, so a
+    very large group is spread over many partitions; a row's rank inside its
+    group is its global rank minus the number of rows in earlier groups.
+    """
+    spark = df.sparkSession
+    by = list(by)
+    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
+    ranked = global_unique_rank(vals, [*[F.col(c).asc_nulls_first() for c in by], F.col("_x").asc()], "_g")
+    sizes = vals.groupBy(*by).agg(F.count("*").alias("_n"))
+    earlier = Window.orderBy(*[F.col(c).asc_nulls_first() for c in by]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    spec = spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "_qi int, _q double")
+    pos = sizes.crossJoin(F.broadcast(spec)).select(  # groups x the quantile list
+        *by, "_qi", "_off", ((F.col("_n") - 1) * F.col("_q")).alias("_pos"))
+    pos = pos.select(*by, "_qi", "_off", F.floor("_pos").cast("long").alias("_k"),
+                     (F.col("_pos") - F.floor("_pos")).alias("_f"))
+    wanted = pos.select(*by, "_qi", "_f", (F.col("_off") + F.col("_k") + 1).alias("_g"), F.lit(0).alias("_side")) \
+        .unionByName(pos.select(*by, "_qi", "_f", (F.col("_off") + F.col("_k") + 2).alias("_g"),
+                                F.lit(1).alias("_side")))
+    picked = ranked.join(wanted.drop(*by), "_g")
+    per_q = picked.groupBy(*by, "_qi").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_x"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_x"))).alias("_hi"), F.first("_f").alias("_f"))
+    v = F.when(F.col("_hi").isNull() | (F.col("_f") == 0), F.col("_lo")).otherwise(
+        F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo")))
+    return per_q.groupBy(*by).agg(*[F.max(F.when(F.col("_qi") == i, v)).alias(f"q{i}")
+                                    for i in range(len(qs))])
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample sd, min, exact quartiles (linear interpolation) and
     max of every numeric column, one row per column in schema order.

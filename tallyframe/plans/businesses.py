@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import leading_street_token, whole_word_count
 from tallyframe.operators.grouping import band_of
 from tallyframe.operators.profiling import column_profile as column_profile_op
+from tallyframe.operators.profiling import exact_group_quantiles, exact_quantiles
 from tallyframe.operators.ranking import rows_at_extreme, top_n_per_group
 from tallyframe.sources.tables import read_table
 
@@ -165,7 +166,7 @@ SELECT business_id, avg_rating, latest_rating, latest_rating - avg_rating AS rat
 def top_percentile_businesses(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
     """Businesses whose review count reaches their state's exact ``q`` percentile."""
     b = _biz(spark, data_dir)
-    p = b.groupBy("state").agg(F.percentile("review_count", q).alias("_p"))
+    p = exact_group_quantiles(b, "review_count", ["state"], [q]).withColumnRenamed("q0", "_p")
     return (b.join(p, "state").where(F.col("review_count") >= F.col("_p"))
             .select("business_id", "state", "review_count"))
 
@@ -371,7 +372,7 @@ FROM reviews WHERE business_id = 3 GROUP BY 1
 def median_review_count_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses whose review count equals the exact (interpolated) median; may be empty."""
     b = _biz(spark, data_dir)
-    med = b.agg(F.median("review_count").alias("_med"))
+    med = exact_quantiles(b, "review_count", [0.5]).withColumnRenamed("q0", "_med")
     return b.join(F.broadcast(med), F.col("review_count") == F.col("_med")).select("business_id")  # one row
 
 

@@ -137,3 +137,19 @@ def test_degenerate_groups_give_nulls_not_errors(spark):
     assert r["k"] == 2 and r["statistic"] is None
     one = inf.t_test_one_sample(df, "v", ["g"], 3.0).first()
     assert one["statistic"] is None and one["p_value"] is None
+
+
+def test_levene_uses_group_medians(spark):
+    import statistics
+
+    groups = {1: [1.0, 2.0, 9.0, 4.0], 2: [3.0, 3.5, 8.0], 3: [10.0, 0.0, 5.0, 6.0, 7.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g int, v double")
+    z = {g: [abs(v - statistics.median(vs)) for v in vs] for g, vs in groups.items()}
+    allz = [x for xs in z.values() for x in xs]
+    gm = sum(allz) / len(allz)
+    ssb = sum(len(xs) * (sum(xs) / len(xs) - gm) ** 2 for xs in z.values())
+    ssw = sum(sum((x - sum(xs) / len(xs)) ** 2 for x in xs) for xs in z.values())
+    f = (ssb / 2) / (ssw / (len(allz) - 3))
+    r = inf.levene_test(df, "v", "g").first()
+    assert math.isclose(r["statistic"], f, rel_tol=1e-12)
+    assert math.isclose(r["p_value"], d.f_sf(f, 2, len(allz) - 3), rel_tol=1e-9)

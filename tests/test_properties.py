@@ -92,3 +92,18 @@ def test_exact_quantiles(spark, values):
     for i, q in enumerate([0.0, 0.25, 0.5, 0.95, 1.0]):
         want = float(np.quantile(present, q)) if present else None
         assert (got[i] is None and want is None) or abs(got[i] - want) < 1e-9
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-9, 9)), min_size=1, max_size=50))
+def test_exact_group_quantiles(spark, rows):
+    import numpy as np
+
+    from tallyframe.operators.profiling import exact_group_quantiles
+
+    df = spark.createDataFrame(rows, "g string, v long").repartition(3)
+    got = {r["g"]: (r["q0"], r["q1"]) for r in exact_group_quantiles(df, "v", ["g"], [0.5, 0.95]).collect()}
+    for g in {r[0] for r in rows}:
+        vs = [v for gg, v in rows if gg == g]
+        want = (float(np.quantile(vs, 0.5)), float(np.quantile(vs, 0.95)))
+        assert all(abs(a - b) < 1e-9 for a, b in zip(got[g], want))
