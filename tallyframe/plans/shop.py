@@ -9,6 +9,8 @@ calendar rather than by the shopper's volume.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -741,3 +743,40 @@ def backed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     backed = satisfiable_requests(returns, sales, ["stock_code"], "size", "backed")
     counts = returns.groupBy("stock_code").agg(F.count("*").alias("returns"))
     return counts.join(backed, "stock_code").select("stock_code", "returns", "backed")
+
+
+def purchases_of_listed_shoppers(spark: SparkSession, data_dir: str,
+                                 shopper_ids: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Purchase lines of the listed shoppers with their first names and line
+    amounts, by shopper id."""
+    s = _shoppers(spark, data_dir).where(F.col("shopper_id").isin(*shopper_ids)).select("shopper_id", "first_name")
+    lines = _lines(spark, data_dir, F.col("shopper_id").isin(*shopper_ids))
+    return (s.join(lines, "shopper_id")
+            .select("shopper_id", "first_name", F.to_date("created_at").alias("order_date"), "description",
+                    line_amount("quantity", "unit_price").cast("decimal(20,2)").alias("amount"))
+            .orderBy("shopper_id", "order_date", "description"))
+
+
+PURCHASES_OF_LISTED_SHOPPERS_SQL = """
+SELECT s.shopper_id, s.first_name, CAST(p.created_at AS DATE) AS order_date, p.description,
+       CAST(p.quantity * CAST(p.unit_price AS DECIMAL(18,2)) AS DECIMAL(20,2)) AS amount
+FROM shoppers s JOIN (SELECT DISTINCT * FROM purchases) p ON p.shopper_id = s.shopper_id
+WHERE s.shopper_id IN (1, 2, 3)
+"""
+
+
+def premium_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct products bought by premium shoppers, per shopper country, most first."""
+    s = _shoppers(spark, data_dir).where(F.col("segment") == "premium").select("shopper_id", "country")
+    bought = (read_table(spark, data_dir, "purchases").where(F.col("quantity") > 0)
+              .select("shopper_id", "stock_code").distinct())
+    return (bought.join(s, "shopper_id").groupBy("country")
+            .agg(F.count_distinct("stock_code").alias("products"))
+            .orderBy(F.col("products").desc(), "country"))
+
+
+PREMIUM_PRODUCTS_PER_COUNTRY_SQL = """
+SELECT s.country, CAST(count(DISTINCT p.stock_code) AS BIGINT) AS products
+FROM purchases p JOIN shoppers s ON s.shopper_id = p.shopper_id
+WHERE s.segment = 'premium' AND p.quantity > 0 GROUP BY 1
+"""

@@ -668,3 +668,17 @@ s AS (SELECT user_id, count(*) FILTER (WHERE ok AND coalesce(next_ok, true))
              + max(CASE WHEN pos = 1 AND ok THEN 1 ELSE 0 END) AS slots FROM o GROUP BY 1)
 SELECT user_id, CAST(slots AS BIGINT) AS slots, slots >= 3 AS fits FROM s
 """
+
+
+def logout_share_on_date(spark: SparkSession, data_dir: str, day: str = "2024-06-01") -> DataFrame:
+    """Share of one day's events that are logouts (null when the day has none)."""
+    start = F.to_timestamp_ntz(F.lit(f"{day} 00:00:00"))
+    e = _events(spark, data_dir, (F.col("occurred_at") >= start)
+                & (F.col("occurred_at") < start + F.expr("INTERVAL 1 DAY")))
+    return e.agg(F.try_divide(F.count_if(F.col("event_type") == "logout"), F.count("*")).alias("share"))
+
+
+LOGOUT_SHARE_ON_DATE_SQL = """
+SELECT count(*) FILTER (WHERE event_type = 'logout') / nullif(count(*), 0) AS share
+FROM (SELECT DISTINCT * FROM web_log) WHERE CAST(occurred_at AS DATE) = DATE '2024-06-01'
+"""
