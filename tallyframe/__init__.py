@@ -9,6 +9,6 @@ Every operator is a ``DataFrame -> DataFrame`` function that stays lazy, so it
 composes with ``df.transform`` and lets Catalyst plan the whole query.
 """
 
-from tallyframe.session import build_session, scratch_dir
+from tallyframe.session import build_session
 
-__all__ = ["build_session", "scratch_dir"]
+__all__ = ["build_session"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every query in this library assumes: UTC wall clock so that
@@ -66,8 +64,3 @@ def work_root(spark: SparkSession, explicit: str | None = None) -> str:
         return checkpoint_root(spark)
     except RuntimeError:
         return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-
-
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
