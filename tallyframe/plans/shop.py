@@ -213,7 +213,7 @@ def monthly_best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_BEST_SELLER_SQL = """
-WITH a AS (SELECT month(created_at) AS month, stock_code,
+WITH a AS (SELECT CAST(month(created_at) AS INTEGER) AS month, stock_code,
                   CAST(sum(quantity * CAST(unit_price AS DECIMAL(18,2))) AS DECIMAL(20,2)) AS total_paid,
                   min(description) AS description
            FROM (SELECT DISTINCT * FROM purchases) WHERE quantity > 0 AND unit_price IS NOT NULL
