@@ -118,25 +118,25 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     """count, mean, sample sd, min, exact quartiles (linear interpolation) and
     max of every numeric column, one row per column in schema order.
 
-    Moments for all columns come from one aggregate pass; the quartiles of
-    each column from a distributed sort (``exact_quantiles``).
+    The columns are unpivoted to (column, value) rows, so one grouped
+    aggregate gives every column's moments and one distributed sort by
+    (column, value) gives every column's exact quartiles.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_m{i}"), F.stddev_samp(v).alias(f"_s{i}"),
-                 F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
-    one = df.agg(*aggs)
-    for i, c in enumerate(cols):
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75]).toDF(f"_a{i}", f"_b{i}", f"_c{i}")
-        one = one.crossJoin(q)  # one row each
-    rows = F.array(*[F.struct(
-        F.lit(c).alias("column"), F.col(f"_n{i}").alias("count"), F.col(f"_m{i}").alias("mean"),
-        F.col(f"_s{i}").alias("sd"), F.col(f"_lo{i}").alias("min"),
-        F.col(f"_a{i}").alias("q25"), F.col(f"_b{i}").alias("median"),
-        F.col(f"_c{i}").alias("q75"), F.col(f"_hi{i}").alias("max")) for i, c in enumerate(cols)])
-    return one.select(F.inline(rows))
+    order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _pos int")
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("_x")) for c in cols]))
+        .alias("_cell")).select("_cell.*")
+    moments = long.groupBy("column").agg(
+        F.count("_x").alias("count"), F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("sd"),
+        F.min("_x").alias("min"), F.max("_x").alias("max"))
+    quartiles = exact_group_quantiles(long, "_x", ["column"], [0.25, 0.5, 0.75]).toDF(
+        "column", "q25", "median", "q75")
+    # The column list is as long as the schema: broadcast it.
+    return (F.broadcast(order).join(moments, "column", "left").join(quartiles, "column", "left")
+            .orderBy("_pos")
+            .select("column", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean", "sd", "min",
+                    "q25", "median", "q75", "max"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
