@@ -46,10 +46,8 @@ def shares(df: DataFrame, column: str, value_alias: str = "value") -> DataFrame:
     """Count and percent of all rows per value of ``column`` (null is a value),
     largest first, then by value."""
     counts = df.groupBy(F.col(column).alias(value_alias)).agg(F.count("*").alias("count"))
-    total = df.agg(F.count("*").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))  # one-row side
-            .select(value_alias, "count",
-                    (F.lit(100.0) * F.col("count") / F.col("_total")).alias("percent"))
+    total = df.agg(F.count("*")).scalar()  # scalar subquery, evaluated once
+    return (counts.select(value_alias, "count", (F.lit(100.0) * F.col("count") / total).alias("percent"))
             .orderBy(F.col("count").desc(), F.col(value_alias).asc_nulls_last()))
 
 

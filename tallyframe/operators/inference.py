@@ -155,10 +155,9 @@ def anova_one_way(df: DataFrame, value: str, group: str, alpha: float = 0.05) ->
     g = (df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
          .groupBy(group).agg(F.count("*").alias("n"), F.avg(_v(value)).alias("m"),
                              F.coalesce(F.var_samp(_v(value)), F.lit(0.0)).alias("v")))
-    grand = F.sum(F.col("n") * F.col("m")) / F.sum("n")
-    totals = g.agg(F.count("*").alias("_groups"), F.sum("n").alias("_total"), grand.alias("_gm"))
-    parts = g.crossJoin(F.broadcast(totals)).agg(  # one-row side
-        F.first("_groups").alias("_groups"), F.first("_total").alias("_total"),
+    grand = g.agg(F.try_divide(F.sum(F.col("n") * F.col("m")), F.sum("n"))).scalar()
+    parts = g.withColumn("_gm", grand).agg(
+        F.count("*").alias("_groups"), F.sum("n").alias("_total"),
         F.sum(F.col("n") * (F.col("m") - F.col("_gm")) * (F.col("m") - F.col("_gm"))).alias("ssb"),
         F.sum((F.col("n") - 1) * F.col("v")).alias("ssw"))
     df1, df2 = F.col("_groups") - 1, F.col("_total") - F.col("_groups")
@@ -190,9 +189,8 @@ def chi2_goodness_of_fit(df: DataFrame, column: str, expected: dict, alpha: floa
               .groupBy(F.col(column).cast("string").alias("_cat")).agg(F.count("*").alias("_o")))
     cells = F.broadcast(spine).join(counts, "_cat", "left").select(
         "_share", F.coalesce(F.col("_o"), F.lit(0)).alias("_o"))
-    n = cells.agg(F.sum("_o").alias("_N"))
-    e = F.col("_N") * F.col("_share")
-    out = cells.crossJoin(F.broadcast(n)).agg(  # one-row side
+    e = F.col("_e")
+    out = cells.withColumn("_e", cells.agg(F.sum("_o")).scalar() * F.col("_share")).agg(
         F.count("*").alias("k"),
         F.sum(F.try_divide((F.col("_o") - e) * (F.col("_o") - e), e)).alias("statistic"))
     out = out.select("k", "statistic", (F.col("k") - 1).alias("df"))
@@ -208,23 +206,23 @@ def contingency_expected(df: DataFrame, a: str, b: str) -> DataFrame:
     observed = data.groupBy(a, b).agg(F.count("*").alias("observed"))
     rows = observed.groupBy(a).agg(F.sum("observed").alias("_rt"))
     cols = observed.groupBy(b).agg(F.sum("observed").alias("_ct"))
-    n = observed.agg(F.sum("observed").alias("_n"))
-    grid = rows.crossJoin(F.broadcast(cols)).crossJoin(F.broadcast(n))  # level lists and one row
+    n = observed.agg(F.sum("observed")).scalar()
+    grid = rows.crossJoin(F.broadcast(cols))  # the table's cells: row levels x column levels
     return (grid.join(observed, [a, b], "left")
             .select(a, b, F.coalesce(F.col("observed"), F.lit(0)).alias("observed"),
-                    (F.col("_rt") * F.col("_ct") / F.col("_n")).alias("expected")))
+                    (F.col("_rt") * F.col("_ct") / n).alias("expected")))
 
 
 def chi2_independence(df: DataFrame, a: str, b: str, alpha: float = 0.05) -> DataFrame:
     """Chi-square test of independence, with Yates' correction when df = 1."""
     cells = contingency_expected(df, a, b)
-    shape = cells.agg(F.count_distinct(a).alias("_r"), F.count_distinct(b).alias("_c"))
-    dof = (F.col("_r") - 1) * (F.col("_c") - 1)
+    dof = ((cells.agg(F.count_distinct(a)).scalar() - 1)
+           * (cells.agg(F.count_distinct(b)).scalar() - 1))
     dev = F.abs(F.col("observed") - F.col("expected"))
-    dev = F.when(dof == 1, F.greatest(dev - 0.5, F.lit(0.0))).otherwise(dev)
-    out = cells.crossJoin(F.broadcast(shape)).agg(  # one-row side
+    dev = F.when(F.col("_dof") == 1, F.greatest(dev - 0.5, F.lit(0.0))).otherwise(dev)
+    out = cells.withColumn("_dof", dof).agg(
         F.sum(F.try_divide(dev * dev, F.col("expected"))).alias("statistic"),
-        F.first(dof).cast("long").alias("df"))
+        F.first("_dof").cast("long").alias("df"))
     out = out.withColumn("p_value", chi2_upper(F.col("statistic"), F.col("df")))
     return out.withColumn("reject", F.col("p_value") < alpha)
 
@@ -238,16 +236,16 @@ def tukey_hsd(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> Dat
     g = (df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
          .groupBy(group).agg(F.count("*").alias("n"), F.avg(_v(value)).alias("m"),
                              F.coalesce(F.var_samp(_v(value)), F.lit(0.0)).alias("v")))
-    pooled = g.agg(F.count("*").alias("_k"), (F.sum("n") - F.count("*")).alias("_df"),
-                   F.try_divide(F.sum((F.col("n") - 1) * F.col("v")), F.sum("n") - F.count("*")).alias("_msw"))
+    k = g.agg(F.count("*")).scalar()
+    dof = g.agg(F.sum("n") - F.count("*")).scalar()
+    msw = g.agg(F.try_divide(F.sum((F.col("n") - 1) * F.col("v")), F.sum("n") - F.count("*"))).scalar()
     left = g.select(F.col(group).alias("group1"), F.col("n").alias("_n1"), F.col("m").alias("_m1"))
     right = g.select(F.col(group).alias("group2"), F.col("n").alias("_n2"), F.col("m").alias("_m2"))
-    pairs = (left.join(right, F.col("group1") < F.col("group2"))  # k x k summary rows
-             .crossJoin(F.broadcast(pooled)))
-    se = F.sqrt(F.col("_msw") / 2 * (F.lit(1.0) / F.col("_n1") + F.lit(1.0) / F.col("_n2")))
+    pairs = left.join(right, F.col("group1") < F.col("group2"))  # k x k group summaries
+    se = F.sqrt(msw / 2 * (F.lit(1.0) / F.col("_n1") + F.lit(1.0) / F.col("_n2")))
     diff = F.col("_m2") - F.col("_m1")
     out = pairs.select("group1", "group2", diff.alias("meandiff"), se.alias("_se"),
-                       F.try_divide(F.abs(diff), se).alias("_q"), "_k", "_df")
+                       F.try_divide(F.abs(diff), se).alias("_q"), k.alias("_k"), dof.alias("_df"))
     out = (out.withColumn("p_adj", studentized_range_upper(F.col("_q"), F.col("_k"), F.col("_df")))
            .withColumn("_qc", studentized_range_quantile(F.lit(1 - alpha), F.col("_k"), F.col("_df"))))
     return out.select("group1", "group2", "meandiff", "p_adj",

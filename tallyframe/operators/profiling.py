@@ -59,13 +59,12 @@ def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> DataFram
     are kept. Memory per task stays bounded even for a unique column, unlike
     an aggregate that holds every distinct value.
     """
-    spark = df.sparkSession
     vals = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_x"))
     ranked = global_unique_rank(vals, [F.col("_x").asc()], "_r")
-    n = vals.agg(F.count("*").alias("_n"))
-    spec = spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "_qi int, _q double")
-    pos = n.crossJoin(F.broadcast(spec)).select(  # one row x the quantile list
-        "_qi", (F.col("_n") - 1) * F.col("_q")).toDF("_qi", "_pos")
+    spec = F.explode(F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(q)).alias("_q"))
+                               for i, q in enumerate(qs)]))
+    pos = (vals.agg(F.count("*").alias("_n")).select("_n", spec.alias("_s"))
+           .select(F.col("_s._qi").alias("_qi"), ((F.col("_n") - 1) * F.col("_s._q")).alias("_pos")))
     pos = pos.select("_qi", F.floor("_pos").cast("long").alias("_k"), (F.col("_pos") - F.floor("_pos")).alias("_f"))
     wanted = pos.select("_qi", "_f", (F.col("_k") + 1).alias("_r"), F.lit(0).alias("_side")).unionByName(
         pos.select("_qi", "_f", (F.col("_k") + 2).alias("_r"), F.lit(1).alias("_side")))
@@ -88,7 +87,6 @@ def exact_group_quantiles(df: DataFrame, value: str, by: Sequence[str], qs: Sequ
     very large group is spread over many partitions; a row's rank inside its
     group is its global rank minus the number of rows in earlier groups.
     """
-    spark = df.sparkSession
     by = list(by)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
     ranked = global_unique_rank(vals, [*[F.col(c).asc_nulls_first() for c in by], F.col("_x").asc()], "_g")
@@ -96,9 +94,10 @@ def exact_group_quantiles(df: DataFrame, value: str, by: Sequence[str], qs: Sequ
     earlier = Window.orderBy(*[F.col(c).asc_nulls_first() for c in by]).rowsBetween(
         Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    spec = spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "_qi int, _q double")
-    pos = sizes.crossJoin(F.broadcast(spec)).select(  # groups x the quantile list
-        *by, "_qi", "_off", ((F.col("_n") - 1) * F.col("_q")).alias("_pos"))
+    spec = F.explode(F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(q)).alias("_q"))
+                               for i, q in enumerate(qs)]))
+    pos = sizes.select(*by, "_off", "_n", spec.alias("_s")).select(
+        *by, F.col("_s._qi").alias("_qi"), "_off", ((F.col("_n") - 1) * F.col("_s._q")).alias("_pos"))
     pos = pos.select(*by, "_qi", "_off", F.floor("_pos").cast("long").alias("_k"),
                      (F.col("_pos") - F.floor("_pos")).alias("_f"))
     wanted = pos.select(*by, "_qi", "_f", (F.col("_off") + F.col("_k") + 1).alias("_g"), F.lit(0).alias("_side")) \
@@ -213,8 +212,11 @@ def density_grid(df: DataFrame, x: str, y: str, grid: int = 50) -> DataFrame:
                       F.min("_y").alias("_y0"), F.max("_y").alias("_y1"),
                       F.var_samp("_x").alias("_vx"), F.var_samp("_y").alias("_vy"),
                       F.covar_samp("_x", "_y").alias("_cxy"))
-    # One-row side: broadcast so every task sees the moments.
-    withm = pts.crossJoin(F.broadcast(moments))
+    # The moments are one struct-valued scalar subquery, evaluated once and
+    # attached to every row, so each task can place the lattice.
+    m = moments.select(F.struct(*moments.columns)).scalar()
+    names = moments.columns
+    withm = pts.select("_x", "_y", *[m[c].alias(c) for c in names])
     g = int(grid)
 
     def partial_sums(batches):
@@ -257,7 +259,7 @@ def density_grid(df: DataFrame, x: str, y: str, grid: int = 50) -> DataFrame:
     step_x = (F.col("_x1") - F.col("_x0")) / F.lit(g - 1)
     step_y = (F.col("_y1") - F.col("_y0")) / F.lit(g - 1)
     norm = F.lit(1.0) / (F.lit(2 * np.pi) * F.sqrt(h_det) * F.col("_n"))
-    return (sums.crossJoin(F.broadcast(moments))
+    return (sums.select("*", *[m[c].alias(c) for c in names])
             .select(F.when(F.col("i") == g - 1, F.col("_x1")).otherwise(F.col("_x0") + F.col("i") * step_x)
                     .alias("x"),
                     F.when(F.col("j") == g - 1, F.col("_y1")).otherwise(F.col("_y0") + F.col("j") * step_y)

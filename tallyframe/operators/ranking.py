@@ -52,10 +52,8 @@ def rows_at_extreme(df: DataFrame, value: str, keys: Sequence[str] = (),
         ext = df.groupBy(*keys).agg(agg(value).alias("_extreme"))
         return (df.join(ext, list(keys))
                 .where(F.col(value) == F.col("_extreme")).drop("_extreme"))
-    ext = df.agg(agg(value).alias("_extreme"))
-    # One row by construction, so broadcasting it is always safe.
-    return (df.join(F.broadcast(ext), F.col(value) == F.col("_extreme"))
-            .drop("_extreme"))
+    # The overall extreme is a scalar subquery, evaluated once.
+    return df.where(F.col(value) == df.agg(agg(value)).scalar())
 
 
 def nth_distinct_value(df: DataFrame, value: str, n: int, alias: str,

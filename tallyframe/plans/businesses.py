@@ -372,8 +372,8 @@ FROM reviews WHERE business_id = 3 GROUP BY 1
 def median_review_count_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses whose review count equals the exact (interpolated) median; may be empty."""
     b = _biz(spark, data_dir)
-    med = exact_quantiles(b, "review_count", [0.5]).withColumnRenamed("q0", "_med")
-    return b.join(F.broadcast(med), F.col("review_count") == F.col("_med")).select("business_id")  # one row
+    med = exact_quantiles(b, "review_count", [0.5]).scalar()
+    return b.where(F.col("review_count") == med).select("business_id")
 
 
 MEDIAN_REVIEW_COUNT_BUSINESSES_SQL = """

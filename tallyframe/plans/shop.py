@@ -327,7 +327,7 @@ def paying_day7_retention(spark: SparkSession, data_dir: str, days: int = 7,
     pay again exactly ``later`` days after; null when that date is past the
     end of the data."""
     p = read_table(spark, data_dir, "purchases")
-    last_day = p.agg(F.max(F.to_date("created_at")).alias("_last"))
+    last_day = p.agg(F.max(F.to_date("created_at"))).scalar()
     paying = (p.where(F.col("shopper_id").isNotNull() & (F.col("quantity") > 0)
                       & (F.col("unit_price") > 0))
               .select("shopper_id", F.to_date("created_at").alias("entry_date")).distinct())
@@ -338,10 +338,9 @@ def paying_day7_retention(spark: SparkSession, data_dir: str, days: int = 7,
     counted = (cohort.join(again, ["shopper_id", "entry_date"], "left")
                .groupBy("entry_date")
                .agg(F.count("*").alias("paying"), F.count("_again").alias("_still")))
-    return (counted.crossJoin(F.broadcast(last_day))  # one row
-            .select("entry_date", "paying",
-                    F.when(F.date_add("entry_date", later) <= F.col("_last"), F.col("_still"))
-                    .cast("long").alias("still_paying")))
+    return counted.select("entry_date", "paying",
+                          F.when(F.date_add("entry_date", later) <= last_day, F.col("_still"))
+                          .cast("long").alias("still_paying"))
 
 
 PAYING_DAY7_RETENTION_SQL = """

@@ -40,10 +40,8 @@ def friend_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = (r.select(F.col("user_id_sender").alias("user_id"))
             .unionAll(r.select(F.col("user_id_receiver").alias("user_id"))))
     degree = ends.groupBy("user_id").agg(F.count("*").alias("_deg"))
-    users = degree.agg(F.count("*").alias("_users"))
-    return (degree.crossJoin(F.broadcast(users))  # one-row side
-            .select("user_id", (F.lit(100.0) * F.col("_deg") / F.col("_users")).alias(
-                "popularity_percent"))
+    users = degree.agg(F.count("*")).scalar()  # scalar subquery, evaluated once
+    return (degree.select("user_id", (F.lit(100.0) * F.col("_deg") / users).alias("popularity_percent"))
             .orderBy("user_id"))
 
 
