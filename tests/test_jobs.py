@@ -183,3 +183,29 @@ def test_streaming_daily_actives_counts_late_and_repeated_events(spark):
     run_daily_active_users(spark, os.path.join(src, "*"), st, ckpt, sink, files_per_batch=1)
     again = {(r["event_date"], r["country"]): r["users"] for r in daily_active_users_report(spark, sink).collect()}
     assert again == got
+
+
+def test_streaming_event_ingest_survives_replays_and_late_rows(spark):
+    from tallyframe.streaming.ingest import run_event_ingest
+
+    work = tempfile.mkdtemp(prefix="stream-ingest-")
+    src = os.path.join(work, "incoming")
+    schema = "event_id long, user_id long, country string, occurred_at timestamp_ntz"
+    t0 = dt.datetime(2024, 5, 1, 9)
+    deliveries = [
+        [(1, 10, "NL", t0), (2, 11, "NL", t0), (2, 11, "NL", t0)],
+        [(3, 12, "FR", t0 + dt.timedelta(days=2)), (1, 10, "NL", t0)],    # a redelivery
+        [(4, 13, "FR", t0 + dt.timedelta(days=6)), (5, None, "NL", t0)],  # a late, anonymous event
+    ]
+    st = spark.createDataFrame([], schema).schema
+    ckpt, table = os.path.join(work, "ckpt"), os.path.join(work, "events")
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, f"d={i:03d}"))
+        out = run_event_ingest(spark, os.path.join(src, "*"), st, ckpt, table, files_per_batch=1)
+    ids = sorted(r["event_id"] for r in out.collect())
+    assert ids == [1, 2, 3, 4, 5]
+    late = out.where(F.col("event_id") == 5).first()
+    assert late["event_date"] == t0.date()
+    # A fresh checkpoint replays every delivery: the keyed append adds nothing.
+    again = run_event_ingest(spark, os.path.join(src, "*"), st, os.path.join(work, "ckpt2"), table)
+    assert sorted(r["event_id"] for r in again.collect()) == ids
