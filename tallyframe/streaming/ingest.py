@@ -23,7 +23,7 @@ def run_event_ingest(spark: SparkSession, source_dir: str, schema: T.StructType,
     deliveries not yet processed.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_events(batch.sparkSession, batch, table_path)
+        ingest_events(batch.sparkSession, batch, table_path, return_table=False)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
