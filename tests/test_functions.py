@@ -153,3 +153,13 @@ def test_levene_uses_group_medians(spark):
     r = inf.levene_test(df, "v", "g").first()
     assert math.isclose(r["statistic"], f, rel_tol=1e-12)
     assert math.isclose(r["p_value"], d.f_sf(f, 2, len(allz) - 3), rel_tol=1e-9)
+
+
+def test_tiny_groups_give_null_intervals_and_tests(spark):
+    df = spark.createDataFrame([(1, 5.0), (2, 1.0), (2, 3.0)], "g int, v double")
+    ci = {r["g"]: r for r in inf.mean_ci_t(df, "v", ["g"]).collect()}
+    assert ci[1]["lower"] is None and ci[1]["upper"] is None and ci[2]["lower"] is not None
+    t = {r["g"]: r for r in inf.t_test_one_sample(df, "v", ["g"], 0.0).collect()}
+    assert t[1]["p_value"] is None and t[2]["p_value"] is not None
+    tk = inf.tukey_hsd(df, "v", "g").first()
+    assert tk["p_adj"] is None or 0 <= tk["p_adj"] <= 1
