@@ -47,10 +47,10 @@ def load_validated(spark: SparkSession, path: str, schema: T.StructType,
     reason = F.lit(None).cast("string")
     for text, failing in reversed(conditions):
         reason = F.when(F.coalesce(failing, F.lit(False)), F.lit(text)).otherwise(reason)
-    judged = typed.withColumn("reason", reason)
-    good = judged.where(F.col("reason").isNull()).select(
+    checked = typed.withColumn("reason", reason)
+    good = checked.where(F.col("reason").isNull()).select(
         *[F.col(f"t_{f.name}").alias(f.name) for f in schema.fields])
-    bad = judged.where(F.col("reason").isNotNull()).select("raw_line", "reason")
+    bad = checked.where(F.col("reason").isNotNull()).select("raw_line", "reason")
     good.write.mode("overwrite").parquet(table_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(table_path)

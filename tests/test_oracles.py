@@ -1,4 +1,4 @@
-"""Every named query that has reference SQL must agree with DuckDB at sf0.01.
+"""Every named query that has SQL of its result must agree with DuckDB at sf0.01 and on odd rows.
 
 A query function ``name`` in a ``tallyframe.plans`` module has its SQL in the
 constant ``NAME_SQL`` of the same module.
