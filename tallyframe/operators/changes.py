@@ -52,15 +52,20 @@ def components(spark: SparkSession, slots: DataFrame, edges: DataFrame, work: st
     both = edges.select(*g, "a", "b").unionByName(
         edges.select(*g, F.col("b").alias("a"), F.col("a").alias("b")))
     for i in range(max_rounds):
+        # Each slot takes the smallest label offered by a neighbour when it
+        # is below its own; the written round records which slots moved, so
+        # convergence is a scan of that round rather than another join.
         offered = (both.join(labels.withColumnRenamed("slot", "a"), g + ["a"])
-                   .select(*g, F.col("b").alias("slot"), "label"))
-        nxt = labels.unionByName(offered).groupBy(*g, "slot").agg(F.min("label").alias("label"))
+                   .groupBy(*g, F.col("b").alias("slot")).agg(F.min("label").alias("offer")))
+        moved = F.coalesce(F.col("offer") < F.col("label"), F.lit(False))
+        nxt = (labels.join(offered, g + ["slot"], "left")
+               .select(*g, "slot", F.when(moved, F.col("offer")).otherwise(F.col("label")).alias("label"),
+                       moved.alias("moved")))
         path = f"{work}/labels-{i}"
         nxt.write.mode("overwrite").parquet(path)
-        nxt = spark.read.parquet(path)
-        changed = nxt.join(labels, g + ["slot", "label"], "left_anti").limit(1).count()
-        labels = nxt
-        if changed == 0:
+        written = spark.read.parquet(path)
+        labels = written.drop("moved")
+        if written.where("moved").limit(1).count() == 0:
             return labels
     raise RuntimeError("re-key chains longer than the propagation limit")
 

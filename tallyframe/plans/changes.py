@@ -50,13 +50,17 @@ def merge_staff_changes(spark: SparkSession, staff: DataFrame, changes: DataFram
     All pending batches are folded in one pass, in batch order, so the
     snapshot is rewritten once per run rather than once per batch. Writes
     below ``root``: ``rejected`` (unusable changes with a reason),
-    ``versions/upto=N`` (the table after batch N) and then ``progress`` (one
+    ``work`` (the checked feed and the labelling rounds), ``versions/upto=N`` (the table after batch N) and then ``progress`` (one
     row per applied batch). A re-run finds the batches already applied and
     starts from their version; a stop before the progress rows are written
     simply redoes the same pass.
     """
     valid, rejected = split_changes(changes, "staff_id", "new_staff_id")
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
+    # The checked feed is read by every labelling round and by the fold:
+    # written once, it is scanned there instead of being de-duplicated again.
+    valid.write.mode("overwrite").parquet(f"{root}/work/valid")
+    valid = spark.read.parquet(f"{root}/work/valid")
     # The batch numbers are a short list of labels, not data rows.
     batches = sorted(r[0] for r in valid.select("batch_no").distinct().collect())
     done = _applied_batches(spark, root)

@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 # Settings every query in this library assumes: UTC wall clock so that
 # zone-less timestamps never shift, adaptive execution for runtime re-planning
-# and skew splitting, and no web UI.
+# and skew splitting, and no web UI. Listing a table partitioned by day runs
+# as a Spark job with one task per folder by default; a few dozen tasks each
+# listing many folders finish the same listing with far less task overhead.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -14,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
