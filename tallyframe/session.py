@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 # and skew splitting, and no web UI. Listing a table partitioned by day runs
 # as a Spark job with one task per folder by default; a few dozen tasks each
 # listing many folders finish the same listing with far less task overhead.
+# Streaming state (the distinct keys inside a watermark) lives in RocksDB off
+# the JVM heap, so it can exceed executor memory; changelog checkpointing
+# uploads only each micro-batch's changes instead of a state snapshot.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
