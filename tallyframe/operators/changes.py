@@ -4,7 +4,7 @@ Changes arrive in numbered batches and are applied batch by batch, in
 (changed_at, change_id) order inside a batch. A re-key moves a record to
 another key, so the outcome for one key can depend on another key's history.
 Keys linked by re-keys form components (found by iterative minimum-label
-propagation over the re-key edges); every component is folded independently
+propagation with hooking and pointer jumping over the re-key edges); every component is folded independently
 and in parallel: rows are hash partitioned by component and sorted, and each
 task streams its partition through ``mapInPandas`` holding one component at
 a time, applying its changes in (batch, time, id) order, which is the
@@ -45,22 +45,40 @@ def components(spark: SparkSession, slots: DataFrame, edges: DataFrame, work: st
     ``slots`` has column ``slot``; ``edges`` has ``a`` and ``b``; both may
     carry ``groups`` columns (such as a batch number), which keep separate
     graphs apart so all of them are labelled in the same rounds. Labels are
-    written out after every round, which keeps the plan short.
+    written out after every round, which keeps the plan short. With hooking
+    and pointer jumping the rounds grow with the logarithm of the longest
+    chain, so the round limit is a guard, not a size limit.
     """
     g = list(groups)
     labels = slots.select(*g, "slot", F.col("slot").alias("label")).distinct()
     both = edges.select(*g, "a", "b").unionByName(
         edges.select(*g, F.col("b").alias("a"), F.col("a").alias("b")))
     for i in range(max_rounds):
-        # Each slot takes the smallest label offered by a neighbour when it
-        # is below its own; the written round records which slots moved, so
-        # convergence is a scan of that round rather than another join.
-        offered = (both.join(labels.withColumnRenamed("slot", "a"), g + ["a"])
-                   .groupBy(*g, F.col("b").alias("slot")).agg(F.min("label").alias("offer")))
+        # Every edge whose ends carry different labels offers the smaller
+        # label to both its end and the slot named by the larger label
+        # (hooking: a whole labelled tree joins the smaller one at once).
+        # Each slot takes the smallest offer below its own label; the written
+        # round records which slots moved, so convergence is a scan of that
+        # round rather than another join.
+        ends = (both.join(labels.select(*g, F.col("slot").alias("a"), F.col("label").alias("_la")), g + ["a"])
+                .join(labels.select(*g, F.col("slot").alias("b"), F.col("label").alias("_lb")), g + ["b"])
+                .where(F.col("_la") != F.col("_lb")))
+        low = F.least("_la", "_lb").alias("offer")
+        offered = (ends.select(*g, F.col("b").alias("slot"), low)
+                   .unionByName(ends.select(*g, F.greatest("_la", "_lb").alias("slot"), low))
+                   .groupBy(*g, "slot").agg(F.min("offer").alias("offer")))
         moved = F.coalesce(F.col("offer") < F.col("label"), F.lit(False))
-        nxt = (labels.join(offered, g + ["slot"], "left")
-               .select(*g, "slot", F.when(moved, F.col("offer")).otherwise(F.col("label")).alias("label"),
-                       moved.alias("moved")))
+        stepped = (labels.join(offered, g + ["slot"], "left")
+                   .select(*g, "slot", F.when(moved, F.col("offer")).otherwise(F.col("label")).alias("label"),
+                           moved.alias("moved")))
+        # Pointer jumping: a slot also takes its label's own label, which
+        # shortens label chains; with hooking, a re-key chain of length L
+        # settles in a number of rounds that grows like log(L), not L.
+        jump = stepped.select(*g, F.col("slot").alias("label"), F.col("label").alias("_via"))
+        jumped = F.coalesce(F.col("_via") < F.col("label"), F.lit(False))
+        nxt = (stepped.join(jump, g + ["label"], "left")
+               .select(*g, "slot", F.when(jumped, F.col("_via")).otherwise(F.col("label")).alias("label"),
+                       (F.col("moved") | jumped).alias("moved")))
         path = f"{work}/labels-{i}"
         nxt.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)

@@ -1,0 +1,57 @@
+"""Connected-component labels of re-key graphs against a union-find."""
+
+from __future__ import annotations
+
+import random
+import tempfile
+
+import pytest
+
+from tallyframe.operators.changes import components
+
+
+def union_find_labels(slots, edges):
+    parent = {s: s for s in slots}
+
+    def root(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = root(a), root(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for s in slots:
+        groups.setdefault(root(s), []).append(s)
+    return {s: min(members) for members in groups.values() for s in members}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_components_match_union_find_on_long_chains(spark, seed):
+    rng = random.Random(seed)
+    # Chains far longer than the round limit, with ids in shuffled order,
+    # one per group, plus a star, a cycle, repeated edges and lone slots.
+    slots, edges = set(), []
+    for group in (1, 2):
+        ids = rng.sample(range(1, 5000), 700)
+        slots.update((group, i) for i in ids)
+        edges += [(group, ids[i], ids[i + 1]) for i in range(len(ids) - 1)]
+    star = [9000 + k for k in range(6)]
+    cycle = [9100 + k for k in range(5)]
+    slots.update((1, s) for s in star + cycle + [9200, 9201])
+    edges += [(1, star[0], s) for s in star[1:]] + [(1, 9001, 9000)]
+    edges += [(1, cycle[k], cycle[(k + 1) % 5]) for k in range(5)]
+    sdf = spark.createDataFrame(sorted(slots), "batch_no int, slot long")
+    edf = spark.createDataFrame(edges, "batch_no int, a long, b long")
+    got = {(r.batch_no, r.slot): r.label
+           for r in components(spark, sdf, edf, tempfile.mkdtemp(prefix="labels-"),
+                               groups=["batch_no"]).collect()}
+    want = {}
+    for group in (1, 2):
+        mine = [s for g, s in slots if g == group]
+        labels = union_find_labels(mine, [(a, b) for g, a, b in edges if g == group])
+        want.update({(group, s): lab for s, lab in labels.items()})
+    assert got == want
