@@ -100,9 +100,12 @@ def exact_group_quantiles(df: DataFrame, value: str, by: Sequence[str], qs: Sequ
         *by, F.col("_s._qi").alias("_qi"), "_off", ((F.col("_n") - 1) * F.col("_s._q")).alias("_pos"))
     pos = pos.select(*by, "_qi", "_off", F.floor("_pos").cast("long").alias("_k"),
                      (F.col("_pos") - F.floor("_pos")).alias("_f"))
+    # The upper neighbour is needed only with a fractional position, where it
+    # lies inside the group; at a group's last row it would be the next
+    # group's first row.
     wanted = pos.select(*by, "_qi", "_f", (F.col("_off") + F.col("_k") + 1).alias("_g"), F.lit(0).alias("_side")) \
-        .unionByName(pos.select(*by, "_qi", "_f", (F.col("_off") + F.col("_k") + 2).alias("_g"),
-                                F.lit(1).alias("_side")))
+        .unionByName(pos.where(F.col("_f") > 0).select(*by, "_qi", "_f", (F.col("_off") + F.col("_k") + 2).alias("_g"),
+                                                     F.lit(1).alias("_side")))
     picked = ranked.join(wanted.drop(*by), "_g")
     per_q = picked.groupBy(*by, "_qi").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_x"))).alias("_lo"),

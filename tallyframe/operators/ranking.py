@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import ensure_checkpoint_dir
+
 _RANKERS = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
 
 
@@ -90,13 +92,24 @@ def global_unique_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "
     """Add a gapless 1, 2, 3 ... rank over all rows in ``order``.
 
     ``order`` must be a total order (end in a unique column). The rows are
-    range partitioned by ``order``; each partition numbers its own rows and a
+    range partitioned by ``order`` and sorted inside each partition; each
+    partition numbers its own rows without a further shuffle and a
     per-partition offset (one small row per partition) is added, so no single
     task sees all rows even when many rows share a sort value.
+
+    The numbered rows are checkpointed (to the session's checkpoint folder)
+    before the offsets are taken: the partition sizes and the rows they are
+    added to must come from one range partitioning, and two separate range
+    shuffles may sample different bounds.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    within = Window.partitionBy("_pid").orderBy(*order)
-    numbered = sorted_df.withColumn("_local", F.row_number().over(within))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    pid = F.spark_partition_id()
+    # The generated id is the partition id in the upper bits and the row's
+    # index within its partition in the lower 33 bits.
+    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33) + 1
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = sorted_df.select("*", pid.alias("_pid"), local.alias("_local")).checkpoint()
     sizes = numbered.groupBy("_pid").agg(F.max("_local").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

@@ -73,3 +73,18 @@ def work_root(spark: SparkSession, explicit: str | None = None) -> str:
         return checkpoint_root(spark)
     except RuntimeError:
         return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, set from the session when missing.
+
+    ``DataFrame.checkpoint`` writes to the context's checkpoint folder. When
+    the context has none, it is set to ``spark.checkpoint.dir`` or, if that
+    is unset too, to a folder below the session's warehouse folder.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = f"{work_root(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
