@@ -1,0 +1,53 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyframe.llm.storage import stored
+
+
+def _star(edges: DataFrame, larger_only: bool) -> DataFrame:
+    """Link the neighbours of every node to the smallest node around it.
+
+    ``edges`` has distinct rows (a, b) with a > b. With ``larger_only`` a node's
+    larger neighbours move to the smallest of its neighbourhood; otherwise its
+    smaller neighbours and the node itself do.
+    """
+    around = edges if not larger_only else edges.unionByName(
+        edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = around.groupBy("a").agg(F.min("b").alias("low")).select(
+        "a", F.least("a", "low").alias("low"))
+    linked = around.join(least, "a")
+    if larger_only:
+        moved = linked.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        moved = linked.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
+            least.select("a", F.col("low").alias("b")))
+    return moved.where(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node that has a link with the smallest node it can reach.
+
+    ``edges`` has columns ``a`` and ``b`` (long); direction, repeated rows and
+    self links do not matter, rows with a null end are ignored. Returns
+    ``node, component`` for every node of a link between two nodes, the smallest
+    included. Alternates large-star and small-star steps, whose number grows with
+    the logarithm of the longest chain; the links are written to the shared
+    folder after every round, and none reach the driver.
+    """
+    current = stored(edges.where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    print_before = None
+    while True:
+        # The same rows twice in a row mean that every node hangs on its root.
+        count, total = current.agg(
+            F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if (count, total) == print_before or not count:
+            break
+        print_before = (count, total)
+        current = stored(_star(_star(current, True), False), "links")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
