@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every query in this library assumes: UTC wall clock so that
@@ -49,42 +51,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must survive lost executors write intermediate tables and
     streaming progress below this folder. It is read from the session
-    (``spark.checkpoint.dir``) or the context's checkpoint directory; callers
-    that run without one (tests, local runs) must set it first.
+    (``spark.checkpoint.dir``) or the context's checkpoint directory. A session
+    in one local process may go without: it gets a new temporary folder, which
+    it keeps. On a cluster a missing folder is an error, because executors
+    cannot read each other's disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder configured: set spark.checkpoint.dir to a shared path")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(
+                "no checkpoint folder configured: set spark.checkpoint.dir to a shared path")
+        root = tempfile.mkdtemp(prefix="tallyframe-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
 def work_root(spark: SparkSession, explicit: str | None = None) -> str:
-    """Where a job writes its tables and progress.
-
-    In order: the folder the caller passes, the shared checkpoint folder, or
-    the session's warehouse folder (shared storage on a cluster).
-    """
-    if explicit:
-        return explicit.rstrip("/")
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Where a job writes its tables and progress: the folder the caller
+    passes, or the shared checkpoint folder."""
+    return explicit.rstrip("/") if explicit else checkpoint_root(spark)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The context's checkpoint folder, set from the session when missing.
 
     ``DataFrame.checkpoint`` writes to the context's checkpoint folder. When
-    the context has none, it is set to ``spark.checkpoint.dir`` or, if that
-    is unset too, to a folder below the session's warehouse folder.
+    the context has none, it is set below the session's shared folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    root = f"{work_root(spark)}/checkpoints"
+    root = f"{checkpoint_root(spark)}/checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root
