@@ -8,55 +8,73 @@ import numpy as np
 SEPARATOR = 0xFF
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Start positions of all suffixes of a cyclic text, sorted by their first bytes (``depth`` at least)."""
-    around = np.resize(text, len(text) + depth + 8).astype(np.uint64)
-    words = np.zeros(len(text) + depth, dtype=np.uint64)
-    for k in range(8):
-        words = words << np.uint64(8) | around[k : k + len(words)]
-    return np.lexsort([words[k : k + len(text)] for k in range((depth - 1) // 8 * 8, -1, -8)])
-
-
-def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave sorted shards by their Burrows-Wheeler transforms alone.
-
-    Starts with one shard after the other. Each pass reads, for every suffix in
-    the present order, the byte before it from its shard's transform, and deals
-    the suffixes to that byte's place; after n passes they stand in order of
-    their first n bytes. No suffix is compared with another.
-
-    Returns, in merged order after ``depth`` passes, each suffix's place in the
-    concatenated shards, and a number that is equal for neighbours whose common
-    prefix is at least ``depth`` long.
+#: Bytes by which a shard's suffixes are sorted for its transform.
+SORTED_BYTES = 16
+
+
+class Transform:
+    """The Burrows-Wheeler transform of a cyclic text, sorted by a bounded context.
+
+    ``order`` holds the start of each sorted suffix, ``before`` the byte that
+    precedes it (the transform), and ``back`` the place of the suffix one byte
+    longer. Suffixes that agree in all sorted bytes stand in any order.
+    """
+
+    def __init__(self, text: np.ndarray):
+        size = len(text)
+        around = np.resize(text, size + SORTED_BYTES).astype(np.uint64)
+        words = np.zeros(size + SORTED_BYTES - 8, dtype=np.uint64)
+        for k in range(8):
+            words = words << np.uint64(8) | around[k : k + len(words)]
+        self.order = np.lexsort([words[k : k + size] for k in range(SORTED_BYTES - 8, -1, -8)])
+        self.place = np.empty(size, dtype=np.int64)
+        self.place[self.order] = np.arange(size)
+        self.before = text[self.order - 1]
+        self.back = self.place[self.order - 1]
+
+
+def merge_transforms(transforms: list[Transform], ends: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave the suffixes of several shards by their transforms alone.
+
+    ``ends`` gives, per shard, the text positions ``depth`` bytes after the
+    suffixes that are wanted. They start as one shard after the other. Each pass
+    reads the byte before every suffix from its shard's transform, steps back to
+    the longer suffix, and deals the suffixes to that byte's place; after n passes
+    they stand in order of their first n bytes. No two suffixes are compared.
+
+    Returns, in merged order, each suffix's place in the concatenated transforms,
+    and a number that neighbours share when their common prefix has ``depth``
+    bytes or more.
     """
-    preceding = np.concatenate(transforms)
-    kind = np.uint8 if len(transforms) <= 256 else np.uint16 if len(transforms) <= 65536 else np.uint32
-    shard = np.repeat(np.arange(len(transforms), dtype=kind), [len(t) for t in transforms])
-    place = np.arange(len(preceding))
-    block = np.zeros(len(preceding), dtype=np.int32)
+    first = np.concatenate([[0], np.cumsum([len(t.before) for t in transforms])])
+    before = np.concatenate([t.before for t in transforms])
+    back = np.concatenate([t.back + f for t, f in zip(transforms, first, strict=False)])
+    place = np.concatenate([t.place[e] + f for t, e, f in zip(transforms, ends, first, strict=False)])
+    interval = np.zeros(len(place), dtype=np.int32)
+    new = np.zeros(len(place), dtype=bool)
     for _ in range(depth):
-        before = preceding[place]
-        order = np.argsort(before, kind="stable")
-        before, shard, block = before[order], shard[order], block[order]
-        new = np.zeros(len(order), dtype=np.int32)
-        new[1:] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
-        block = np.cumsum(new, dtype=np.int32)
-        place[np.argsort(shard, kind="stable")] = np.arange(len(place))
-    return place, block
-
-
-def least_by_repeat(texts: list[np.ndarray], values: list[np.ndarray], depth: int) -> list[np.ndarray]:
-    """For every position, the least value among all positions where the same ``depth`` bytes start.
-
-    ``texts`` are the shards and ``values`` one number for each of their bytes.
-    Positions are compared as in one cyclic text per shard; use only those whose
-    next ``depth`` bytes hold no separator, and give the others a large value.
+        byte = before[place]
+        dealt = np.argsort(byte, kind="stable")
+        byte, interval, place = byte[dealt], interval[dealt], back[place[dealt]]
+        new[1:] = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
+        interval = np.cumsum(new, dtype=np.int32)
+    return place, interval
+
+
+def least_by_repeat(texts: list[np.ndarray], starts: list[np.ndarray], values: list[np.ndarray], depth: int) -> np.ndarray:
+    """The least value among all wanted positions where the same ``depth`` bytes start.
+
+    Per shard, ``starts`` are the wanted positions and ``values`` their values;
+    the result has one number for each of them, shard after shard.
     """
-    orders = [suffix_order(t, depth) for t in texts]
-    place, block = merge_transforms([t[o - 1] for t, o in zip(texts, orders, strict=True)], depth)
-    starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-    position = np.concatenate([o + s for o, s in zip(orders, starts[:-1], strict=True)])[place]
-    least = np.minimum.reduceat(np.concatenate(values)[position], np.flatnonzero(np.diff(block, prepend=-1)))
-    out = np.empty(len(position), dtype=least.dtype)
-    out[position] = least[block]
-    return np.split(out, starts[1:-1])
+    transforms = [Transform(t) for t in texts]
+    place, interval = merge_transforms(transforms, [(s + depth) % len(t) for s, t in zip(starts, texts, strict=True)], depth)
+    first = np.cumsum([0] + [len(t) for t in texts])
+    # Back from places in the transforms to the wanted positions.
+    position = np.concatenate([t.order + f for t, f in zip(transforms, first, strict=False)])[place]
+    wanted = np.concatenate([s + f for s, f in zip(starts, first, strict=False)])
+    number = np.searchsorted(wanted, position)
+    least = np.minimum.reduceat(np.concatenate(values)[number], np.flatnonzero(np.diff(interval, prepend=-1)))
+    out = np.empty(len(number), dtype=least.dtype)
+    out[number] = least[interval]
+    return out

@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tallyframe.llm.bwt import SEPARATOR, least_by_repeat
-from tallyframe.llm.text_arrays import TextRun, Words, mix, text_runs
+from tallyframe.llm.text_arrays import SpanHashes, TextRun, mix, text_runs
 from tallyframe.sources.tables import read_table
 
 LENGTH = 50
 #: Bytes of the strings whose least hash marks a window.
 MARK_BYTES = 24
 SHARD_BYTES = 8_000_000
+#: Bytes of text that are hashed at a time; small enough for a core's cache.
+RUN_BYTES = 1 << 17
 #: Suffixes that are sorted directly; larger sets are merged from such parts.
 SORTED_SUFFIXES = 1 << 17
 
@@ -56,9 +58,8 @@ class Stretches:
             self.start = self.windows = self.text = np.zeros(0, dtype=np.int64)
             self.mark = self.content = np.zeros(0, dtype=np.uint64)
             return
-        spans = Words.__new__(Words)
-        spans.run, spans.starts, spans.ends = run, np.arange(size - MARK_BYTES + 1), np.arange(MARK_BYTES, size + 1)
-        least, reach = spans.hashes(fold_case=False), 1
+        sums = SpanHashes(run.data)
+        least, reach = sums.of_length(MARK_BYTES), 1
         while 2 * reach <= spread:
             least = np.minimum(least[:-reach], least[reach:])
             reach *= 2
@@ -78,8 +79,7 @@ class Stretches:
         self.windows = np.flatnonzero(stop) + 1 - self.start
         self.text = np.searchsorted(run.offsets, self.start, side="right") - 1
         self.mark = mix(least[self.start])
-        spans.starts, spans.ends = self.start, self.start + self.windows + LENGTH - 1
-        self.content = spans.hashes(fold_case=False)
+        self.content = sums.between(self.start, self.start + self.windows + LENGTH - 1)
 
 
 class Shard:
@@ -95,7 +95,7 @@ class Shard:
 
     def stretches(self, wanted: np.ndarray | None = None) -> Iterator[tuple[TextRun, Stretches, np.ndarray]]:
         """Text runs with their stretches and which of these have a wanted mark."""
-        for run in text_runs(self.table.column("text")):
+        for run in text_runs(self.table.column("text"), RUN_BYTES):
             found = Stretches(run)
             chosen = np.arange(len(found.mark))
             if wanted is not None:
@@ -211,20 +211,20 @@ def _stretches(buckets: int):
     return stretches
 
 
-def _least_holders(texts: list[bytes], windows: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """For every window of every stretch, the smallest id of a document that holds it."""
+def _least_holders(texts: list[bytes], windows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The smallest id of a document that holds each window, stretch after stretch."""
     separator = bytes([SEPARATOR])
     sizes = np.array([len(t) + 1 for t in texts])
     part = (np.cumsum(sizes) - 1) // SORTED_SUFFIXES
     cuts = np.flatnonzero(np.diff(part, prepend=-1, append=part[-1] + 1))
-    shards, values = [], []
+    shards, starts, values = [], [], []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         shards.append(np.frombuffer(separator.join(texts[a:b]) + separator, dtype=np.uint8))
-        counts = np.stack([windows[a:b], sizes[a:b] - windows[a:b]], axis=1).ravel()
-        values.append(np.repeat(np.stack([first[a:b], np.full(b - a, NO_DOCUMENT)], axis=1).ravel(), counts))
-    least = np.concatenate(least_by_repeat(shards, values, LENGTH))
-    starts = np.cumsum(sizes) - sizes
-    return [least[s : s + n] for s, n in zip(starts.tolist(), windows.tolist(), strict=True)]
+        counts = windows[a:b]
+        skipped = np.cumsum(sizes[a:b]) - sizes[a:b] - (np.cumsum(counts) - counts)
+        starts.append(np.repeat(skipped, counts) + np.arange(counts.sum()))
+        values.append(np.repeat(first[a:b], counts))
+    return least_by_repeat(shards, starts, values, LENGTH)
 
 
 def _first_holders(table: pa.Table) -> pa.Table:
@@ -242,17 +242,26 @@ def _first_holders(table: pa.Table) -> pa.Table:
     # Equal stretches are one by now. Only different ones under one mark can share a part.
     _, mark_place, mark_counts = np.unique(mark, return_inverse=True, return_counts=True)
     partly = np.flatnonzero(mark_counts[mark_place] > 1)
-    spans = [(np.zeros(1, np.int64), windows[i : i + 1], first[i : i + 1]) for i in range(len(one))]
+    whole = np.flatnonzero(mark_counts[mark_place] == 1)
+    owner, at, length, holder = whole, np.zeros(len(whole), np.int64), windows[whole], first[whole]
     if len(partly):
         text = b"".join(table.column("text").to_pylist())
         ends = np.cumsum(lengths)
         cut = [text[ends[i] - lengths[i] : ends[i]] for i in one[partly]]
-        for i, holders in zip(partly.tolist(), _least_holders(cut, windows[partly], first[partly]), strict=True):
-            at = np.flatnonzero(np.diff(holders, prepend=-NO_DOCUMENT))
-            spans[i] = at, np.diff(at, append=len(holders)), holders[at]
-    counts = np.array([len(s[0]) for s in spans], dtype=np.int64)
+        holders = _least_holders(cut, windows[partly], first[partly])
+        begins = np.cumsum(windows[partly]) - windows[partly]
+        new = np.diff(holders, prepend=-1) != 0
+        new[begins] = True
+        spans = np.flatnonzero(new)
+        stretch = np.searchsorted(begins, spans, side="right") - 1
+        owner = np.concatenate([owner, partly[stretch]])
+        at = np.concatenate([at, spans - begins[stretch]])
+        length = np.concatenate([length, np.diff(spans, append=len(holders))])
+        holder = np.concatenate([holder, holders[spans]])
+    order = np.argsort(owner, kind="stable")
+    flat = at[order], length[order], holder[order]
+    counts = np.bincount(owner, minlength=len(one))
     starts = np.cumsum(counts) - counts
-    flat = [np.concatenate([s[k] for s in spans]) for k in range(3)] if spans else [np.zeros(0, np.int64)] * 3
     # Every shard gets the spans of its stretches, unless none of its documents is later than the holder.
     repeat = counts[place]
     row = np.repeat(np.arange(len(place)), repeat)
@@ -291,10 +300,10 @@ def _cut(names: list[str], whole_characters: bool):
         order = np.argsort(stretch, kind="stable")
         stretch, first, windows, holder = stretch[order], first[order], windows[order], holder[order]
         # The distinct stretches are numbered as they were when they were sent out.
-        distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *(
-            found.content[chosen] for _, found, chosen in shard.stretches(wanted))]))
+        runs = list(shard.stretches(wanted))
+        distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *(found.content[chosen] for _, found, chosen in runs)]))
         sizes, removed_sizes, spans, kept = [], [], [], []
-        for run, found, chosen in shard.stretches(wanted):
+        for run, found, chosen in runs:
             number = np.searchsorted(distinct, found.content[chosen])
             low, high = np.searchsorted(stretch, number), np.searchsorted(stretch, number, side="right")
             counts = high - low

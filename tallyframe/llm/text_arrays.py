@@ -48,6 +48,29 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_MULTIPLIER), of(_INVERSE)
 
 
+class SpanHashes:
+    """Hashes of any stretches of a byte array, from one pass over it."""
+
+    def __init__(self, data: np.ndarray, byte_values: np.ndarray = _BYTE_VALUES):
+        self.size = len(data)
+        up, self.down = _powers(1 << max(20, int(self.size).bit_length()))
+        values = byte_values[data]
+        values *= up[: self.size]
+        self.sums = np.zeros(self.size + 1, dtype=np.uint64)
+        np.cumsum(values, out=self.sums[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+
+    def of_length(self, length: int) -> np.ndarray:
+        """Hashes of all stretches of one length, good for choosing the least."""
+        spans = self.sums[length:] - self.sums[:-length]
+        spans *= self.down[: len(spans)]
+        spans ^= spans >> np.uint64(32)
+        spans *= np.uint64(0xD6E8FEB86659FD93)
+        return spans
+
+
 class TextRun:
     """Consecutive texts of one column as a single byte array.
 
@@ -90,15 +113,8 @@ class Words:
 
     def hashes(self, fold_case: bool = True) -> np.ndarray:
         """A 64-bit hash of every word's bytes, A-Z lower-cased unless told otherwise."""
-        size = len(self.run.data)
-        length = 1 << max(20, int(size).bit_length())
-        up, down = _powers(length)
-        values = (_FOLDED_BYTE_VALUES if fold_case else _BYTE_VALUES)[self.run.data]
-        values *= up[:size]
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(values, out=sums[1:])
-        spans = (sums[self.ends] - sums[self.starts]) * down[self.starts]
-        return mix(spans + (self.ends - self.starts).astype(np.uint64))
+        values = _FOLDED_BYTE_VALUES if fold_case else _BYTE_VALUES
+        return SpanHashes(self.run.data, values).between(self.starts, self.ends)
 
 
 def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[TextRun]:
