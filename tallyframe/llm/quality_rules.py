@@ -96,7 +96,7 @@ def _repeated_words(rows: DataFrame) -> DataFrame:
 
 def language_references(documents: DataFrame) -> DataFrame:
     """Mean shares of character classes and common words per language, over all documents."""
-    shares = _with_histograms(_inputs(documents)).where("word_chars > 0")
+    shares = _with_histograms(_inputs(documents).where(F.col("_text").rlike(f"[^{WHITE_SPACE}]")))
     n_classes, n_words = len(CHARACTER_CLASSES) + 2, len(next(iter(COMMON_WORDS.values()))) + 1
     means = shares.groupBy("_lang").agg(
         *[F.avg(F.col("_character_shares")[k]).alias(f"c{k}") for k in range(n_classes)],
@@ -136,7 +136,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
                 .withColumn("n_symbols", F.col("_symbol").cast("long"))
                 .withColumn("_lines", lines)
                 .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-                .select("document", "_lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                # The row number keeps later filters on the verdict above this step; moved
+                # below it they would compute the measures again, word by word.
+                .withColumn("_row", F.monotonically_increasing_id())
+                .select("_row", "document", "_lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "_character_shares", "_word_shares", F.length("_text").alias("_length")))
     judged = measured.join(language_references(documents), F.col("_lang") == F.col("_reference_lang"), "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -150,7 +153,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
                   jensen_shannon_distance(F.col("_word_shares"), F.col("_usual_words")))))
     far = (F.coalesce(F.col("character_distance") > MAX_CHARACTER_DISTANCE, F.lit(False))
            | F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False)))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far).select(
+    return judged.withColumn("kept", ~F.col("base_failed") & ~far & (F.col("_row") >= 0)).select(
         "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "character_distance", "word_distance")
 
