@@ -58,13 +58,10 @@ def _signs(ids: np.ndarray) -> np.ndarray:
     return np.stack([(hashed >> np.uint64(d) & np.uint64(1)).astype(np.float32) * 2 - 1 for d in range(DIMENSIONS)])
 
 
-def curve_keys(encoded: list[bytes]) -> np.ndarray:
-    """The Hilbert key of every document, from its token ids."""
-    lengths = np.array([len(x) // 4 for x in encoded])
-    ids = np.frombuffer(b"".join(encoded), dtype="<u4")
+def curve_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The Hilbert key of every document; document i has the ids from starts[i] to starts[i + 1]."""
     table = _signs(np.arange(int(ids.max()) + 1))
-    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-    means = np.stack([np.add.reduceat(row[ids], starts) for row in table], axis=1) / lengths[:, None]
+    means = np.stack([np.add.reduceat(row[ids], starts[:-1]) for row in table], axis=1) / np.diff(starts)[:, None]
     cells = np.clip((means + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
     return hilbert_index(cells, BITS)
 
@@ -75,10 +72,11 @@ def _tokenize(tokenizer_file: str):
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                encoded = [tokenizer.encode(x.as_py()) for x in part.column("text")]
+                ids, starts = tokenizer.encode(part.column("text"))
+                data = ids.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(x) // 4 for x in encoded], pa.int64()),
-                     pa.array(curve_keys(encoded)), pa.array(encoded, pa.binary())],
+                    [part.column("doc_id"), pa.array(np.diff(starts)), pa.array(curve_keys(ids, starts)),
+                     pa.array([data[4 * a : 4 * b] for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.binary())],
                     ["doc_id", "doc_tokens", "curve_key", "ids"])
 
     return tokenize

@@ -100,10 +100,12 @@ def _pack(tokenizer_file: str, capacity: int):
         docs: list = []
         encoded: list[np.ndarray] = []
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                docs.append(doc)
-                encoded.append(np.frombuffer(tokenizer.encode(text.as_py()), dtype="<u4"))
-                if len(docs) == GROUP_DOCUMENTS:
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                ids, starts = tokenizer.encode(part.column("text"))
+                docs.extend(part.column("doc_id").to_pylist())
+                encoded.extend(np.split(ids, starts[1:-1]))
+                if len(docs) >= GROUP_DOCUMENTS:
                     yield rows_of(docs, encoded)
                     docs, encoded = [], []
         if docs:

@@ -91,15 +91,20 @@ class Words:
     """Word boundaries and hashes of a run of texts.
 
     ``starts`` and ``ends`` are byte positions in the run; the words of text i
-    are ``text_offsets[i]:text_offsets[i + 1]``.
+    are ``text_offsets[i]:text_offsets[i + 1]``. ``breaks`` holds two sets of bytes:
+    a word also ends between a byte of the first and a byte of the second.
     """
 
-    def __init__(self, run: TextRun, separators: np.ndarray):
+    def __init__(self, run: TextRun, separators: np.ndarray, breaks: tuple[np.ndarray, np.ndarray] | None = None):
         inside = ~separators[run.data]
         size = len(run.data)
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]
+        if breaks:
+            parted = breaks[0][run.data[:-1]] & breaks[1][run.data[1:]]
+            begins[1:] |= parted
+            stops[:-1] |= parted
         edges = run.offsets[(run.offsets > 0) & (run.offsets < size)]
         begins[edges] = inside[edges]
         stops[edges - 1] = inside[edges - 1]

@@ -3,47 +3,88 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
+from tallyframe.llm.text_arrays import WHITE_SPACE, TextRun, Words, text_runs
+
 #: A token follows every document.
 END_ID = 2
 
-#: Runs between white space (Unicode property White_Space).
-_RUN = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+#: The tokenizer parts text at white space and between letters and punctuation.
+_BYTES = np.arange(256)
+_LETTERS = ((_BYTES | 0x20) >= 0x61) & ((_BYTES | 0x20) <= 0x7A)
+_PUNCTUATION = np.isin(_BYTES, list(b".,;:!?"))
 
-#: Runs a worker remembers before it starts afresh; about 60 MB.
-CACHED_RUNS = 300_000
+#: Distinct words a worker remembers before it starts afresh; about 100 MB.
+REMEMBERED_WORDS = 3_000_000
+RUN_BYTES = 1 << 21
 
 
 class DocumentTokenizer:
-    """Encodes texts with a tokenizer that drops white space.
+    """Encodes texts with a word tokenizer that drops white space.
 
-    Such a tokenizer treats every run between white space by itself, so each
-    distinct run is encoded once and remembered.
+    Such a tokenizer treats every word by itself, so each distinct word is encoded
+    once and remembered by a 64-bit hash of its bytes.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers, the end id last."""
-        runs = _RUN.findall(text or "")
-        new = set(runs).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > CACHED_RUNS:
-                self.known.clear()
-                new = set(runs)
-            order = list(new)
-            for run, coded in zip(order, self.tokenizer.encode_batch_fast(order, add_special_tokens=False), strict=True):
-                self.known[run] = np.array(coded.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, runs)) + END_ID.to_bytes(4, "little")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.zeros(0, dtype=np.uint64)
+        self.starts, self.lengths = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.ids, self.used = np.zeros(1 << 20, dtype="<u4"), 0
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode new words; ``keys`` are their sorted hashes."""
+        coded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
+        end = self.used + int(lengths.sum())
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(2 * end - self.used, dtype="<u4")])
+        self.ids[self.used : end] = np.fromiter(chain.from_iterable(coded), dtype="<u4", count=end - self.used)
+        at = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, at, self.used + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.keys, self.used = np.insert(self.keys, at, keys), end
+
+    def _encode_run(self, run: TextRun) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(run, WHITE_SPACE, (_LETTERS, _PUNCTUATION))
+        # The tokenizer lower-cases all but the names of its special tokens, such as <|endoftext|>.
+        data = run.data.tobytes()
+        hashes = words.hashes(fold_case=b"<|" not in data)
+        distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) + len(distinct) > REMEMBERED_WORDS:
+            self._forget()
+        new = np.ones(len(distinct), dtype=bool)
+        if len(self.keys):
+            new = self.keys[np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)] != distinct
+        if new.any():
+            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+            self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
+        known = np.searchsorted(self.keys, distinct)[place]
+        lengths = self.lengths[known]
+        ends = np.cumsum(lengths)
+        ids = self.ids[np.repeat(self.starts[known] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        offsets = np.concatenate([[0], ends])[words.text_offsets]
+        return np.insert(ids, offsets[1:], END_ID), np.diff(offsets) + 1
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, the end id after each, and where each text starts.
+
+        The starts have one more entry, the number of ids. Null texts are empty.
+        """
+        parts = [self._encode_run(run) for run in text_runs(texts, RUN_BYTES)]
+        ids = np.concatenate([np.zeros(0, dtype="<u4"), *(p[0] for p in parts)])
+        return ids, np.cumsum(np.concatenate([[0], *(p[1] for p in parts)]))
 
 
 @lru_cache(maxsize=1)
