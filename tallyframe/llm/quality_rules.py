@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.storage import stored
 from tallyframe.sources.tables import read_table
 
 WHITE_SPACE = r" \t\n\x0B\f\r"
@@ -94,11 +95,13 @@ def _repeated_words(rows: DataFrame) -> DataFrame:
         F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long"))
 
 
-def language_references(documents: DataFrame) -> DataFrame:
-    """Mean shares of character classes and common words per language, over all documents."""
-    shares = _with_histograms(_inputs(documents).where(F.col("_text").rlike(f"[^{WHITE_SPACE}]")))
+def language_references(measured: DataFrame) -> DataFrame:
+    """Mean shares of character classes and common words per language, over all documents.
+
+    There is one row for each language of :data:`COMMON_WORDS` and one for the rest.
+    """
     n_classes, n_words = len(CHARACTER_CLASSES) + 2, len(next(iter(COMMON_WORDS.values()))) + 1
-    means = shares.groupBy("_lang").agg(
+    means = measured.where("n_words > 0").groupBy("_lang").agg(
         *[F.avg(F.col("_character_shares")[k]).alias(f"c{k}") for k in range(n_classes)],
         *[F.avg(F.col("_word_shares")[k]).alias(f"w{k}") for k in range(n_words)])
     return means.select(
@@ -110,7 +113,7 @@ def language_references(documents: DataFrame) -> DataFrame:
 def _inputs(documents: DataFrame) -> DataFrame:
     return documents.select(
         F.struct("*").alias("document"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"),
-        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("_lang"))
+        F.when(F.col("lang").cast("string").isin(*COMMON_WORDS), F.col("lang").cast("string")).otherwise(F.lit("")).alias("_lang"))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -127,7 +130,8 @@ def judge_quality(documents: DataFrame) -> DataFrame:
       the language's mean histograms; null where the text is too short to tell;
     * ``kept``: neither base rule nor a distance limit fails.
 
-    A null text is empty and fails; a null language is one of its own. Repeated
+    A null text is empty and fails; null and unlisted languages
+    are compared with each other. Repeated
     rows are judged alike; an empty table gives an empty result.
     """
     measured = _repeated_words(_with_histograms(_inputs(documents)))
@@ -136,12 +140,11 @@ def judge_quality(documents: DataFrame) -> DataFrame:
                 .withColumn("n_symbols", F.col("_symbol").cast("long"))
                 .withColumn("_lines", lines)
                 .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-                # The row number keeps later filters on the verdict above this step; moved
-                # below it they would compute the measures again, word by word.
-                .withColumn("_row", F.monotonically_increasing_id())
-                .select("_row", "document", "_lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                .select("document", "_lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "_character_shares", "_word_shares", F.length("_text").alias("_length")))
-    judged = measured.join(language_references(documents), F.col("_lang") == F.col("_reference_lang"), "left")
+    # Written once: the texts are measured a single time, and later filters stay above.
+    measured = stored(measured, "quality")
+    judged = measured.join(F.broadcast(language_references(measured)), F.col("_lang") == F.col("_reference_lang"), "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     known = F.col("_lang").isin(*COMMON_WORDS)
     judged = (judged.withColumn("base_failed", failed)
@@ -153,13 +156,13 @@ def judge_quality(documents: DataFrame) -> DataFrame:
                   jensen_shannon_distance(F.col("_word_shares"), F.col("_usual_words")))))
     far = (F.coalesce(F.col("character_distance") > MAX_CHARACTER_DISTANCE, F.lit(False))
            | F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False)))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far & (F.col("_row") >= 0)).select(
+    return judged.withColumn("kept", ~F.col("base_failed") & ~far).select(
         "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "character_distance", "word_distance")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge_quality(read_table(spark, data_dir, "documents")).select(
+    return judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")).select(
         F.col("document.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance")
