@@ -40,6 +40,8 @@ RUN_BYTES = 1 << 17
 #: Suffixes that are sorted directly; larger sets are merged from such parts.
 SORTED_SUFFIXES = 1 << 17
 
+_HALF = np.uint64(32)
+
 NO_DOCUMENT = np.iinfo(np.int64).max
 
 
@@ -93,10 +95,12 @@ class Shard:
         self.ids = np.array([ids[i] for i in order], dtype=np.int64)
         self.number = table.column("_shard")[0].as_py() if len(order) else None
 
-    def stretches(self, wanted: np.ndarray | None = None) -> Iterator[tuple[TextRun, Stretches, np.ndarray]]:
+    def stretches(self, buckets: int, wanted: np.ndarray | None = None) -> Iterator[tuple[TextRun, Stretches, np.ndarray]]:
         """Text runs with their stretches and which of these have a wanted mark."""
         for run in text_runs(self.table.column("text"), RUN_BYTES):
             found = Stretches(run)
+            # 32 bits tell marks apart within a bucket, whose number takes the other half.
+            found.mark = found.mark >> _HALF << _HALF | found.mark % np.uint64(buckets)
             chosen = np.arange(len(found.mark))
             if wanted is not None:
                 place = np.minimum(np.searchsorted(wanted, found.mark), max(len(wanted) - 1, 0))
@@ -104,9 +108,9 @@ class Shard:
             yield run, found, chosen
 
 
-def _by_bucket(marks: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+def _by_bucket(marks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The positions of the marks of every bucket."""
-    bucket = (marks % np.uint64(buckets)).astype(np.int64)
+    bucket = (marks & np.uint64(0xFFFFFFFF)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     for a, b in zip(starts, [*starts[1:], len(order)], strict=True):
@@ -120,7 +124,7 @@ def _marks(buckets: int):
     def marks(table: pa.Table) -> pa.Table:
         shard = Shard(table)
         pairs = [np.zeros((2, 0), dtype=np.uint64)]
-        for run, found, _ in shard.stretches():
+        for run, found, _ in shard.stretches(buckets):
             pairs.append(np.stack([found.mark, shard.ids[run.first + found.text].view(np.uint64)]))
         mark, doc = np.concatenate(pairs, axis=1)
         order = np.lexsort([doc, mark])
@@ -128,8 +132,9 @@ def _marks(buckets: int):
         new = np.ones(len(mark), dtype=bool)
         new[1:] = (mark[1:] != mark[:-1]) | (doc[1:] != doc[:-1])
         mark, counts = np.unique(mark[new], return_counts=True)
-        rows = [(bucket, mark[at][counts[at] == 1].tobytes(), mark[at][counts[at] > 1].tobytes())
-                for bucket, at in _by_bucket(mark, buckets)]
+        short = (mark >> _HALF).astype(np.uint32)
+        rows = [(bucket, short[at][counts[at] == 1].tobytes(), short[at][counts[at] > 1].tobytes())
+                for bucket, at in _by_bucket(mark)]
         return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int64()),
                          "shard": pa.array([shard.number] * len(rows), pa.int64()),
                          "once": pa.array([r[1] for r in rows], pa.binary()),
@@ -155,15 +160,16 @@ def _answers(shards: list[int], **columns: list[bytes]) -> pa.Table:
 
 
 def _shared_marks(table: pa.Table) -> pa.Table:
-    once, n_once = _joined(table.column("once"), np.uint64)
-    often, n_often = _joined(table.column("often"), np.uint64)
+    once, n_once = _joined(table.column("once"), np.uint32)
+    often, n_often = _joined(table.column("often"), np.uint32)
     shards = table.column("shard").to_numpy()
     marks = np.concatenate([once, often])
     source = np.concatenate([np.repeat(np.arange(len(shards)), n_once), np.repeat(np.arange(len(shards)), n_often)])
     _, place, counts = np.unique(marks, return_inverse=True, return_counts=True)
     shared = (counts > 1)[place]
     shared[len(once):] = True
-    marks, source = marks[shared], source[shared]
+    marks = marks[shared].astype(np.uint64) << _HALF | np.uint64(table.column("bucket")[0].as_py())
+    source = source[shared]
     order = np.argsort(source, kind="stable")
     parts = np.split(marks[order], np.searchsorted(source[order], np.arange(1, len(shards))))
     full = [i for i, part in enumerate(parts) if len(part)]
@@ -183,7 +189,7 @@ def _stretches(buckets: int):
     def stretches(documents: pa.Table, answers: pa.Table) -> pa.Table:
         shard, wanted = Shard(documents), _wanted(answers)
         fields = {name: [] for name in ("content", "mark", "windows", "doc", "text")}
-        for run, found, chosen in shard.stretches(wanted):
+        for run, found, chosen in shard.stretches(buckets, wanted):
             fields["content"].append(found.content[chosen])
             fields["mark"].append(found.mark[chosen])
             fields["windows"].append(found.windows[chosen])
@@ -199,7 +205,7 @@ def _stretches(buckets: int):
             np.minimum.at(first, place, doc)
             np.maximum.at(last, place, doc)
             mark, windows = np.concatenate(fields["mark"])[one], np.concatenate(fields["windows"])[one]
-            for bucket, at in _by_bucket(mark, buckets):
+            for bucket, at in _by_bucket(mark):
                 rows.append((bucket, shard.number, at.astype(np.uint32).tobytes(), mark[at].tobytes(), distinct[at].tobytes(),
                              windows[at].astype(np.uint32).tobytes(), first[at].tobytes(), last[at].tobytes(),
                              b"".join(fields["text"][i] for i in one[at])))
@@ -287,7 +293,7 @@ def _whole_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
     return ~kept[character]
 
 
-def _cut(names: list[str], whole_characters: bool):
+def _cut(buckets: int, names: list[str], whole_characters: bool):
     def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:
         shard, wanted = Shard(documents), _wanted(answers)
         if not len(shard.ids):
@@ -300,7 +306,7 @@ def _cut(names: list[str], whole_characters: bool):
         order = np.argsort(stretch, kind="stable")
         stretch, first, windows, holder = stretch[order], first[order], windows[order], holder[order]
         # The distinct stretches are numbered as they were when they were sent out.
-        runs = list(shard.stretches(wanted))
+        runs = list(shard.stretches(buckets, wanted))
         distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *(found.content[chosen] for _, found, chosen in runs)]))
         sizes, removed_sizes, spans, kept = [], [], [], []
         for run, found, chosen in runs:
@@ -357,7 +363,7 @@ def remove_repeated_text(documents: DataFrame, whole_characters: bool = False) -
     holders = sent.groupBy("bucket").applyInArrow(_first_holders, _ANSWERS)
     schema = StructType([*inputs.schema.fields, *(StructField(n, LongType()) for n in results[:3]), StructField("kept", BinaryType())])
     return by_shard.cogroup(shared.unionByName(holders).groupBy("shard")).applyInArrow(
-        _cut(schema.names, whole_characters), schema)
+        _cut(shards, schema.names, whole_characters), schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
