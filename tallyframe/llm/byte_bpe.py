@@ -24,19 +24,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
+from tallyframe.llm.text_arrays import SpanHashes, text_runs
+from tallyframe.llm.token_ids import RememberedIds
 from tallyframe.sources.tables import read_table
 
 #: The published split pattern of the rank files; every match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Characters with the Unicode property White_Space.
-_SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: White space with the run of other characters after it. The split pattern never
-#: joins characters across the end of such a stretch, so stretches can be cached.
-_STRETCH = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+#: UTF-8 of the characters beyond ASCII that have the Unicode property White_Space.
+_WIDE_SPACE = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
-#: Stretches a worker remembers before it starts afresh; about 60 MB.
-CACHED_STRETCHES = 300_000
+RUN_BYTES = 1 << 21
 
 _LETTER_OF_BYTE = {byte: chr(256 + byte) for byte in range(256)}
 
@@ -76,43 +74,64 @@ def model_bytes(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
-class ByteCodec:
-    """Encodes texts to ids and decodes ids to bytes for one rank file."""
+class ByteCodec(RememberedIds):
+    """Encodes texts to ids and decodes ids to bytes for one rank file.
+
+    The split pattern never joins characters across the end of a word, so white
+    space and the word after it are encoded once and remembered.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         self.ranks = read_ranks(path)
-        self.tokens = sorted(self.ranks, key=self.ranks.__getitem__)
-        self.ids = [self.ranks[token] for token in self.tokens]
-        self.bytes_of_id = {rank: token for token, rank in self.ranks.items()}
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(self.tokens))
+        tokens = sorted(self.ranks, key=self.ranks.__getitem__)
+        self.id_of_piece = [self.ranks[token] for token in tokens]
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
         self.split = regex.compile(SPLIT_PATTERN)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, stretches: set[str]) -> None:
-        """Encode stretches that are not known yet, each match of the split pattern by itself."""
-        order = list(stretches)
-        matches = [[m.encode() for m in self.split.findall(stretch)] for stretch in order]
+        self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.token_lengths = np.full(max(self.id_of_piece) + 1, -1, dtype=np.int64)
+        self.token_lengths[self.id_of_piece] = [len(token) for token in tokens]
+        self.token_starts = np.zeros(len(self.token_lengths), dtype=np.int64)
+        self.token_starts[self.id_of_piece] = np.cumsum([0, *map(len, tokens[:-1])])
+
+    def encode_new(self, stretches: list[str]) -> list[list[int]]:
+        """Encode every match of the split pattern by itself."""
+        matches = [[m.encode() for m in self.split.findall(stretch)] for stretch in stretches]
         # A match that is a vocabulary entry is that entry; the others are merged.
         unmerged = list({m for found in matches for m in found if m not in self.ranks})
-        merged = dict(zip(unmerged, self.model.encode(
-            [m.decode("latin-1").translate(_LETTER_OF_BYTE) for m in unmerged], num_threads=1), strict=True)) if unmerged else {}
-        for stretch, found in zip(order, matches, strict=True):
-            ids = [i for m in found for i in ([self.ranks[m]] if m in self.ranks else map(self.ids.__getitem__, merged[m]))]
-            self.known[stretch] = np.array(ids, dtype=np.int32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        stretches = _STRETCH.findall(text)
-        new = set(stretches).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > CACHED_STRETCHES:
-                self.known.clear()
-                new = set(stretches)
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, stretches))
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of_id.__getitem__, ids))
+        pieces = self.model.encode([m.decode("latin-1").translate(_LETTER_OF_BYTE) for m in unmerged], num_threads=1) if unmerged else []
+        merged = {m: [self.id_of_piece[p] for p in ids] for m, ids in zip(unmerged, pieces, strict=True)}
+        return [[i for m in found for i in ((self.ranks[m],) if m in self.ranks else merged[m])] for found in matches]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text starts (one more entry than texts)."""
+        parts, counts = [np.zeros(0, dtype="<u4")], [np.zeros(1, dtype=np.int64)]
+        for run in text_runs(texts, RUN_BYTES):
+            data = run.data.tobytes()
+            if _WIDE_SPACE.search(data):
+                # White space that the word finder does not know: these texts are encoded whole.
+                starts, ends = run.offsets[:-1], run.offsets[1:]
+                coded = self.encode_new([data[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+                parts.append(np.array([i for ids in coded for i in ids], dtype="<u4"))
+                counts.append(np.array([len(ids) for ids in coded], dtype=np.int64))
+                continue
+            # Stretches end with each word, and with each text that ends in white space.
+            ends = np.union1d(run.words().ends, run.offsets[1:][run.offsets[1:] > 0])
+            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)]
+            ids, before = self.ids_of(data, starts, ends, SpanHashes(run.data).between(starts, ends))
+            parts.append(ids)
+            counts.append(np.diff(before[np.searchsorted(starts, run.offsets)]))
+        return np.concatenate(parts), np.cumsum(np.concatenate(counts))
+
+    def decode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The bytes of all ids in a row, and how many come before each id (and after the last)."""
+        lengths = self.token_lengths[ids]
+        if len(lengths) and lengths.min() < 0:
+            raise ValueError("an id is not in the vocabulary")
+        ends = np.cumsum(lengths)
+        at = np.repeat(self.token_starts[ids] - (ends - lengths), lengths)
+        at += np.arange(len(at))
+        return self.token_bytes[at].tobytes(), np.concatenate([[0], ends]).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -143,11 +162,9 @@ def encode_texts(documents: DataFrame, rank_file: str, text: str = "text", ids:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(_local(rank_file))
         for batch in batches:
-            encoded = [codec.encode(x.as_py()) for x in batch.column(text)]
-            offsets = np.cumsum([0] + [len(x) // 4 for x in encoded]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), values)], [*batch.schema.names, ids])
+            values, starts = codec.encode(batch.column(text))
+            column = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values.view(np.int32)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
 
     return kept.mapInArrow(encode, _with_field(kept, ids, ArrayType(IntegerType())))
 
@@ -162,8 +179,14 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids: str = "ids", decoded: st
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(_local(rank_file))
         for batch in batches:
-            rows = [codec.decode(x.values.to_pylist() if x.is_valid else []) for x in batch.column(ids)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.binary())], [*batch.schema.names, decoded])
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                lists = part.column(ids)
+                counts = np.array([len(x) if x.is_valid else 0 for x in lists], dtype=np.int64)
+                data, before = codec.decode(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
+                cuts = before[np.concatenate([[0], np.cumsum(counts)])].tolist()
+                rows = [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, pa.binary())], [*part.schema.names, decoded])
 
     return kept.mapInArrow(decode, _with_field(kept, decoded, BinaryType()))
 

@@ -26,26 +26,27 @@ REMEMBERED_WORDS = 3_000_000
 RUN_BYTES = 1 << 21
 
 
-class DocumentTokenizer:
-    """Encodes texts with a word tokenizer that drops white space.
+class RememberedIds:
+    """Ids of stretches of text that are encoded by themselves.
 
-    Such a tokenizer treats every word by itself, so each distinct word is encoded
-    once and remembered by a 64-bit hash of its bytes.
+    Each distinct stretch is encoded once and remembered by a 64-bit hash of its
+    bytes. Subclasses say how to encode new ones.
     """
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self) -> None:
         self._forget()
 
+    def encode_new(self, stretches: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self.keys = np.zeros(0, dtype=np.uint64)
         self.starts, self.lengths = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         self.ids, self.used = np.zeros(1 << 20, dtype="<u4"), 0
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        """Encode new words; ``keys`` are their sorted hashes."""
-        coded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Encode new stretches; ``keys`` are their sorted hashes."""
+        coded = self.encode_new(words)
         lengths = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
         end = self.used + int(lengths.sum())
         if end > len(self.ids):
@@ -56,11 +57,8 @@ class DocumentTokenizer:
         self.lengths = np.insert(self.lengths, at, lengths)
         self.keys, self.used = np.insert(self.keys, at, keys), end
 
-    def _encode_run(self, run: TextRun) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(run, WHITE_SPACE, (_LETTERS, _PUNCTUATION))
-        # The tokenizer lower-cases all but the names of its special tokens, such as <|endoftext|>.
-        data = run.data.tobytes()
-        hashes = words.hashes(fold_case=b"<|" not in data)
+    def ids_of(self, data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all stretches in a row, and how many there are before each (and after the last)."""
         distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.keys) + len(distinct) > REMEMBERED_WORDS:
             self._forget()
@@ -68,13 +66,32 @@ class DocumentTokenizer:
         if len(self.keys):
             new = self.keys[np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)] != distinct
         if new.any():
-            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
             self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
         known = np.searchsorted(self.keys, distinct)[place]
         lengths = self.lengths[known]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[known] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        offsets = np.concatenate([[0], ends])[words.text_offsets]
+        stops = np.cumsum(lengths)
+        ids = self.ids[np.repeat(self.starts[known] - (stops - lengths), lengths) + np.arange(stops[-1] if len(stops) else 0)]
+        return ids, np.concatenate([[0], stops]).astype(np.int64)
+
+
+class DocumentTokenizer(RememberedIds):
+    """Encodes texts with a word tokenizer that drops white space and so treats every word by itself."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def encode_new(self, stretches: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
+
+    def _encode_run(self, run: TextRun) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(run, WHITE_SPACE, (_LETTERS, _PUNCTUATION))
+        # The tokenizer lower-cases all but the names of its special tokens, such as <|endoftext|>.
+        data = run.data.tobytes()
+        ids, before = self.ids_of(data, words.starts, words.ends, words.hashes(fold_case=b"<|" not in data))
+        offsets = before[words.text_offsets]
         return np.insert(ids, offsets[1:], END_ID), np.diff(offsets) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
