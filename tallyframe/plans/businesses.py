@@ -35,9 +35,11 @@ SELECT business_id, name, review_count FROM businesses ORDER BY review_count DES
 
 
 def category_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total review count per category of the ';'-separated category lists."""
+    """Total review count per category of the ';'-separated category lists.
+
+    A category that a business lists twice counts once."""
     b = _biz(spark, data_dir).where(F.col("categories").isNotNull())
-    cats = b.select(F.explode(F.transform(F.split("categories", ";"), F.trim)).alias("category"),
+    cats = b.select(F.explode(F.array_distinct(F.transform(F.split("categories", ";"), F.trim))).alias("category"),
                     "review_count")
     return (cats.where(F.col("category") != "")
             .groupBy("category").agg(F.sum("review_count").cast("long").alias("review_count"))
@@ -45,7 +47,7 @@ def category_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_REVIEW_TOTALS_SQL = """
-WITH c AS (SELECT trim(unnest(string_split(categories, ';'))) AS category, review_count
+WITH c AS (SELECT DISTINCT business_id, trim(unnest(string_split(categories, ';'))) AS category, review_count
            FROM businesses WHERE categories IS NOT NULL)
 SELECT category, CAST(sum(review_count) AS BIGINT) AS review_count FROM c WHERE category <> '' GROUP BY 1
 """
