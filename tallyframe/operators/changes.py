@@ -1,28 +1,33 @@
 """Apply a change feed (upsert, delete, re-key) to a keyed snapshot.
 
-Changes arrive in numbered batches and are applied batch by batch, in
-(changed_at, change_id) order inside a batch. A re-key moves a record to
-another key, so the outcome for one key can depend on another key's history.
-Keys linked by re-keys form components (found by iterative minimum-label
-propagation with hooking and pointer jumping over the re-key edges); every component is folded independently
-and in parallel: rows are hash partitioned by component and sorted, and each
-task streams its partition through ``mapInPandas`` holding one component at
-a time, applying its changes in (batch, time, id) order, which is the
-batch-by-batch order restricted to those keys. Keys
-without re-keys are components of one key.
+Changes apply in (batch_no, changed_at, change_id) order. A re-key moves a
+record to another key, so what one key ends up with can depend on another
+key's history. Everything stays in Spark columns, ids keep all 64 bits, and no
+record's history is replayed row by row:
+
+* A key that no re-key touches needs only its latest change and whether it was
+  ever deleted: one aggregation with partial sums before the shuffle.
+* The history of a key that re-keys touch is cut at every delete, departure
+  and arrival. A piece starts from the snapshot, from nothing, or from an
+  arrival: then it goes on with the record that moved in, or, if there was
+  none to move, with the piece before it. Whether pieces hold a record, and
+  where their values come from, is settled by pointer jumping, in rounds that
+  grow with the logarithm of the longest chain of moves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 VALID_OPS = ("upsert", "delete", "rekey")
 
+#: The order in which changes apply.
+CHANGE_ORDER = ("batch_no", "changed_at", "change_id")
+
 
 def split_changes(changes: DataFrame, key: str, new_key: str) -> tuple[DataFrame, DataFrame]:
     """(valid, rejected) changes. Redeliveries (same change_id) count once;
@@ -38,129 +43,139 @@ def split_changes(changes: DataFrame, key: str, new_key: str) -> tuple[DataFrame
     return valid, rejected
 
 
-def components(spark: SparkSession, slots: DataFrame, edges: DataFrame, work: str,
-               groups: Sequence[str] = (), max_rounds: int = 64) -> DataFrame:
-    """Label every slot with the smallest slot of its connected component.
+def _history_pieces(events: DataFrame, table_keys: DataFrame) -> DataFrame:
+    """Pieces of the histories of re-keyed keys, with how each one starts.
 
-    ``slots`` has column ``slot``; ``edges`` has ``a`` and ``b``; both may
-    carry ``groups`` columns (such as a batch number), which keep separate
-    graphs apart so all of them are labelled in the same rounds. Labels are
-    written out after every round, which keeps the plan short. With hooking
-    and pointer jumping the rounds grow with the logarithm of the longest
-    chain, so the round limit is a guard, not a size limit.
+    ``events`` has slot, at, op, target and update. Returns node (slot, piece
+    number), update (the last upsert in the piece, or null), in_table, and for
+    a piece that an arrival starts, source (the piece that moved in) and
+    previous (the piece before it on the same key).
+    """
+    moves = events.where(F.col("op") == "rekey")
+    arrivals = moves.withColumns({"slot": F.col("target"), "op": F.lit("arrival")})
+    rows = events.unionByName(arrivals)
+    # Every key starts with a piece of its own, also when its first change cuts.
+    starts = rows.select("slot").distinct().withColumn("op", F.lit("start"))
+    rows = rows.unionByName(starts, allowMissingColumns=True)
+    so_far = (Window.partitionBy("slot").orderBy(F.col("at").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cut = F.col("op").isin("delete", "rekey", "arrival").cast("long")
+    rows = rows.withColumn("piece", F.sum(cut).over(so_far))
+    arrived = F.when(F.col("op") == "arrival", F.col("at.change_id"))
+    last_upsert = F.when(F.col("op") == "upsert", F.struct("at", "update"))
+    pieces = rows.groupBy("slot", "piece").agg(
+        F.max(last_upsert)["update"].alias("update"), F.max(arrived).alias("arrived"))
+    left = rows.where(F.col("op") == "rekey").select(
+        F.col("at.change_id").alias("arrived"), F.struct("slot", (F.col("piece") - 1).alias("piece")).alias("source"))
+    previous = F.when(F.col("arrived").isNotNull(), F.struct("slot", (F.col("piece") - 1).alias("piece")))
+    known = table_keys.select(F.col(table_keys.columns[0]).alias("slot"), F.lit(True).alias("_held"))
+    return (pieces.join(left, "arrived", "left").join(known, "slot", "left")
+            .select(F.struct("slot", "piece").alias("node"), "update", "source", previous.alias("previous"),
+                    ((F.col("piece") == 0) & F.col("_held").isNotNull()).alias("in_table")))
+
+
+def _settle_presence(pieces: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(node, present): whether each piece ends with a record.
+
+    A piece that an arrival starts holds a record if either piece before it
+    does. Options known to be absent drop out, and an option that itself hangs
+    on a single piece gives way to that piece, so chains halve every round.
+    The earliest open piece always settles, so the loop ends.
+    """
+    started = F.col("update").isNotNull() | F.col("in_table")
+    present = F.when(started, True).when(F.col("source").isNull(), False)
+    state = save(pieces.select("node", present.alias("present"), F.array("source", "previous").alias("options")))
+    while state.where(F.col("present").isNull()).limit(1).count():
+        ahead = state.select(F.col("node").alias("option"), F.col("present").alias("there"),
+                             F.col("options").alias("further"))
+        shorter = F.when(F.size("further") == 1, F.col("further")[0]).otherwise(F.col("option"))
+        moved = (state.where(F.col("present").isNull()).select("node", F.explode("options").alias("option"))
+                 .join(ahead, "option").groupBy("node")
+                 .agg(F.bool_or(F.coalesce("there", F.lit(False))).alias("found"),
+                      F.collect_set(F.when(F.col("there").isNull(), shorter)).alias("options"))
+                 .select("node", F.when(F.col("found"), True).when(F.size("options") == 0, False).alias("present"),
+                         "options"))
+        state = save(state.where(F.col("present").isNotNull()).unionByName(moved))
+    return state.select("node", "present")
+
+
+def _trace_origins(pieces: DataFrame, presence: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(node, present, updated_at, began_at): the piece that last updated each
+    piece's record, and the piece where that record began."""
+    source = presence.select(F.col("node").alias("source"), F.col("present").alias("_moved_in"))
+    before = F.when(F.coalesce("_moved_in", F.lit(False)), F.col("source")).otherwise(F.col("previous"))
+    began = F.coalesce(before, F.col("node"))
+    updated = F.when(F.col("update").isNotNull(), F.col("node")).otherwise(began)
+    state = save(pieces.join(source, "source", "left").join(presence, "node")
+                 .select("node", "present", updated.alias("updated_at"), began.alias("began_at"),
+                         F.lit(True).alias("moved")))
+    while state.where("moved").limit(1).count():
+        by_update = state.select(F.col("node").alias("updated_at"), F.col("updated_at").alias("_updated"))
+        by_begin = state.select(F.col("node").alias("began_at"), F.col("began_at").alias("_began"))
+        moved = (F.col("_updated") != F.col("updated_at")) | (F.col("_began") != F.col("began_at"))
+        state = save(state.join(by_update, "updated_at").join(by_begin, "began_at")
+                     .select("node", "present", F.col("_updated").alias("updated_at"),
+                             F.col("_began").alias("began_at"), moved.alias("moved")))
+    return state.drop("moved")
+
+
+def _rekeyed_outcomes(events: DataFrame, table_keys: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(slot, present, update, base): outcome of every key that re-keys touch."""
+    pieces = save(_history_pieces(events, table_keys))
+    traced = _trace_origins(pieces, _settle_presence(pieces, save), save)
+    last = traced.groupBy(F.col("node.slot").alias("slot")).agg(
+        F.max(F.struct("node.piece", "present", "updated_at", "began_at")).alias("last")).select("slot", "last.*")
+    updates = pieces.select(F.col("node").alias("updated_at"), "update")
+    base = F.when(F.col("began_at.piece") == 0, F.col("began_at.slot"))
+    return last.join(updates, "updated_at", "left").select("slot", "present", "update", base.alias("base"))
+
+
+def _plain_outcomes(events: DataFrame) -> DataFrame:
+    """(slot, present, update, base): outcome of every key without re-keys."""
+    latest = F.max(F.struct("at", "op", "update"))
+    deleted = F.bool_or(F.col("op") == "delete")
+    return (events.groupBy("slot").agg(latest.alias("last"), deleted.alias("deleted"))
+            .select("slot", (F.col("last.op") == "upsert").alias("present"), F.col("last.update").alias("update"),
+                    F.when(~F.col("deleted"), F.col("slot")).alias("base")))
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, key: str, new_key: str, update_cols: Sequence[str],
+                  work: str) -> DataFrame:
+    """``table`` (one row per key) after all valid ``changes``.
+
+    An upsert sets ``update_cols``; other columns keep the record's values, or
+    are null for a new record. A delete removes the record. A re-key moves it
+    over any record at the new key, and does nothing where there is no record.
+    Changes without a key are ignored. Intermediate tables go to new folders
+    below ``work``, so a lost executor costs one step.
     """
-    g = list(groups)
-    labels = slots.select(*g, "slot", F.col("slot").alias("label")).distinct()
-    both = edges.select(*g, "a", "b").unionByName(
-        edges.select(*g, F.col("b").alias("a"), F.col("a").alias("b")))
-    for i in range(max_rounds):
-        # Every edge whose ends carry different labels offers the smaller
-        # label to both its end and the slot named by the larger label
-        # (hooking: a whole labelled tree joins the smaller one at once).
-        # Each slot takes the smallest offer below its own label; the written
-        # round records which slots moved, so convergence is a scan of that
-        # round rather than another join.
-        ends = (both.join(labels.select(*g, F.col("slot").alias("a"), F.col("label").alias("_la")), g + ["a"])
-                .join(labels.select(*g, F.col("slot").alias("b"), F.col("label").alias("_lb")), g + ["b"])
-                .where(F.col("_la") != F.col("_lb")))
-        low = F.least("_la", "_lb").alias("offer")
-        offered = (ends.select(*g, F.col("b").alias("slot"), low)
-                   .unionByName(ends.select(*g, F.greatest("_la", "_lb").alias("slot"), low))
-                   .groupBy(*g, "slot").agg(F.min("offer").alias("offer")))
-        moved = F.coalesce(F.col("offer") < F.col("label"), F.lit(False))
-        stepped = (labels.join(offered, g + ["slot"], "left")
-                   .select(*g, "slot", F.when(moved, F.col("offer")).otherwise(F.col("label")).alias("label"),
-                           moved.alias("moved")))
-        # Pointer jumping: a slot also takes its label's own label, which
-        # shortens label chains; with hooking, a re-key chain of length L
-        # settles in a number of rounds that grows like log(L), not L.
-        jump = stepped.select(*g, F.col("slot").alias("label"), F.col("label").alias("_via"))
-        jumped = F.coalesce(F.col("_via") < F.col("label"), F.lit(False))
-        nxt = (stepped.join(jump, g + ["label"], "left")
-               .select(*g, "slot", F.when(jumped, F.col("_via")).otherwise(F.col("label")).alias("label"),
-                       (F.col("moved") | jumped).alias("moved")))
-        path = f"{work}/labels-{i}"
-        nxt.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.drop("moved")
-        if written.where("moved").limit(1).count() == 0:
-            return labels
-    raise RuntimeError("re-key chains longer than the propagation limit")
-
-
-def _fold(columns: Sequence[str], key: str, new_key: str, update_cols: Sequence[str]):
-    """Build a partition fold over rows sorted by component, then state rows
-    before change rows, then change order. One component is held at a time."""
-
-    def apply_one(states: list[dict], events: list[dict]) -> list[dict]:
-        current: dict = {}
-        for rec in states:
-            current[rec[key]] = {c: rec[c] for c in columns}
-        for ev in events:
-            k, op = ev[key], ev["op"]
-            if op == "upsert":
-                base = dict(current.get(k) or {c: None for c in columns})
-                base[key] = k
-                for c in update_cols:
-                    base[c] = ev[c]
-                current[k] = base
-            elif op == "delete":
-                current.pop(k, None)
-            elif op == "rekey":
-                rec = current.pop(k, None)
-                if rec is not None:
-                    rec = dict(rec)
-                    rec[key] = ev[new_key]
-                    current[ev[new_key]] = rec
-        return list(current.values())
-
-    def fold(batches):
-        comp, states, events, out = None, [], [], []
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                if rec["_comp"] != comp:
-                    if comp is not None:
-                        out.extend(apply_one(states, events))
-                    comp, states, events = rec["_comp"], [], []
-                (states if rec["_row"] == 0 else events).append(rec)
-            if len(out) >= 10000:
-                yield pd.DataFrame(out, columns=list(columns))
-                out = []
-        if comp is not None:
-            out.extend(apply_one(states, events))
-        if out:
-            yield pd.DataFrame(out, columns=list(columns))
-
-    return fold
-
-
-def apply_changes(table: DataFrame, events: DataFrame, labels: DataFrame, key: str, new_key: str,
-                  update_cols: Sequence[str]) -> DataFrame:
-    """The table after applying valid changes in (batch_no, changed_at,
-    change_id) order; ``labels`` assigns every touched key its component."""
-    columns = table.columns
-    schema = table.schema
-    touched = labels.select(F.col("slot").alias(key), F.col("label").alias("_comp"))
-    prior = table.join(touched, key).withColumn("_row", F.lit(0))
-    ev = (events.join(touched, key)
-          .select(key, "_comp", "op", new_key, "batch_no", "changed_at", "change_id", *update_cols)
-          .withColumn("_row", F.lit(1)))
-    fields = [f for f in schema.fields] + [
-        T.StructField("_comp", schema[key].dataType), T.StructField("_row", T.IntegerType()),
-        T.StructField("op", T.StringType()), T.StructField(new_key, schema[key].dataType),
-        T.StructField("batch_no", events.schema["batch_no"].dataType),
-        T.StructField("changed_at", events.schema["changed_at"].dataType),
-        T.StructField("change_id", T.LongType())]
-    names = [f.name for f in fields]
-
-    def align(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(n) if n in df.columns else F.lit(None).cast(f.dataType).alias(n)
-                           for n, f in zip(names, fields)])
-
-    rows = align(prior).unionByName(align(ev))
-    n = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (rows.repartition(n, "_comp")
-               .sortWithinPartitions("_comp", "_row", "batch_no", "changed_at", "change_id"))
-    folded = ordered.mapInPandas(_fold(columns, key, new_key, update_cols), schema)
-    kept = table.join(touched, key, "left_anti")
-    return kept.unionByName(folded)
+    spark = table.sparkSession
+
+    def save(df: DataFrame) -> DataFrame:
+        path = f"{work}/step-{uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    update = F.when(F.col("op") == "upsert", F.struct(*[F.col(c).cast(table.schema[c].dataType).alias(c)
+                                                        for c in update_cols]))
+    stays = (F.col("op") == "rekey") & (F.col(key) == F.col(new_key))
+    events = (changes.where(F.col(key).isNotNull() & ~F.coalesce(stays, F.lit(False)))
+              .select(F.col(key).alias("slot"), F.struct(*CHANGE_ORDER).alias("at"), "op",
+                      F.col(new_key).alias("target"), update.alias("update")))
+    moves = events.where(F.col("op") == "rekey")
+    moved = save(moves.select("slot").unionByName(moves.select(F.col("target").alias("slot"))).distinct())
+    outcomes = save(_plain_outcomes(events.join(moved, "slot", "left_anti")).unionByName(
+        _rekeyed_outcomes(events.join(moved, "slot", "left_semi"), table.select(key), save)))
+
+    renamed = table.select(F.col(key).alias("base"), *[F.col(c).alias(f"_old_{c}") for c in table.columns if c != key])
+    fresh = F.col("update").isNotNull()
+
+    def value(c: str):
+        if c == key:
+            return F.col("slot").alias(c)
+        old = F.col(f"_old_{c}")
+        return (F.when(fresh, F.col(f"update.{c}")).otherwise(old) if c in update_cols else old).alias(c)
+
+    changed = outcomes.where("present").join(renamed, "base", "left").select(*[value(c) for c in table.columns])
+    untouched = table.join(outcomes.select(F.col("slot").alias(key)), key, "left_anti").select(table.columns)
+    return untouched.unionByName(changed)

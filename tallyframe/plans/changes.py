@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.changes import apply_changes, components, split_changes
+from tallyframe.operators.changes import apply_changes, split_changes
 from tallyframe.operators.ranking import top_n_per_group
 from tallyframe.session import work_root
 from tallyframe.sources.tables import read_table, unique_rows
@@ -36,52 +37,52 @@ WHERE r = 1 ORDER BY staff_id
 """
 
 
-def _applied_batches(spark: SparkSession, root: str) -> list[int]:
+def _applied_batches(spark: SparkSession, root: str) -> DataFrame:
+    """One row per applied batch and run: batch_no, run, version."""
     try:
-        rows = spark.read.parquet(f"{root}/progress").select("batch_no").distinct().collect()
+        return spark.read.schema("batch_no int, run int, version string").parquet(f"{root}/applied")
     except AnalysisException:
-        return []
-    return sorted(r[0] for r in rows)
+        return spark.createDataFrame([], "batch_no int, run int, version string")
 
 
 def merge_staff_changes(spark: SparkSession, staff: DataFrame, changes: DataFrame, root: str) -> DataFrame:
     """Apply every not yet applied batch of ``changes`` to ``staff``.
 
-    All pending batches are folded in one pass, in batch order, so the
-    snapshot is rewritten once per run rather than once per batch. Writes
-    below ``root``: ``rejected`` (unusable changes with a reason),
-    ``work`` (the checked feed and the labelling rounds), ``versions/upto=N`` (the table after batch N) and then ``progress`` (one
-    row per applied batch). A re-run finds the batches already applied and
-    starts from their version; a stop before the progress rows are written
-    simply redoes the same pass.
+    Pending batches are merged in one pass, in batch order, on top of the last
+    version. If a batch arrives that belongs before one already applied, all
+    batches are merged anew from ``staff``, so it takes effect where it belongs.
+    Writes below ``root``: ``rejected`` (unusable changes with a reason),
+    ``work`` (intermediate tables), a new table in ``versions`` per run, and
+    then ``applied`` (the batches that it holds). A re-run without new batches
+    returns the last version; a stop before ``applied`` is written redoes the
+    pass.
     """
     valid, rejected = split_changes(changes, "staff_id", "new_staff_id")
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
-    # The checked feed is read by every labelling round and by the fold:
-    # written once, it is scanned there instead of being de-duplicated again.
-    valid.write.mode("overwrite").parquet(f"{root}/work/valid")
-    valid = spark.read.parquet(f"{root}/work/valid")
-    # The batch numbers are a short list of labels, not data rows.
-    batches = sorted(r[0] for r in valid.select("batch_no").distinct().collect())
-    done = _applied_batches(spark, root)
-    current = staff
-    if done:
-        current = spark.read.parquet(f"{root}/versions/upto={done[-1]}")
-    todo = [b for b in batches if not done or b > done[-1]]
-    if not todo:
+    # The checked feed is read several times: written once, it is scanned
+    # there instead of being de-duplicated again.
+    run_id = uuid4().hex
+    valid.write.parquet(f"{root}/work/{run_id}/valid")
+    valid = spark.read.parquet(f"{root}/work/{run_id}/valid")
+    applied = _applied_batches(spark, root)
+    last = applied.agg(F.max("batch_no").alias("batch_no"), F.max(F.struct("run", "version")).alias("run")).first()
+    batches = valid.select("batch_no").distinct()
+    pending = batches.join(applied, batches["batch_no"].eqNullSafe(applied["batch_no"]), "left_anti")
+    first_new = pending.agg(F.min(F.struct("batch_no")).alias("batch")).first()["batch"]
+    done = last["run"]
+    current = staff.dropDuplicates(["staff_id"]) if done is None else spark.read.parquet(f"{root}/versions/{done['version']}")
+    if done is not None and first_new is None:
         return current
-    pending = valid.where(F.col("batch_no").isin(todo))
-    rekeys = pending.where(F.col("op") == "rekey")
-    slots = (pending.select(F.col("staff_id").alias("slot"))
-             .unionByName(rekeys.select(F.col("new_staff_id").alias("slot"))))
-    edges = rekeys.select(F.col("staff_id").alias("a"), F.col("new_staff_id").alias("b"))
-    labels = components(spark, slots, edges, f"{root}/work/from={todo[0]}")
-    merged = apply_changes(current, pending, labels, "staff_id", "new_staff_id", UPSERT_COLUMNS)
-    path = f"{root}/versions/upto={todo[-1]}"
-    merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(b,) for b in todo], "batch_no int").write.mode("append").parquet(
-        f"{root}/progress")
-    return spark.read.parquet(path)
+    if done is not None and (first_new["batch_no"] is None or first_new["batch_no"] < last["batch_no"]):
+        pending, current = batches, staff.dropDuplicates(["staff_id"])
+    todo = valid.join(pending.withColumnRenamed("batch_no", "_batch"),
+                      F.col("batch_no").eqNullSafe(F.col("_batch")), "left_semi")
+    merged = apply_changes(current, todo, "staff_id", "new_staff_id", UPSERT_COLUMNS, f"{root}/work/{run_id}")
+    merged.write.parquet(f"{root}/versions/{run_id}")
+    run = 1 if done is None else done["run"] + 1
+    (pending.select(F.col("batch_no").cast("int"), F.lit(run).alias("run"), F.lit(run_id).alias("version"))
+     .write.mode("append").parquet(f"{root}/applied"))
+    return spark.read.parquet(f"{root}/versions/{run_id}")
 
 
 def apply_staff_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
