@@ -51,6 +51,29 @@ def test_tails_match_textbook_values():
     assert math.isclose(d.studentized_range_ppf(0.95, 4, 5), 5.218, abs_tol=2e-3)
 
 
+@pytest.mark.parametrize("df", [1, 2, 3, 9, 10, 11, 200, 4999, 5000, 5001, 10 ** 6, 10 ** 9])
+def test_tails_hold_for_all_degrees_of_freedom(df):
+    # Closed forms: F with two numerator degrees, and the range of two means, which is a t statistic.
+    for f in (0.01, 1.0, 3.0, 20.0):
+        assert math.isclose(d.f_sf(f, 2, df), math.exp(-df / 2 * math.log1p(2 * f / df)), rel_tol=1e-8)
+    for q in (0.5, 2.8, 6.0):
+        assert math.isclose(d.studentized_range_sf(q, 2, df), d.t_two_sided(q / math.sqrt(2), df), abs_tol=1e-8)
+    assert math.isclose(d.studentized_range_sf(d.studentized_range_ppf(0.95, 3, df), 3, df), 0.05, abs_tol=1e-9)
+
+
+def test_tails_match_closed_forms_and_limits():
+    for t in (0.0, 0.3, 1.0, 12.0):
+        assert math.isclose(d.t_two_sided(t, 1), 1 - 2 / math.pi * math.atan(t), rel_tol=1e-9)
+        assert math.isclose(d.t_two_sided(t, 10 ** 9), 2 * d.norm_sf(t), rel_tol=1e-5)
+    for x in (0.001, 1.0, 4.0, 60.0):
+        assert math.isclose(d.chi2_sf(x, 1), math.erfc(math.sqrt(x / 2)), rel_tol=1e-9)
+        assert math.isclose(d.chi2_sf(x, 2), math.exp(-x / 2), rel_tol=1e-9)
+        assert math.isclose(d.chi2_sf(x, 6), math.exp(-x / 2) * (1 + x / 2 + x * x / 8), rel_tol=1e-9)
+    assert math.isclose(d.chi2_sf(10 ** 6, 10 ** 6), 0.5, abs_tol=5e-4)
+    # One method on both sides: the tail moves by less than its slope in the degrees of freedom.
+    assert abs(d.studentized_range_sf(3.314, 3, 5000) - d.studentized_range_sf(3.314, 3, 5001)) < 1e-7
+
+
 def test_shapiro_wilk_known_sample(spark):
     x = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
     df = spark.createDataFrame([(1, float(v)) for v in x], "g int, v double")
