@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.operators.ranking import global_unique_rank
+from tallyframe.operators.ranking import running_total
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -52,68 +52,46 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> DataFrame:
     """One row: the exact quantiles of non-null ``column`` (linear
-    interpolation at position (n - 1) * q), named ``q0``, ``q1``, ...
-
-    The values are sorted by a distributed range-partitioned sort and ranked
-    with per-partition offsets; only the order statistics at the needed ranks
-    are kept. Memory per task stays bounded even for a unique column, unlike
-    an aggregate that holds every distinct value.
-    """
-    vals = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_x"))
-    ranked = global_unique_rank(vals, [F.col("_x").asc()], "_r")
-    spec = F.explode(F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(q)).alias("_q"))
-                               for i, q in enumerate(qs)]))
-    pos = (vals.agg(F.count("*").alias("_n")).select("_n", spec.alias("_s"))
-           .select(F.col("_s._qi").alias("_qi"), ((F.col("_n") - 1) * F.col("_s._q")).alias("_pos")))
-    pos = pos.select("_qi", F.floor("_pos").cast("long").alias("_k"), (F.col("_pos") - F.floor("_pos")).alias("_f"))
-    wanted = pos.select("_qi", "_f", (F.col("_k") + 1).alias("_r"), F.lit(0).alias("_side")).unionByName(
-        pos.select("_qi", "_f", (F.col("_k") + 2).alias("_r"), F.lit(1).alias("_side")))
-    picked = ranked.join(F.broadcast(wanted), "_r")  # two rows per quantile
-    per_q = picked.groupBy("_qi").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_x"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_x"))).alias("_hi"), F.first("_f").alias("_f"))
-    value = F.when(F.col("_hi").isNull() | (F.col("_f") == 0), F.col("_lo")).otherwise(
-        F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo")))
-    one = per_q.select("_qi", value.alias("_v"))
-    return one.groupBy().agg(*[F.max(F.when(F.col("_qi") == i, F.col("_v"))).alias(f"q{i}")
-                               for i in range(len(qs))])
+    interpolation at position (n - 1) * q), named ``q0``, ``q1``, ...; nulls
+    without values."""
+    whole = exact_group_quantiles(df.select(F.lit(1).alias("_all"), column), column, ["_all"], qs)
+    return whole.groupBy().agg(*[F.max(f"q{i}").alias(f"q{i}") for i in range(len(qs))])
 
 
 def exact_group_quantiles(df: DataFrame, value: str, by: Sequence[str], qs: Sequence[float]) -> DataFrame:
     """Per group, the exact quantiles of non-null ``value`` (linear
     interpolation at position (n - 1) * q), named ``q0``, ``q1``, ...
 
-    Rows are sorted by (group, value) with a range-partitioned sort, so a
-    very large group is spread over many partitions; a row's rank inside its
-    group is its global rank minus the number of rows in earlier groups.
+    Rows are first counted per (group, value), with partial counts before the
+    shuffle, so a value that many rows hold is one row from there on. Running
+    totals of the counts over range partitions then tell which value lies at a
+    position; a very large group is spread over many partitions.
     """
     by = list(by)
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
-    ranked = global_unique_rank(vals, [*[F.col(c).asc_nulls_first() for c in by], F.col("_x").asc()], "_g")
-    sizes = vals.groupBy(*by).agg(F.count("*").alias("_n"))
-    earlier = Window.orderBy(*[F.col(c).asc_nulls_first() for c in by]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    spec = F.explode(F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(q)).alias("_q"))
-                               for i, q in enumerate(qs)]))
-    pos = sizes.select(*by, "_off", "_n", spec.alias("_s")).select(
-        *by, F.col("_s._qi").alias("_qi"), "_off", ((F.col("_n") - 1) * F.col("_s._q")).alias("_pos"))
-    pos = pos.select(*by, "_qi", "_off", F.floor("_pos").cast("long").alias("_k"),
-                     (F.col("_pos") - F.floor("_pos")).alias("_f"))
-    # The upper neighbour is needed only with a fractional position, where it
-    # lies inside the group; at a group's last row it would be the next
-    # group's first row.
-    wanted = pos.select(*by, "_qi", "_f", (F.col("_off") + F.col("_k") + 1).alias("_g"), F.lit(0).alias("_side")) \
-        .unionByName(pos.where(F.col("_f") > 0).select(*by, "_qi", "_f", (F.col("_off") + F.col("_k") + 2).alias("_g"),
-                                                     F.lit(1).alias("_side")))
-    picked = ranked.join(wanted.drop(*by), "_g")
-    per_q = picked.groupBy(*by, "_qi").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_x"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_x"))).alias("_hi"), F.first("_f").alias("_f"))
-    v = F.when(F.col("_hi").isNull() | (F.col("_f") == 0), F.col("_lo")).otherwise(
-        F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo")))
-    return per_q.groupBy(*by).agg(*[F.max(F.when(F.col("_qi") == i, v)).alias(f"q{i}")
-                                    for i in range(len(qs))])
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_x"))
+              .agg(F.count("*").alias("_count")))
+    order = [*[F.col(c).asc_nulls_first() for c in by], F.col("_x").asc()]
+    placed = running_total(counts, order, "_count", "_upto").withColumn("_before", F.col("_upto") - F.col("_count"))
+    sizes = placed.groupBy(*[F.col(c).alias(f"_of_{c}") for c in by]).agg(
+        F.sum("_count").alias("_n"), F.min("_before").alias("_start"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by]
+    placed = placed.join(sizes, same)
+
+    def value_at(position: Column) -> Column:
+        place = F.col("_start") + position
+        return F.max(F.when((F.col("_before") <= place) & (place < F.col("_upto")), F.col("_x")))
+
+    def quantile(i: int) -> Column:
+        low, high, part = F.col(f"_low{i}"), F.col(f"_high{i}"), F.col(f"_part{i}")
+        return F.when(part == 0, low).otherwise(low + part * (high - low)).alias(f"q{i}")
+
+    found = []
+    for i, q in enumerate(qs):
+        position = (F.col("_n") - 1) * F.lit(float(q))
+        below = F.floor(position)
+        found += [value_at(below).alias(f"_low{i}"), value_at(below + 1).alias(f"_high{i}"),
+                  F.max(position - below).alias(f"_part{i}")]
+    return placed.groupBy(*by).agg(*found).select(*by, *[quantile(i) for i in range(len(qs))])
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -121,8 +99,8 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     max of every numeric column, one row per column in schema order.
 
     The columns are unpivoted to (column, value) rows, so one grouped
-    aggregate gives every column's moments and one distributed sort by
-    (column, value) gives every column's exact quartiles.
+    aggregate gives every column's moments and one distributed sort of the
+    distinct (column, value) pairs gives every column's exact quartiles.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _pos int")

@@ -14,10 +14,13 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.session import ensure_checkpoint_dir
 
@@ -110,6 +113,36 @@ def global_unique_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33) + 1
     ensure_checkpoint_dir(df.sparkSession)
     numbered = sorted_df.select("*", pid.alias("_pid"), local.alias("_local")).checkpoint()
+    return _after_earlier_partitions(numbered, rank_col)
+
+
+def running_total(df: DataFrame, order: Sequence[Column], weight: str, total_col: str) -> DataFrame:
+    """Add the sum of the long column ``weight`` over all rows up to each one in ``order``.
+
+    ``order`` must be a total order. Works like ``global_unique_rank``: range
+    partitions add up their own rows batch by batch and then get the total of
+    the partitions before them. Over counts of distinct values this gives
+    ranks and quantiles in which a value that half of all rows hold is one row.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = 0
+        for batch in batches:
+            if batch.num_rows:
+                sums = pc.add(pc.cumulative_sum(batch.column(weight)), so_far)
+                so_far = sums[-1].as_py()
+                yield pa.RecordBatch.from_arrays([*batch.columns, sums], [*batch.schema.names, "_local"])
+
+    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("_pid", F.spark_partition_id()))
+    schema = T.StructType([*ordered.schema.fields, T.StructField("_local", T.LongType())])
+    ensure_checkpoint_dir(df.sparkSession)
+    return _after_earlier_partitions(ordered.mapInArrow(add_up, schema).checkpoint(), total_col)
+
+
+def _after_earlier_partitions(numbered: DataFrame, name: str) -> DataFrame:
+    """``_local`` plus the largest ``_local`` of every partition before, as ``name``."""
     sizes = numbered.groupBy("_pid").agg(F.max("_local").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
@@ -117,5 +150,5 @@ def global_unique_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "
             Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     # One row per shuffle partition: a proven small side.
     return (numbered.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_offset"))

@@ -11,7 +11,7 @@ from tallyframe.functions.text import leading_street_token, whole_word_count
 from tallyframe.operators.grouping import band_of
 from tallyframe.operators.profiling import column_profile as column_profile_op
 from tallyframe.operators.profiling import exact_group_quantiles, exact_quantiles
-from tallyframe.operators.ranking import rows_at_extreme, top_n_per_group
+from tallyframe.operators.ranking import rows_at_extreme, running_total, top_n_per_group
 from tallyframe.sources.tables import read_table
 
 
@@ -292,14 +292,12 @@ def review_count_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of businesses by review count, ascending, ties given their average rank.
 
     Computed from the count of each distinct value and the running total of
-    smaller values; no window spans all businesses.
+    smaller values, added up over range partitions.
     """
     b = _biz(spark, data_dir).select("business_id", "review_count")
     counts = b.groupBy("review_count").agg(F.count("*").alias("_ties"))
-    below = Window.orderBy("review_count").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select("review_count",
-                          (F.coalesce(F.sum("_ties").over(below), F.lit(0)) + (F.col("_ties") + 1) / 2.0)
-                          .alias("avg_rank"))
+    upto = running_total(counts.where(F.col("review_count").isNotNull()), [F.col("review_count").asc()], "_ties", "_upto")
+    ranks = upto.select("review_count", (F.col("_upto") - (F.col("_ties") - 1) / 2.0).alias("avg_rank"))
     return b.join(ranks, "review_count").select("business_id", "review_count", "avg_rank")
 
 

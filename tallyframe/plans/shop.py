@@ -18,7 +18,7 @@ from tallyframe.functions.money import line_amount
 from tallyframe.operators.matching import best_pair_below as best_pair_below_op
 from tallyframe.operators.matching import satisfiable_requests
 from tallyframe.operators.profiling import pearson
-from tallyframe.operators.ranking import rows_at_extreme, top_n_per_group
+from tallyframe.operators.ranking import global_unique_rank, rows_at_extreme, top_n_per_group
 from tallyframe.operators.sequences import longest_runs
 from tallyframe.operators.sequences import uncovered_days as uncovered_days_op
 from tallyframe.sources.tables import read_table, unique_rows
@@ -512,13 +512,12 @@ def shopper_quantity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of shoppers by total quantity bought (largest = 1).
 
     The rank is computed over the distinct totals (far fewer rows than
-    shoppers) and joined back, so no window runs over all shoppers.
+    shoppers), over range partitions, and joined back.
     """
     p = _lines(spark, data_dir, F.col("shopper_id").isNotNull())
     totals = p.groupBy("shopper_id").agg(F.sum("quantity").alias("total_quantity"))
     levels = totals.select("total_quantity").distinct()
-    ranked = levels.withColumn("rank", F.dense_rank().over(
-        Window.orderBy(F.col("total_quantity").desc())).cast("long"))
+    ranked = global_unique_rank(levels, [F.col("total_quantity").desc()])
     return totals.join(ranked, "total_quantity").select("rank", "shopper_id", "total_quantity")
 
 
