@@ -1,9 +1,10 @@
 """Validated CSV loads with a declared schema.
 
-Lines are read as text and parsed with ``from_csv`` against an all-string
-schema, so every field is available raw: a field that does not parse is a
-validation failure with a reason, never a silently nulled value, and the
-failing line is kept verbatim in a quarantine table.
+Whole records are read, also where a quoted field holds line breaks, and every
+field as text: a field that does not parse is a validation failure with a
+reason, never a silently nulled value, and the failing record is kept in a
+quarantine table. Columns are matched by the names in the header. A file is
+read by one task, record by record, so a large export should be many files.
 """
 
 from __future__ import annotations
@@ -17,32 +18,43 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def parse_csv_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Raw line plus one string column per schema field; header lines dropped."""
-    header = ",".join(f.name for f in schema.fields)
-    raw_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    lines = spark.read.text(path).where(F.col("value") != header)
-    parsed = lines.select(F.col("value").alias("raw_line"),
-                          F.from_csv("value", raw_schema.simpleString(), CSV_OPTIONS).alias("_r"))
-    return parsed.select("raw_line", "_r.*")
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One string column per field of ``schema``, and the raw text of records
+    with too few or too many fields in ``_broken``.
+
+    The header may name the fields in any order, the same in all files; other
+    headers are an error.
+    """
+    header = spark.read.option("header", "true").csv(path).columns
+    if sorted(header) != sorted(schema.names):
+        raise ValueError(f"the header names {header}, expected {schema.names}")
+    fields = [T.StructField(name, T.StringType()) for name in [*header, "_broken"]]
+    return (spark.read.schema(T.StructType(fields)).options(**CSV_OPTIONS)
+            .option("header", "true").option("enforceSchema", "false").option("multiLine", "true")
+            .option("columnNameOfCorruptRecord", "_broken").csv(path))
 
 
 def load_validated(spark: SparkSession, path: str, schema: T.StructType,
                    checks: Sequence[tuple[str, Column]], table_path: str, quarantine_path: str) -> DataFrame:
     """Parse, type-check and validate a headered CSV export; write the valid
-    rows (typed) and the failures (raw line + reason); return the table.
+    rows (typed) and the failures (raw record + reason); return the table.
 
     ``checks`` are (reason, failing condition) pairs over the typed columns
     ``t_<name>`` and raw columns ``<name>``; the first failing check names the
-    reason. A non-empty field that does not cast to its type always fails.
+    reason. A record with a wrong number of fields, or a non-empty field that
+    is no finite value of its type, always fails.
     """
-    p = parse_csv_lines(spark, path, schema)
+    p = read_csv_records(spark, path, schema)
+    written = F.to_csv(F.struct(*[c for c in p.columns if c != "_broken"]), CSV_OPTIONS)
+    p = p.withColumn("raw_line", F.coalesce("_broken", written))
     typed = p.select("*", *[F.col(f.name).try_cast(f.dataType).alias(f"t_{f.name}") for f in schema.fields])
-    conditions = []
+    conditions = [("wrong number of fields", F.col("_broken").isNotNull())]
     for f in schema.fields:
         if not isinstance(f.dataType, T.StringType):
+            # Infinite and undefined numbers have no decimal form either.
+            finite = F.abs(F.col(f"t_{f.name}").cast("double")) < float("inf")
             conditions.append((f"{f.name} does not parse",
-                               F.col(f.name).isNotNull() & F.col(f"t_{f.name}").isNull()))
+                               F.col(f.name).isNotNull() & ~F.coalesce(finite, F.lit(False))))
     conditions += list(checks)
     reason = F.lit(None).cast("string")
     for text, failing in reversed(conditions):

@@ -1,7 +1,7 @@
 """Daily active users per country, maintained from an event stream.
 
-The stream reads event deliveries (Parquet files arriving in a folder) and
-keeps distinct (event day, country, user) keys: ``dropDuplicatesWithinWatermark``
+The stream reads event deliveries (Parquet files arriving in a folder), drops
+events whose id came before, and keeps distinct (event day, country, user) keys: ``dropDuplicatesWithinWatermark``
 holds only keys whose event time is within the lateness allowance, so state
 stays bounded however long the stream runs, while events arriving up to that
 late are still counted. Keys go to an append-only file sink, which with the
@@ -22,6 +22,7 @@ def active_keys_stream(events: DataFrame, lateness: str) -> DataFrame:
     return (events
             .withColumn("_event_time", F.col("occurred_at").cast(T.TimestampType()))
             .withWatermark("_event_time", lateness)
+            .dropDuplicatesWithinWatermark(["event_id"])
             .select("_event_time", F.to_date("occurred_at").alias("event_date"), "country", "user_id")
             .dropDuplicatesWithinWatermark(["event_date", "country", "user_id"])
             .drop("_event_time"))

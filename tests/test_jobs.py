@@ -160,6 +160,32 @@ def test_csv_load_round_trip_and_quarantine(spark, sf001):
     assert spark.read.parquet(os.path.join(work, "t2")).count() == 0
 
 
+def test_csv_load_follows_the_header_and_reads_whole_records(spark):
+    # Made-up manifest for the test: two columns swapped, a name over two lines, broken rows.
+    work = tempfile.mkdtemp(prefix="csv-")
+    source = os.path.join(work, "in")
+    os.makedirs(source)
+    names = [f.name for f in PASSENGER_SCHEMA.fields]
+    names[6], names[7] = names[7], names[6]
+    with open(os.path.join(source, "a.csv"), "w") as fh:
+        fh.write(",".join(names) + "\n")
+        fh.write('1,1,3,"Test,\nMr. A",male,30.0,5,0,T1,7.25,,S\n')
+        fh.write('2,1,3,"Test, B",male,30.0,5,0,T1,7.25,,S,more\n')
+        fh.write('3,1,3,"Test, C",male\n')
+        fh.write('4,1,3,"Test, D",male,NaN,5,0,T1,7.25,,S\n')
+        fh.write('5,1,3,"Test, E",male,30.0,5,0,T1,Infinity,,S\n')
+    table = load_passenger_csv(spark, source, os.path.join(work, "t"), os.path.join(work, "q"))
+    assert [(r["passenger_id"], r["name"], r["sib_sp"], r["parch"]) for r in table.collect()] == [
+        (1, "Test,\nMr. A", 0, 5)]
+    failed = {r["raw_line"][0]: r["reason"] for r in spark.read.parquet(os.path.join(work, "q")).collect()}
+    assert failed == {"2": "wrong number of fields", "3": "wrong number of fields", "4": "age does not parse",
+                      "5": "fare does not parse"}
+    with open(os.path.join(source, "a.csv"), "w") as fh:
+        fh.write("passenger_id,survived\n1,1\n")
+    with pytest.raises(ValueError):
+        load_passenger_csv(spark, source, os.path.join(work, "t2"), os.path.join(work, "q2"))
+
+
 def test_streaming_daily_actives_counts_late_and_repeated_events(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(work, "incoming")
