@@ -182,7 +182,7 @@ def _wanted(answers: pa.Table) -> np.ndarray:
 
 
 _STRETCHES = ("bucket long, shard long, stretch binary, mark binary, content binary, windows binary, "
-              "first_id binary, last_id binary, text binary")
+              "first_id binary, id_range binary, text binary")
 
 
 def _stretches(buckets: int):
@@ -204,12 +204,15 @@ def _stretches(buckets: int):
             first, last = np.full(len(distinct), NO_DOCUMENT), np.full(len(distinct), np.iinfo(np.int64).min)
             np.minimum.at(first, place, doc)
             np.maximum.at(last, place, doc)
+            spread = last - first
             mark, windows = np.concatenate(fields["mark"])[one], np.concatenate(fields["windows"])[one]
             for bucket, at in _by_bucket(mark):
-                rows.append((bucket, shard.number, at.astype(np.uint32).tobytes(), mark[at].tobytes(), distinct[at].tobytes(),
-                             windows[at].astype(np.uint32).tobytes(), first[at].tobytes(), last[at].tobytes(),
+                # Within a bucket half a mark tells it from others; most stretches have one document, thus range 0.
+                rows.append((bucket, shard.number, at.astype(np.uint32).tobytes(),
+                             (mark[at] >> _HALF).astype(np.uint32).tobytes(), distinct[at].tobytes(),
+                             windows[at].astype(np.uint32).tobytes(), first[at].tobytes(), spread[at].tobytes(),
                              b"".join(fields["text"][i] for i in one[at])))
-        names = ["bucket", "shard", "stretch", "mark", "content", "windows", "first_id", "last_id", "text"]
+        names = ["bucket", "shard", "stretch", "mark", "content", "windows", "first_id", "id_range", "text"]
         columns = list(zip(*rows, strict=True)) if rows else [[]] * len(names)
         return pa.table({n: pa.array(c, pa.int64() if n in ("bucket", "shard") else pa.binary())
                          for n, c in zip(names, columns, strict=True)})
@@ -238,7 +241,8 @@ def _first_holders(table: pa.Table) -> pa.Table:
     shards = table.column("shard").to_numpy()
     content, n_rows = _joined(table.column("content"), np.uint64)
     columns = {name: _joined(table.column(name), kind)[0] for name, kind in (
-        ("stretch", np.uint32), ("mark", np.uint64), ("windows", np.uint32), ("first_id", np.int64), ("last_id", np.int64))}
+        ("stretch", np.uint32), ("mark", np.uint32), ("windows", np.uint32), ("first_id", np.int64), ("id_range", np.int64))}
+    last_id = columns["first_id"] + columns["id_range"]
     source = np.repeat(np.arange(len(shards)), n_rows)
     lengths = columns["windows"].astype(np.int64) + LENGTH - 1
     _, one, place = np.unique(content, return_index=True, return_inverse=True)
@@ -272,7 +276,7 @@ def _first_holders(table: pa.Table) -> pa.Table:
     repeat = counts[place]
     row = np.repeat(np.arange(len(place)), repeat)
     span = np.repeat(starts[place] - (np.cumsum(repeat) - repeat), repeat) + np.arange(len(row))
-    useful = flat[2][span] < columns["last_id"][row]
+    useful = flat[2][span] < last_id[row]
     row, span = row[useful], span[useful]
     bounds = np.searchsorted(source[row], np.arange(len(shards) + 1))
     full = [i for i in range(len(shards)) if bounds[i + 1] > bounds[i]]
