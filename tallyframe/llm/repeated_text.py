@@ -168,17 +168,18 @@ def _shared_marks(table: pa.Table) -> pa.Table:
     _, place, counts = np.unique(marks, return_inverse=True, return_counts=True)
     shared = (counts > 1)[place]
     shared[len(once):] = True
-    marks = marks[shared].astype(np.uint64) << _HALF | np.uint64(table.column("bucket")[0].as_py())
+    marks, bucket = marks[shared], np.uint32(table.column("bucket")[0].as_py()).tobytes()
     source = source[shared]
     order = np.argsort(source, kind="stable")
     parts = np.split(marks[order], np.searchsorted(source[order], np.arange(1, len(shards))))
     full = [i for i, part in enumerate(parts) if len(part)]
-    return _answers([int(shards[i]) for i in full], marks=[parts[i].tobytes() for i in full])
+    return _answers([int(shards[i]) for i in full], marks=[bucket + parts[i].tobytes() for i in full])
 
 
 def _wanted(answers: pa.Table) -> np.ndarray:
-    marks = answers.column("marks").drop_null()
-    return np.sort(np.frombuffer(b"".join(marks.to_pylist()), dtype=np.uint64))
+    """All marks in the answers, whose rows hold a bucket's number and then its half marks."""
+    rows = [np.frombuffer(v, dtype=np.uint32).astype(np.uint64) for v in answers.column("marks").drop_null().to_pylist()]
+    return np.sort(np.concatenate([np.zeros(0, np.uint64), *(row[1:] << _HALF | row[0] for row in rows)]))
 
 
 _STRETCHES = ("bucket long, shard long, stretch binary, mark binary, content binary, windows binary, "
