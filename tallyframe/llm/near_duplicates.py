@@ -6,9 +6,9 @@ signatures at a small Hamming distance. The join finds *all* signature pairs
 within :data:`MAX_DISTANCE` slots: the slots are cut into :data:`CHUNKS` chunks,
 and by the pigeonhole principle some chunk of such a pair has at most
 ``MAX_DISTANCE // CHUNKS`` = 1 differing slots. Every chunk is therefore indexed
-once for each slot left out, and a pair meets under an equal key. At the default
-similarity of 0.85 a pair lies beyond that distance with a chance of about 3 in a
-million. Every link is confirmed on the full shingle sets.
+once for each slot left out, and a pair meets under an equal key. At the lowest
+similarity allowed, 0.80, a pair lies beyond that distance with a chance of about 4
+in a million. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from tallyframe.llm.text_arrays import mix, shingle_hashes, text_runs
 from tallyframe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-CHUNKS = 12
+CHUNKS = 20
 CHUNK_SLOTS = 5
 SLOTS = CHUNKS * CHUNK_SLOTS
 MAX_DISTANCE = 2 * CHUNKS - 1

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+from corpus_pipeline import drop_near_duplicates
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.near_duplicates import near_duplicates
 from tests.llm.helpers import ODD_ROWS, documents, random_text
@@ -48,3 +49,11 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 501), (501, 501), (7, None)], "a long, b long")
     labels = {r.node: r.component for r in connected_components(edges).collect()}
     assert labels == {i: 0 for i in range(301)} | {500: 500, 501: 500}
+
+
+def test_corpus_stage_drops_copies_from_a_similarity_of_80_percent(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = ["changed" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]  # similarity 0.815
+    other = ["changed" if i % 30 == 20 else w for i, w in enumerate(words)]  # 0.70 and less
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(other))]
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, documents(spark, rows), "").collect()) == [1, 3]
