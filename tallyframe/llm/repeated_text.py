@@ -12,8 +12,11 @@ a document with a smaller id. Such strings are found exactly, in four steps:
    bytes share an interval, and its smallest document id is the first holder.
 4. The shards get these ids back and cut their documents.
 
-Texts are shuffled once. A passage in many documents reaches a bucket once per
-shard, so no task sees all its copies.
+Texts are shuffled once. The inside of a passage in many documents reaches a
+bucket once per shard. At its ends, and around a common phrase, stretches reach
+into text that differs per document; where a mark has many such stretches, their
+windows are dealt to further buckets by a hash of their bytes, so that no task
+gets them all.
 """
 
 from __future__ import annotations
@@ -40,6 +43,11 @@ RUN_BYTES = 1 << 17
 #: Suffixes that are sorted directly; larger sets are merged from such parts.
 SORTED_SUFFIXES = 1 << 17
 
+#: Distinct stretches of a mark that a shard does not report.
+FEW_STRETCHES = 8
+#: Distinct stretches under one mark that go to one bucket, at most.
+MOST_STRETCHES = 1 << 15
+
 _HALF = np.uint64(32)
 
 NO_DOCUMENT = np.iinfo(np.int64).max
@@ -83,6 +91,23 @@ class Stretches:
         self.mark = mix(least[self.start])
         self.content = sums.between(self.start, self.start + self.windows + LENGTH - 1)
 
+    def add_windows(self, run: TextRun, of: np.ndarray, parts: np.ndarray, buckets: int) -> None:
+        """Add each window of some stretches as a stretch of its own.
+
+        Its bytes choose one of the mark's parts, each of which has a bucket after the first ones.
+        """
+        counts = self.windows[of]
+        owner = np.repeat(of, counts)
+        start = self.start[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        content = SpanHashes(run.data).between(start, start + LENGTH)
+        part = mix(self.mark[owner] ^ mix(content % np.repeat(parts, counts) + np.uint64(1)))
+        bucket = np.uint64(buckets) + part % np.uint64((1 << 32) - buckets)
+        self.text = np.concatenate([self.text, self.text[owner]])
+        self.mark = np.concatenate([self.mark, self.mark[owner] >> _HALF << _HALF | bucket])
+        self.start = np.concatenate([self.start, start])
+        self.windows = np.concatenate([self.windows, np.ones(len(owner), dtype=self.windows.dtype)])
+        self.content = np.concatenate([self.content, content])
+
 
 class Shard:
     """The documents of a shard in a fixed order, whichever way they arrive."""
@@ -95,8 +120,12 @@ class Shard:
         self.ids = np.array([ids[i] for i in order], dtype=np.int64)
         self.number = table.column("_shard")[0].as_py() if len(order) else None
 
-    def stretches(self, buckets: int, wanted: np.ndarray | None = None) -> Iterator[tuple[TextRun, Stretches, np.ndarray]]:
-        """Text runs with their stretches and which of these have a wanted mark."""
+    def stretches(self, buckets: int, answers: pa.Table | None = None) -> Iterator[tuple[TextRun, Stretches, np.ndarray]]:
+        """Text runs with their stretches and which of these have a mark that the answers name.
+
+        Stretches of marks that have several parts are taken window by window.
+        """
+        wanted, (split, parts) = (None, (None, None)) if answers is None else (_wanted(answers), _split(answers))
         for run in text_runs(self.table.column("text"), RUN_BYTES):
             found = Stretches(run)
             # 32 bits tell marks apart within a bucket, whose number takes the other half.
@@ -105,6 +134,12 @@ class Shard:
             if wanted is not None:
                 place = np.minimum(np.searchsorted(wanted, found.mark), max(len(wanted) - 1, 0))
                 chosen = np.flatnonzero(wanted[place] == found.mark) if len(wanted) else chosen[:0]
+            if split is not None and len(split):
+                place = np.minimum(np.searchsorted(split, found.mark[chosen]), len(split) - 1)
+                apart = split[place] == found.mark[chosen]
+                whole = len(found.mark)
+                found.add_windows(run, chosen[apart], parts[place[apart]], buckets)
+                chosen = np.concatenate([chosen[~apart], np.arange(whole, len(found.mark))])
             yield run, found, chosen
 
 
@@ -117,28 +152,39 @@ def _by_bucket(marks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(bucket[order[a]]), order[a:b]
 
 
-_MARKS = "bucket long, shard long, once binary, often binary"
+_MARKS = "bucket long, shard long, once binary, often binary, many binary"
+
+
+def _distinct_stretches(marks: np.ndarray, mark: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """How many distinct stretches each of the sorted marks has; 0 stands for a few."""
+    place = np.searchsorted(marks, mark)
+    busy = np.flatnonzero((np.bincount(place, minlength=len(marks)) > FEW_STRETCHES)[place])
+    _, one = np.unique(content[busy], return_index=True)
+    counts = np.bincount(place[busy[one]], minlength=len(marks))
+    return np.where(counts > FEW_STRETCHES, counts, 0).astype(np.uint32)
 
 
 def _marks(buckets: int):
     def marks(table: pa.Table) -> pa.Table:
         shard = Shard(table)
-        pairs = [np.zeros((2, 0), dtype=np.uint64)]
+        found_all = [np.zeros((3, 0), dtype=np.uint64)]
         for run, found, _ in shard.stretches(buckets):
-            pairs.append(np.stack([found.mark, shard.ids[run.first + found.text].view(np.uint64)]))
-        mark, doc = np.concatenate(pairs, axis=1)
+            found_all.append(np.stack([found.mark, shard.ids[run.first + found.text].view(np.uint64), found.content]))
+        mark, doc, content = np.concatenate(found_all, axis=1)
         order = np.lexsort([doc, mark])
-        mark, doc = mark[order], doc[order]
+        every, mark, doc, content = mark[order], mark[order], doc[order], content[order]
         new = np.ones(len(mark), dtype=bool)
         new[1:] = (mark[1:] != mark[:-1]) | (doc[1:] != doc[:-1])
         mark, counts = np.unique(mark[new], return_counts=True)
-        short = (mark >> _HALF).astype(np.uint32)
-        rows = [(bucket, short[at][counts[at] == 1].tobytes(), short[at][counts[at] > 1].tobytes())
+        short, many = (mark >> _HALF).astype(np.uint32), _distinct_stretches(mark, every, content)
+        rows = [(bucket, short[at][counts[at] == 1].tobytes(), short[at][counts[at] > 1].tobytes(),
+                 np.stack([short[at], many[at]], axis=1)[many[at] > 0].tobytes())
                 for bucket, at in _by_bucket(mark)]
         return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int64()),
                          "shard": pa.array([shard.number] * len(rows), pa.int64()),
                          "once": pa.array([r[1] for r in rows], pa.binary()),
-                         "often": pa.array([r[2] for r in rows], pa.binary())})
+                         "often": pa.array([r[2] for r in rows], pa.binary()),
+                         "many": pa.array([r[3] for r in rows], pa.binary())})
 
     return marks
 
@@ -149,9 +195,9 @@ def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(b"".join(values), dtype=kind), np.array([len(v) for v in values]) // np.dtype(kind).itemsize
 
 
-#: What goes back to a shard: marks that others have too, or first holders of its stretches.
-_ANSWERS = "shard long, marks binary, stretch binary, first binary, windows binary, holder binary"
-_ANSWER_FIELDS = ["shard", "marks", "stretch", "first", "windows", "holder"]
+#: What goes back to a shard: marks that others have too and which of them have parts, or first holders of its stretches.
+_ANSWERS = "shard long, marks binary, split binary, stretch binary, first binary, windows binary, holder binary"
+_ANSWER_FIELDS = ["shard", "marks", "split", "stretch", "first", "windows", "holder"]
 
 
 def _answers(shards: list[int], **columns: list[bytes]) -> pa.Table:
@@ -165,15 +211,25 @@ def _shared_marks(table: pa.Table) -> pa.Table:
     shards = table.column("shard").to_numpy()
     marks = np.concatenate([once, often])
     source = np.concatenate([np.repeat(np.arange(len(shards)), n_once), np.repeat(np.arange(len(shards)), n_often)])
-    _, place, counts = np.unique(marks, return_inverse=True, return_counts=True)
+    distinct, place, counts = np.unique(marks, return_inverse=True, return_counts=True)
     shared = (counts > 1)[place]
     shared[len(once):] = True
-    marks, bucket = marks[shared], np.uint32(table.column("bucket")[0].as_py()).tobytes()
-    source = source[shared]
+    # Shards that report no number have a few stretches at most.
+    many = _joined(table.column("many"), np.uint32)[0].reshape(-1, 2).astype(np.int64)
+    stretches = FEW_STRETCHES * counts
+    np.add.at(stretches, np.searchsorted(distinct, many[:, 0]), many[:, 1])
+    # As windows, a stretch takes this many bytes; a part gets as many as a shard has.
+    parts = stretches * (LENGTH - MARK_BYTES + 1) * LENGTH // SHARD_BYTES + 1
+    parts[stretches <= MOST_STRETCHES] = 0
+    bucket = np.uint32(table.column("bucket")[0].as_py()).tobytes()
+    marks, parts, source = marks[shared], parts[place][shared].astype(np.uint32), source[shared]
     order = np.argsort(source, kind="stable")
-    parts = np.split(marks[order], np.searchsorted(source[order], np.arange(1, len(shards))))
-    full = [i for i, part in enumerate(parts) if len(part)]
-    return _answers([int(shards[i]) for i in full], marks=[bucket + parts[i].tobytes() for i in full])
+    cuts = np.searchsorted(source[order], np.arange(len(shards) + 1))
+    full = [i for i in range(len(shards)) if cuts[i + 1] > cuts[i]]
+    own = [order[cuts[i] : cuts[i + 1]] for i in full]
+    split = [at[parts[at] > 0] for at in own]
+    return _answers([int(shards[i]) for i in full], marks=[bucket + marks[at].tobytes() for at in own],
+                    split=[bucket + marks[at].tobytes() + parts[at].tobytes() if len(at) else None for at in split])
 
 
 def _wanted(answers: pa.Table) -> np.ndarray:
@@ -182,15 +238,24 @@ def _wanted(answers: pa.Table) -> np.ndarray:
     return np.sort(np.concatenate([np.zeros(0, np.uint64), *(row[1:] << _HALF | row[0] for row in rows)]))
 
 
+def _split(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The marks with parts, sorted, and how many; rows hold a bucket's number, its half marks and their parts."""
+    rows = [np.frombuffer(v, dtype=np.uint32).astype(np.uint64) for v in answers.column("split").drop_null().to_pylist()]
+    marks = np.concatenate([np.zeros(0, np.uint64), *(row[1 : len(row) // 2 + 1] << _HALF | row[0] for row in rows)])
+    parts = np.concatenate([np.zeros(0, np.uint64), *(row[len(row) // 2 + 1 :] for row in rows)])
+    order = np.argsort(marks)
+    return marks[order], parts[order]
+
+
 _STRETCHES = ("bucket long, shard long, stretch binary, mark binary, content binary, windows binary, "
               "first_id binary, id_range binary, text binary")
 
 
 def _stretches(buckets: int):
     def stretches(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        shard, wanted = Shard(documents), _wanted(answers)
+        shard = Shard(documents)
         fields = {name: [] for name in ("content", "mark", "windows", "doc", "text")}
-        for run, found, chosen in shard.stretches(buckets, wanted):
+        for run, found, chosen in shard.stretches(buckets, answers):
             fields["content"].append(found.content[chosen])
             fields["mark"].append(found.mark[chosen])
             fields["windows"].append(found.windows[chosen])
@@ -300,7 +365,7 @@ def _whole_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
 
 def _cut(buckets: int, names: list[str], whole_characters: bool):
     def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        shard, wanted = Shard(documents), _wanted(answers)
+        shard = Shard(documents)
         if not len(shard.ids):
             return documents.select(names[:-4]).append_column("n_bytes", pa.array([], pa.int64())).append_column(
                 "n_removed", pa.array([], pa.int64())).append_column("n_spans", pa.array([], pa.int64())).append_column(
@@ -311,7 +376,7 @@ def _cut(buckets: int, names: list[str], whole_characters: bool):
         order = np.argsort(stretch, kind="stable")
         stretch, first, windows, holder = stretch[order], first[order], windows[order], holder[order]
         # The distinct stretches are numbered as they were when they were sent out.
-        runs = list(shard.stretches(buckets, wanted))
+        runs = list(shard.stretches(buckets, answers))
         distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *(found.content[chosen] for _, found, chosen in runs)]))
         sizes, removed_sizes, spans, kept = [], [], [], []
         for run, found, chosen in runs:

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tallyframe.llm import repeated_text
@@ -44,3 +46,26 @@ def test_whole_characters_leave_valid_text(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_text(documents(spark, [])).count() == 0
+
+
+def test_ends_of_a_common_line_are_dealt_to_many_tasks(monkeypatch):
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(repeated_text, "MOST_STRETCHES", 60)
+    rng, shards = random.Random(6), 3
+    line = "this line of more than fifty bytes stands in every document of the table"
+    rows = [(i, f"{random_text(rng, 12)} {line} {random_text(rng, 12)}") for i in range(200)]
+
+    def grouped(tables, key):
+        table = pa.concat_tables(tables)
+        return {k: table.filter(pc.equal(table.column(key), k)) for k in sorted(set(table.column(key).to_pylist()))}
+
+    docs = grouped([pa.table({"doc_id": [i], "text": [t], "_order_id": [i], "_shard": [i % shards]}) for i, t in rows], "_shard")
+    marks = grouped([repeated_text._marks(shards)(d) for d in docs.values()], "bucket")
+    shared = grouped([repeated_text._shared_marks(m) for m in marks.values()], "shard")
+    sent = grouped([repeated_text._stretches(shards)(d, shared[k]) for k, d in docs.items()], "bucket")
+    # Stretches of a task; window sizes take four bytes each.
+    assert max(sum(map(len, s.column("windows").to_pylist())) // 4 for s in sent.values()) < 250
+    holders = grouped([repeated_text._first_holders(s) for s in sent.values()], "shard")
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+    cut = [repeated_text._cut(shards, names, False)(d, pa.concat_tables([shared[k], holders[k]])) for k, d in docs.items()]
+    assert sorted((tuple(r.values()) for r in pa.concat_tables(cut).to_pylist()), key=str) == expected(rows)
