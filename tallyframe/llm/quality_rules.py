@@ -32,8 +32,11 @@ MAX_REPEATED_PERCENT = 20
 #: Histograms of shorter documents say too little to reject them.
 MIN_CHARACTERS_FOR_DISTANCE = 200
 MIN_WORDS_FOR_DISTANCE = 50
-MAX_CHARACTER_DISTANCE = 0.20
+#: A long number or key in a text of 200 characters stays below this.
+MAX_CHARACTER_DISTANCE = 0.30
 MAX_WORD_DISTANCE = 0.35
+#: Fewer documents do not show what is usual in their language.
+MIN_DOCUMENTS_OF_LANGUAGE = 20
 
 
 def _count_of(text: Column, characters: str) -> Column:
@@ -98,22 +101,27 @@ def _repeated_words(rows: DataFrame) -> DataFrame:
 def language_references(measured: DataFrame) -> DataFrame:
     """Mean shares of character classes and common words per language, over all documents.
 
-    There is one row for each language of :data:`COMMON_WORDS` and one for the rest.
+    There is one row for each language with enough documents. The row of documents
+    without a language, named by an empty string, lists the character shares of all.
     """
     n_classes, n_words = len(CHARACTER_CLASSES) + 2, len(next(iter(COMMON_WORDS.values()))) + 1
     means = measured.where("n_words > 0").groupBy("_lang").agg(
+        F.count("*").alias("documents"),
         *[F.avg(F.col("_character_shares")[k]).alias(f"c{k}") for k in range(n_classes)],
         *[F.avg(F.col("_word_shares")[k]).alias(f"w{k}") for k in range(n_words)])
-    return means.select(
+    usual = means.where(F.col("documents") >= MIN_DOCUMENTS_OF_LANGUAGE).select(
         F.col("_lang").alias("_reference_lang"),
-        F.array(*[f"c{k}" for k in range(n_classes)]).alias("_usual_characters"),
+        F.array(*[f"c{k}" for k in range(n_classes)]).alias("characters"),
         F.array(*[f"w{k}" for k in range(n_words)]).alias("_usual_words"))
+    own = usual.where("_reference_lang != ''").select("_reference_lang", F.array("characters").alias("_usual_characters"), "_usual_words")
+    return own.unionByName(usual.agg(F.collect_list("characters").alias("_usual_characters")).select(
+        F.lit("").alias("_reference_lang"), "_usual_characters", F.lit(None).cast("array<double>").alias("_usual_words")))
 
 
 def _inputs(documents: DataFrame) -> DataFrame:
     return documents.select(
         F.struct("*").alias("document"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"),
-        F.when(F.col("lang").cast("string").isin(*COMMON_WORDS), F.col("lang").cast("string")).otherwise(F.lit("")).alias("_lang"))
+        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("_lang"))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -127,12 +135,13 @@ def judge_quality(documents: DataFrame) -> DataFrame:
       ``n_repeat_words`` (words in five-word windows found more than once);
     * ``base_failed``: fewer than 10 words, or over 20 % repeated words;
     * ``character_distance``, ``word_distance``: Jensen-Shannon distance from
-      the language's mean histograms; null where the text is too short to tell;
+      the language's mean histograms; null where the text is too short to tell
+      or fewer than 20 documents have the language;
     * ``kept``: neither base rule nor a distance limit fails.
 
-    A null text is empty and fails; null and unlisted languages
-    are compared with each other. Repeated
-    rows are judged alike; an empty table gives an empty result.
+    A null text is empty and fails. A document without a language is compared
+    with the mean that is nearest to it. Repeated rows are judged alike; an empty
+    table gives an empty result.
     """
     measured = _repeated_words(_with_histograms(_inputs(documents)))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
@@ -150,7 +159,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     judged = (judged.withColumn("base_failed", failed)
               .withColumn("character_distance", F.when(
                   F.col("_length") >= MIN_CHARACTERS_FOR_DISTANCE,
-                  jensen_shannon_distance(F.col("_character_shares"), F.col("_usual_characters"))))
+                  F.array_min(F.transform("_usual_characters", lambda usual: jensen_shannon_distance(F.col("_character_shares"), usual)))))
               .withColumn("word_distance", F.when(
                   known & (F.col("n_words") >= MIN_WORDS_FOR_DISTANCE),
                   jensen_shannon_distance(F.col("_word_shares"), F.col("_usual_words")))))

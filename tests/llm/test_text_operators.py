@@ -46,6 +46,25 @@ def test_quality_measures_equal_brute_force(spark):
     assert judge_quality(documents(spark, [])).where("kept").count() == 0
 
 
+def test_clean_text_is_kept_whatever_its_language(spark):
+    # Made up: random words and characters; the long number is no real one.
+    rng = random.Random(2)
+
+    def chinese():
+        return " ".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(20)) for _ in range(12))
+
+    def latin(words):
+        return " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(words))
+
+    rows = [(i, latin(80), "it") for i in range(270)] + [(300 + i, chinese(), "zh") for i in range(30)]
+    rows += [(400, latin(30) + " 4913615156729033 4736962573099581", "it"), (401, chinese(), None), (402, chinese(), "ja")]
+    rows += [(500 + i, " ".join(w + "&&&$$$" for w in latin(80).split()), lang) for i, lang in enumerate(("it", None))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.document.doc_id: r for r in judge_quality(table).collect()}
+    assert [i for i, r in got.items() if not r.kept] == [500, 501]
+    assert got[402].character_distance is None
+
+
 def test_license_phrases_and_blocks(spark):
     notice = LICENSE_TEMPLATES["bsd"]
     rows = [*ODD_ROWS, (30, "The MIT License, and the mit license"), (31, f"intro {notice} outro"),
