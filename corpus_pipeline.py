@@ -30,11 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of every group of near-duplicates.
 
     Documents count as near-duplicates from a similarity of 0.80.
-    Of several rows with that id one stays; rows without an id all stay.
+    Of several rows with that id and the same text one stays; rows without an id
+    all stay.
     """
     kept = near_duplicates(docs, similarity_percent=80).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
     named = docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    return named.dropDuplicates(["doc_id", "text"]).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

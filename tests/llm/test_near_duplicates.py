@@ -57,3 +57,9 @@ def test_corpus_stage_drops_copies_from_a_similarity_of_80_percent(spark):
     other = ["changed" if i % 30 == 20 else w for i, w in enumerate(words)]  # 0.70 and less
     rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(other))]
     assert sorted(r.doc_id for r in drop_near_duplicates(spark, documents(spark, rows), "").collect()) == [1, 3]
+
+
+def test_corpus_stage_keeps_different_texts_under_one_id(spark):
+    rows = [(1, "one text of some words"), (1, "one text of some words"), (1, "quite another text that shares the id")]
+    got = drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted(r.text for r in got) == sorted({text for _, text in rows})
