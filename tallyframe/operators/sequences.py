@@ -74,6 +74,59 @@ def neighbour(positioned: DataFrame, keys: Sequence[str], shift: int,
     return positioned.join(other, keys + [pos_col], "left")
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+                  columns: dict[str, str]) -> DataFrame:
+    """Attach columns of the row just before, within each key in ``order``.
+
+    ``columns`` maps source column to output name; the first row of a key gets
+    nulls. ``bucket`` is as in :func:`with_positions`: rows are shuffled once, by
+    (key, bucket), and only the last row of every bucket travels again to reach
+    the first row of the next one.
+    """
+    keys = list(keys)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    row = F.struct(*[F.col(source).alias(name) for source, name in columns.items()])
+    local = (df.withColumn("_bucket", bucket).withColumn("_before", F.lag(row).over(inside))
+             .withColumn("_last", F.last(row).over(
+                 inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+    edges = local.groupBy(*keys, "_bucket").agg(F.first("_last").alias("_last")).select(
+        *keys, "_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_edge"))
+    before = F.coalesce("_before", "_edge")
+    return (local.join(edges, keys + ["_bucket"])
+            .select("*", *[before[name].alias(name) for name in columns.values()])
+            .drop("_bucket", "_before", "_last", "_edge"))
+
+
+def gap_sessions(events: DataFrame, key: str, at: str, gap: Column, counts: dict[str, Column]) -> DataFrame:
+    """Cut each key's events into sessions wherever the next event comes more than ``gap`` later.
+
+    ``at`` is a timestamp without nulls and ``gap`` an interval. Returns ``key,
+    session_start, session_end`` and the sums of the ``counts`` columns per
+    session; no events, no rows. Sessions are first cut within each day; a
+    day's first session is then joined to the one before it if the gap allows,
+    for which only one row per key and day is looked at in order.
+    """
+    inside = Window.partitionBy(key, "_day").orderBy(at)
+    opens = F.coalesce(F.col(at) > F.lag(at).over(inside) + gap, F.lit(True))
+    cut = (events.withColumn("_day", F.to_date(at)).withColumn("_opens", opens.cast("int"))
+           .withColumn("_part", F.sum("_opens").over(inside.rowsBetween(Window.unboundedPreceding, 0))))
+    parts = cut.groupBy(key, "_day", "_part").agg(
+        F.min(at).alias("_start"), F.max(at).alias("_end"), *[F.sum(c).alias(n) for n, c in counts.items()])
+    days = parts.groupBy(key, "_day").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last"),
+                                          F.max("_end").alias("_until"))
+    in_order = Window.partitionBy(key).orderBy("_day")
+    days = days.withColumn("_goes_on", F.coalesce(
+        F.col("_first") <= F.lag("_until").over(in_order) + gap, F.lit(False)))
+    # Where the session that is open at the end of a day began, if it began on that day.
+    began = F.when(~F.col("_goes_on") | (F.col("_last") > F.col("_first")), F.col("_last"))
+    open_since = F.last(began, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    edges = days.select(key, "_day", F.when(F.col("_goes_on"), F.col("_first")).alias("_first"),
+                        open_since.alias("_since"))
+    start = F.when(F.col("_start") == F.col("_first"), F.col("_since")).otherwise(F.col("_start"))
+    return (parts.join(edges, [key, "_day"]).groupBy(key, start.alias("session_start"))
+            .agg(F.max("_end").alias("session_end"), *[F.sum(n).alias(n) for n in counts]))
+
+
 def islands(df: DataFrame, keys: Sequence[str], step_value: str, step_col: str = "_island") -> DataFrame:
     """Label runs of consecutive integer ``step_value`` per key.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import inference as inf
+from tallyframe.operators.logistic import fit_logistic
 from tallyframe.operators.sampling import sample_per_stratum
 from tallyframe.sources.tables import read_table, unique_rows
 
@@ -108,3 +109,24 @@ def salary_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 def t_test_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired t test of salary before and after the change feed."""
     return inf.paired_t_test(salary_before_after(spark, data_dir), "before", "after")
+
+
+def survival_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of age, sex and class on the odds of survival, each adjusted for the others.
+
+    Five terms with coefficient, standard error and odds ratio; nulls if the data
+    do not determine a finite fit. First class and women are the base.
+    """
+    return survival_odds(_passengers(spark, data_dir))
+
+
+def survival_odds(passengers: DataFrame) -> DataFrame:
+    """:func:`survival_odds_model` of a passenger table that is given."""
+    terms = ["age", "male", "class_2", "class_3"]
+    rows = passengers.select(
+        "survived", F.col("age").cast("double").alias("age"), F.col("sex").eqNullSafe("male").cast("int").alias("male"),
+        *[F.col("pclass").eqNullSafe(k).cast("int").alias(f"class_{k}") for k in (2, 3)])
+    fit = fit_logistic(rows, "survived", "age", terms[1:]) or {}
+    out = [(name, *fit.get(name, (None, None))) for name in ["intercept", *terms]]
+    return passengers.sparkSession.createDataFrame(out, "term string, coefficient double, std_error double").withColumn(
+        "odds_ratio", F.exp("coefficient"))

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.money import line_amount
+from tallyframe.operators.baskets import pair_counts
 from tallyframe.operators.matching import best_pair_below as best_pair_below_op
 from tallyframe.operators.matching import satisfiable_requests
 from tallyframe.operators.profiling import pearson
 from tallyframe.operators.ranking import global_unique_rank, rows_at_extreme, top_n_per_group
 from tallyframe.operators.sequences import longest_runs
 from tallyframe.operators.sequences import uncovered_days as uncovered_days_op
+from tallyframe.sources.scratch import written
 from tallyframe.sources.tables import read_table, unique_rows
 
 LINE_KEY = ["invoice_id", "line_no"]
@@ -225,13 +227,12 @@ WHERE r = 1
 
 
 def month_over_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percent change of revenue against the previous month present.
+    """Percent change of revenue against the previous month present; a month without prices has revenue 0.
 
     The window runs over one row per month, after aggregation.
     """
-    lines = _lines(spark, data_dir, F.col("unit_price").isNotNull())
-    monthly = (lines.groupBy(F.date_format("created_at", "yyyy-MM").alias("year_month"))
-               .agg(F.sum(line_amount("quantity", "unit_price")).alias("revenue")))
+    monthly = (_lines(spark, data_dir).groupBy(F.date_format("created_at", "yyyy-MM").alias("year_month"))
+               .agg(F.coalesce(F.sum(line_amount("quantity", "unit_price")), F.lit(0)).alias("revenue")))
     prev = F.lag("revenue").over(Window.orderBy("year_month"))
     change = F.try_divide((F.col("revenue") - prev).cast("double"), prev.cast("double")) * 100
     return (monthly.select("year_month",
@@ -241,8 +242,8 @@ def month_over_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTH_OVER_MONTH_REVENUE_SQL = """
 WITH m AS (SELECT strftime(created_at, '%Y-%m') AS year_month,
-                  sum(quantity * CAST(unit_price AS DECIMAL(18,2))) AS revenue
-           FROM (SELECT DISTINCT * FROM purchases) WHERE unit_price IS NOT NULL GROUP BY 1),
+                  coalesce(sum(quantity * CAST(unit_price AS DECIMAL(18,2))), 0) AS revenue
+           FROM (SELECT DISTINCT * FROM purchases) GROUP BY 1),
 l AS (SELECT year_month, revenue, lag(revenue) OVER (ORDER BY year_month) AS prev FROM m)
 SELECT year_month, CASE WHEN prev <> 0
   THEN round_even(CAST(revenue - prev AS DOUBLE) / CAST(prev AS DOUBLE) * 100, 2) END AS revenue_diff_pct
@@ -449,14 +450,14 @@ FROM codes c LEFT JOIN cov ON cov.stock_code = c.stock_code GROUP BY c.stock_cod
 
 
 def distinct_products_per_shopper(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of distinct products each shopper bought."""
-    p = read_table(spark, data_dir, "purchases").where(F.col("shopper_id").isNotNull())
+    """Number of distinct products each shopper bought; returns do not count."""
+    p = read_table(spark, data_dir, "purchases").where(F.col("shopper_id").isNotNull() & (F.col("quantity") > 0))
     return p.groupBy("shopper_id").agg(F.count_distinct("stock_code").alias("products"))
 
 
 DISTINCT_PRODUCTS_PER_SHOPPER_SQL = """
 SELECT shopper_id, CAST(count(DISTINCT stock_code) AS BIGINT) AS products FROM purchases
-WHERE shopper_id IS NOT NULL GROUP BY 1
+WHERE shopper_id IS NOT NULL AND quantity > 0 GROUP BY 1
 """
 
 
@@ -489,9 +490,9 @@ SELECT CAST(created_at AS DATE) AS day, channel, CAST(count(DISTINCT shopper_id)
 
 def free_over_premium_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which free-plan shoppers bought more lines than premium ones;
-    days without lines from both plans drop out."""
+    returns do not count, and days without lines from both plans drop out."""
     seg = _shoppers(spark, data_dir).select("shopper_id", "segment")
-    lines = _lines(spark, data_dir).join(seg, "shopper_id")
+    lines = _lines(spark, data_dir, F.col("quantity") > 0).join(seg, "shopper_id")
     per_day = lines.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count_if(F.col("segment") == "free").alias("free"),
         F.count_if(F.col("segment") == "premium").alias("premium"))
@@ -502,19 +503,20 @@ FREE_OVER_PREMIUM_DAYS_SQL = """
 WITH d AS (SELECT CAST(p.created_at AS DATE) AS day,
                   count(*) FILTER (WHERE s.segment = 'free') AS free,
                   count(*) FILTER (WHERE s.segment = 'premium') AS premium
-           FROM (SELECT DISTINCT * FROM purchases) p JOIN shoppers s ON s.shopper_id = p.shopper_id GROUP BY 1)
+           FROM (SELECT DISTINCT * FROM purchases) p JOIN shoppers s ON s.shopper_id = p.shopper_id
+           WHERE p.quantity > 0 GROUP BY 1)
 SELECT day, CAST(free AS BIGINT) AS free, CAST(premium AS BIGINT) AS premium FROM d
 WHERE free > 0 AND premium > 0 AND free > premium
 """
 
 
 def shopper_quantity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense rank of shoppers by total quantity bought (largest = 1).
+    """Dense rank of shoppers by total quantity bought, returns left out (largest = 1).
 
     The rank is computed over the distinct totals (far fewer rows than
     shoppers), over range partitions, and joined back.
     """
-    p = _lines(spark, data_dir, F.col("shopper_id").isNotNull())
+    p = _lines(spark, data_dir, F.col("shopper_id").isNotNull() & (F.col("quantity") > 0))
     totals = p.groupBy("shopper_id").agg(F.sum("quantity").alias("total_quantity"))
     levels = totals.select("total_quantity").distinct()
     ranked = global_unique_rank(levels, [F.col("total_quantity").desc()])
@@ -523,7 +525,7 @@ def shopper_quantity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHOPPER_QUANTITY_RANK_SQL = """
 WITH t AS (SELECT shopper_id, sum(quantity) AS total_quantity FROM (SELECT DISTINCT * FROM purchases)
-           WHERE shopper_id IS NOT NULL GROUP BY 1)
+           WHERE shopper_id IS NOT NULL AND quantity > 0 GROUP BY 1)
 SELECT CAST(dense_rank() OVER (ORDER BY total_quantity DESC) AS BIGINT) AS rank, shopper_id,
        CAST(total_quantity AS BIGINT) AS total_quantity FROM t
 """
@@ -778,3 +780,91 @@ SELECT s.country, CAST(count(DISTINCT p.stock_code) AS BIGINT) AS products
 FROM purchases p JOIN shoppers s ON s.shopper_id = p.shopper_id
 WHERE s.segment = 'premium' AND p.quantity > 0 GROUP BY 1
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs of the same invoice, and how much more often than by chance they meet.
+
+    Only lines that sell something count. ``lift`` compares the invoices with both
+    products with those expected if the two were bought independently.
+    """
+    sold = written(read_table(spark, data_dir, "purchases").where("quantity > 0")
+                   .select("invoice_id", "stock_code").distinct(), "baskets")
+    pairs = pair_counts(sold, "invoice_id", "stock_code")
+    products = sold.groupBy("stock_code").agg(F.count("*").cast("double").alias("n"))
+    invoices = sold.agg(F.count_distinct("invoice_id")).scalar()
+    with_a = pairs.join(products.select(F.col("stock_code").alias("item_a"), F.col("n").alias("n_a")), "item_a")
+    with_both = with_a.join(products.select(F.col("stock_code").alias("item_b"), F.col("n").alias("n_b")), "item_b")
+    return with_both.select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("baskets").alias("invoices"),
+        (F.col("baskets").cast("double") * invoices / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH s AS (SELECT DISTINCT invoice_id, stock_code FROM purchases WHERE quantity > 0),
+n AS (SELECT stock_code, count(*) AS n FROM s GROUP BY 1),
+p AS (SELECT a.stock_code AS a, b.stock_code AS b, count(*) AS n_both FROM s a JOIN s b USING (invoice_id)
+      WHERE a.stock_code < b.stock_code GROUP BY 1, 2)
+SELECT a AS product_a, b AS product_b, n_both AS invoices,
+       CAST(n_both AS DOUBLE) * (SELECT count(DISTINCT invoice_id) FROM s) / (x.n * y.n) AS lift
+FROM p JOIN n x ON x.stock_code = a JOIN n y ON y.stock_code = b
+"""
+
+
+def shopper_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per shopper: purchases, active days on the site, reviews and friends.
+
+    Every source is first reduced to at most one row per shopper and invoice, day
+    or friend. These rows then meet in one grouping by shopper, each with its own
+    columns filled, so no source can multiply another's.
+    """
+    def part(df: DataFrame, shopper: str, **columns: Column) -> DataFrame:
+        return df.select(F.col(shopper).alias("shopper_id"), *[c.alias(n) for n, c in columns.items()])
+
+    sold = F.col("quantity") > 0
+    amount = F.col("quantity").cast("decimal(15,0)") * F.col("unit_price").cast("decimal(20,8)")
+    invoices = _lines(spark, data_dir, F.col("shopper_id").isNotNull()).groupBy("shopper_id", "invoice_id").agg(
+        F.max(sold.cast("int")).alias("invoices"), F.max(F.when(sold, F.to_date("created_at"))).alias("last_purchase"),
+        F.sum(amount).alias("revenue"))
+    days = read_table(spark, data_dir, "web_log").select("user_id", F.to_date("occurred_at").alias("day")).distinct()
+    reviews = read_table(spark, data_dir, "reviews").groupBy("user_id").agg(
+        F.count("*").alias("reviews"), F.sum("stars").alias("stars"), F.count("stars").alias("rated"))
+    accepted = read_table(spark, data_dir, "friend_requests").where(
+        (F.col("action") == "accepted") & (F.col("user_id_sender") != F.col("user_id_receiver")))
+    friends = accepted.select("user_id_sender", "user_id_receiver").union(
+        accepted.select("user_id_receiver", "user_id_sender")).distinct()
+    one = F.lit(1).cast("long")
+    parts = [part(_shoppers(spark, data_dir), "shopper_id", on_file=F.lit(True)),
+             part(invoices, "shopper_id", **{c: F.col(c) for c in ("invoices", "last_purchase", "revenue")}),
+             part(days, "user_id", active_days=one),
+             part(reviews, "user_id", **{c: F.col(c) for c in ("reviews", "stars", "rated")}),
+             part(friends, "user_id_sender", friends=one)]
+    rows = parts[0]
+    for other in parts[1:]:
+        rows = rows.unionByName(other, allowMissingColumns=True)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+
+    return rows.groupBy("shopper_id").agg(
+        F.max("on_file").alias("on_file"), total("invoices"), F.max("last_purchase").alias("last_purchase"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"), total("active_days"), total("reviews"),
+        F.try_divide(F.sum("stars").cast("double"), F.sum("rated")).alias("mean_stars"), total("friends"),
+    ).where("on_file").drop("on_file")
+
+
+SHOPPER_PROFILES_SQL = """
+WITH l AS (SELECT shopper_id, count(DISTINCT invoice_id) FILTER (WHERE quantity > 0) AS invoices,
+                  max(CAST(created_at AS DATE)) FILTER (WHERE quantity > 0) AS last_purchase,
+                  CAST(sum(CAST(quantity AS DECIMAL(15,0)) * CAST(unit_price AS DECIMAL(20,8))) AS DECIMAL(18,2)) AS revenue
+           FROM (SELECT DISTINCT * FROM purchases) GROUP BY 1),
+w AS (SELECT user_id, count(DISTINCT CAST(occurred_at AS DATE)) AS active_days FROM web_log GROUP BY 1),
+r AS (SELECT user_id, count(*) AS reviews, avg(stars) AS mean_stars FROM reviews GROUP BY 1),
+a AS (SELECT * FROM friend_requests WHERE action = 'accepted' AND user_id_sender <> user_id_receiver),
+f AS (SELECT u, count(DISTINCT v) AS friends FROM (
+        SELECT user_id_sender AS u, user_id_receiver AS v FROM a UNION ALL SELECT user_id_receiver, user_id_sender FROM a) GROUP BY 1)
+SELECT s.shopper_id, coalesce(invoices, 0) AS invoices, last_purchase, coalesce(revenue, 0) AS revenue,
+       coalesce(active_days, 0) AS active_days, coalesce(reviews, 0) AS reviews, mean_stars, coalesce(friends, 0) AS friends
+FROM shoppers s LEFT JOIN l ON s.shopper_id = l.shopper_id LEFT JOIN w ON s.shopper_id = w.user_id
+LEFT JOIN r ON s.shopper_id = r.user_id LEFT JOIN f ON s.shopper_id = f.u
+"""

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.components import connected_components
+from tallyframe.operators.lookup import with_key_values
+from tallyframe.sources.scratch import written
 from tallyframe.sources.tables import read_table
 
 
@@ -89,3 +92,26 @@ FRIEND_GRAPH_USERS_SQL = """
 SELECT user_id_sender AS user_id FROM friend_requests WHERE action = 'accepted'
 UNION SELECT user_id_receiver FROM friend_requests WHERE action = 'accepted'
 """
+
+
+def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user with an accepted friendship, the community that a chain of
+    friendships of any length joins them to, and its size.
+
+    A community is named after its smallest user id.
+    """
+    r = read_table(spark, data_dir, "friend_requests").where(F.col("action") == "accepted")
+    labels = written(connected_components(r, "user_id_sender", "user_id_receiver"), "communities")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("members"))
+    placed = with_key_values(labels, sizes.withColumn("rows", F.col("members")), "component", "rows")
+    return placed.select(F.col("node").alias("user_id"), F.col("component").alias("community_id"), "members")
+
+
+FRIEND_COMMUNITIES_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT user_id_sender AS a, user_id_receiver AS b FROM friend_requests
+                     WHERE action = 'accepted' AND user_id_sender <> user_id_receiver),
+l AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+r AS (SELECT a AS user_id, a AS seen FROM l UNION SELECT r.user_id, l.b FROM r JOIN l ON r.seen = l.a),
+c AS (SELECT user_id, min(seen) AS community_id FROM r GROUP BY 1)
+SELECT user_id, community_id, count(*) OVER (PARTITION BY community_id) AS members FROM c
+"""

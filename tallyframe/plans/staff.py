@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import is_valid_email, sentence_case
 from tallyframe.operators.grouping import band_counts
+from tallyframe.operators.hierarchy import totals_below
 from tallyframe.operators.ranking import (
     nth_distinct_value,
     rows_at_extreme,
@@ -350,3 +351,25 @@ SELECT department, title, mean_salary FROM c
 WHERE mean_salary = (SELECT min(mean_salary) FROM c c2 WHERE c2.department = c.department)
   AND mean_salary = (SELECT max(mean_salary) FROM c c3 WHERE c3.title = c.title)
 """
+
+
+def management_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee: direct reports, everyone below them at any depth, and the pay of these."""
+    s = _staff(spark, data_dir).select("staff_id", "manager_id", "salary")
+    below = totals_below(s, "staff_id", "manager_id", {"all_reports": F.lit(1), "payroll_below": F.col("salary")})
+    direct = (s.where("manager_id <> staff_id").groupBy(F.col("manager_id").alias("staff_id"))
+              .agg(F.count("*").alias("direct_reports")))
+    return below.join(direct, "staff_id", "left").select(
+        "staff_id", F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"), "all_reports", "payroll_below")
+
+
+MANAGEMENT_ROLLUP_SQL = """
+WITH RECURSIVE b AS (SELECT manager_id AS boss, staff_id FROM staff
+                     UNION SELECT s.manager_id, b.staff_id FROM b JOIN staff s ON b.boss = s.staff_id),
+t AS (SELECT b.boss, count(*) AS n, sum(s.salary) AS pay FROM b JOIN staff s USING (staff_id)
+      WHERE b.boss <> b.staff_id GROUP BY 1),
+d AS (SELECT manager_id, count(*) AS n FROM staff WHERE manager_id <> staff_id GROUP BY 1)
+SELECT s.staff_id, coalesce(d.n, 0) AS direct_reports, coalesce(t.n, 0) AS all_reports,
+       CAST(coalesce(t.pay, 0) AS BIGINT) AS payroll_below
+FROM staff s LEFT JOIN t ON s.staff_id = t.boss LEFT JOIN d ON s.staff_id = d.manager_id
+"""

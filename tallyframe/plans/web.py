@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ranking import global_unique_rank, rows_at_extreme, top_n_per_group
-from tallyframe.operators.sequences import longest_runs, neighbour, with_positions
+from tallyframe.operators.sequences import gap_sessions, longest_runs, neighbour, with_positions, with_previous
 from tallyframe.sources.tables import read_table, unique_rows
 
 
@@ -144,14 +144,18 @@ SELECT * FROM u WHERE streak_length IN (SELECT DISTINCT streak_length FROM u ORD
 """
 
 
+def _login_spans(logins_and_logouts: DataFrame) -> DataFrame:
+    """One row per logout that follows another event, with that event's time in ``_prev_at``."""
+    e = logins_and_logouts.select("user_id", "event_id", "occurred_at", "event_type")
+    paired = with_previous(e, ["user_id"], _order(), _day(), {"occurred_at": "_prev_at"})
+    return paired.where((F.col("event_type") == "logout") & F.col("_prev_at").isNotNull())
+
+
 def active_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged-in hours per user: each logout minus the event before it, among
     the user's login and logout events."""
     e = _user_events(spark, data_dir, F.col("event_type").isin("login", "logout"))
-    pos = with_positions(e.select("user_id", "event_id", "occurred_at", "event_type"),
-                         ["user_id"], _order(), _day())
-    paired = neighbour(pos, ["user_id"], -1, {"occurred_at": "_prev_at"})
-    spans = paired.where((F.col("event_type") == "logout") & F.col("_prev_at").isNotNull())
+    spans = _login_spans(e)
     hours = F.timestamp_diff("MICROSECOND", F.col("_prev_at"), F.col("occurred_at")) / F.lit(3.6e9)
     return spans.groupBy("user_id").agg(F.sum(hours).alias("total_hours"))
 
@@ -165,6 +169,51 @@ WHERE event_type = 'logout' AND prev IS NOT NULL GROUP BY 1
 """
 
 
+def daily_login_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged-in minutes per user and calendar day; time that passes midnight is split there.
+
+    A user's minutes add up to their hours in :func:`active_hours`.
+    """
+    spans = _login_spans(_user_events(spark, data_dir, F.col("event_type").isin("login", "logout")))
+    days = spans.select("user_id", "_prev_at", "occurred_at", F.explode(
+        F.sequence(F.to_date("_prev_at"), F.to_date("occurred_at"))).alias("activity_date"))
+    midnight = F.col("activity_date").cast("timestamp_ntz")
+    spent = F.timestamp_diff("MICROSECOND", F.greatest("_prev_at", midnight),
+                             F.least("occurred_at", midnight + F.expr("INTERVAL 1 DAY")))
+    return (days.groupBy("user_id", "activity_date").agg(F.sum(spent).alias("_spent")).where(F.col("_spent") > 0)
+            .select("user_id", "activity_date", (F.col("_spent") / F.lit(6e7)).alias("minutes")))
+
+
+DAILY_LOGIN_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_log WHERE user_id IS NOT NULL AND event_type IN ('login', 'logout')),
+l AS (SELECT user_id, event_type, occurred_at AS t,
+             lag(occurred_at) OVER (PARTITION BY user_id ORDER BY occurred_at, event_id) AS s FROM e),
+d AS (SELECT user_id, s, t, unnest(generate_series(date_trunc('day', s), t, INTERVAL 1 DAY)) AS day
+      FROM l WHERE event_type = 'logout' AND s IS NOT NULL),
+m AS (SELECT user_id, CAST(day AS DATE) AS activity_date,
+             sum(epoch_us(least(t, day + INTERVAL 1 DAY)) - epoch_us(greatest(s, day))) / 6e7 AS minutes FROM d GROUP BY 1, 2)
+SELECT * FROM m WHERE minutes > 0
+"""
+
+
+def web_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of known users: a visit ends where the next event comes more than ``gap_minutes`` later."""
+    e = _user_events(spark, data_dir).select("user_id", "occurred_at", "event_type")
+    return gap_sessions(e, "user_id", "occurred_at", F.make_dt_interval(mins=F.lit(gap_minutes)), {
+        "events": F.lit(1), "page_loads": (F.col("event_type") == "page_load").cast("int")})
+
+
+WEB_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_log WHERE user_id IS NOT NULL),
+f AS (SELECT *, CASE WHEN occurred_at - lag(occurred_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY occurred_at, event_id)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY occurred_at, event_id ROWS UNBOUNDED PRECEDING) AS n FROM f)
+SELECT user_id, min(occurred_at) AS session_start, max(occurred_at) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'page_load') AS page_loads
+FROM s GROUP BY user_id, n
+"""
+
+
 def activity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users ranked 1, 2, 3 ... by messages sent, ties broken by user id."""
     sent = (_user_events(spark, data_dir, F.col("event_type") == "message_sent")
@@ -439,10 +488,9 @@ SELECT user_id, CAST(greatest(0, max(s - lo)) AS BIGINT) AS best FROM m GROUP BY
 def collapse_event_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's consecutive identical event types collapsed into runs."""
     e = _user_events(spark, data_dir).select("event_id", "user_id", "occurred_at", "event_type")
-    pos = with_positions(e, ["user_id"], _order(), _day())
-    flagged = neighbour(pos, ["user_id"], -1, {"event_type": "_prev"}).withColumn(
+    flagged = with_previous(e, ["user_id"], _order(), _day(), {"event_type": "_prev"}).withColumn(
         "_starts", (~F.col("_prev").eqNullSafe(F.col("event_type"))).cast("long"))
-    runs = with_positions(flagged.drop("pos"), ["user_id"], _order(), _day(),
+    runs = with_positions(flagged, ["user_id"], _order(), _day(),
                           prefix_of={"run": F.col("_starts")})
     return (runs.groupBy("user_id", "run")
             .agg(F.first("event_type").alias("event_type"), F.count("*").alias("length"))
@@ -612,8 +660,8 @@ def dwell_series_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     every step's direction (previous greater than current or not) differs
     from the step before."""
     pos = _dwell_positions(spark, data_dir, {})
-    p1 = neighbour(pos, ["user_id"], -1, {"dwell_ms": "_prev"})
-    p2 = neighbour(p1, ["user_id"], -2, {"dwell_ms": "_prev2"})
+    p1 = with_previous(pos, ["user_id"], _order(), _day(), {"dwell_ms": "_prev"})
+    p2 = with_previous(p1, ["user_id"], _order(), _day(), {"_prev": "_prev2"})
     down = F.col("_prev") > F.col("dwell_ms")
     down_before = F.col("_prev2") > F.col("_prev")
     steps = p2.select(
@@ -647,15 +695,12 @@ def insertion_slots(spark: SparkSession, data_dir: str, blocked: Sequence[str] =
     events, after the last) whose neighbouring events are all of allowed
     types, and whether ``n`` insertions fit."""
     e = _user_events(spark, data_dir).select("event_id", "user_id", "occurred_at", "event_type")
-    pos = with_positions(e, ["user_id"], _order(), _day())
-    ok = pos.withColumn("_ok", ~F.col("event_type").isin(*blocked))
-    nxt = neighbour(ok, ["user_id"], 1, {"_ok": "_next_ok"})
-    first = nxt.where(F.col("pos") == 1).select("user_id", F.col("_ok").alias("_first_ok"))
-    # Gap after each event: allowed when this event and the next (if any) are.
-    after = nxt.groupBy("user_id").agg(
-        F.count_if(F.col("_ok") & F.coalesce(F.col("_next_ok"), F.lit(True))).alias("_after"))
-    slots = after.join(first, "user_id").select(
-        "user_id", (F.col("_after") + F.col("_first_ok").cast("long")).alias("slots"))
+    ok = with_previous(e.withColumn("_ok", ~F.col("event_type").isin(*blocked)),
+                       ["user_id"], _order(), _day(), {"_ok": "_ok_before"})
+    # The gap before each event, then the one after the last.
+    slots = ok.groupBy("user_id").agg(
+        (F.count_if(F.col("_ok") & F.coalesce(F.col("_ok_before"), F.lit(True)))
+         + F.max_by("_ok", F.struct("occurred_at", "event_id")).cast("long")).alias("slots"))
     return slots.withColumn("fits", F.col("slots") >= n)
 
 

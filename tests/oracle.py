@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["staff", "staff_changes", "shoppers", "purchases", "web_log", "friend_requests",
           "content_flags", "flag_reviews", "businesses", "reviews", "passengers",
-          "ledger_entries", "projects", "project_assignments", "posts", "post_views"]
+          "ledger_entries", "projects", "project_assignments", "posts", "post_views", "part"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
