@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
-from tallyframe.llm.text_arrays import SpanHashes, text_runs
+from tallyframe.llm.text_arrays import stretch_hashes, text_runs
 from tallyframe.llm.token_ids import RememberedIds
 from tallyframe.sources.tables import read_table
 
@@ -118,7 +118,7 @@ class ByteCodec(RememberedIds):
             # Stretches end with each word, and with each text that ends in white space.
             ends = np.union1d(run.words().ends, run.offsets[1:][run.offsets[1:] > 0])
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)]
-            ids, before = self.ids_of(data, starts, ends, SpanHashes(run.data).between(starts, ends))
+            ids, before = self.ids_of(data, starts, ends, stretch_hashes(run.data, starts, ends))
             parts.append(ids)
             counts.append(np.diff(before[np.searchsorted(starts, run.offsets)]))
         return np.concatenate(parts), np.cumsum(np.concatenate(counts))

@@ -34,6 +34,9 @@ LICENSE_TEMPLATES = {
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
 }
 
+#: Words of a notice that name the licence; a block without one of them is another licence's.
+NAMING_WORDS = {"apache": "apache", "cc-by-nc": "nc", "gpl": "gnu general", "mpl": "mozilla"}
+
 #: Phrases that name a licence by themselves.
 LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -77,7 +80,7 @@ def template_word_counts(texts: DataFrame, templates: Mapping[str, str]) -> dict
 class _Template:
     """A template's words in corpus order, rarest first."""
 
-    def __init__(self, label: str, text: str, counts: dict[int, int], containment: float):
+    def __init__(self, label: str, text: str, counts: dict[int, int], containment: float, naming: str = ""):
         words = _word_hashes(text)
         self.label, self.width = label, len(words)
         order = sorted(set(words.tolist()), key=lambda w: (counts.get(w, 0), w))
@@ -87,6 +90,7 @@ class _Template:
         ranked = sorted((word, rank) for rank, word in enumerate(order))
         self.sorted_words = np.array([w for w, _ in ranked], dtype=np.uint64)
         self.ranks = np.array([r for _, r in ranked])
+        self.naming = {order.index(word) for word in _word_hashes(naming).tolist() if word in order}
 
     def blocks(self, hashes: np.ndarray, text_offsets: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Text number, first word, width and containment of every matching block of a run.
@@ -109,8 +113,9 @@ class _Template:
             end = first
             while end < reach[first] and text[end] == text[first]:
                 end += 1
-            found = len(set(ranks[first:end].tolist()))
-            if found < self.needed:
+            present = set(ranks[first:end].tolist())
+            found = len(present)
+            if found < self.needed or not self.naming <= present:
                 continue
             block = (int(text[first]), int(at[first] - text_offsets[text[first]]),
                      int(at[end - 1] - at[first] + 1), found / self.size)
@@ -157,19 +162,21 @@ def _scan(templates: list[_Template], phrases: Mapping[str, str]):
 
 
 def scan_licenses(documents: DataFrame, templates: Mapping[str, str] = LICENSE_TEMPLATES,
-                  phrases: Mapping[str, str] = LICENSE_PHRASES, containment: float = CONTAINMENT) -> DataFrame:
+                  phrases: Mapping[str, str] = LICENSE_PHRASES, containment: float = CONTAINMENT,
+                  naming: Mapping[str, str] = NAMING_WORDS) -> DataFrame:
     """Find licence phrases and notices in whole texts.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     Letter case A-Z does not matter. Returns one row per input row: ``doc_id,
     n_words, phrases`` (label and first word of every place where a phrase's
     words stand in a row) and ``blocks`` (label, first word, width and containment
-    of every text block at least ``containment`` full of a template's words). A
-    null or empty text has no words, phrases or blocks.
+    of every text block that holds at least ``containment`` of a template's words,
+    among them all that ``naming`` lists for its label). A null or empty text has no
+    words, phrases or blocks; an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counts = template_word_counts(texts.select("text"), templates)
-    ordered = [_Template(label, text, counts, containment) for label, text in templates.items()]
+    ordered = [_Template(label, text, counts, containment, naming.get(label, "")) for label, text in templates.items()]
     return texts.mapInArrow(
         _scan(ordered, phrases), "doc_id long, n_words long, phrases array<struct<label string, word long>>, "
         "blocks array<struct<label string, word long, n_words long, containment double>>")

@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 RUN_BYTES = 1 << 20
 
@@ -32,10 +33,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-#: One random 64-bit value per byte; A-Z share the values of a-z.
+#: One random 64-bit value per byte.
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_FOLDED_BYTE_VALUES = _BYTE_VALUES.copy()
-_FOLDED_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+#: Every byte, with a-z for A-Z.
+_LOWER_CASE = np.arange(256, dtype=np.uint8)
+_LOWER_CASE[65:91] += 32
 
 
 @lru_cache(maxsize=2)
@@ -48,13 +50,42 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_MULTIPLIER), of(_INVERSE)
 
 
+_LANE = 8
+#: Bytes of a stretch that are hashed eight at a time for all stretches together; longer ones go one by one.
+_LONG = 64
+_LANE_MASKS = np.array([(1 << (8 * n)) - 1 for n in range(_LANE + 1)], dtype=np.uint64)
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every stretch, without known collisions."""
+    lengths = ends - starts
+    padded = np.concatenate([data, np.zeros(_LANE, dtype=np.uint8)])
+    lanes = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    hashes = mix(lengths.astype(np.uint64) + np.uint64(1)) if len(lengths) else np.zeros(0, dtype=np.uint64)
+    going = np.flatnonzero((lengths > 0) & (lengths <= _LONG))
+    done = 0
+    while len(going):
+        rest = lengths[going] - done
+        hashes[going] = mix(hashes[going] ^ (lanes[starts[going] + done] & _LANE_MASKS[np.minimum(rest, _LANE)]))
+        going, done = going[rest > _LANE], done + _LANE
+    long = np.flatnonzero(lengths > _LONG)
+    if len(long):
+        view = memoryview(padded)
+        hashes[long] = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True)]
+    return hashes
+
+
 class SpanHashes:
-    """Hashes of any stretches of a byte array, from one pass over it."""
+    """Hashes of stretches of one short length, from one pass over a byte array.
+
+    Sums of powers modulo 2^64 collide for some texts of a thousand bytes and
+    more; use :func:`stretch_hashes` for stretches of any length.
+    """
 
-    def __init__(self, data: np.ndarray, byte_values: np.ndarray = _BYTE_VALUES):
+    def __init__(self, data: np.ndarray):
         self.size = len(data)
         up, self.down = _powers(1 << max(20, int(self.size).bit_length()))
-        values = byte_values[data]
+        values = _BYTE_VALUES[data]
         values *= up[: self.size]
         self.sums = np.zeros(self.size + 1, dtype=np.uint64)
         np.cumsum(values, out=self.sums[1:])
@@ -118,8 +149,8 @@ class Words:
 
     def hashes(self, fold_case: bool = True) -> np.ndarray:
         """A 64-bit hash of every word's bytes, A-Z lower-cased unless told otherwise."""
-        values = _FOLDED_BYTE_VALUES if fold_case else _BYTE_VALUES
-        return SpanHashes(self.run.data, values).between(self.starts, self.ends)
+        data = _LOWER_CASE[self.run.data] if fold_case else self.run.data
+        return stretch_hashes(data, self.starts, self.ends)
 
 
 def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[TextRun]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from tallyframe.llm.class_model import score_documents
 from tallyframe.llm.license_scan import LICENSE_TEMPLATES, scan_licenses
+from tallyframe.llm.near_duplicates import near_duplicates
 from tallyframe.llm.quality_rules import judge_quality
 from tests.llm.helpers import ODD_ROWS, documents, random_text
 
@@ -77,6 +78,26 @@ def test_license_phrases_and_blocks(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_notices_of_other_licenses_get_no_label(spark):
+    # Made-up notices; the common words around them make the licence names the rarest words.
+    other = ["Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under the MIT License, Version 2.0",
+             "This Source Code Form is subject to the terms of the Eclipse Public License"]
+    right = {10: LICENSE_TEMPLATES["cc-by-nc"], 11: LICENSE_TEMPLATES["apache"], 12: LICENSE_TEMPLATES["mpl"]}
+    rows = [*enumerate(other), *right.items(), *((20 + i, "licensed under the terms of by source code form") for i in range(20))]
+    got = {r.doc_id: [b.label for b in r.blocks] for r in scan_licenses(documents(spark, rows)).collect()}
+    assert {i: labels for i, labels in got.items() if labels} == {10: ["cc-by-nc"], 11: ["apache"], 12: ["mpl"]}
+
+
+def test_long_words_that_power_sums_confuse_stay_apart(spark):
+    # Two words of 1,024 letters whose power sums modulo 2^64 are equal for every base.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba")))]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(documents(spark, rows).coalesce(1), path), path).collect()
+    assert all(bytes(r.decoded).decode() == r.text for r in decoded)
+    assert near_duplicates(documents(spark, rows)).where("kept").count() == 2
+
+
 @pytest.fixture(scope="module")
 def sentences():
     # Made up: two "languages" that never mix inside a document.
