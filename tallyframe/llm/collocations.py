@@ -32,7 +32,7 @@ _PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _SEPARATORS = _PIECE_ENDS | np.isin(np.arange(256), [0x20, 0x09])
 
 #: Fingerprints that a task sums up before it sends them.
-MOST_HELD = 2_000_000
+MOST_HELD = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -88,7 +88,7 @@ class _Run:
 
 def _runs(batch: pa.RecordBatch, fingerprint_bits: int) -> Iterator[_Run]:
     salts = batch.column("salt").to_numpy().view(np.uint64)
-    for run in text_runs(batch.column("text"), 1 << 22):
+    for run in text_runs(batch.column("text")):
         yield _Run(run, salts[run.first : run.first + len(run)], fingerprint_bits)
 
 
