@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.components import connected_components
 from tallyframe.llm.storage import stored
 from tallyframe.llm.text_arrays import mix, shingle_hashes, text_runs
+from tallyframe.operators.components import connected_components
 from tallyframe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -66,7 +66,7 @@ def _signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, text -> doc_id, n_shingles, set key, signature (null without shingles)."""
+    """row, doc_id, text -> row, doc_id, n_shingles, set key, signature (null without shingles)."""
     for batch in batches:
         sets, counts, keys, signatures = [], [], [], []
 
@@ -90,9 +90,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held = 0
         flush()
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array([k[0] for k in keys], pa.int64()),
+            [batch.column("row"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array([k[0] for k in keys], pa.int64()),
              pa.array([k[1] for k in keys], pa.int64()), pa.array(signatures, pa.binary())],
-            ["doc_id", "n_shingles", "key_1", "key_2", "signature"])
+            ["row", "doc_id", "n_shingles", "key_1", "key_2", "signature"])
 
 
 def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,23 +112,34 @@ def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array(key.view(np.int64)), pa.array(nodes)], ["key", "node"])
 
 
+def _stacked(column: pa.Array) -> np.ndarray:
+    """Signatures as rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(len(column), SLOTS)
+
+
+def _close(table: pa.Table) -> pa.Table:
+    """The nodes of two blocks that have a partner within the signature distance in the other one."""
+    own = table.column("own").to_numpy()
+    within = table.column("block")[0] == table.column("other")[0]
+    signatures = _stacked(table.column("signature"))
+    close = np.zeros(len(own), dtype=bool)
+    for i in range(len(own) - 1):
+        near = np.count_nonzero(signatures[i + 1 :] != signatures[i], axis=1) <= MAX_DISTANCE
+        if not within:
+            near &= own[i + 1 :] != own[i]
+        close[i] |= near.any()
+        close[i + 1 :] |= near
+    return table.select(["component", "block", "other", "own", "node"]).filter(pa.array(close))
+
+
 def _linked(threshold: int):
     """Compare the sets of two blocks and return links that span the components found."""
 
     def compare(table: pa.Table) -> pa.Table:
         left_block, right_block = table.column("block")[0].as_py(), table.column("other")[0].as_py()
-        # Texts that share a document id but not the set that was indexed drop out here.
-        sets, rows = [], []
-        for i, shingles in enumerate(_shingle_sets(table.column("text"))):
-            if _set_key(shingles) == (table.column("key_1")[i].as_py(), table.column("key_2")[i].as_py()):
-                sets.append(shingles)
-                rows.append(i)
-        nodes = table.column("node").to_numpy()[rows]
-        nodes, first = np.unique(nodes, return_index=True)
-        sets = [sets[i] for i in first]
-        own = table.column("own").to_numpy()[rows][first]
-        signatures = np.frombuffer(b"".join(table.column("signature").take(pa.array(np.array(rows)[first])).to_pylist()),
-                                   dtype=np.uint16).reshape(len(nodes), SLOTS) if len(nodes) else None
+        sets = list(_shingle_sets(table.column("text")))
+        nodes, own = table.column("node").to_numpy(), table.column("own").to_numpy()
+        signatures = _stacked(table.column("signature"))
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         links: list[tuple[int, int]] = []
         if len(nodes) > 1:
@@ -163,6 +174,48 @@ def _linked(threshold: int):
     return compare
 
 
+def _grouped(numbered: DataFrame, row: str, similarity_percent: int) -> DataFrame:
+    """row, doc_id, n_shingles, component_id and is_first (exactly one row of each group) of numbered documents."""
+    if not 80 <= similarity_percent <= 100:
+        raise ValueError("the signature distance guarantees similarities of 80 to 100 percent")
+    texts = numbered.select(F.col(row).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    described = stored(texts.mapInArrow(
+        _describe, "row long, doc_id long, n_shingles long, key_1 long, key_2 long, signature binary"), "signatures")
+    full = described.where("n_shingles > 0")
+    # Documents with an id come first, then the smallest id, then one of its rows.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    nodes = full.groupBy("key_1", "key_2").agg(F.min("row").alias("node"), F.min(place).alias("first"))
+    signed = stored(nodes.join(full.select(F.col("row").alias("node"), "signature", "n_shingles"), "node"), "nodes")
+
+    keys = signed.select("node", "signature").mapInArrow(_index_keys, "key long, node long")
+    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
+    chains = connected_components(keys.join(shared.select("key", "hub"), "key"), "node", "hub")
+
+    sized = chains.join(signed.select("node", "signature", "n_shingles"), "node")
+    blocks = sized.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = stored(sized.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "members")
+    # In a chain of many blocks, signatures are compared first, and only nodes near to another one go on with their text.
+    met = members.where("blocks > 1").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "component", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"), "own", "node", "signature")
+    place_schema = "component long, block int, other int, own int, node long"
+    close = met.groupBy("component", "block", "other").applyInArrow(_close, place_schema)
+    alone = members.where("blocks = 1").select("component", F.lit(0).alias("block"), F.lit(0).alias("other"), "own", "node")
+    pairs = (alone.unionByName(close).join(signed.select("node", "signature"), "node")
+             .join(texts.select(F.col("row").alias("node"), "text"), "node"))
+    links = pairs.groupBy("component", "block", "other").applyInArrow(_linked(similarity_percent), "a long, b long")
+    joined = connected_components(links)
+
+    labelled = signed.select("node", "key_1", "key_2", "first").join(joined, "node", "left")
+    root = F.coalesce("component", "node")
+    first = labelled.groupBy(root.alias("root")).agg(F.min("first").alias("first"))
+    classes = labelled.drop("first").withColumn("root", root).join(first, "root").select("key_1", "key_2", "first")
+    with_class = full.join(classes, ["key_1", "key_2"]).select(
+        "row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("is_first"))
+    return with_class.unionByName(described.where("n_shingles = 0").select(
+        "row", "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("is_first")))
+
+
 def near_duplicates(documents: DataFrame, similarity_percent: int = 85) -> DataFrame:
     """Group documents whose five-word shingle sets are at least this similar.
 
@@ -176,50 +229,31 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 85) -> DataF
     Returns one row per input row: ``doc_id, n_shingles, component_id`` (the
     smallest document id reachable over links) and ``kept`` (whether that is the
     row's own id). Repeated rows give repeated results; a row with a null id and
-    no links keeps a null component and is kept.
+    no links keeps a null component and is kept. An empty table gives no rows.
 
     Equal sets are collapsed first, so a mass of exact copies is one node. Index
     keys are aggregated before they are joined, and only chains of nodes that
     share a key are compared, in blocks of bounded size; links inside a
     component that is already joined are not emitted.
     """
-    if not 80 <= similarity_percent <= 100:
-        raise ValueError("the signature distance guarantees similarities of 80 to 100 percent")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stored(
-        texts.mapInArrow(_describe, "doc_id long, n_shingles long, key_1 long, key_2 long, signature binary")
-        .withColumn("row", F.monotonically_increasing_id()), "signatures")
-    full = described.where("n_shingles > 0")
-    nodes = full.groupBy("key_1", "key_2").agg(
-        F.min("row").alias("node"), F.min("doc_id").alias("least_id"))
-    signed = nodes.join(full.select(F.col("row").alias("node"), "signature", "n_shingles",
-                                    F.col("doc_id").alias("text_id")), "node")
-    signed = stored(signed, "nodes")
+    numbered = stored(documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "numbered")
+    return _grouped(numbered, "row", similarity_percent).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
-    keys = signed.select("node", "signature").mapInArrow(_index_keys, "key long, node long")
-    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    chains = connected_components(
-        keys.join(shared.select("key", "hub"), "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
-    sized = chains.join(signed, "node")
-    blocks = sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = sized.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    found = members.join(texts.withColumnRenamed("doc_id", "text_key"),
-                         F.col("text_id").eqNullSafe(F.col("text_key")))
-    pairs = found.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"),
-        "own", "node", "key_1", "key_2", "signature", "text")
-    links = pairs.groupBy("component", "block", "other").applyInArrow(_linked(similarity_percent), "a long, b long")
-    joined = connected_components(links)
+def without_near_duplicates(documents: DataFrame, similarity_percent: int = 85) -> DataFrame:
+    """One document of every group of :func:`near_duplicates`, with all its columns.
 
-    labelled = signed.select("node", "key_1", "key_2", "least_id").join(joined, "node", "left")
-    root = F.coalesce("component", "node")
-    least = labelled.groupBy(root.alias("root")).agg(F.min("least_id").alias("component_id"))
-    classes = labelled.withColumn("root", root).join(least, "root").select("key_1", "key_2", "component_id")
-    with_class = full.join(classes, ["key_1", "key_2"]).select("doc_id", "n_shingles", "component_id")
-    alone = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return with_class.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    The one with the smallest id stays; of several rows with that id, one. A
+    document without an id stays only if none of its group has one. Documents
+    without words all stay.
+    """
+    row = "row"
+    while row in documents.columns:
+        row += "_"
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    first = _grouped(numbered, row, similarity_percent).where("is_first").select(F.col("row").alias(row))
+    return numbered.join(first, row, "left_semi").select(documents.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ import random
 import re
 
 from corpus_pipeline import drop_near_duplicates
-from tallyframe.llm.components import connected_components
-from tallyframe.llm.near_duplicates import near_duplicates
+from tallyframe.llm import near_duplicates as module
+from tallyframe.llm.near_duplicates import near_duplicates, without_near_duplicates
 from tests.llm.helpers import ODD_ROWS, documents, random_text
 
 
@@ -45,10 +45,22 @@ def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_long_chain_is_one_component(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 501), (501, 501), (7, None)], "a long, b long")
-    labels = {r.node: r.component for r in connected_components(edges).collect()}
-    assert labels == {i: 0 for i in range(301)} | {500: 500, 501: 500}
+def test_chains_over_several_blocks(spark, monkeypatch):
+    # Made up: each text differs from the one before in a word, and all share a template with unrelated ones.
+    monkeypatch.setattr(module, "BLOCK_DOCUMENTS", 7)
+    rng = random.Random(17)
+    words, rows = random_text(rng, 120, 5000).split(), []
+    for i in range(40):
+        words[rng.randrange(120)] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(100 + i, " ".join(words[:60]) + " " + random_text(rng, 60, 5000)) for i in range(30)]
+    got = near_duplicates(documents(spark, rows)).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == expected_groups(rows)
+
+
+def test_rows_without_an_id_are_kept_apart(spark):
+    rows = [(None, f"text {i // 2} has these very own words {i // 2}") for i in range(3000)]
+    assert without_near_duplicates(documents(spark, rows)).count() == 1500
 
 
 def test_corpus_stage_drops_copies_from_a_similarity_of_80_percent(spark):
