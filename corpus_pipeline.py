@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.curve_packing import pack_along_curve
-from tallyframe.llm.near_duplicates import near_duplicates
+from tallyframe.llm.near_duplicates import without_near_duplicates
 from tallyframe.llm.quality_rules import judge_quality
 from tallyframe.llm.repeated_text import remove_repeated_text
 from tallyframe.llm.token_ids import default_tokenizer
@@ -30,12 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of every group of near-duplicates.
 
     Documents count as near-duplicates from a similarity of 0.80.
-    Of several rows with that id and the same text one stays; rows without an id
-    all stay.
+    Which row stays is decided by row, so different texts under one id both stay.
     """
-    kept = near_duplicates(docs, similarity_percent=80).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    named = docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
-    return named.dropDuplicates(["doc_id", "text"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    return without_near_duplicates(docs, similarity_percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
