@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.storage import stored
 from tallyframe.llm.text_arrays import mix, shingle_hashes, text_runs
 from tallyframe.operators.components import connected_components
+from tallyframe.operators.lookup import with_key_values
 from tallyframe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -207,9 +208,9 @@ def _grouped(numbered: DataFrame, row: str, similarity_percent: int) -> DataFram
     joined = connected_components(links)
 
     labelled = signed.select("node", "key_1", "key_2", "first").join(joined, "node", "left")
-    root = F.coalesce("component", "node")
-    first = labelled.groupBy(root.alias("root")).agg(F.min("first").alias("first"))
-    classes = labelled.drop("first").withColumn("root", root).join(first, "root").select("key_1", "key_2", "first")
+    labelled = stored(labelled.withColumn("root", F.coalesce("component", "node")), "labelled")
+    first = labelled.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("nodes"))
+    classes = with_key_values(labelled.drop("first"), first, "root", "nodes").select("key_1", "key_2", "first")
     with_class = full.join(classes, ["key_1", "key_2"]).select(
         "row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("is_first"))
     return with_class.unionByName(described.where("n_shingles = 0").select(
