@@ -9,13 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.text_arrays import text_runs
 from tallyframe.llm.token_ids import default_tokenizer, document_tokenizer
 from tallyframe.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 PADDING_ID = 0
-#: Documents that are packed together; more leave less padding and take more memory.
+#: A group that is packed together ends with this many documents or tokens; more leave less padding and take more memory.
 GROUP_DOCUMENTS = 4000
+GROUP_TOKENS = 6_000_000
 
 
 class CapacityTree:
@@ -99,15 +101,17 @@ def _pack(tokenizer_file: str, capacity: int):
         tokenizer = document_tokenizer(tokenizer_file)
         docs: list = []
         encoded: list[np.ndarray] = []
+        held = 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for run in text_runs(batch.column("text")):
+                part = batch.slice(run.first, len(run))
                 ids, starts = tokenizer.encode(part.column("text"))
                 docs.extend(part.column("doc_id").to_pylist())
                 encoded.extend(np.split(ids, starts[1:-1]))
-                if len(docs) >= GROUP_DOCUMENTS:
+                held += len(ids)
+                if len(docs) >= GROUP_DOCUMENTS or held >= GROUP_TOKENS:
                     yield rows_of(docs, encoded)
-                    docs, encoded = [], []
+                    docs, encoded, held = [], [], 0
         if docs:
             yield rows_of(docs, encoded)
 
