@@ -6,9 +6,8 @@ A plain ``Window.partitionBy(key)`` would push that key's rows through one
 task. The operators here split each key's sequence into time buckets: the
 position or running sum inside a bucket is a window over ``(key, bucket)``,
 and the offset of each bucket is a running sum over the per-bucket totals,
-which has one row per key and bucket. Neighbours are then fetched with an
-equi-join on ``(key, position)``, which hashes a hot key's rows across all
-partitions.
+which has one row per key and bucket. Neighbours and frames are likewise found
+inside a bucket, and only the rows at its edges travel to the next one.
 """
 
 from __future__ import annotations
@@ -60,18 +59,43 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out.drop(*drop)
 
 
-def neighbour(positioned: DataFrame, keys: Sequence[str], shift: int,
-              columns: dict[str, str], pos_col: str = "pos") -> DataFrame:
-    """Attach columns of the row ``shift`` positions away (negative = earlier).
+def with_frame_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column, value: str,
+                    before: int, after: int, total: str, rows: str) -> DataFrame:
+    """Add the sum of ``value`` and the number of rows from ``before`` rows back to ``after`` rows ahead.
 
-    ``columns`` maps source column to output name; missing neighbours give
-    nulls. The join is on ``(key, position)``, so it spreads evenly.
+    The frame moves along each key's rows in ``order``; at the ends of a key it
+    holds fewer rows. ``bucket`` is as in :func:`with_positions` and ``value`` a
+    whole number without nulls. Rows are shuffled once, by (key, bucket). What a
+    frame lacks at a bucket's edge comes from the outermost values of the buckets
+    around it, of which only ``before`` and ``after`` per bucket travel again.
     """
     keys = list(keys)
-    other = positioned.select(
-        *keys, (F.col(pos_col) - F.lit(shift)).alias(pos_col),
-        *[F.col(src).alias(dst) for src, dst in columns.items()])
-    return positioned.join(other, keys + [pos_col], "left")
+    inside, whole = Window.partitionBy(*keys, "_bucket").orderBy(*order), Window.partitionBy(*keys, "_bucket")
+    frame = inside.rowsBetween(-before, after)
+    local = (df.withColumn("_bucket", bucket).withColumns({
+        "_back": F.row_number().over(inside) - 1, "_size": F.count(F.lit(1)).over(whole),
+        "_sum": F.sum(value).over(frame), "_count": F.count(F.lit(1)).over(frame)})
+        .withColumn("_ahead", F.col("_size") - F.col("_back") - 1))
+
+    def outermost(distance: str, reach: int) -> Column:
+        kept = F.when(F.col(distance) < reach, F.struct("_back", F.col(value).cast("long").alias("v")))
+        return F.array_sort(F.collect_list(kept))["v"]
+
+    in_order = Window.partitionBy(*keys).orderBy("_bucket")
+    none = F.array().cast("array<bigint>")
+    edges = local.groupBy(*keys, "_bucket").agg(
+        outermost("_ahead", before).alias("_tail"), outermost("_back", after).alias("_head")).select(
+        *keys, "_bucket",
+        # As every bucket has a row, this many buckets hold enough rows.
+        (F.flatten(F.collect_list("_tail").over(in_order.rowsBetween(-before, -1))) if before else none).alias("_earlier"),
+        (F.flatten(F.collect_list("_head").over(in_order.rowsBetween(1, after))) if after else none).alias("_later"))
+    missing = F.concat(
+        F.filter("_earlier", lambda _, i: i >= F.size("_earlier") - (F.lit(before) - F.col("_back"))),
+        F.filter("_later", lambda _, i: i < F.lit(after) - F.col("_ahead")))
+    return (local.join(edges, keys + ["_bucket"]).withColumn("_missing", missing)
+            .withColumn(total, F.col("_sum") + F.aggregate("_missing", F.lit(0).cast("long"), lambda a, x: a + x))
+            .withColumn(rows, F.col("_count") + F.size("_missing"))
+            .drop("_bucket", "_back", "_size", "_sum", "_count", "_ahead", "_earlier", "_later", "_missing"))
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
@@ -97,21 +121,19 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
             .drop("_bucket", "_before", "_last", "_edge"))
 
 
-def gap_sessions(events: DataFrame, key: str, at: str, gap: Column, counts: dict[str, Column]) -> DataFrame:
-    """Cut each key's events into sessions wherever the next event comes more than ``gap`` later.
-
-    ``at`` is a timestamp without nulls and ``gap`` an interval. Returns ``key,
-    session_start, session_end`` and the sums of the ``counts`` columns per
-    session; no events, no rows. Sessions are first cut within each day; a
-    day's first session is then joined to the one before it if the gap allows,
-    for which only one row per key and day is looked at in order.
-    """
+def _cut_days(events: DataFrame, key: str, at: str, gap: Column) -> DataFrame:
+    """Number the sessions of each key and day as ``_part``, as if every day began a new one."""
     inside = Window.partitionBy(key, "_day").orderBy(at)
     opens = F.coalesce(F.col(at) > F.lag(at).over(inside) + gap, F.lit(True))
-    cut = (events.withColumn("_day", F.to_date(at)).withColumn("_opens", opens.cast("int"))
-           .withColumn("_part", F.sum("_opens").over(inside.rowsBetween(Window.unboundedPreceding, 0))))
-    parts = cut.groupBy(key, "_day", "_part").agg(
-        F.min(at).alias("_start"), F.max(at).alias("_end"), *[F.sum(c).alias(n) for n, c in counts.items()])
+    return (events.withColumn("_day", F.to_date(at)).withColumn("_opens", opens.cast("int"))
+            .withColumn("_part", F.sum("_opens").over(inside.rowsBetween(Window.unboundedPreceding, 0))))
+
+
+def _joined_over_midnight(parts: DataFrame, key: str, gap: Column) -> DataFrame:
+    """Add the ``session_start`` of every part, which may lie on an earlier day.
+
+    ``parts`` has one row per ``key, _day, _part`` with its ``_start`` and ``_end``.
+    """
     days = parts.groupBy(key, "_day").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last"),
                                           F.max("_end").alias("_until"))
     in_order = Window.partitionBy(key).orderBy("_day")
@@ -123,10 +145,81 @@ def gap_sessions(events: DataFrame, key: str, at: str, gap: Column, counts: dict
     edges = days.select(key, "_day", F.when(F.col("_goes_on"), F.col("_first")).alias("_first"),
                         open_since.alias("_since"))
     start = F.when(F.col("_start") == F.col("_first"), F.col("_since")).otherwise(F.col("_start"))
-    return (parts.join(edges, [key, "_day"]).groupBy(key, start.alias("session_start"))
+    return parts.join(edges, [key, "_day"]).withColumn("session_start", start)
+
+
+def gap_sessions(events: DataFrame, key: str, at: str, gap: Column, counts: dict[str, Column]) -> DataFrame:
+    """Cut each key's events into sessions wherever the next event comes more than ``gap`` later.
+
+    ``at`` is a timestamp without nulls and ``gap`` an interval. Returns ``key,
+    session_start, session_end`` and the sums of the ``counts`` columns per
+    session; no events, no rows. Sessions are first cut within each day; a
+    day's first session is then joined to the one before it if the gap allows,
+    for which only one row per key and day is looked at in order.
+    """
+    parts = _cut_days(events, key, at, gap).groupBy(key, "_day", "_part").agg(
+        F.min(at).alias("_start"), F.max(at).alias("_end"), *[F.sum(c).alias(n) for n, c in counts.items()])
+    return (_joined_over_midnight(parts, key, gap).groupBy(key, "session_start")
             .agg(F.max("_end").alias("session_end"), *[F.sum(n).alias(n) for n in counts]))
 
 
+def funnel_sessions(events: DataFrame, key: str, at: str, tie: str, kind: str,
+                    steps: Sequence[str], gap: Column) -> DataFrame:
+    """How many of ``steps`` each session goes through in order: ``key, session_start, reached``.
+
+    Sessions are those of :func:`gap_sessions`. A session reaches step k if it
+    holds events of the first k kinds in that order (by ``at``, then ``tie``),
+    with any others between them. For every step at which a day may begin, the
+    day's part of a session tells at which step it ends; these answers, one row
+    per key and day, are then chained, so no task sorts a key's whole history.
+    """
+    part = Window.partitionBy(key, "_day", "_part")
+    place, size = F.struct(at, tie), len(steps)
+    rows = _cut_days(events, key, at, gap)
+    for taken in range(size):
+        # First place of the step that follows ``taken`` steps after ``begin``.
+        rows = rows.withColumns({
+            f"_from{begin}_{taken}": F.min(F.when(
+                (F.col(kind) == steps[begin + taken])
+                & ((place > F.col(f"_from{begin}_{taken - 1}")) if taken else F.lit(True)), place)).over(part)
+            for begin in range(size - taken)})
+    ends = [F.lit(begin) + sum((F.col(f"_from{begin}_{taken}").isNotNull().cast("int") for taken in range(size - begin)), F.lit(0))
+            for begin in range(size)]
+    parts = rows.groupBy(key, "_day", "_part").agg(
+        F.min(at).alias("_start"), F.max(at).alias("_end"), F.first(F.array(*ends, F.lit(size))).alias("_ends"))
+    days = F.array_sort(F.collect_list(F.struct("_start", "_ends")))
+    return (_joined_over_midnight(parts, key, gap).groupBy(key, "session_start").agg(days.alias("_days"))
+            .select(key, "session_start", F.aggregate(
+                "_days", F.lit(0), lambda reached, day: F.element_at(day["_ends"], reached + 1)).alias("reached")))
+
+
+def latest_before(rows: DataFrame, events: DataFrame, key: str, rows_at: str, events_at: str,
+                  tie: str, columns: dict[str, str]) -> DataFrame:
+    """Attach to every row columns of the key's latest event at or before the row's time.
+
+    ``columns`` maps event columns to their names in the result; of events at the
+    same time the one with the largest ``tie`` counts. Rows without such an event,
+    without a key or without a time get nulls. Rows and events meet within each
+    day; only one event per key and day is carried on to the days after it.
+    """
+    event = F.struct(F.col(events_at).alias("_at"), F.col(tie).alias("_tie"),
+                     *[F.col(source).alias(name) for source, name in columns.items()])
+    known = events.where(F.col(key).isNotNull() & F.col(events_at).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(events_at).alias("_time"), event.alias("_event"))
+    both = (rows.select(F.col(key).alias("_key"), F.col(rows_at).alias("_time"), F.struct("*").alias("_row"))
+            .unionByName(known, allowMissingColumns=True).withColumn("_day", F.to_date("_time")))
+    # Events come before rows of the same time.
+    inside = Window.partitionBy("_key", "_day").orderBy("_time", F.col("_row").isNotNull(), "_event._tie")
+    same_day = F.last("_event", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy("_key", "_day").agg(F.max("_event").alias("_latest"))
+               .select("_key", "_day", F.last("_latest", ignorenulls=True).over(earlier).alias("_carried")))
+    found = F.coalesce("_same_day", "_carried")
+    return (both.withColumn("_same_day", same_day).where(F.col("_row").isNotNull())
+            .join(carried, ["_key", "_day"], "left")
+            .select("_row.*", *[found[name].alias(name) for name in columns.values()]))
+
+
 def islands(df: DataFrame, keys: Sequence[str], step_value: str, step_col: str = "_island") -> DataFrame:
     """Label runs of consecutive integer ``step_value`` per key.
 

@@ -113,6 +113,35 @@ SELECT word, CAST(count(*) AS BIGINT) AS occurrences FROM (
   FROM reviews WHERE review_text IS NOT NULL) GROUP BY 1
 """
 
+
+def business_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each business's reviews, weighed by how typical they are of it.
+
+    ``weight`` is the number of occurrences times the natural logarithm of
+    (businesses with a word / businesses with this word). Words are cut as in
+    :func:`word_counts`, without the empty ones.
+    """
+    r = _reviews(spark, data_dir).where(F.col("review_text").isNotNull())
+    words = r.select("business_id", F.explode(F.split(F.lower(F.translate("review_text", ".,", "")), " ")).alias("word"))
+    counts = words.where("word != ''").groupBy("business_id", "word").agg(F.count("*").alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("businesses"))
+    # A business without an id is one of its own, as in the grouping above.
+    known = F.count_distinct("business_id") + F.max(F.col("business_id").isNull().cast("int"))
+    total = words.where("word != ''").agg(known.alias("n")).scalar()
+    return counts.join(spread, "word").select(
+        "business_id", "word", "occurrences", "businesses",
+        (F.col("occurrences") * F.log(total / F.col("businesses"))).alias("weight"))
+
+
+BUSINESS_WORD_WEIGHTS_SQL = """
+WITH w AS (SELECT business_id, unnest(string_split(lower(translate(review_text, '.,', '')), ' ')) AS word
+           FROM reviews WHERE review_text IS NOT NULL),
+c AS (SELECT business_id, word, count(*) AS occurrences FROM w WHERE word <> '' GROUP BY 1, 2)
+SELECT business_id, word, occurrences, count(*) OVER (PARTITION BY word) AS businesses,
+       occurrences * ln((SELECT count(*) FROM (SELECT DISTINCT business_id FROM c)) / count(*) OVER (PARTITION BY word)) AS weight
+FROM c
+"""
+
 # Terms counted by default in review texts.
 DEFAULT_TERMS = ("bull", "bear", "coffee")
 

@@ -20,7 +20,7 @@ from tallyframe.operators.matching import best_pair_below as best_pair_below_op
 from tallyframe.operators.matching import satisfiable_requests
 from tallyframe.operators.profiling import pearson
 from tallyframe.operators.ranking import global_unique_rank, rows_at_extreme, top_n_per_group
-from tallyframe.operators.sequences import longest_runs
+from tallyframe.operators.sequences import latest_before, longest_runs
 from tallyframe.operators.sequences import uncovered_days as uncovered_days_op
 from tallyframe.sources.scratch import written
 from tallyframe.sources.tables import read_table, unique_rows
@@ -868,3 +868,91 @@ SELECT s.shopper_id, coalesce(invoices, 0) AS invoices, last_purchase, coalesce(
 FROM shoppers s LEFT JOIN l ON s.shopper_id = l.shopper_id LEFT JOIN w ON s.shopper_id = w.user_id
 LEFT JOIN r ON s.shopper_id = r.user_id LEFT JOIN f ON s.shopper_id = f.u
 """
+
+
+def attribute_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shopper's invoices with the last site event before them, however long ago.
+
+    Return lines make no invoice. An event at the very time of the invoice counts.
+    """
+    bought = _lines(spark, data_dir, F.col("shopper_id").isNotNull() & (F.col("quantity") > 0))
+    invoices = bought.groupBy("invoice_id", "shopper_id").agg(F.min("created_at").alias("ordered_at"))
+    events = read_table(spark, data_dir, "web_log").withColumnRenamed("user_id", "shopper_id")
+    return latest_before(invoices, events, "shopper_id", "ordered_at", "occurred_at", "event_id", {
+        "event_id": "last_event_id", "occurred_at": "last_event_at", "client_id": "client_id", "page": "page"})
+
+
+ATTRIBUTE_INVOICES_SQL = """
+WITH i AS (SELECT invoice_id, shopper_id, min(created_at) AS ordered_at FROM purchases
+           WHERE shopper_id IS NOT NULL AND quantity > 0 GROUP BY 1, 2),
+m AS (SELECT i.*, e.event_id, e.occurred_at, e.client_id, e.page,
+             row_number() OVER (PARTITION BY invoice_id, shopper_id ORDER BY occurred_at DESC NULLS LAST, event_id DESC) AS r
+      FROM i LEFT JOIN web_log e ON e.user_id = i.shopper_id AND e.occurred_at <= i.ordered_at)
+SELECT invoice_id, shopper_id, ordered_at, event_id AS last_event_id, occurred_at AS last_event_at, client_id, page
+FROM m WHERE r = 1
+"""
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, invoices and shoppers by month, country and channel, with all subtotals.
+
+    ``by_month``, ``by_country`` and ``by_channel`` tell which dimensions a row is
+    split by. Lines are first added up per invoice, so that the eight totals of
+    each row are taken over invoices, not over lines.
+    """
+    lines = _lines(spark, data_dir, F.col("unit_price") >= 0)
+    amount = F.col("quantity").cast("decimal(15,0)") * F.col("unit_price").cast("decimal(20,8)")
+    invoices = lines.groupBy("invoice_id", "shopper_id", F.date_format("created_at", "yyyy-MM").alias("year_month"),
+                             "channel").agg(F.sum(amount).alias("_amount"))
+    countries = _shoppers(spark, data_dir).select("shopper_id", "country").dropDuplicates(["shopper_id"])
+    dimensions = {"by_month": "year_month", "by_country": "country", "by_channel": "channel"}
+    return (invoices.join(countries, "shopper_id", "left").cube(*dimensions.values()).agg(
+        *[(F.grouping(column) == 0).alias(name) for name, column in dimensions.items()],
+        F.sum("_amount").cast("decimal(18,2)").alias("revenue"),
+        F.count_distinct("invoice_id").alias("invoices"), F.count_distinct("shopper_id").alias("shoppers"))
+        .select(*dimensions, *dimensions.values(), "revenue", "invoices", "shoppers"))
+
+
+SALES_CUBE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM purchases WHERE unit_price >= 0),
+s AS (SELECT DISTINCT shopper_id, country FROM shoppers),
+d AS (SELECT strftime(created_at, '%Y-%m') AS year_month, s.country, l.channel, l.invoice_id, l.shopper_id,
+             CAST(quantity AS DECIMAL(15,0)) * CAST(unit_price AS DECIMAL(20,8)) AS amount
+      FROM l LEFT JOIN s ON l.shopper_id = s.shopper_id)
+SELECT grouping(year_month) = 0 AS by_month, grouping(country) = 0 AS by_country, grouping(channel) = 0 AS by_channel,
+       year_month, country, channel, CAST(sum(amount) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT invoice_id) AS invoices, count(DISTINCT shopper_id) AS shoppers
+FROM d GROUP BY CUBE (year_month, country, channel)
+"""
+
+
+def recommend_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` products each shopper has not bought that were most often bought together with what they have.
+
+    A product scores the invoices that contain both it and a product of the
+    shopper, added up over the shopper's products; ties go to the smaller code.
+    """
+    sold = written(read_table(spark, data_dir, "purchases").where((F.col("quantity") > 0) & F.col("stock_code").isNotNull())
+                   .select("invoice_id", "shopper_id", "stock_code").distinct(), "sold")
+    pairs = pair_counts(sold.where(F.col("invoice_id").isNotNull()).select("invoice_id", "stock_code").distinct(),
+                        "invoice_id", "stock_code")
+    together = pairs.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias("owned"), F.col("item_b").alias("stock_code"), "baskets"),
+        F.struct(F.col("item_b").alias("owned"), F.col("item_a").alias("stock_code"), "baskets"))))
+    bought = sold.where(F.col("shopper_id").isNotNull()).select("shopper_id", "stock_code").distinct()
+    scores = (bought.withColumnRenamed("stock_code", "owned").join(together, "owned")
+              .groupBy("shopper_id", "stock_code").agg(F.sum("baskets").alias("score"))
+              .join(bought, ["shopper_id", "stock_code"], "left_anti"))
+    return top_n_per_group(scores, ["shopper_id"], [F.col("score").desc(), F.col("stock_code").asc()], n,
+                           rank_col="position")
+
+
+RECOMMEND_PRODUCTS_SQL = """
+WITH s AS (SELECT DISTINCT invoice_id, stock_code FROM purchases WHERE quantity > 0),
+b AS (SELECT DISTINCT shopper_id, stock_code FROM purchases WHERE quantity > 0 AND shopper_id IS NOT NULL),
+p AS (SELECT x.stock_code AS owned, y.stock_code, count(*) AS n FROM s x JOIN s y USING (invoice_id)
+      WHERE x.stock_code <> y.stock_code GROUP BY 1, 2),
+c AS (SELECT b.shopper_id, p.stock_code, CAST(sum(n) AS BIGINT) AS score FROM b JOIN p ON b.stock_code = p.owned GROUP BY 1, 2)
+SELECT shopper_id, stock_code, score, CAST(row_number() OVER w AS INTEGER) AS position FROM c ANTI JOIN b USING (shopper_id, stock_code)
+WINDOW w AS (PARTITION BY shopper_id ORDER BY score DESC, stock_code) QUALIFY row_number() OVER w <= 10
+"""

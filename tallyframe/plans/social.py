@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.baskets import pair_counts
 from tallyframe.operators.components import connected_components
 from tallyframe.operators.lookup import with_key_values
+from tallyframe.operators.ranking import top_n_per_group
 from tallyframe.sources.scratch import written
 from tallyframe.sources.tables import read_table
 
@@ -115,3 +117,36 @@ r AS (SELECT a AS user_id, a AS seen FROM l UNION SELECT r.user_id, l.b FROM r J
 c AS (SELECT user_id, min(seen) AS community_id FROM r GROUP BY 1)
 SELECT user_id, community_id, count(*) OVER (PARTITION BY community_id) AS members FROM c
 """
+
+
+def suggest_friends(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` people each user shares most friends with but is not yet friends with.
+
+    Two people meet once in the circle of each common friend; very large circles
+    are counted in blocks. Ties go to the smaller user id.
+    """
+    accepted = read_table(spark, data_dir, "friend_requests").where(
+        (F.col("action") == "accepted") & (F.col("user_id_sender") != F.col("user_id_receiver")))
+    friends = written(accepted.select(
+        F.least("user_id_sender", "user_id_receiver").alias("item_a"), F.greatest("user_id_sender", "user_id_receiver").alias("item_b"))
+        .distinct(), "friends")
+    circles = friends.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias("friend"), F.col("item_b").alias("user_id")),
+        F.struct(F.col("item_b").alias("friend"), F.col("item_a").alias("user_id")))))
+    strangers = pair_counts(circles, "friend", "user_id").join(friends, ["item_a", "item_b"], "left_anti")
+    both_ways = strangers.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias("user_id"), F.col("item_b").alias("suggested_id"), F.col("baskets").alias("mutual_friends")),
+        F.struct(F.col("item_b").alias("user_id"), F.col("item_a").alias("suggested_id"), F.col("baskets").alias("mutual_friends")))))
+    return top_n_per_group(both_ways, ["user_id"], [F.col("mutual_friends").desc(), F.col("suggested_id").asc()], n,
+                           rank_col="position")
+
+
+SUGGEST_FRIENDS_SQL = """
+WITH a AS (SELECT user_id_sender AS x, user_id_receiver AS y FROM friend_requests WHERE action = 'accepted' AND user_id_sender <> user_id_receiver),
+f AS (SELECT x, y FROM a UNION SELECT y, x FROM a),
+m AS (SELECT p.x AS user_id, q.y AS suggested_id, count(*) AS mutual_friends FROM f p JOIN f q ON p.y = q.x
+      WHERE p.x <> q.y GROUP BY 1, 2)
+SELECT user_id, suggested_id, mutual_friends, CAST(row_number() OVER w AS INTEGER) AS position
+FROM m ANTI JOIN f ON f.x = m.user_id AND f.y = m.suggested_id
+WINDOW w AS (PARTITION BY user_id ORDER BY mutual_friends DESC, suggested_id) QUALIFY row_number() OVER w <= 10
+"""

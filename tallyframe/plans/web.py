@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ranking import global_unique_rank, rows_at_extreme, top_n_per_group
-from tallyframe.operators.sequences import gap_sessions, longest_runs, neighbour, with_positions, with_previous
+from tallyframe.operators.sequences import funnel_sessions, gap_sessions, longest_runs, with_frame_sums, with_positions, with_previous
 from tallyframe.sources.tables import read_table, unique_rows
 
 
@@ -214,6 +214,43 @@ FROM s GROUP BY user_id, n
 """
 
 
+# Steps of a visit that ends in a purchase.
+FUNNEL_STEPS = ("page_load", "search", "click", "purchase")
+
+
+def visit_funnel(spark: SparkSession, data_dir: str, steps: Sequence[str] = FUNNEL_STEPS,
+                 gap_minutes: int = 30) -> DataFrame:
+    """Per month and step, the visits that get that far through ``steps`` in order, and their share.
+
+    Visits are those of :func:`web_sessions`, in the month of their first event.
+    """
+    e = _user_events(spark, data_dir).select("user_id", "occurred_at", "event_id", "event_type")
+    visits = funnel_sessions(e, "user_id", "occurred_at", "event_id", "event_type", steps,
+                             F.make_dt_interval(mins=F.lit(gap_minutes)))
+    months = visits.groupBy(F.date_format("session_start", "yyyy-MM").alias("year_month")).agg(
+        F.count("*").alias("_all"), *[F.count_if(F.col("reached") >= k + 1).alias(f"_v{k}") for k in range(len(steps))])
+    return months.select("year_month", F.inline(F.array(*[
+        F.struct(F.lit(k + 1).alias("step"), F.lit(kind).alias("event_type"), F.col(f"_v{k}").alias("visits"),
+                 (F.col(f"_v{k}") / F.col("_all")).alias("share")) for k, kind in enumerate(steps)])))
+
+
+VISIT_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_log WHERE user_id IS NOT NULL),
+f AS (SELECT *, CASE WHEN occurred_at - lag(occurred_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY occurred_at, event_id)),
+s AS (SELECT *, sum(opens) OVER w AS visit, row_number() OVER w AS i FROM f
+      WINDOW w AS (PARTITION BY user_id ORDER BY occurred_at, event_id ROWS UNBOUNDED PRECEDING)),
+a AS (SELECT *, min(i) FILTER (WHERE event_type = 'page_load') OVER (PARTITION BY user_id, visit) AS p1 FROM s),
+b AS (SELECT *, min(i) FILTER (WHERE event_type = 'search' AND i > p1) OVER (PARTITION BY user_id, visit) AS p2 FROM a),
+c AS (SELECT *, min(i) FILTER (WHERE event_type = 'click' AND i > p2) OVER (PARTITION BY user_id, visit) AS p3 FROM b),
+v AS (SELECT user_id, visit, strftime(min(occurred_at), '%Y-%m') AS year_month, min(p1) AS p1, min(p2) AS p2, min(p3) AS p3,
+             min(i) FILTER (WHERE event_type = 'purchase' AND i > p3) AS p4 FROM c GROUP BY 1, 2)
+SELECT year_month, step, ['page_load', 'search', 'click', 'purchase'][step] AS event_type,
+       count([p1, p2, p3, p4][step]) AS visits, count([p1, p2, p3, p4][step]) / count(*) AS share
+FROM v, (SELECT CAST(unnest([1, 2, 3, 4]) AS INTEGER) AS step) GROUP BY 1, 2
+"""
+
+
 def activity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users ranked 1, 2, 3 ... by messages sent, ties broken by user id."""
     sent = (_user_events(spark, data_dir, F.col("event_type") == "message_sent")
@@ -424,21 +461,20 @@ def _dwell_positions(spark: SparkSession, data_dir: str, prefix: dict) -> DataFr
     return with_positions(e, ["user_id"], _order(), _day(), prefix_of=prefix)
 
 
+def _dwell_frames(spark: SparkSession, data_dir: str, before: int, after: int) -> DataFrame:
+    e = _user_events(spark, data_dir, F.col("dwell_ms").isNotNull()).select(
+        "event_id", "user_id", "occurred_at", "dwell_ms")
+    return with_frame_sums(e, ["user_id"], _order(), _day(), "dwell_ms", before, after, "_sum_ms", "_rows")
+
+
 def centered_dwell_mean(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Per event, the mean dwell over the k events either side (same user),
     rounded half-even to 2 places; -1 where that frame is incomplete.
-
-    Frame sums are differences of prefix sums fetched by position joins.
     """
-    pos = _dwell_positions(spark, data_dir, {"_p": F.col("dwell_ms")})
-    ahead = neighbour(pos, ["user_id"], k, {"_p": "_p_hi"})
-    behind = neighbour(ahead, ["user_id"], -(k + 1), {"_p": "_p_lo"})
-    total = F.col("_p_hi") - F.coalesce(F.col("_p_lo"), F.lit(0))
-    complete = (F.col("pos") > k) & F.col("_p_hi").isNotNull()
-    return behind.select(
-        "event_id", "user_id",
-        F.when(complete, F.bround(total / F.lit(2 * k + 1), 2)).otherwise(F.lit(-1.0))
-        .cast("double").alias("avg"))
+    frames = _dwell_frames(spark, data_dir, k, k)
+    mean = F.bround(F.col("_sum_ms") / F.lit(2 * k + 1), 2)
+    return frames.select("event_id", "user_id", F.when(F.col("_rows") == 2 * k + 1, mean).otherwise(F.lit(-1.0))
+                         .cast("double").alias("avg"))
 
 
 CENTERED_DWELL_MEAN_SQL = """
@@ -605,11 +641,8 @@ FROM (SELECT DISTINCT * FROM web_log) GROUP BY 1
 def best_moving_dwell_mean(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Per user, the best mean dwell over ``k`` consecutive events (complete
     frames only), rounded half-even to 2 places; users with fewer events are absent."""
-    pos = _dwell_positions(spark, data_dir, {"_p": F.col("dwell_ms")})
-    back = neighbour(pos, ["user_id"], -k, {"_p": "_p_lo"})
-    total = F.col("_p") - F.coalesce(F.col("_p_lo"), F.lit(0))
-    frames = back.where(F.col("pos") >= k)
-    return frames.groupBy("user_id").agg(F.bround(F.max(total) / F.lit(k), 2).alias("best_mean"))
+    frames = _dwell_frames(spark, data_dir, k - 1, 0).where(F.col("_rows") == k)
+    return frames.groupBy("user_id").agg(F.bround(F.max("_sum_ms") / F.lit(k), 2).alias("best_mean"))
 
 
 BEST_MOVING_DWELL_MEAN_SQL = """

@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = ["staff", "staff_changes", "shoppers", "purchases", "web_log", "friend_requests",
           "content_flags", "flag_reviews", "businesses", "reviews", "passengers",
-          "ledger_entries", "projects", "project_assignments", "posts", "post_views", "part"]
+          "ledger_entries", "projects", "project_assignments", "posts", "post_views", "part",
+          "supplier", "customer"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,11 +9,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ranking import global_unique_rank
-from tallyframe.operators.sequences import neighbour, uncovered_days, with_positions
+from tallyframe.operators.sequences import uncovered_days, with_frame_sums, with_positions, with_previous
 
 
 def _events(spark, n=400, seed=3):
@@ -39,7 +40,7 @@ def test_positions_prefix_and_neighbours_match_brute_force(spark):
     order = [F.col("ts").asc(), F.col("id").asc()]
     pos = with_positions(df.repartition(5), ["user"], order, F.to_date("ts"),
                          prefix_of={"run": F.col("v")})
-    prev = neighbour(pos, ["user"], -1, {"v": "prev_v"})
+    prev = with_previous(pos, ["user"], order, F.to_date("ts"), {"v": "prev_v"})
     got = {r["id"]: (r["pos"], r["run"], r["prev_v"]) for r in prev.collect()}
     for user, seq in _brute_sequences(rows).items():
         running = 0
@@ -49,6 +50,20 @@ def test_positions_prefix_and_neighbours_match_brute_force(spark):
             assert got[r[0]] == (i + 1, running, want_prev)
 
 
+@pytest.mark.parametrize("before,after", [(2, 2), (3, 0), (0, 1), (60, 70)])
+def test_frame_sums_match_brute_force_over_bucket_edges(spark, before, after):
+    df, rows = _events(spark)
+    order = [F.col("ts").asc(), F.col("id").asc()]
+    out = with_frame_sums(df.repartition(5), ["user"], order, F.to_date("ts"), "v", before, after, "total", "n")
+    got = {r["id"]: (r["total"], r["n"]) for r in out.collect()}
+    want = {}
+    for seq in _brute_sequences(rows).values():
+        for i, r in enumerate(seq):
+            frame = [x[3] for x in seq[max(0, i - before):i + after + 1]]
+            want[r[0]] = (sum(frame), len(frame))
+    assert got == want
+
+
 def test_global_unique_rank_is_gapless_and_ordered(spark):
     rng = random.Random(5)
     rows = [(i, rng.randint(0, 4)) for i in range(500)]
