@@ -28,7 +28,7 @@ _CENT = Decimal("0.01")
 
 
 def _money(v) -> Decimal:
-    return Decimal(repr(float(v))).quantize(_CENT)
+    return Decimal(repr(float(v)))
 
 
 class _Account:
@@ -97,7 +97,8 @@ def replay_ledger(entries: DataFrame, partitions: int | None = None) -> DataFram
 
     ``entries`` needs account_id, entry_seq, entry_id, kind, amount and
     interest_rate, one row per posting (redeliveries already removed).
-    Kinds are compared trimmed and lower-cased.
+    Kinds are compared trimmed and lower-cased. Amounts stay exact; only the
+    results are rounded to cents, half-even.
     """
     prepared = entries.select("account_id", "entry_seq", "entry_id",
                               F.lower(F.trim("kind")).alias("_kind"), "amount", "interest_rate")

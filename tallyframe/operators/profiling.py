@@ -177,12 +177,10 @@ def density_grid(df: DataFrame, x: str, y: str, grid: int = 50) -> DataFrame:
     spanning [min, max] of each axis.
 
     The kernel covariance is the sample covariance times n^(-1/3) (Scott's
-    rule). Every row contributes to every grid point, so the work is rows x
-    grid points; it is done where the rows live: each task adds up its own
-    rows' kernels on the whole lattice with NumPy and emits one partial sum
-    per grid point, and a grouped sum combines the partitions. Only
-    (partitions x grid points) rows are shuffled. Null densities when the
-    covariance is singular.
+    rule). Equal points are counted first, so the work is distinct points x
+    grid points. Each task adds up the kernels of its own points on the whole
+    lattice with NumPy and emits one partial sum per grid point, and a grouped
+    sum combines the partitions. Null densities when the covariance is singular.
     """
     import numpy as np
     import pandas as pd
@@ -197,7 +195,8 @@ def density_grid(df: DataFrame, x: str, y: str, grid: int = 50) -> DataFrame:
     # attached to every row, so each task can place the lattice.
     m = moments.select(F.struct(*moments.columns)).scalar()
     names = moments.columns
-    withm = pts.select("_x", "_y", *[m[c].alias(c) for c in names])
+    distinct = pts.groupBy("_x", "_y").agg(F.count("*").alias("_weight"))
+    withm = distinct.select("_x", "_y", "_weight", *[m[c].alias(c) for c in names])
     g = int(grid)
 
     def partial_sums(batches):
@@ -223,11 +222,12 @@ def density_grid(df: DataFrame, x: str, y: str, grid: int = 50) -> DataFrame:
                 continue
             xs = pdf["_x"].to_numpy()
             ys = pdf["_y"].to_numpy()
+            weights = pdf["_weight"].to_numpy(dtype=float)
             for start in range(0, xs.size, 256):
                 dx = px[:, None] - xs[None, start:start + 256]
                 dy = py[:, None] - ys[None, start:start + 256]
                 q = inv[0, 0] * dx * dx + 2 * inv[0, 1] * dx * dy + inv[1, 1] * dy * dy
-                acc += np.exp(-0.5 * q).sum(axis=1)
+                acc += np.exp(-0.5 * q) @ weights[start:start + 256]
         if meta is None:
             return
         idx = np.arange(g * g)

@@ -76,15 +76,19 @@ def split_vote_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     equally over their flag rows (rounded half-even to 3 places), ties kept.
 
     Rows are first counted per (voter, video); the voter's total is joined to
-    those counts, never to raw rows.
+    those counts, never to raw rows. Equal fractions are added as whole numbers
+    and the rest as decimals, so the order of rows cannot decide a tie.
     """
     f = _flags(spark, data_dir).where(
         F.col("user_firstname").isNotNull() & F.col("user_lastname").isNotNull())
     voter = ["user_firstname", "user_lastname"]
     per_pair = f.groupBy(*voter, "video_id").agg(F.count("*").alias("_c"))
     per_voter = per_pair.groupBy(*voter).agg(F.sum("_c").alias("_n"))
-    weights = per_pair.join(per_voter, voter).select("video_id", (F.col("_c") / F.col("_n")).alias("_w"))
-    totals = weights.groupBy("video_id").agg(F.bround(F.sum("_w"), 3).alias("total"))
+    shares = per_pair.join(per_voter, voter).groupBy("video_id", "_n").agg(F.sum("_c").alias("_c"))
+    weight = F.col("_c").cast("decimal(19,0)") / F.col("_n").cast("decimal(16,0)")
+    # Twelve places remove what the decimals of thirds and the like leave out.
+    totals = shares.groupBy("video_id").agg(
+        F.bround(F.round(F.sum(weight), 12), 3).cast("double").alias("total"))
     return rows_at_extreme(totals, "total")
 
 

@@ -29,7 +29,7 @@ def _brute_ledger(rows):
         k = (kind or "").strip().lower()
         if amount is None or amount < 0:
             continue
-        a = Decimal(repr(amount)).quantize(cent)
+        a = Decimal(repr(amount))
         if k == "open":
             st["b"] = a
         elif k == "deposit":
@@ -61,7 +61,7 @@ def test_ledger_replay_matches_sequential_fold(spark):
         rows.append((acc, 1, eid, "open", float(rng.randint(0, 3000)), 0.03))
         eid += 1
         for seq in range(2, n + 2):
-            amount = rng.choice([round(rng.uniform(0, 2500), 2), None, -5.0])
+            amount = rng.choice([round(rng.uniform(0, 2500), 2), 0.005, None, -5.0])
             rows.append((acc, seq, eid, rng.choice(kinds), amount, 0.03))
             eid += 1
     df = spark.createDataFrame(
