@@ -931,16 +931,21 @@ def recommend_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
     A product scores the invoices that contain both it and a product of the
     shopper, added up over the shopper's products; ties go to the smaller code.
+
+    A shopper's few products lead to very many candidates. So shoppers are dealt
+    over all tasks first; while the table of pairs is small enough for Spark to
+    broadcast it, their candidates are then counted in place.
     """
     sold = written(read_table(spark, data_dir, "purchases").where((F.col("quantity") > 0) & F.col("stock_code").isNotNull())
                    .select("invoice_id", "shopper_id", "stock_code").distinct(), "sold")
     pairs = pair_counts(sold.where(F.col("invoice_id").isNotNull()).select("invoice_id", "stock_code").distinct(),
                         "invoice_id", "stock_code")
-    together = pairs.select(F.inline(F.array(
+    together = written(pairs.select(F.inline(F.array(
         F.struct(F.col("item_a").alias("owned"), F.col("item_b").alias("stock_code"), "baskets"),
-        F.struct(F.col("item_b").alias("owned"), F.col("item_a").alias("stock_code"), "baskets"))))
+        F.struct(F.col("item_b").alias("owned"), F.col("item_a").alias("stock_code"), "baskets")))), "together")
     bought = sold.where(F.col("shopper_id").isNotNull()).select("shopper_id", "stock_code").distinct()
-    scores = (bought.withColumnRenamed("stock_code", "owned").join(together, "owned")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scores = (bought.withColumnRenamed("stock_code", "owned").repartition(tasks, "shopper_id").join(together, "owned")
               .groupBy("shopper_id", "stock_code").agg(F.sum("baskets").alias("score"))
               .join(bought, ["shopper_id", "stock_code"], "left_anti"))
     return top_n_per_group(scores, ["shopper_id"], [F.col("score").desc(), F.col("stock_code").asc()], n,
