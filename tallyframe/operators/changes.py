@@ -20,9 +20,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.sequences import with_previous
+
 VALID_OPS = ("upsert", "delete", "rekey")
 
 #: The order in which changes apply.
@@ -43,6 +45,16 @@ def split_changes(changes: DataFrame, key: str, new_key: str) -> tuple[DataFrame
     return valid, rejected
 
 
+def _saver(work: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a table to a new folder below ``work`` and reads it back."""
+    def save(df: DataFrame) -> DataFrame:
+        path = f"{work}/step-{uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    return save
+
+
 def _history_pieces(events: DataFrame, table_keys: DataFrame) -> DataFrame:
     """Pieces of the histories of re-keyed keys, with how each one starts.
 
@@ -149,13 +161,7 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str, new_key: str,
     Changes without a key are ignored. Intermediate tables go to new folders
     below ``work``, so a lost executor costs one step.
     """
-    spark = table.sparkSession
-
-    def save(df: DataFrame) -> DataFrame:
-        path = f"{work}/step-{uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
+    save = _saver(work)
     update = F.when(F.col("op") == "upsert", F.struct(*[F.col(c).cast(table.schema[c].dataType).alias(c)
                                                         for c in update_cols]))
     stays = (F.col("op") == "rekey") & (F.col(key) == F.col(new_key))
@@ -179,3 +185,79 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str, new_key: str,
     changed = outcomes.where("present").join(renamed, "base", "left").select(*[value(c) for c in table.columns])
     untouched = table.join(outcomes.select(F.col("slot").alias(key)), key, "left_anti").select(table.columns)
     return untouched.unionByName(changed)
+
+
+def _node(changed: bool) -> Column:
+    """What names the state of a key after a change, or before its first one."""
+    number = F.col("change_id") if changed else F.lit(0)
+    return F.struct("slot", F.lit(changed).alias("changed"), number.cast("long").alias("change_id"))
+
+
+def _moved_records(events: DataFrame, records: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The records that re-keys bring to their new key: slot, changed_at, change_id, record.
+
+    Only the states just before a re-key, on both of its keys, are traced back,
+    so this grows with the number of re-keys and not with the whole feed.
+    """
+    departures = events.where(F.col("op") == "rekey")
+    arrivals = departures.withColumns({"slot": F.col("target"), "op": F.lit("arrival")})
+    touched = departures.select("slot").unionByName(arrivals.select("slot")).distinct()
+    steps = (events.join(touched, "slot", "left_semi").unionByName(arrivals)
+             .select("slot", "changed_at", "change_id", "op", _node(True).alias("node")))
+    steps = save(with_previous(steps, ["slot"], [F.col("changed_at"), F.col("change_id")], F.to_date("changed_at"),
+                               {"node": "before", "op": "before_op"})
+                 .withColumns({"before": F.coalesce("before", _node(False)),
+                               "before_op": F.coalesce("before_op", F.lit("start"))}))
+    left = steps.where(F.col("op") == "rekey").select(
+        "change_id", F.col("before").alias("source"), F.col("before_op").alias("source_op"))
+    moves = save(steps.where(F.col("op") == "arrival").join(left, "change_id"))
+
+    held = records.where(~F.col("origin.changed")).select(F.col("origin").alias("node"), F.lit(True).alias("held"))
+    settled = (moves.select(F.col("source").alias("node"), F.col("source_op").alias("op"))
+               .unionByName(moves.select(F.col("before").alias("node"), F.col("before_op").alias("op")))
+               .where(F.col("op") != "arrival").distinct().join(held, "node", "left")
+               .select("node", ((F.col("op") == "upsert") | F.col("held").isNotNull()).alias("in_table")))
+    pieces = save(moves.select("node", "source", F.col("before").alias("previous"), F.lit(False).alias("in_table"))
+                  .unionByName(settled, allowMissingColumns=True)
+                  .withColumn("update", F.lit(None).cast("boolean")))
+    traced = _trace_origins(pieces, _settle_presence(pieces, save), save)
+    origins = traced.where("present").select(F.col("node").alias("source"), F.col("began_at").alias("origin"))
+    return moves.join(origins, "source").join(records, "origin").select("slot", "changed_at", "change_id", "record")
+
+
+def record_versions(table: DataFrame, changes: DataFrame, key: str, new_key: str, columns: Sequence[str],
+                    work: str) -> DataFrame:
+    """Every version of every record of ``table`` under ``changes``, with the time it held.
+
+    Changes take effect at ``changed_at``, ties in ``change_id`` order. An upsert
+    ends the key's version and starts one with the change's ``columns``, a delete
+    ends it, and a re-key ends the versions of both keys and goes on with the
+    record under the new key; without a record to move it does nothing. Changes
+    without a key or a time, and re-keys to the same key, are ignored.
+
+    Returns the key, ``columns``, ``valid_from`` (null for the records of
+    ``table``) and ``valid_to`` (null while a version holds). Versions that end
+    when they start are left out, so those of one key never overlap. Without
+    changes every record has one open version. Intermediate tables go to new
+    folders below ``work``.
+    """
+    save = _saver(work)
+    stays = (F.col("op") == "rekey") & F.col(key).eqNullSafe(F.col(new_key))
+    record = F.struct(*[F.col(c).cast(table.schema[c].dataType).alias(c) for c in columns])
+    events = save(changes.where(F.col(key).isNotNull() & F.col("changed_at").isNotNull() & ~stays).select(
+        F.col(key).alias("slot"), "changed_at", "change_id", "op", F.col(new_key).alias("target"),
+        F.when(F.col("op") == "upsert", record).alias("record")))
+    first = table.select(F.col(key).alias("slot"), record.alias("record"))
+    records = first.select(_node(False).alias("origin"), "record").unionByName(
+        events.where(F.col("op") == "upsert").select(_node(True).alias("origin"), "record"))
+
+    steps = save(events.select("slot", "changed_at", "change_id", "record")
+                 .unionByName(_moved_records(events, records, save)))
+    # Read backwards, the step before is the one that ends a version.
+    later = with_previous(steps, ["slot"], [F.desc("changed_at"), F.desc("change_id")],
+                          -F.unix_date(F.to_date("changed_at")), {"changed_at": "valid_to"})
+    later = later.where(F.col("record").isNotNull() & ~F.col("changed_at").eqNullSafe(F.col("valid_to")))
+    ends = steps.groupBy("slot").agg(F.min("changed_at").alias("valid_to"))
+    versions = later.withColumnRenamed("changed_at", "valid_from").drop("change_id").unionByName(
+        first.join(ends, "slot", "left"), allowMissingColumns=True)
+    return versions.select(F.col("slot").alias(key), "record.*", "valid_from", "valid_to")

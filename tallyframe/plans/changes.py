@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.changes import apply_changes, split_changes
+from tallyframe.operators.changes import apply_changes, record_versions, split_changes
 from tallyframe.operators.ranking import top_n_per_group
 from tallyframe.session import work_root
 from tallyframe.sources.tables import read_table, unique_rows
@@ -97,3 +97,9 @@ def apply_staff_changes(spark: SparkSession, data_dir: str, work_dir: str | None
     staff = read_table(spark, data_dir, "staff")
     changes = read_table(spark, data_dir, "staff_changes")
     return merge_staff_changes(spark, staff, changes, root)
+
+
+def staff_versions(staff: DataFrame, changes: DataFrame, work: str) -> DataFrame:
+    """Every version of every employee's record (see :func:`tallyframe.operators.changes.record_versions`)."""
+    valid, _ = split_changes(changes, "staff_id", "new_staff_id")
+    return record_versions(staff.dropDuplicates(["staff_id"]), valid, "staff_id", "new_staff_id", UPSERT_COLUMNS, work)
