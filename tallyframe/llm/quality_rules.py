@@ -1,13 +1,14 @@
 """Quality rules for documents: repetition limits and distance from the language's usual histograms.
 
 Each document's character classes and common words are counted as histograms and
-compared, by Jensen-Shannon distance, with the mean histograms of all documents
-of its language. Everything runs as DataFrame expressions.
+compared, by Jensen-Shannon distance, with the usual histograms of its language:
+the mean of its documents, which leans on the mean of all languages the more the
+fewer documents there are. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import stored
@@ -15,12 +16,20 @@ from tallyframe.sources.tables import read_table
 
 WHITE_SPACE = r" \t\n\x0B\f\r"
 
-#: Frequent function words of each language; other languages are compared by characters alone.
+#: Frequent function words of each language, most frequent first; other languages are compared by characters alone.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "on", "was"],
     "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf"],
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"],
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"],
+    "it": ["di", "e", "il", "la", "che", "in", "a", "per", "un", "del", "è", "non"],
+    "pt": ["de", "a", "o", "que", "e", "do", "da", "em", "um", "para", "com", "os"],
+    "nl": ["de", "van", "het", "een", "en", "in", "is", "dat", "op", "te", "voor", "met"],
+    "sv": ["och", "i", "att", "det", "som", "en", "på", "är", "av", "för", "med", "till"],
+    "pl": ["i", "w", "na", "z", "się", "do", "nie", "to", "że", "jest", "o", "od"],
+    "ru": ["и", "в", "не", "на", "что", "с", "он", "я", "как", "по", "это", "к"],
+    "tr": ["ve", "bir", "bu", "da", "de", "için", "ile", "olarak", "çok", "daha", "olan", "gibi"],
+    "id": ["yang", "dan", "di", "dengan", "untuk", "pada", "dari", "ini", "dalam", "adalah", "itu", "tidak"],
 }
 
 #: Character classes as regular-expression sets; white space and all other characters are two more.
@@ -35,8 +44,10 @@ MIN_WORDS_FOR_DISTANCE = 50
 #: A long number or key in a text of 200 characters stays below this.
 MAX_CHARACTER_DISTANCE = 0.30
 MAX_WORD_DISTANCE = 0.35
-#: Fewer documents do not show what is usual in their language.
-MIN_DOCUMENTS_OF_LANGUAGE = 20
+#: The mean of all languages counts like this many documents in each language's reference.
+SHARED_WEIGHT = 20
+#: A language code, perhaps with a region or script; there are few enough of them to broadcast a row for each.
+LANGUAGE_CODE = "^([A-Za-z]{2,3})([-_].*)?$"
 
 
 def _count_of(text: Column, characters: str) -> Column:
@@ -99,29 +110,40 @@ def _repeated_words(rows: DataFrame) -> DataFrame:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """Mean shares of character classes and common words per language, over all documents.
+    """Usual shares of character classes and common words per language.
 
-    There is one row for each language with enough documents. The row of documents
-    without a language, named by an empty string, lists the character shares of all.
+    They are means over all documents that pass the base rules, together with the
+    mean of all languages, which counts like :data:`SHARED_WEIGHT` documents. The
+    row of documents without a language, named by an empty string, lists the
+    character shares of all languages.
     """
     n_classes, n_words = len(CHARACTER_CLASSES) + 2, len(next(iter(COMMON_WORDS.values()))) + 1
-    means = measured.where("n_words > 0").groupBy("_lang").agg(
+    sums = measured.where(~F.col("base_failed")).groupBy("_lang").agg(
         F.count("*").alias("documents"),
-        *[F.avg(F.col("_character_shares")[k]).alias(f"c{k}") for k in range(n_classes)],
-        *[F.avg(F.col("_word_shares")[k]).alias(f"w{k}") for k in range(n_words)])
-    usual = means.where(F.col("documents") >= MIN_DOCUMENTS_OF_LANGUAGE).select(
+        *[F.sum(F.col("_character_shares")[k]).alias(f"c{k}") for k in range(n_classes)],
+        *[F.sum(F.col("_word_shares")[k]).alias(f"w{k}") for k in range(n_words)])
+    # One row a language by now. Only languages with listed words tell how usual those are.
+    every = Window.partitionBy(F.lit(0))
+    listed = F.col("_lang").isin(*COMMON_WORDS)
+
+    def usual(name: str, counts: Column) -> Column:
+        shared = F.sum(F.when(counts, F.col(name))).over(every) / F.sum(F.when(counts, F.col("documents"))).over(every)
+        return (F.col(name) + SHARED_WEIGHT * shared) / (F.col("documents") + SHARED_WEIGHT)
+
+    references = sums.select(
         F.col("_lang").alias("_reference_lang"),
-        F.array(*[f"c{k}" for k in range(n_classes)]).alias("characters"),
-        F.array(*[f"w{k}" for k in range(n_words)]).alias("_usual_words"))
-    own = usual.where("_reference_lang != ''").select("_reference_lang", F.array("characters").alias("_usual_characters"), "_usual_words")
-    return own.unionByName(usual.agg(F.collect_list("characters").alias("_usual_characters")).select(
+        F.array(*[usual(f"c{k}", F.lit(True)) for k in range(n_classes)]).alias("characters"),
+        F.when(listed, F.array(*[usual(f"w{k}", listed) for k in range(n_words)])).alias("_usual_words"))
+    own = references.where("_reference_lang != ''").select(
+        "_reference_lang", F.array("characters").alias("_usual_characters"), "_usual_words")
+    return own.unionByName(references.agg(F.collect_list("characters").alias("_usual_characters")).select(
         F.lit("").alias("_reference_lang"), "_usual_characters", F.lit(None).cast("array<double>").alias("_usual_words")))
 
 
 def _inputs(documents: DataFrame) -> DataFrame:
     return documents.select(
         F.struct("*").alias("document"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"),
-        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("_lang"))
+        F.coalesce(F.lower(F.regexp_extract(F.col("lang").cast("string"), LANGUAGE_CODE, 1)), F.lit("")).alias("_lang"))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -135,12 +157,12 @@ def judge_quality(documents: DataFrame) -> DataFrame:
       ``n_repeat_words`` (words in five-word windows found more than once);
     * ``base_failed``: fewer than 10 words, or over 20 % repeated words;
     * ``character_distance``, ``word_distance``: Jensen-Shannon distance from
-      the language's mean histograms; null where the text is too short to tell
-      or fewer than 20 documents have the language;
+      the language's usual histograms; null where the text is too short to tell,
+      for words also where the language has no list of common ones;
     * ``kept``: neither base rule nor a distance limit fails.
 
-    A null text is empty and fails. A document without a language is compared
-    with the mean that is nearest to it. Repeated rows are judged alike; an empty
+    A null text is empty and fails. A document without a language code is compared
+    with the language that is nearest to it. Repeated rows are judged alike; an empty
     table gives an empty result.
     """
     measured = _repeated_words(_with_histograms(_inputs(documents)))
@@ -149,15 +171,15 @@ def judge_quality(documents: DataFrame) -> DataFrame:
                 .withColumn("n_symbols", F.col("_symbol").cast("long"))
                 .withColumn("_lines", lines)
                 .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-                .select("document", "_lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+                            | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+                .select("document", "_lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                         "_character_shares", "_word_shares", F.length("_text").alias("_length")))
     # Written once: the texts are measured a single time, and later filters stay above.
     measured = stored(measured, "quality")
     judged = measured.join(F.broadcast(language_references(measured)), F.col("_lang") == F.col("_reference_lang"), "left")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     known = F.col("_lang").isin(*COMMON_WORDS)
-    judged = (judged.withColumn("base_failed", failed)
-              .withColumn("character_distance", F.when(
+    judged = (judged.withColumn("character_distance", F.when(
                   F.col("_length") >= MIN_CHARACTERS_FOR_DISTANCE,
                   F.array_min(F.transform("_usual_characters", lambda usual: jensen_shannon_distance(F.col("_character_shares"), usual)))))
               .withColumn("word_distance", F.when(

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallyframe.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, rea
 from tallyframe.llm.class_model import score_documents
 from tallyframe.llm.license_scan import LICENSE_TEMPLATES, scan_licenses
 from tallyframe.llm.near_duplicates import near_duplicates
-from tallyframe.llm.quality_rules import judge_quality
+from tallyframe.llm.quality_rules import COMMON_WORDS, judge_quality
 from tests.llm.helpers import ODD_ROWS, documents, random_text
 
 
@@ -63,7 +64,46 @@ def test_clean_text_is_kept_whatever_its_language(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.document.doc_id: r for r in judge_quality(table).collect()}
     assert [i for i, r in got.items() if not r.kept] == [500, 501]
-    assert got[402].character_distance is None
+    assert 0 < got[402].character_distance < 0.3
+
+
+def test_quality_distances_equal_brute_force(spark):
+    # Made up: sentences of common and random words in three languages, one of which has two documents.
+    rng = random.Random(5)
+    rows = []
+    for i in range(60):
+        lang = ("en", "de-AT", "nl")[0 if i < 40 else 1 if i < 58 else 2]
+        common = COMMON_WORDS[lang[:2]]
+        text = " ".join(rng.choice(common) if rng.random() < 0.4 else random_text(rng, 1).upper() + rng.choice(",;#9") for _ in range(90))
+        rows.append((i, text if i % 9 else text.split()[0], lang))
+
+    def shares(counts):
+        return np.array(counts) / max(1, sum(counts))
+
+    def histograms(text, lang):
+        sets = [re.findall(p, text) for p in ("[A-Z]", "[0-9]", "[#*$%&|<>]", r"[.,;:!?'\"()-]", r"\s")]
+        words = Counter(text.split())
+        known = [words[w] for w in COMMON_WORDS[lang]]
+        return (shares([*map(len, sets), len(text) - sum(map(len, sets))]), shares([*known, words.total() - sum(known)]))
+
+    def distance(p, q):
+        m = (p + q) / 2
+        return math.sqrt(sum(x * math.log2(x / y) for v in (p, q) for x, y in zip(v, m, strict=True) if x > 0) / 2)
+
+    measured = {i: (lang[:2], *histograms(text, lang[:2])) for i, text, lang in rows}
+    good = [measured[i] for i in measured if i % 9]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    for row in got:
+        lang, *own = measured[row.document.doc_id]
+        if row.document.doc_id % 9 == 0:
+            assert row.base_failed and row.character_distance is None and row.word_distance is None
+            continue
+        for part, value, limit in ((0, row.character_distance, 0.30), (1, row.word_distance, 0.35)):
+            alike = [m[part + 1] for m in good if m[0] == lang]
+            usual = (sum(alike) + 20 * sum(m[part + 1] for m in good) / len(good)) / (len(alike) + 20)
+            assert value == pytest.approx(distance(own[part], usual))
+            assert value < limit or not row.kept
+    assert any(r.kept for r in got)
 
 
 def test_license_phrases_and_blocks(spark):
