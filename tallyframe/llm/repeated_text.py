@@ -426,7 +426,7 @@ def remove_repeated_text(documents: DataFrame, whole_characters: bool = False) -
     size = inputs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES))
     dealt = inputs.withColumn("_order_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_DOCUMENT) - 1))).withColumn(
-        "_shard", F.pmod(F.xxhash64("_order_id"), F.lit(shards)))
+        "_shard", F.pmod(F.xxhash64("_order_id", "text"), F.lit(shards)))
     by_shard = dealt.groupBy("_shard")
     shared = by_shard.applyInArrow(_marks(shards), _MARKS).groupBy("bucket").applyInArrow(_shared_marks, _ANSWERS)
     sent = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(_stretches(shards), _STRETCHES)
