@@ -42,7 +42,7 @@ MAX_REPEATED_PERCENT = 20
 MIN_CHARACTERS_FOR_DISTANCE = 200
 MIN_WORDS_FOR_DISTANCE = 50
 #: A long number or key in a text of 200 characters stays below this.
-MAX_CHARACTER_DISTANCE = 0.30
+MAX_CHARACTER_DISTANCE = 0.32
 MAX_WORD_DISTANCE = 0.35
 #: The mean of all languages counts like this many documents in each language's reference.
 SHARED_WEIGHT = 20

@@ -98,7 +98,7 @@ def test_quality_distances_equal_brute_force(spark):
         if row.document.doc_id % 9 == 0:
             assert row.base_failed and row.character_distance is None and row.word_distance is None
             continue
-        for part, value, limit in ((0, row.character_distance, 0.30), (1, row.word_distance, 0.35)):
+        for part, value, limit in ((0, row.character_distance, 0.32), (1, row.word_distance, 0.35)):
             alike = [m[part + 1] for m in good if m[0] == lang]
             usual = (sum(alike) + 20 * sum(m[part + 1] for m in good) / len(good)) / (len(alike) + 20)
             assert value == pytest.approx(distance(own[part], usual))
