@@ -22,6 +22,7 @@ from tallyframe.operators.profiling import pearson
 from tallyframe.operators.ranking import global_unique_rank, rows_at_extreme, top_n_per_group
 from tallyframe.operators.sequences import latest_before, longest_runs
 from tallyframe.operators.sequences import uncovered_days as uncovered_days_op
+from tallyframe.operators.sums import largest_sums
 from tallyframe.sources.scratch import written
 from tallyframe.sources.tables import read_table, unique_rows
 
@@ -932,24 +933,20 @@ def recommend_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     A product scores the invoices that contain both it and a product of the
     shopper, added up over the shopper's products; ties go to the smaller code.
 
-    A shopper's few products lead to very many candidates. So shoppers are dealt
-    over all tasks first; while the table of pairs is small enough for Spark to
-    broadcast it, their candidates are then counted in place.
+    A popular product was bought together with nearly every other, so only those
+    that can be among a shopper's best are added up over all their products.
     """
     sold = written(read_table(spark, data_dir, "purchases").where((F.col("quantity") > 0) & F.col("stock_code").isNotNull())
                    .select("invoice_id", "shopper_id", "stock_code").distinct(), "sold")
-    pairs = pair_counts(sold.where(F.col("invoice_id").isNotNull()).select("invoice_id", "stock_code").distinct(),
-                        "invoice_id", "stock_code")
-    together = written(pairs.select(F.inline(F.array(
-        F.struct(F.col("item_a").alias("owned"), F.col("item_b").alias("stock_code"), "baskets"),
-        F.struct(F.col("item_b").alias("owned"), F.col("item_a").alias("stock_code"), "baskets")))), "together")
-    bought = sold.where(F.col("shopper_id").isNotNull()).select("shopper_id", "stock_code").distinct()
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scores = (bought.withColumnRenamed("stock_code", "owned").repartition(tasks, "shopper_id").join(together, "owned")
-              .groupBy("shopper_id", "stock_code").agg(F.sum("baskets").alias("score"))
-              .join(bought, ["shopper_id", "stock_code"], "left_anti"))
-    return top_n_per_group(scores, ["shopper_id"], [F.col("score").desc(), F.col("stock_code").asc()], n,
-                           rank_col="position")
+    pairs = written(pair_counts(sold.where(F.col("invoice_id").isNotNull()).select("invoice_id", "stock_code").distinct(),
+                                "invoice_id", "stock_code"), "pairs")
+    together = pairs.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias("part"), F.col("item_b").alias("candidate"), F.col("baskets").alias("value")),
+        F.struct(F.col("item_b").alias("part"), F.col("item_a").alias("candidate"), F.col("baskets").alias("value")))))
+    bought = written(sold.where(F.col("shopper_id").isNotNull()).select(
+        F.col("shopper_id").alias("key"), F.col("stock_code").alias("part")).distinct(), "bought")
+    return largest_sums(bought, together, n).select(
+        F.col("key").alias("shopper_id"), F.col("candidate").alias("stock_code"), F.col("total").alias("score"), "position")
 
 
 RECOMMEND_PRODUCTS_SQL = """
