@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.baskets import pair_counts
 from tallyframe.operators.components import connected_components
 from tallyframe.operators.lookup import with_key_values
-from tallyframe.operators.ranking import top_n_per_group
+from tallyframe.operators.neighbours import most_shared_neighbours
 from tallyframe.sources.scratch import written
 from tallyframe.sources.tables import read_table
 
@@ -122,23 +121,16 @@ SELECT user_id, community_id, count(*) OVER (PARTITION BY community_id) AS membe
 def suggest_friends(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` people each user shares most friends with but is not yet friends with.
 
-    Two people meet once in the circle of each common friend; very large circles
-    are counted in blocks. Ties go to the smaller user id.
+    Ties go to the smaller user id. People who have only one very popular friend in
+    common are not all paired: of them, those with the smallest ids are enough.
     """
     accepted = read_table(spark, data_dir, "friend_requests").where(
         (F.col("action") == "accepted") & (F.col("user_id_sender") != F.col("user_id_receiver")))
-    friends = written(accepted.select(
-        F.least("user_id_sender", "user_id_receiver").alias("item_a"), F.greatest("user_id_sender", "user_id_receiver").alias("item_b"))
-        .distinct(), "friends")
-    circles = friends.select(F.inline(F.array(
-        F.struct(F.col("item_a").alias("friend"), F.col("item_b").alias("user_id")),
-        F.struct(F.col("item_b").alias("friend"), F.col("item_a").alias("user_id")))))
-    strangers = pair_counts(circles, "friend", "user_id").join(friends, ["item_a", "item_b"], "left_anti")
-    both_ways = strangers.select(F.inline(F.array(
-        F.struct(F.col("item_a").alias("user_id"), F.col("item_b").alias("suggested_id"), F.col("baskets").alias("mutual_friends")),
-        F.struct(F.col("item_b").alias("user_id"), F.col("item_a").alias("suggested_id"), F.col("baskets").alias("mutual_friends")))))
-    return top_n_per_group(both_ways, ["user_id"], [F.col("mutual_friends").desc(), F.col("suggested_id").asc()], n,
-                           rank_col="position")
+    friends = written(accepted.select(F.inline(F.array(
+        F.struct(F.col("user_id_sender").alias("node"), F.col("user_id_receiver").alias("hub")),
+        F.struct(F.col("user_id_receiver").alias("node"), F.col("user_id_sender").alias("hub"))))).distinct(), "friends")
+    return most_shared_neighbours(friends, n).select(
+        F.col("node").alias("user_id"), F.col("other").alias("suggested_id"), F.col("shared").alias("mutual_friends"), "position")
 
 
 SUGGEST_FRIENDS_SQL = """
