@@ -24,7 +24,9 @@ def likely_candidates(parts: DataFrame, values: DataFrame, n: int) -> DataFrame:
     the value in place n + m - 1 of any of its lists is reached by n candidates,
     and the largest such value bounds the sums from below. The bound is shared out
     over the lists, none getting more than its largest value: a candidate that
-    stays below ``level`` in all lists stays below the bound.
+    stays below ``level`` in all lists stays below the bound. Of the others, those
+    go that cannot reach the n-th largest ``found`` with what the lists in which
+    they stay below ``level`` can add.
     """
     banded = values.withColumn("_band", _band(F.col("value")))
     steps = banded.groupBy("part", "_band").agg(
@@ -44,14 +46,20 @@ def likely_candidates(parts: DataFrame, values: DataFrame, n: int) -> DataFrame:
         "_lists", F.struct(F.col("_rest").alias("rest"), F.size("_lists").cast("long").alias("lists")),
         lambda s, x: F.when(x["_top"] * s["lists"] < s["rest"], F.struct(
             (s["rest"] - x["_top"]).alias("rest"), (s["lists"] - 1).alias("lists"))).otherwise(s))
-    levels = keys.withColumn("_share", share).select(
-        "key", F.greatest(F.ceil(F.col("_share.rest") / F.col("_share.lists")), F.lit(1)).cast("long").alias("level"),
-        F.inline("_lists")).where(F.col("_top") >= F.col("level"))
-    wanted = levels.select("key", "part", "level", F.explode(
+    below = F.aggregate("_lists", F.lit(0).cast("long"), lambda s, x: s + F.least(x["_top"], F.col("level") - 1))
+    levels = keys.withColumn("_share", share).withColumn(
+        "level", F.greatest(F.ceil(F.col("_share.rest") / F.col("_share.lists")), F.lit(1)).cast("long")).select(
+        "key", "level", below.alias("_below"), F.inline("_lists")).where(F.col("_top") >= F.col("level"))
+    wanted = levels.select("key", "part", "level", "_below", F.explode(
         F.sequence(_band(F.col("level")), _band(F.col("_top")))).alias("_band"))
     found = (wanted.join(banded, ["part", "_band"]).where(F.col("value") >= F.col("level"))
-             .groupBy("key", "candidate").agg(F.sum("value").alias("found"), F.first("level").alias("level")))
-    return found.join(parts.withColumnRenamed("part", "candidate"), ["key", "candidate"], "left_anti")
+             .groupBy("key", "candidate").agg(
+                 F.sum("value").alias("found"), F.first("level").alias("level"),
+                 (F.first("_below") - F.count("*") * (F.first("level") - 1)).alias("_more"))
+             .join(parts.withColumnRenamed("part", "candidate"), ["key", "candidate"], "left_anti"))
+    best = Window.partitionBy("key").orderBy(F.desc("found")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (found.withColumn("_nth", F.coalesce(F.nth_value("found", n).over(best), F.lit(0)))
+            .where(F.col("found") + F.col("_more") >= F.col("_nth")).select("key", "candidate", "found", "level"))
 
 
 def largest_sums(parts: DataFrame, values: DataFrame, n: int) -> DataFrame:
