Event runs (collapse_event_runs): stitch runs between days over one row per day

Symptom: the query wrote 423 MB of shuffle for a 51 MB event log and read 590 MB.
Evidence: the previous-event and running-count steps each used their input twice, so four copies of the events were de-duplicated and dealt out by user and day, and two more after that.
Fix: runs are numbered within a day, and only one row per user and day goes through with_previous and with_positions, which now also take such small tables without a bucket.
Effect: at 1 GB of input CPU 851 -> 531 s, shuffle 4.25 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 3786 -> 2170 s, shuffle 26.43 -> 12.03 GB, spill 0.48 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 1040 -> 646 MB; with hot keys, at 1 GB of input CPU 882 -> 548 s, shuffle 4.22 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 
 def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   bucket: Column, pos_col: str = "pos",
+                   bucket: Column | None, pos_col: str = "pos",
                    prefix_of: dict[str, Column] | None = None) -> DataFrame:
     """Add the 1-based position of each row within its key, in ``order``.
 
@@ -31,9 +31,17 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     The rows are shuffled once, by (key, bucket); the per-bucket totals are
     read off that same windowed stage, and only the bucket totals (one row
     per key and bucket) are shuffled again to compute bucket offsets.
+
+    Without a ``bucket`` every key's rows are put in order by one task, which
+    suits tables of few rows per key, such as one a day.
     """
     keys = list(keys)
     prefix_of = prefix_of or {}
+    if bucket is None:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({pos_col: F.row_number().over(in_order).cast("long"),
+                               **{name: F.sum(expr).over(so_far) for name, expr in prefix_of.items()}})
     b = df.withColumn("_bucket", bucket)
     for name, expr in prefix_of.items():
         b = b.withColumn(f"_v_{name}", expr)
@@ -98,7 +106,7 @@ def with_frame_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             .drop("_bucket", "_back", "_size", "_sum", "_count", "_ahead", "_earlier", "_later", "_missing"))
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column | None,
                   columns: dict[str, str]) -> DataFrame:
     """Attach columns of the row just before, within each key in ``order``.
 
@@ -108,6 +116,9 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     the first row of the next one.
     """
     keys = list(keys)
+    if bucket is None:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumns({name: F.lag(source).over(in_order) for source, name in columns.items()})
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     row = F.struct(*[F.col(source).alias(name) for source, name in columns.items()])
     local = (df.withColumn("_bucket", bucket).withColumn("_before", F.lag(row).over(inside))

@@ -522,15 +522,27 @@ SELECT user_id, CAST(greatest(0, max(s - lo)) AS BIGINT) AS best FROM m GROUP BY
 
 
 def collapse_event_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's consecutive identical event types collapsed into runs."""
-    e = _user_events(spark, data_dir).select("event_id", "user_id", "occurred_at", "event_type")
-    flagged = with_previous(e, ["user_id"], _order(), _day(), {"event_type": "_prev"}).withColumn(
-        "_starts", (~F.col("_prev").eqNullSafe(F.col("event_type"))).cast("long"))
-    runs = with_positions(flagged, ["user_id"], _order(), _day(),
-                          prefix_of={"run": F.col("_starts")})
-    return (runs.groupBy("user_id", "run")
-            .agg(F.first("event_type").alias("event_type"), F.count("*").alias("length"))
-            .select("user_id", F.col("run").cast("long").alias("run"), "event_type", "length"))
+    """Each user's consecutive identical event types collapsed into runs.
+
+    Runs are numbered within each day first. One row per user and day then tells
+    whether the day goes on with the run before it, and how many runs began so far.
+    """
+    e = (_user_events(spark, data_dir).select("event_id", "user_id", "occurred_at", "event_type")
+         .repartition("user_id", _day()).withColumn("_day", _day()))
+    in_day = Window.partitionBy("user_id", "_day").orderBy(*_order())
+    changes = ~F.lag("event_type").over(in_day).eqNullSafe(F.col("event_type"))
+    e = (e.withColumn("_begins", ((F.row_number().over(in_day) == 1) | changes).cast("long"))
+         .withColumn("_part", F.sum("_begins").over(in_day)))
+    at = F.struct("occurred_at", "event_id")
+    days = e.groupBy("user_id", "_day").agg(
+        F.max("_part").alias("_parts"), F.min_by("event_type", at).alias("_first"), F.max_by("event_type", at).alias("_last"))
+    days = with_previous(days, ["user_id"], [F.col("_day")], None, {"_last": "_prev"})
+    # Events without a time come before all others, but begin no run.
+    began = F.when(F.col("_day").isNotNull(), F.col("_parts") - F.col("_prev").eqNullSafe(F.col("_first")).cast("long"))
+    days = with_positions(days, ["user_id"], [F.col("_day")], None, prefix_of={"_runs": began})
+    runs = (e.join(days.select("user_id", "_day", (F.col("_runs") - F.col("_parts")).alias("_earlier")), ["user_id", "_day"])
+            .withColumn("run", F.col("_earlier") + F.col("_part")))
+    return runs.groupBy("user_id", "run", "event_type").agg(F.count("*").alias("length"))
 
 
 COLLAPSE_EVENT_RUNS_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.ranking import global_unique_rank
 from tallyframe.operators.sequences import uncovered_days, with_frame_sums, with_positions, with_previous
+from tallyframe.plans.web import collapse_event_runs
 
 
 def _events(spark, n=400, seed=3):
@@ -50,6 +51,43 @@ def test_positions_prefix_and_neighbours_match_brute_force(spark):
             assert got[r[0]] == (i + 1, running, want_prev)
 
 
+def test_positions_and_previous_rows_without_buckets_are_the_same(spark):
+    df, _ = _events(spark)
+    order = [F.col("ts").asc(), F.col("id").asc()]
+    both = [with_previous(with_positions(df, ["user"], order, bucket, prefix_of={"run": F.col("v")}),
+                          ["user"], order, bucket, {"v": "prev_v"}).select("id", "pos", "run", "prev_v")
+            for bucket in (F.to_date("ts"), None)]
+    assert both[0].dtypes == both[1].dtypes and sorted(both[0].collect()) == sorted(both[1].collect())
+
+
+def _web_log(spark, folder, rows):
+    df = spark.createDataFrame(rows, "event_id long, user_id long, occurred_at timestamp_ntz, event_type string")
+    df.write.parquet(f"{folder}/web_log.parquet")
+
+
+def test_event_runs_go_on_over_midnight_and_keep_odd_rows(spark, tmp_path):
+    def at(day, hour):
+        return dt.datetime(2024, 12, 30) + dt.timedelta(days=day, hours=hour)
+
+    # Made-up events: user 1 clicks through two midnights and a year's end, user 2
+    # has events without a type, user 3 one without a time.
+    rows = [(1, 1, at(0, 5), "view"), (2, 1, at(0, 23), "click"), (3, 1, at(1, 4), "click"), (4, 1, at(1, 4), "click"),
+            (5, 1, at(3, 1), "click"), (6, 1, at(3, 2), "view"), (7, 1, at(9, 2), "click"),
+            (8, 2, at(0, 1), None), (9, 2, at(0, 2), None), (10, 2, at(0, 3), "view"), (11, 2, at(1, 3), None), (12, 2, at(2, 3), None),
+            (13, 3, None, "view"), (14, 3, at(0, 1), "view"), (15, 3, at(0, 2), "click"), (16, None, at(0, 2), "click")]
+    _web_log(spark, tmp_path, rows + rows[:6])
+    assert {tuple(r) for r in collapse_event_runs(spark, str(tmp_path)).collect()} == {
+        (1, 1, "view", 1), (1, 2, "click", 4), (1, 3, "view", 1), (1, 4, "click", 1),
+        (2, 0, None, 2), (2, 1, "view", 1), (2, 2, None, 2), (3, 0, "view", 1), (3, 1, "click", 1)}
+
+
+def test_event_runs_read_the_events_no_more_than_twice(spark, tmp_path):
+    _web_log(spark, tmp_path, [])
+    runs = collapse_event_runs(spark, str(tmp_path))
+    assert runs.collect() == []
+    assert runs._jdf.queryExecution().sparkPlan().toString().count("FileScan") <= 2
+
+
 @pytest.mark.parametrize("before,after", [(2, 2), (3, 0), (0, 1), (60, 70)])
 def test_frame_sums_match_brute_force_over_bucket_edges(spark, before, after):
     df, rows = _events(spark)
